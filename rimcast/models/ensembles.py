@@ -1,0 +1,265 @@
+"""Random forests and boosted trees, for all settings and resamples in shared passes."""
+
+from __future__ import annotations
+
+import math
+from abc import abstractmethod
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from itertools import groupby, product
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rimcast.functions.matrices import to_lists, to_matrix
+from rimcast.functions.randomness import MOST_DRAWS, poisson_cdf
+from rimcast.models.growth import Batch, Games, Grower
+from rimcast.models.training import Learner, Setting, TrainingSet
+from rimcast.models.trees import BINS, Trees
+from rimcast.operators.metrics import predicted_class
+from rimcast.operators.sampling import SEED
+
+# A setting and a resample, both counted from 0.
+Trial = tuple[int, int]
+
+_CHANCE_BITS = 12
+_HISTOGRAM_CELLS_PER_BATCH = 2**19
+_MOST_TREES_PER_BATCH = 50
+
+# Residuals are kept to multiples of this, so their sums are exact in whatever order shards arrive.
+_RESIDUAL_UNIT = 2.0**-20
+
+
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
+@dataclass(frozen=True)
+class Ensemble:
+    """Fitted trees. Their leaves are averaged, or else added to ``log_odds`` if that is given."""
+
+    trees: Trees
+    log_odds: float | None = None
+
+    def probability(self, inputs: np.ndarray) -> np.ndarray:
+        """The chance of label 1 for each row of feature values."""
+        total = self.trees.total(inputs)
+        if self.log_odds is None:
+            return total / len(self.trees.leaf)
+        return _logistic(self.log_odds + total)
+
+    def first(self, count: int) -> Ensemble:
+        """The ensemble as it was after ``count`` trees."""
+        return replace(self, trees=Trees(*(part[:count] for part in self.trees)))
+
+    def classify(self, encoded: DataFrame) -> DataFrame:
+        """Add ``pred`` and ``prediction``."""
+
+        @F.arrow_udf("double")
+        def probability(inputs: pa.Array) -> pa.Array:
+            return pa.array(self.probability(to_matrix(inputs)))
+
+        scored = encoded.withColumn("pred", probability("inputs"))
+        return scored.withColumn("prediction", predicted_class(F.col("pred")))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the ensemble as a Parquet table with one row per tree."""
+        count = len(self.trees.leaf)
+        columns = {name: to_lists(part) for name, part in self.trees._asdict().items()}
+        log_odds = pa.array([self.log_odds] * count, pa.float64())
+        table = pa.table({"tree": np.arange(count), "log_odds": log_odds, **columns})
+        spark.createDataFrame(table).coalesce(1).write.parquet(folder, mode="overwrite")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Ensemble:
+        """Restore what ``save`` stored."""
+        table = spark.read.parquet(folder).toArrow().sort_by("tree")
+        parts = (to_matrix(table[name].combine_chunks()) for name in Trees._fields)
+        return cls(Trees(*parts), table["log_odds"][0].as_py())
+
+
+class EnsembleLearner(Learner):
+    """A learner that fits all its trials together, and judges them together in one more pass."""
+
+    @abstractmethod
+    def fit_trials(self, train: TrainingSet, settings: Sequence[Setting]) -> dict[Trial, Ensemble]:
+        """Fit every setting to every resample."""
+
+    def fit_classifier(self, train: TrainingSet, setting: Setting) -> Ensemble:
+        return self.fit_trials(train, [setting])[0, 0]
+
+    def held_out_predictions(self, train: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
+        score = partial(_score_held_out, self.fit_trials(train, settings))
+        scored = train.rows.mapInArrow(score, "setting int, resample int, label int, pred double")
+        return scored.withColumn("prediction", predicted_class(F.col("pred"))).drop("pred")
+
+
+def _score_held_out(
+    fitted: dict[Trial, Ensemble], records: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in records:
+        inputs, draws = to_matrix(chunk["inputs"]), to_matrix(chunk["draws"])
+        for (setting, resample), ensemble in fitted.items():
+            held_out = np.flatnonzero(draws[:, resample] == 0)
+            yield pa.record_batch(
+                {
+                    "setting": np.full(held_out.size, setting + 1, np.int32),
+                    "resample": np.full(held_out.size, resample + 1, np.int32),
+                    "label": chunk["label"].take(held_out),
+                    "pred": ensemble.probability(inputs[held_out]),
+                }
+            )
+
+
+def _trees_by_model(grower: Grower, batches: Sequence[Batch]) -> list[Trees]:
+    in_order = sorted(batches, key=lambda batch: batch.model)
+    return [
+        grower.unbinned(Trees.joined([batch.trees for batch in own]))
+        for _, own in groupby(in_order, key=lambda batch: batch.model)
+    ]
+
+
+def _redraw_table() -> np.ndarray:
+    """By a game's copies and a random number: how often a tree's own bootstrap sample draws it."""
+    chances = (np.arange(2**_CHANCE_BITS) + 0.5) / 2**_CHANCE_BITS
+    limits = (poisson_cdf(copies, 3 * MOST_DRAWS) for copies in range(MOST_DRAWS + 1))
+    return np.array([np.searchsorted(limit, chances) for limit in limits], np.uint8)
+
+
+_REDRAWS = _redraw_table()
+
+
+def _bootstrap_sample(batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarray, list]:
+    """Every tree draws with replacement; the amounts are wins and draws."""
+    drawn = np.flatnonzero(games.draws[:, batch.resample])
+    chance = batch.random_bits(games.lot[drawn], _CHANCE_BITS)
+    counts = _REDRAWS[games.draws[drawn, batch.resample], chance]
+    tree, column = np.nonzero(counts)
+    row, count = drawn[column], counts[tree, column].astype(float)
+    return tree, row, [count * games.label[row], count]
+
+
+@dataclass(frozen=True)
+class RandomForest(EnsembleLearner):
+    """Gini trees on bootstrap samples, each split choosing among ``mtry`` random features."""
+
+    name = "random_forest"
+    trees: int = 500
+    levels: int = 5
+    min_leaf: int = 1
+    seed: int = SEED
+
+    def settings(self, train: TrainingSet) -> list[Setting]:
+        features = len(train.encoding.features)
+        return [{"mtry": mtry} for mtry in (2, (features + 2) // 2, features)]
+
+    def fit_trials(self, train: TrainingSet, settings: Sequence[Setting]) -> dict[Trial, Ensemble]:
+        trials = list(product(range(len(settings)), range(train.resamples)))
+        grower = Grower(train, most_lanes=len(trials) * self.trees)
+        batches = []
+        for model, (setting, resample) in enumerate(trials):
+            mtry = settings[setting]["mtry"]
+            cells_per_tree = 2 ** (self.levels - 1) * mtry * BINS
+            size = min(math.ceil(_HISTOGRAM_CELLS_PER_BATCH / cells_per_tree), _MOST_TREES_PER_BATCH)
+            for first in range(0, self.trees, size):
+                batch = Batch(
+                    model=model,
+                    resample=resample,
+                    lane=len(batches) % grower.lanes,
+                    seed=(self.seed, resample, first),
+                    levels=self.levels,
+                    features_per_split=mtry,
+                    min_leaf=self.min_leaf,
+                    sample=_bootstrap_sample,
+                    trees=Trees.stumps(min(size, self.trees - first)),
+                )
+                batches.append(batch)
+        forests = map(Ensemble, _trees_by_model(grower, grower.grow(batches)))
+        return dict(zip(trials, forests, strict=True))
+
+
+def _half_sample(batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarray, list]:
+    """Every tree takes half the games; the amounts are residuals, rows and, for leaves, curvature."""
+    drawn = np.flatnonzero(games.draws[:, batch.resample])
+    tree, column = np.nonzero(batch.random_bits(games.lot[drawn], 1))
+    chance = _logistic(games.scores[drawn, batch.model])
+    amounts = [games.label[drawn] - chance, np.ones(drawn.size)]
+    if batch.level == batch.levels - 1:
+        amounts.append(chance * (1 - chance))
+    units = games.draws[drawn, batch.resample] * _RESIDUAL_UNIT
+    return tree, drawn[column], [(np.rint(a / _RESIDUAL_UNIT) * units)[column] for a in amounts]
+
+
+def _opening_log_odds(train: TrainingSet) -> list[float]:
+    """Each resample's log odds of label 1, kept finite by half a game more of either label."""
+    draws = F.col("draws")
+    odds = (F.sum(draws * F.col("label")) + 0.5) / (F.sum(draws * (1 - F.col("label"))) + 0.5)
+    by_resample = train.rows.select("label", F.posexplode("draws").alias("resample", "draws"))
+    log_odds = dict(by_resample.groupBy("resample").agg(F.ln(odds)).collect())
+    return [log_odds[resample] for resample in range(train.resamples)]
+
+
+@dataclass(frozen=True)
+class GradientBoosting(EnsembleLearner):
+    """Boosted trees for log loss: every tree is shrunk, and its leaves take a Newton step.
+
+    ``depths`` count splits, and a tree gets half as many levels. Residuals are brought up to date
+    after every ``trees_per_stage`` trees. At these tiny shrinkages they hardly move in between,
+    and the passes over the games fall by that factor; 1 gives tree-by-tree boosting.
+    """
+
+    name = "gradient_boosting"
+    tree_counts: Sequence[int] = (200, 250, 300)
+    shrinkages: Sequence[float] = (0.0025, 0.001)
+    depths: Sequence[int] = (4, 6, 8)
+    min_leaf: int = 5
+    trees_per_stage: int = 25
+    seed: int = 1000
+
+    def settings(self, train: TrainingSet) -> list[Setting]:
+        grid = sorted(product(self.tree_counts, self.depths, self.shrinkages))
+        return [
+            {"trees": trees, "shrinkage": shrinkage, "depth": depth, "min_leaf": self.min_leaf}
+            for trees, depth, shrinkage in grid
+        ]
+
+    def fit_trials(self, train: TrainingSet, settings: Sequence[Setting]) -> dict[Trial, Ensemble]:
+        # Settings that differ only in their number of trees are cut from one run.
+        shapes = [(setting["shrinkage"], setting["depth"]) for setting in settings]
+        runs = list(product(sorted(set(shapes)), range(train.resamples)))
+        longest = self._boost(train, runs, max(setting["trees"] for setting in settings))
+        return {
+            (index, resample): longest[runs.index((shape, resample))].first(settings[index]["trees"])
+            for index, shape in enumerate(shapes)
+            for resample in range(train.resamples)
+        }
+
+    def _boost(self, train: TrainingSet, runs: Sequence[tuple], trees: int) -> list[Ensemble]:
+        by_resample = _opening_log_odds(train)
+        opening = [by_resample[resample] for _, resample in runs]
+        grower = Grower(train, most_lanes=len(runs), scores=opening)
+        finished: list[Batch] = []
+        for first in range(0, trees, self.trees_per_stage):
+            if finished:
+                grower.add_to_scores(finished[-len(runs) :])
+            stage = [
+                Batch(
+                    model=model,
+                    resample=resample,
+                    lane=model % grower.lanes,
+                    seed=(self.seed, first),
+                    levels=math.ceil(depth / 2),
+                    features_per_split=len(train.encoding.features),
+                    min_leaf=self.min_leaf,
+                    sample=_half_sample,
+                    trees=Trees.stumps(min(self.trees_per_stage, trees - first)),
+                )
+                for model, ((_, depth), resample) in enumerate(runs)
+            ]
+            for batch, ((shrinkage, _), _) in zip(grower.grow(stage), runs, strict=True):
+                shrunk = batch.trees._replace(leaf=batch.trees.leaf * shrinkage)
+                finished.append(replace(batch, trees=shrunk))
+        return list(map(Ensemble, _trees_by_model(grower, finished), opening))

@@ -1,0 +1,225 @@
+"""Growing many trees at once, with one pass over the training games per level.
+
+Tuning asks for tens of thousands of trees on the same games. Fitting each model by itself would
+read the games again for every model; here the trees of all settings and resamples share each pass.
+
+The games are binned once and stay in their shards. In a pass, every shard sums a histogram per
+batch of trees, Spark adds the shards' histograms up, and only the chosen splits are collected.
+Where there are fewer shards than cores, each shard is copied into lanes that divide the batches.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
+from rimcast.functions.matrices import to_lists, to_matrix
+from rimcast.models.training import TrainingSet
+from rimcast.models.trees import BINS, Trees, best_splits, histogram
+from rimcast.sources.folders import materialize
+
+# No task adds up the histograms of more shards than this; further shards take further shuffles.
+FAN_IN = 64
+
+_GAMES_SCHEMA = (
+    "shard int, lot bigint, label int, draws array<int>, bins array<tinyint>, scores array<double>"
+)
+_SUMS_SCHEMA = "batch bigint, shard bigint, numbers binary"
+
+
+class Games(NamedTuple):
+    """Some games of a shard. ``scores`` has a column per model, for the sum of its trees so far."""
+
+    lot: np.ndarray
+    label: np.ndarray
+    draws: np.ndarray
+    bins: np.ndarray
+    scores: np.ndarray
+
+    @classmethod
+    def of(cls, records: pa.RecordBatch) -> Games:
+        """The games in a batch of Arrow records."""
+        lot, label = records["lot"].to_numpy().view(np.uint64), records["label"].to_numpy()
+        return cls(lot, label, *(to_matrix(records[name]) for name in cls._fields[2:]))
+
+
+@dataclass(frozen=True)
+class Batch:
+    """Some trees of one model, which grow together.
+
+    ``sample`` takes the batch and some games, and gives the tree and the game of every draw along
+    with the amounts that ``best_splits`` asks for.
+    """
+
+    model: int
+    resample: int
+    lane: int
+    seed: tuple[int, ...]
+    levels: int
+    features_per_split: int
+    min_leaf: int
+    sample: Callable[[Batch, Games], tuple[np.ndarray, np.ndarray, list[np.ndarray]]]
+    trees: Trees
+
+    @property
+    def level(self) -> int:
+        """How many levels of splits the trees have so far."""
+        return self.trees.feature.shape[1].bit_length()
+
+    def random_bits(self, lots: np.ndarray, bits: int) -> np.ndarray:
+        """A random number per tree and game, the same in every pass and wherever the game lies."""
+        shape = (len(self.trees.leaf), 1)
+        factors = np.random.default_rng(self.seed).integers(2**64, size=shape, dtype=np.uint64)
+        return ((factors | 1) * lots >> (64 - bits)).view(np.int64)
+
+    def candidates(self, features: int) -> np.ndarray:
+        """The features that the present leaves may split on, in a column per leaf."""
+        every = np.broadcast_to(np.arange(features), (self.trees.leaf.size, features))
+        if self.features_per_split >= features:
+            return every.T
+        order = np.random.default_rng([*self.seed, 1 + self.level]).random(every.shape, np.float32)
+        chosen = order.argpartition(self.features_per_split)[:, : self.features_per_split]
+        return np.ascontiguousarray(np.sort(chosen).T)
+
+
+class Grower:
+    """The binned games of a training set, ready to grow trees on."""
+
+    def __init__(self, train: TrainingSet, most_lanes: int, scores: Sequence[float] = ()) -> None:
+        cores = train.rows.sparkSession.sparkContext.defaultParallelism
+        self.shards = train.shards
+        self.lanes = max(1, min(cores // train.shards, most_lanes))
+        self.cuts = _cut_points(train)
+        games = train.rows.select(
+            F.spark_partition_id().alias("shard"),
+            F.xxhash64("game_id").alias("lot"),
+            "label",
+            "draws",
+            "inputs",
+        ).mapInArrow(partial(_bin_games, self.cuts, np.array(scores, float)), _GAMES_SCHEMA)
+        games = games.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
+        if self.lanes > 1:
+            task = F.col("shard") * self.lanes + F.col("lane")
+            games = games.repartitionById(self.shards * self.lanes, task)
+        self._games = materialize(games)
+
+    def grow(self, batches: Sequence[Batch]) -> list[Batch]:
+        """Grow every batch to its number of levels."""
+        grown = list(batches)
+        while growing := {number: b for number, b in enumerate(grown) if b.level < b.levels}:
+            for number, splits in self._next_splits(growing):
+                grown[number] = replace(grown[number], trees=grown[number].trees.deepened(splits))
+        return grown
+
+    def add_to_scores(self, batches: Sequence[Batch]) -> None:
+        """Add the leaves of grown batches to each game's score under the batches' models."""
+        update = partial(_add_to_scores, batches)
+        self._games = materialize(self._games.mapInArrow(update, f"{_GAMES_SCHEMA}, lane int"))
+
+    def unbinned(self, trees: Trees) -> Trees:
+        """The same trees with cuts in the features' own units, for use on any games."""
+        cuts = np.pad(self.cuts, [(0, 0), (0, 1)], constant_values=np.inf)
+        return trees._replace(cut=cuts[trees.feature, trees.cut])
+
+    def _next_splits(self, batches: dict[int, Batch]) -> Iterator[tuple[int, np.ndarray]]:
+        """One pass. Whichever task completes a batch's histogram also picks its splits."""
+        level = _Level(batches, features=len(self.cuts), shards=self.shards)
+        sums = self._games.mapInArrow(level.sum_shard, _SUMS_SCHEMA)
+        while level.shards > 1:
+            level = replace(level, shards=math.ceil(level.shards / FAN_IN))
+            merged = sums.withColumn("shard", F.col("shard") % level.shards)
+            sums = merged.groupBy("batch", "shard").applyInArrow(level.add_shards, _SUMS_SCHEMA)
+        for row in sums.toArrow().to_pylist():
+            leaves = batches[row["batch"]].trees.leaf.size
+            yield row["batch"], np.frombuffer(row["numbers"]).reshape(leaves, -1)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The work of tasks in one pass; ``shards`` is how many partial sums a batch has after it."""
+
+    batches: dict[int, Batch]
+    features: int
+    shards: int
+
+    def sum_shard(self, records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = list(records)
+        if not records:
+            return
+        shard, lane = (records[0][name][0].as_py() for name in ("shard", "lane"))
+        chunks = [Games.of(chunk) for chunk in records]
+        for number, batch in self.batches.items():
+            if batch.lane == lane:
+                candidates = batch.candidates(self.features)
+                parts = (_histogram(batch, games, candidates) for games in chunks)
+                yield self._result(number, shard, reduce(np.add, parts), candidates)
+
+    def add_shards(self, table: pa.Table) -> pa.Table:
+        number, shard = (table[name][0].as_py() for name in ("batch", "shard"))
+        sums = reduce(np.add, (np.frombuffer(part.as_buffer()) for part in table["numbers"]))
+        candidates = self.batches[number].candidates(self.features)
+        return pa.Table.from_batches([self._result(number, shard, sums, candidates)])
+
+    def _result(
+        self, number: int, shard: int, sums: np.ndarray, candidates: np.ndarray
+    ) -> pa.RecordBatch:
+        if self.shards == 1:
+            sums = best_splits(sums, candidates, self.batches[number].min_leaf)
+        return pa.record_batch({"batch": [number], "shard": [shard], "numbers": [sums.tobytes()]})
+
+
+def _histogram(batch: Batch, games: Games, candidates: np.ndarray) -> np.ndarray:
+    tree, row, amounts = batch.sample(batch, games)
+    leaf = batch.trees.leaves_reached(games.bins, tree, row)
+    return histogram(games.bins, row, leaf, amounts, candidates)
+
+
+def _cut_points(train: TrainingSet) -> np.ndarray:
+    """Each feature's bin edges: the quantiles of every shard, and of those the median."""
+
+    def shard_quantiles(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = [to_matrix(chunk["inputs"]) for chunk in records]
+        if chunks:
+            shares = np.linspace(0, 1, BINS - 1, endpoint=False)
+            columns = map(np.concatenate, zip(*(chunk.T for chunk in chunks), strict=True))
+            cuts = np.ravel([np.quantile(values, shares, method="lower") for values in columns])
+            yield pa.record_batch({"place": np.arange(cuts.size), "cut": cuts})
+
+    medians = (
+        train.rows.select("inputs")
+        .mapInArrow(shard_quantiles, "place bigint, cut double")
+        .groupBy("place")
+        .agg(F.median("cut").alias("cut"))
+    )
+    return medians.toArrow().sort_by("place")["cut"].to_numpy().reshape(-1, BINS - 1)
+
+
+def _bin_games(
+    cuts: np.ndarray, scores: np.ndarray, records: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in records:
+        bins = np.column_stack(list(map(np.searchsorted, cuts, to_matrix(chunk["inputs"]).T)))
+        yield (
+            chunk.drop_columns("inputs")
+            .append_column("bins", to_lists(bins.astype(np.int8)))
+            .append_column("scores", to_lists(np.tile(scores, (len(chunk), 1))))
+        )
+
+
+def _add_to_scores(
+    batches: Sequence[Batch], records: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in records:
+        games = Games.of(chunk)
+        scores = games.scores.copy()
+        for batch in batches:
+            if batch.lane == chunk["lane"][0].as_py():
+                scores[:, batch.model] += batch.trees.total(games.bins)
+        yield chunk.set_column(chunk.schema.get_field_index("scores"), "scores", to_lists(scores))
