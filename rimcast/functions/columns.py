@@ -47,6 +47,12 @@ def flat_expressions(columns: Sequence[str], arrays: Mapping[str, Sequence[str]]
     return expressions
 
 
+def flatten(rows: DataFrame, arrays: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Spread each of the ``arrays`` over one column per element, in its place."""
+    expressions = flat_expressions(rows.columns, arrays)
+    return rows.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in expressions.items()])
+
+
 def flat_values(columns: Sequence[str], arrays: Mapping[str, Sequence[str]]) -> Column:
     """One array of doubles that holds the columns' values in the order of ``flat_names``."""
     pieces = [quoted(name) if name in arrays else f"array({quoted(name)})" for name in columns]
@@ -64,6 +70,17 @@ def null_count(columns: Sequence[str], arrays: Mapping[str, Sequence[str]]) -> C
     return F.expr(" + ".join(counts))
 
 
+def none_null(columns: Sequence[str], arrays: Mapping[str, Sequence[str]]) -> Column:
+    """Whether ``null_count`` is 0, as one condition per column that Spark can push down by itself."""
+    conditions = [
+        f"forall({quoted(name)}, element -> element IS NOT NULL)"
+        if name in arrays
+        else f"{quoted(name)} IS NOT NULL"
+        for name in columns
+    ]
+    return F.expr(" AND ".join(conditions))
+
+
 def name_at(names: Sequence[str], position: Column) -> Column:
     """The name at a position, counted from 0."""
     return F.lit(list(names))[position]

@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A Poisson count with mean 1 exceeds this less than once in 10^15 draws.
 MOST_DRAWS = 17
 
+_CHANCE_BITS = 12
+
 
 def poisson_cdf(mean: float, terms: int) -> list[float]:
     """The chances of at most 0, 1, ... ``terms - 1`` events."""
     return list(accumulate(math.exp(-mean) * mean**k / math.factorial(k) for k in range(terms)))
 
 
-def lot(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A random 64-bit number per key. Different purposes draw independently under one seed."""
-    return F.xxhash64(F.xxhash64(F.lit(purpose), F.lit(seed)), *keys)
+def lot(seed: int, purpose: str, key: str) -> Column:
+    """A random 64-bit number per key, and a different one for each integer key.
+
+    Different purposes draw independently under one seed.
+    """
+    return F.xxhash64(F.xxhash64(F.lit(purpose), F.lit(seed)), key)
 
 
 def bootstrap_count(row_lot: Column, resample: Column) -> Column:
@@ -34,3 +41,26 @@ def bootstrap_count(row_lot: Column, resample: Column) -> Column:
     for draws, limit in enumerate(limits[1:], start=1):
         count = count.when(bits < limit, draws)
     return count.otherwise(MOST_DRAWS)
+
+
+def random_bits(seed: Sequence[int], samples: int, lots: np.ndarray, bits: int) -> np.ndarray:
+    """Inside a task: a random number per sample and lot, by multiply-shift hashing."""
+    factors = np.random.default_rng(seed).integers(2**64, size=(samples, 1), dtype=np.uint64)
+    return ((factors | 1) * lots.view(np.uint64) >> (64 - bits)).view(np.int64)
+
+
+def _poisson_quantiles() -> np.ndarray:
+    chances = (np.arange(2**_CHANCE_BITS) + 0.5) / 2**_CHANCE_BITS
+    limits = (poisson_cdf(mean, 3 * MOST_DRAWS) for mean in range(MOST_DRAWS + 1))
+    return np.array([np.searchsorted(limit, chances) for limit in limits], np.uint8)
+
+
+_POISSON_QUANTILES = _poisson_quantiles()
+
+
+def bootstrap_counts(
+    seed: Sequence[int], samples: int, lots: np.ndarray, copies: np.ndarray | int = 1
+) -> np.ndarray:
+    """Inside a task: how often each of many samples draws rows that are there ``copies`` times."""
+    chance = random_bits(seed, samples, lots, _CHANCE_BITS)
+    return _POISSON_QUANTILES.take(chance + (copies << _CHANCE_BITS))

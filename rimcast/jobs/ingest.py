@@ -12,7 +12,8 @@ from rimcast.operators.quality import REPEATED, check_box_scores, column_census
 from rimcast.operators.result_lines import accepted_games, parse_lines, rejected_lines
 from rimcast.parallel import side_by_side
 from rimcast.sources.csv_files import write_csv
-from rimcast.sources.frames import cached, stack, store
+from rimcast.sources.folders import materialize
+from rimcast.sources.frames import stack, store
 from rimcast.sources.tables import Tables
 
 # The tables that scoring needs: those published anew with each snapshot, and those published once.
@@ -22,9 +23,9 @@ STANDING_TABLES = ("teams", "team_conferences")
 
 def ingest_result_lines(lines: DataFrame, output: str) -> DataFrame:
     """Load raw lines into ``<output>/games``, which is returned, and ``<output>/quarantine``."""
-    with cached(parse_lines(lines)) as parsed:
-        store(rejected_lines(parsed), f"{output}/quarantine")
-        return store(accepted_games(parsed), f"{output}/games")
+    parsed = materialize(parse_lines(lines))
+    store(rejected_lines(parsed), f"{output}/quarantine")
+    return store(accepted_games(parsed), f"{output}/games")
 
 
 def validate_box_scores(games: DataFrame, output: str) -> DataFrame:
@@ -33,9 +34,9 @@ def validate_box_scores(games: DataFrame, output: str) -> DataFrame:
     A game that is merely repeated is sound, and is stored once.
     """
     suspect = F.size(F.array_remove("broken_rules", REPEATED)) > 0
-    with cached(check_box_scores(games)) as checked:
-        sound = store(checked.where(~suspect), f"{output}/sound")
-        quarantine = store(checked.where(suspect), f"{output}/quarantine")
+    checked = materialize(check_box_scores(games))
+    sound = store(checked.where(~suspect), f"{output}/sound")
+    quarantine = store(checked.where(suspect), f"{output}/quarantine")
     return stack([sound, quarantine]).select(
         "game_id", F.explode("broken_rules").alias("rule"), "season"
     )

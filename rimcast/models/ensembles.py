@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.functions.matrices import to_lists, to_matrix
-from rimcast.functions.randomness import MOST_DRAWS, poisson_cdf
+from rimcast.functions.randomness import bootstrap_counts, random_bits
 from rimcast.models.growth import Batch, Games, Grower
 from rimcast.models.training import Learner, Setting, TrainingSet
 from rimcast.models.trees import BINS, Trees
@@ -25,7 +25,6 @@ from rimcast.operators.sampling import SEED
 # A setting and a resample, both counted from 0.
 Trial = tuple[int, int]
 
-_CHANCE_BITS = 12
 _HISTOGRAM_CELLS_PER_BATCH = 2**19
 _MOST_TREES_PER_BATCH = 50
 
@@ -46,7 +45,7 @@ class Ensemble:
 
     def probability(self, inputs: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of feature values."""
-        total = self.trees.total(inputs)
+        total = self.trees.total(inputs.T)
         if self.log_odds is None:
             return total / len(self.trees.leaf)
         return _logistic(self.log_odds + total)
@@ -122,21 +121,11 @@ def _trees_by_model(grower: Grower, batches: Sequence[Batch]) -> list[Trees]:
     ]
 
 
-def _redraw_table() -> np.ndarray:
-    """By a game's copies and a random number: how often a tree's own bootstrap sample draws it."""
-    chances = (np.arange(2**_CHANCE_BITS) + 0.5) / 2**_CHANCE_BITS
-    limits = (poisson_cdf(copies, 3 * MOST_DRAWS) for copies in range(MOST_DRAWS + 1))
-    return np.array([np.searchsorted(limit, chances) for limit in limits], np.uint8)
-
-
-_REDRAWS = _redraw_table()
-
-
 def _bootstrap_sample(batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarray, list]:
     """Every tree draws with replacement; the amounts are wins and draws."""
     drawn = np.flatnonzero(games.draws[:, batch.resample])
-    chance = batch.random_bits(games.lot[drawn], _CHANCE_BITS)
-    counts = _REDRAWS[games.draws[drawn, batch.resample], chance]
+    copies = games.draws[drawn, batch.resample]
+    counts = bootstrap_counts(batch.seed, batch.size, games.lot[drawn], copies)
     tree, column = np.nonzero(counts)
     row, count = drawn[column], counts[tree, column].astype(float)
     return tree, row, [count * games.label[row], count]
@@ -171,6 +160,7 @@ class RandomForest(EnsembleLearner):
                     lane=len(batches) % grower.lanes,
                     seed=(self.seed, resample, first),
                     levels=self.levels,
+                    features=len(train.encoding.features),
                     features_per_split=mtry,
                     min_leaf=self.min_leaf,
                     sample=_bootstrap_sample,
@@ -184,7 +174,7 @@ class RandomForest(EnsembleLearner):
 def _half_sample(batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarray, list]:
     """Every tree takes half the games; the amounts are residuals, rows and, for leaves, curvature."""
     drawn = np.flatnonzero(games.draws[:, batch.resample])
-    tree, column = np.nonzero(batch.random_bits(games.lot[drawn], 1))
+    tree, column = np.nonzero(random_bits(batch.seed, batch.size, games.lot[drawn], bits=1))
     chance = _logistic(games.scores[drawn, batch.model])
     amounts = [games.label[drawn] - chance, np.ones(drawn.size)]
     if batch.level == batch.levels - 1:
@@ -241,6 +231,7 @@ class GradientBoosting(EnsembleLearner):
         by_resample = _opening_log_odds(train)
         opening = [by_resample[resample] for _, resample in runs]
         grower = Grower(train, most_lanes=len(runs), scores=opening)
+        features = len(train.encoding.features)
         finished: list[Batch] = []
         for first in range(0, trees, self.trees_per_stage):
             if finished:
@@ -252,7 +243,8 @@ class GradientBoosting(EnsembleLearner):
                     lane=model % grower.lanes,
                     seed=(self.seed, first),
                     levels=math.ceil(depth / 2),
-                    features_per_split=len(train.encoding.features),
+                    features=features,
+                    features_per_split=features,
                     min_leaf=self.min_leaf,
                     sample=_half_sample,
                     trees=Trees.stumps(min(self.trees_per_stage, trees - first)),

@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +32,17 @@ FAN_IN = 64
 _GAMES_SCHEMA = (
     "shard int, lot bigint, label int, draws array<int>, bins array<tinyint>, scores array<double>"
 )
-_SUMS_SCHEMA = "batch bigint, shard bigint, numbers binary"
+_SUMS_SCHEMA = "batch bigint, part bigint, numbers binary"
 
 
 class Games(NamedTuple):
-    """Some games of a shard. ``scores`` has a column per model, for the sum of its trees so far."""
+    """Some games of a shard.
 
+    ``bins`` has a row per feature, and ``scores`` a column per model for the sum of its trees.
+    """
+
+    shard: int
+    lane: int
     lot: np.ndarray
     label: np.ndarray
     draws: np.ndarray
@@ -46,8 +52,10 @@ class Games(NamedTuple):
     @classmethod
     def of(cls, records: pa.RecordBatch) -> Games:
         """The games in a batch of Arrow records."""
-        lot, label = records["lot"].to_numpy().view(np.uint64), records["label"].to_numpy()
-        return cls(lot, label, *(to_matrix(records[name]) for name in cls._fields[2:]))
+        shard, lane = records["shard"][0].as_py(), records["lane"][0].as_py()
+        lot, label = records["lot"].to_numpy(), records["label"].to_numpy()
+        draws, bins, scores = (to_matrix(records[name]) for name in ("draws", "bins", "scores"))
+        return cls(shard, lane, lot, label, draws, np.ascontiguousarray(bins.T), scores)
 
 
 @dataclass(frozen=True)
@@ -63,6 +71,7 @@ class Batch:
     lane: int
     seed: tuple[int, ...]
     levels: int
+    features: int
     features_per_split: int
     min_leaf: int
     sample: Callable[[Batch, Games], tuple[np.ndarray, np.ndarray, list[np.ndarray]]]
@@ -73,20 +82,18 @@ class Batch:
         """How many levels of splits the trees have so far."""
         return self.trees.feature.shape[1].bit_length()
 
-    def random_bits(self, lots: np.ndarray, bits: int) -> np.ndarray:
-        """A random number per tree and game, the same in every pass and wherever the game lies."""
-        shape = (len(self.trees.leaf), 1)
-        factors = np.random.default_rng(self.seed).integers(2**64, size=shape, dtype=np.uint64)
-        return ((factors | 1) * lots >> (64 - bits)).view(np.int64)
+    @property
+    def size(self) -> int:
+        """How many trees there are."""
+        return len(self.trees.leaf)
 
-    def candidates(self, features: int) -> np.ndarray:
-        """The features that the present leaves may split on, in a column per leaf."""
-        every = np.broadcast_to(np.arange(features), (self.trees.leaf.size, features))
-        if self.features_per_split >= features:
-            return every.T
-        order = np.random.default_rng([*self.seed, 1 + self.level]).random(every.shape, np.float32)
-        chosen = order.argpartition(self.features_per_split)[:, : self.features_per_split]
-        return np.ascontiguousarray(np.sort(chosen).T)
+    def candidates(self) -> np.ndarray:
+        """For each of the present leaves, the features that it may split on."""
+        every = np.broadcast_to(np.arange(self.features), (self.trees.leaf.size, self.features))
+        if self.features_per_split >= self.features:
+            return every
+        order = np.random.default_rng([*self.seed, 1 + self.level]).random(every.shape)
+        return np.sort(order.argpartition(self.features_per_split)[:, : self.features_per_split])
 
 
 class Grower:
@@ -130,49 +137,46 @@ class Grower:
 
     def _next_splits(self, batches: dict[int, Batch]) -> Iterator[tuple[int, np.ndarray]]:
         """One pass. Whichever task completes a batch's histogram also picks its splits."""
-        level = _Level(batches, features=len(self.cuts), shards=self.shards)
-        sums = self._games.mapInArrow(level.sum_shard, _SUMS_SCHEMA)
-        while level.shards > 1:
-            level = replace(level, shards=math.ceil(level.shards / FAN_IN))
-            merged = sums.withColumn("shard", F.col("shard") % level.shards)
-            sums = merged.groupBy("batch", "shard").applyInArrow(level.add_shards, _SUMS_SCHEMA)
+        parts = self.shards
+        sums = self._games.mapInArrow(partial(_sum_shard, batches, parts == 1), _SUMS_SCHEMA)
+        while parts > 1:
+            parts = math.ceil(parts / FAN_IN)
+            merged = sums.withColumn("part", F.col("part") % parts).groupBy("batch", "part")
+            sums = merged.applyInArrow(_adder(batches, parts == 1), _SUMS_SCHEMA)
         for row in sums.toArrow().to_pylist():
             leaves = batches[row["batch"]].trees.leaf.size
             yield row["batch"], np.frombuffer(row["numbers"]).reshape(leaves, -1)
 
 
-@dataclass(frozen=True)
-class _Level:
-    """The work of tasks in one pass; ``shards`` is how many partial sums a batch has after it."""
+def _record(batch: int, part: int, numbers: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"batch": [batch], "part": [part], "numbers": [numbers.tobytes()]})
 
-    batches: dict[int, Batch]
-    features: int
-    shards: int
-
-    def sum_shard(self, records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = list(records)
-        if not records:
-            return
-        shard, lane = (records[0][name][0].as_py() for name in ("shard", "lane"))
-        chunks = [Games.of(chunk) for chunk in records]
-        for number, batch in self.batches.items():
-            if batch.lane == lane:
-                candidates = batch.candidates(self.features)
-                parts = (_histogram(batch, games, candidates) for games in chunks)
-                yield self._result(number, shard, reduce(np.add, parts), candidates)
-
-    def add_shards(self, table: pa.Table) -> pa.Table:
-        number, shard = (table[name][0].as_py() for name in ("batch", "shard"))
-        sums = reduce(np.add, (np.frombuffer(part.as_buffer()) for part in table["numbers"]))
-        candidates = self.batches[number].candidates(self.features)
-        return pa.Table.from_batches([self._result(number, shard, sums, candidates)])
-
-    def _result(
-        self, number: int, shard: int, sums: np.ndarray, candidates: np.ndarray
-    ) -> pa.RecordBatch:
-        if self.shards == 1:
-            sums = best_splits(sums, candidates, self.batches[number].min_leaf)
-        return pa.record_batch({"batch": [number], "shard": [shard], "numbers": [sums.tobytes()]})
+
+def _sum_shard(
+    batches: dict[int, Batch], complete: bool, records: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One shard's histogram of each batch in its lane, or the splits if no other shard exists."""
+    chunks = [Games.of(chunk) for chunk in records]
+    for number, batch in batches.items():
+        if chunks and batch.lane == chunks[0].lane:
+            candidates = batch.candidates()
+            sums = reduce(np.add, (_histogram(batch, games, candidates) for games in chunks))
+            numbers = best_splits(sums, candidates, batch.min_leaf) if complete else sums
+            yield _record(number, chunks[0].shard, numbers)
+
+
+def _adder(batches: dict[int, Batch], complete: bool) -> Callable:
+    """Adds up partial histograms of one batch, and picks the splits if that completes it."""
+
+    def add(records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = 0
+        for row in chain.from_iterable(chunk.to_pylist() for chunk in records):
+            sums += np.frombuffer(row["numbers"])
+        batch = batches[row["batch"]]
+        numbers = best_splits(sums, batch.candidates(), batch.min_leaf) if complete else sums
+        yield _record(row["batch"], row["part"], numbers)
+
+    return add
 
 
 def _histogram(batch: Batch, games: Games, candidates: np.ndarray) -> np.ndarray:
@@ -220,6 +224,6 @@ def _add_to_scores(
         games = Games.of(chunk)
         scores = games.scores.copy()
         for batch in batches:
-            if batch.lane == chunk["lane"][0].as_py():
+            if batch.lane == games.lane:
                 scores[:, batch.model] += batch.trees.total(games.bins)
         yield chunk.set_column(chunk.schema.get_field_index("scores"), "scores", to_lists(scores))

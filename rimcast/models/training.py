@@ -57,7 +57,7 @@ class TrainingSet:
 
     def whole(self) -> TrainingSet:
         """The same games as a single resample that holds none out."""
-        return self._drawn(F.array(F.lit(1)), 1)
+        return replace(self, rows=self.rows.withColumn("draws", F.array(F.lit(1))), resamples=1)
 
     def in_folds(self, folds: int = sampling.FOLDS, seed: int = sampling.SEED) -> TrainingSet:
         """One resample per stratified fold, which trains on all the other folds."""
@@ -87,7 +87,8 @@ class TrainingSet:
         return self.rows.where(F.col("draws")[resample] == 0).select("label", "inputs")
 
     def _drawn(self, draws: Column, resamples: int) -> TrainingSet:
-        return replace(self, rows=self.rows.withColumn("draws", draws), resamples=resamples)
+        rows = materialize(self.rows.withColumn("draws", draws))
+        return replace(self, rows=rows, resamples=resamples)
 
 
 class Classifier(Protocol):

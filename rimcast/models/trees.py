@@ -13,6 +13,7 @@ BINS = 32
 NO_CUT = BINS - 1
 
 _LEAST_GAIN = 1e-9
+_CACHED_CELLS = 2**15
 
 
 class Trees(NamedTuple):
@@ -44,23 +45,26 @@ class Trees(NamedTuple):
             splits[:, 3:].reshape(len(self.leaf), -1),
         )
 
-    def leaves_reached(self, values: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
-        """Where each given row of ``values`` ends in each given tree, as a flat index of ``leaf``."""
+    def leaves_reached(self, columns: np.ndarray, tree: np.ndarray, row: np.ndarray) -> np.ndarray:
+        """Where each given row ends in each given tree, as a flat index of ``leaf``.
+
+        ``columns`` holds the rows' values feature by feature.
+        """
         inner_nodes = self.feature.shape[1]
-        first_node, first_value, node = tree * inner_nodes, row * values.shape[1], 0
+        first_node, column_start, node = tree * inner_nodes, self.feature * columns.shape[1], 0
         for _ in range(inner_nodes.bit_length()):
             at = first_node + node
-            goes_right = values.take(first_value + self.feature.take(at)) > self.cut.take(at)
-            node = 2 * node + 1 + goes_right
+            node = 2 * node + 1 + (columns.take(column_start.take(at) + row) > self.cut.take(at))
         return tree * (inner_nodes + 1) + node - inner_nodes
 
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """For each row of ``values``, the sum of the leaves that it reaches."""
+    def total(self, columns: np.ndarray) -> np.ndarray:
+        """For each row, the sum of the leaves that it reaches."""
+        columns, rows = np.ascontiguousarray(columns), np.arange(columns.shape[1])
         tree = np.arange(len(self.leaf))
         # Taking few rows at a time keeps the rows-by-trees arrays in the processor's cache.
-        chunks = np.array_split(np.arange(len(values)), 1 + len(values) * len(tree) // 2**14)
-        sums = [self.leaf.take(self.leaves_reached(values, tree, c[:, None])).sum(1) for c in chunks]
-        return np.concatenate(sums)
+        chunks = np.array_split(rows[:, None], 1 + rows.size * tree.size // _CACHED_CELLS)
+        leaves = (self.leaves_reached(columns, tree, chunk) for chunk in chunks)
+        return np.concatenate([self.leaf.take(reached).sum(axis=1) for reached in leaves])
 
 
 def histogram(
@@ -70,20 +74,27 @@ def histogram(
     amounts: Sequence[np.ndarray],
     candidates: np.ndarray,
 ) -> np.ndarray:
-    """Sum each amount by candidate feature, bin and leaf, over sampled rows and their leaves.
+    """Sum each amount by leaf, candidate feature and bin, over sampled rows and their leaves.
 
-    ``candidates`` has a column per leaf that lists the features which that leaf may split on.
+    ``bins`` has a row per feature, and ``candidates`` lists for each leaf the features that it may
+    split on.
     """
-    leaves = candidates.shape[1]
-    cells_by_feature = np.ascontiguousarray(bins.T, np.int32) * leaves
-    sums = np.empty((len(amounts), len(candidates), BINS * leaves))
-    for slot, features in enumerate(candidates):
-        if (features == features[0]).all():
-            cell = leaf + cells_by_feature[features[0]].take(row)
+    leaves, slots = candidates.shape
+    sums = np.empty((len(amounts), leaves, slots, BINS))
+    first_cell = leaf * BINS
+    for slot in range(slots):
+        if slots == len(bins):
+            found = bins[slot].take(row)
         else:
-            cell = leaf + cells_by_feature.take((features * len(bins)).take(leaf) + row)
+            found = bins.take((candidates[:, slot] * bins.shape[1]).take(leaf) + row)
+        # An indicator is nearly always in the first bin, which is filled with the remainder below.
+        rare = np.count_nonzero(found) < found.size // 4
+        kept = np.flatnonzero(found != 0) if rare else slice(None)
+        cell = first_cell[kept] + found[kept]
         for index, amount in enumerate(amounts):
-            sums[index, slot] = np.bincount(cell, amount, BINS * leaves)
+            sums[index, :, slot] = np.bincount(cell, amount[kept], leaves * BINS).reshape(-1, BINS)
+    totals = np.array([np.bincount(leaf, amount, leaves) for amount in amounts])
+    sums[..., 0] = totals[..., None] - sums[..., 1:].sum(axis=-1)
     return sums
 
 
@@ -94,18 +105,18 @@ def best_splits(sums: np.ndarray, candidates: np.ndarray, min_leaf: int) -> np.n
     other than that count. The gain is the fall in the target's squared error, which for targets
     of 0 and 1 is half the fall in Gini impurity.
     """
-    slots, leaves = candidates.shape
-    left = sums.reshape(-1, slots, BINS, leaves).cumsum(axis=2).reshape(-1, slots * BINS, leaves)
-    whole = left[:, -1]
+    leaves, slots = candidates.shape
+    left = sums.reshape(-1, BINS).cumsum(axis=1).reshape(-1, leaves, slots * BINS)
+    whole = left[:, :, -1:]
     rows_right = whole[1] - left[1]
-    allowed = (left[1] >= min_leaf) & (rows_right >= min_leaf)
     with np.errstate(divide="ignore", invalid="ignore"):
-        excess = left[0] - left[1] * (whole[0] / whole[1])
-        gains = np.where(allowed, excess * excess / (left[1] * rows_right), 0)
-        best, each_leaf = gains.argmax(axis=0), np.arange(leaves)
-        gain = gains[best, each_leaf] * whole[1]
-        best = np.where(gain > _LEAST_GAIN, best, NO_CUT)
-        taken = left[:, best, each_leaf]
-        values = [np.where(side[-1] > 0, side[0] / side[-1], 0) for side in (taken, whole - taken)]
+        gains = (left[0] - left[1] * (whole[0] / whole[1])) ** 2 / (left[1] * rows_right)
+        gains[(left[1] < min_leaf) | (rows_right < min_leaf)] = 0
+        gain = gains.max(axis=1) * whole[1, :, 0]
+        best = np.where(gain > _LEAST_GAIN, gains.argmax(axis=1), NO_CUT)
+        taken = left[:, np.arange(leaves), best]
+        sides = (taken, whole[:, :, 0] - taken)
+        values = [np.where(side[-1] > 0, side[0] / side[-1], 0) for side in sides]
     slot, cut = np.divmod(best, BINS)
-    return np.column_stack([candidates[slot, each_leaf], cut, gain * (cut != NO_CUT), *values])
+    feature = candidates[np.arange(leaves), slot]
+    return np.column_stack([feature, cut, gain * (cut != NO_CUT), *values])

@@ -12,7 +12,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.functions.columns import flat_names, flat_values, name_at, null_count
+from rimcast.functions.columns import flat_names, flat_values, name_at, none_null, null_count
 from rimcast.operators.matchups import SIDES, attach_sides, feature_columns
 from rimcast.operators.ordering import exact_summary, falling, top_ranked
 from rimcast.operators.profiles import FEATURE_ARRAYS, FEATURE_COLUMNS
@@ -51,7 +51,7 @@ def null_predictors() -> Column:
 
 def is_complete() -> Column:
     """Whether a matchup has every predictor."""
-    return null_predictors() == 0
+    return none_null(PREDICTOR_COLUMNS, PREDICTOR_ARRAYS)
 
 
 def model_frame(features: DataFrame, keep: Sequence[str] = ("game_id", "label")) -> DataFrame:

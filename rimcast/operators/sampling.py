@@ -19,9 +19,9 @@ BOOTSTRAP_SAMPLES = 25
 _RANGE_BITS = 16
 
 
-def _boundary_rows(tickets: DataFrame, shares: Sequence[Fraction]) -> list[Row]:
-    """Per label and share, the ticket in place ceil(share * n) among that label's n tickets."""
-    ranged = tickets.withColumn("range", F.shiftright("lot", 64 - _RANGE_BITS))
+def _boundaries(lots: DataFrame, shares: Sequence[Fraction]) -> list[Row]:
+    """Per label and share, the lot in place ceil(share * n) among that label's n lots."""
+    ranged = lots.withColumn("range", F.shiftright("lot", 64 - _RANGE_BITS))
     by_label = Window.partitionBy("label")
     places = ", ".join(
         f"(n * {share.numerator} + {share.denominator - 1}) div {share.denominator}"
@@ -39,31 +39,29 @@ def _boundary_rows(tickets: DataFrame, shares: Sequence[Fraction]) -> list[Row]:
         .selectExpr("*", f"posexplode(array({places})) AS (boundary, place)")
         .where("place > before AND place <= before + count")
     )
-    in_range = Window.partitionBy("label", "boundary").orderBy("lot", "key")
+    in_range = Window.partitionBy("label", "boundary").orderBy("lot")
     # Both the broadcast and the result have one row per label and share.
     return (
         ranged.join(F.broadcast(targets), ["label", "range"])
         .withColumn("own_place", F.col("before") + F.row_number().over(in_range))
         .where("own_place = place")
-        .select("label", "lot", "key")
+        .select("label", "lot")
         .collect()
     )
 
 
-def _stratified_part(
-    rows: DataFrame, shares: Sequence[Fraction], row_lot: Column, key: str
-) -> Column:
+def _stratified_part(rows: DataFrame, shares: Sequence[Fraction], row_lot: Column) -> Column:
     """Order each label's rows by lot and cut them at ``shares``; gives the part, from 0.
 
     Only the boundaries are searched for. The result is a plain expression that compares a row
     with them, so the rows themselves are neither sorted nor shuffled.
     """
-    tickets = rows.select("label", row_lot.alias("lot"), F.col(key).alias("key"))
-    part = F.lit(0)
-    for boundary in _boundary_rows(tickets, shares):
-        beyond = (row_lot > boundary.lot) | (row_lot == boundary.lot) & (F.col(key) > boundary.key)
-        part += ((F.col("label") == boundary.label) & beyond).cast("int")
-    return part
+    boundaries = _boundaries(rows.select("label", row_lot.alias("lot")), shares)
+    parts = []
+    for label in {boundary.label for boundary in boundaries}:
+        passed = [(row_lot > own.lot).cast("int") for own in boundaries if own.label == label]
+        parts.append(F.when(F.col("label") == label, sum(passed)))
+    return F.coalesce(*parts, F.lit(0))
 
 
 def stratified_split(
@@ -73,7 +71,7 @@ def stratified_split(
     if not 0 < share <= 1:
         raise ValueError("the train share must be above 0 and at most 1")
     exact_share = Fraction(share).limit_denominator(10_000)
-    part = _stratified_part(rows, [exact_share], lot(seed, "split", key), key)
+    part = _stratified_part(rows, [exact_share], lot(seed, "split", key))
     return rows.withColumn("split", F.when(part == 0, "train").otherwise("test"))
 
 
@@ -84,7 +82,7 @@ def fold_number(
     if folds < 2:
         raise ValueError("there must be at least two folds")
     shares = [Fraction(fold, folds) for fold in range(1, folds)]
-    return _stratified_part(rows, shares, lot(seed, "fold", key), key) + 1
+    return _stratified_part(rows, shares, lot(seed, "fold", key)) + 1
 
 
 def bootstrap_resamples(

@@ -20,7 +20,7 @@ from rimcast.streaming.feeds import catch_up, replay
 def _backfill(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, str]:
     """A table as a feed, and a new folder for the job that reads it."""
     folder = new_work_folder(spark, f"{table}-stream")
-    return replay(Tables(spark, data_dir)[table], f"{folder}/inbox"), folder
+    return replay(Tables(spark, data_dir), table, f"{folder}/inbox"), folder
 
 
 def stream_result_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

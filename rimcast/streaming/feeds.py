@@ -9,11 +9,11 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rimcast.sources.keyed_table import KeyedTable
+from rimcast.sources.tables import Tables
 
 FILES_PER_DELIVERY = 1000
 
@@ -24,21 +24,25 @@ def read_feed(
     schema: StructType,
     files_per_delivery: int = FILES_PER_DELIVERY,
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``inbox``, as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .options(maxFilesPerTrigger=files_per_delivery, recursiveFileLookup=True)
-        .parquet(inbox)
-    )
+    """The Parquet files that arrive in ``inbox``, as a stream."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_delivery)
+    return reader.parquet(inbox)
 
 
-def replay(table: DataFrame, inbox: str, deliveries: int = 3) -> DataFrame:
-    """Deal a stored table's rows, unchanged, into a new inbox and stream them; for backfills."""
-    dealt = table.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(inbox)
-    files = table.sparkSession.read.schema(table.schema).parquet(inbox).inputFiles()
-    per_delivery = max(1, math.ceil(len(files) / deliveries))
-    return read_feed(table.sparkSession, inbox, table.schema, per_delivery)
+def replay(tables: Tables, name: str, spare_inbox: str, deliveries: int = 3) -> DataFrame:
+    """A stored table as a feed of several deliveries, for backfills.
+
+    A table of enough Parquet files is streamed where it lies. Any other is first copied, unchanged,
+    into ``spare_inbox`` as several files.
+    """
+    spark, rows, (folder, file_format) = tables.spark, tables[name], tables.locate(name)
+    inbox, files = f"{folder}/{name}.{file_format}", len(rows.inputFiles())
+    if file_format != "parquet" or files < deliveries:
+        inbox = spare_inbox
+        tasks = max(deliveries, rows.rdd.getNumPartitions())
+        rows.repartition(tasks).write.parquet(inbox)
+        files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
+    return read_feed(spark, inbox, rows.schema, min(math.ceil(files / deliveries), FILES_PER_DELIVERY))
 
 
 def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:
@@ -46,9 +50,11 @@ def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def append_delivery(rows: DataFrame, table_folder: str, delivery: int) -> None:
-    """Add a delivery's rows to a table. A repeated delivery replaces its own partition."""
-    rows.write.parquet(f"{table_folder}/delivery={delivery}", mode="overwrite")
+def append_delivery(rows: DataFrame, table_folder: str, delivery: int) -> str:
+    """Add a delivery's rows to a table as a partition, which a repeat of the delivery replaces."""
+    partition = f"{table_folder}/delivery={delivery}"
+    rows.write.parquet(partition, mode="overwrite")
+    return partition
 
 
 def upserting(aggregates: DataFrame, table: KeyedTable, folder: str) -> DataStreamWriter:

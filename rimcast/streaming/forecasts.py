@@ -59,9 +59,12 @@ def answers(requests: DataFrame, sheets: DataFrame, model: WinModel) -> DataFram
 def answer_requests(
     requests: DataFrame, sheets: DataFrame, model: WinModel, folder: str
 ) -> DataStreamWriter:
-    """Append the answer to each new matchup id to ``<folder>/answers``."""
+    """Append each new matchup id to ``<folder>/requests`` and its answer to ``<folder>/answers``."""
 
     def answer(delivered: DataFrame, delivery: int) -> None:
-        append_delivery(answers(delivered, sheets, model), f"{folder}/answers", delivery)
+        logged = append_delivery(delivered, f"{folder}/requests", delivery)
+        # Read back outside the stateful stream, whose plans could not split a hot team's join.
+        new = sheets.sparkSession.read.schema(delivered.schema).parquet(logged)
+        append_delivery(answers(new, sheets, model), f"{folder}/answers", delivery)
 
     return resumable(first_arrivals(requests.select("id"), ["id"]), folder).foreachBatch(answer)
