@@ -15,7 +15,7 @@ from rimcast.jobs.cross_validate import out_of_fold_predictions
 from rimcast.jobs.history import History
 from rimcast.jobs.maintain import StoredGames, StoredSeasonStats
 from rimcast.jobs.train import LEARNERS, train_and_save
-from rimcast.models.mllib import LogisticRegression
+from rimcast.models.logistic import LogisticRegression
 from rimcast.models.store import load_models
 from rimcast.plans import (
     evaluation,

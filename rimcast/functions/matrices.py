@@ -16,3 +16,8 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """One array for each matrix row."""
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities from log odds, in a form that cannot overflow."""
+    return np.exp(-np.logaddexp(0, -log_odds))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from rimcast.jobs.history import History
 from rimcast.models import explain
 from rimcast.models.ensembles import GradientBoosting, RandomForest
-from rimcast.models.mllib import DecisionTree, LinearSvm, LogisticRegression, NeuralNetwork
+from rimcast.models.logistic import LogisticRegression
+from rimcast.models.mllib import DecisionTree, LinearSvm, NeuralNetwork
 from rimcast.models.store import save_models
 from rimcast.models.training import Learner, TrainingSet, WinModel
 from rimcast.models.tuning import Tuning, tune

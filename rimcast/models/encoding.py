@@ -18,7 +18,9 @@ from rimcast.operators.predictors import (
 )
 
 # Each level becomes a feature. A column with more levels is an identifier, and is refused.
-MOST_LEVELS = 10_000
+MOST_LEVELS = 1000
+
+_NUMERIC_EXPRESSIONS = flat_expressions(NUMERIC_COLUMNS, PREDICTOR_ARRAYS)
 
 
 def predictor_of(feature: str) -> str:
@@ -61,7 +63,7 @@ class Encoding:
         used = set(self.features)
         numbers = [
             f"coalesce(double({expression}), 0D)"
-            for name, expression in flat_expressions(NUMERIC_COLUMNS, PREDICTOR_ARRAYS).items()
+            for name, expression in _NUMERIC_EXPRESSIONS.items()
             if name in used
         ]
         pieces = [F.expr(f"array({', '.join(numbers)})")]
@@ -75,6 +77,22 @@ def _indicators(column: str, levels: list[str]) -> Column:
     return F.transform(F.lit(levels), lambda level: level.eqNullSafe(F.col(column)).cast("double"))
 
 
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The sum of named features times their weights; a lookup stands in for a set of indicators."""
+    terms = [
+        f"{weights[name]!r}D * {expression}"
+        for name, expression in _NUMERIC_EXPRESSIONS.items()
+        if name in weights
+    ]
+    total = F.expr(" + ".join(["0D", *terms]))
+    for column in CATEGORICAL_PREDICTORS:
+        if own := [name for name in weights if predictor_of(name) == column]:
+            levels = F.lit([name.partition("=")[2] for name in own])
+            by_level = F.map_from_arrays(levels, F.lit([weights[name] for name in own]))
+            total += F.coalesce(by_level[F.col(column)], F.lit(0.0))
+    return total
+
+
 def design_matrix(frame: DataFrame) -> DataFrame:
     """What a model sees of each game: one row per feature that is not 0."""
     encoding = Encoding.fit(frame)

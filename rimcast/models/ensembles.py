@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import math
-from abc import abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import groupby, product
 
 import numpy as np
@@ -14,17 +12,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimcast.functions.matrices import to_lists, to_matrix
+from rimcast.functions.matrices import logistic, to_lists, to_matrix
 from rimcast.functions.randomness import bootstrap_counts, random_bits
 from rimcast.models.growth import Batch, Games, Grower
-from rimcast.models.training import Learner, Setting, TrainingSet
+from rimcast.models.training import ArrayLearner, Setting, TrainingSet, Trial
 from rimcast.models.trees import BINS, Trees
 from rimcast.operators.metrics import predicted_class
 from rimcast.operators.sampling import SEED
 
-# A setting and a resample, both counted from 0.
-Trial = tuple[int, int]
-
 _HISTOGRAM_CELLS_PER_BATCH = 2**19
 _MOST_TREES_PER_BATCH = 50
 
@@ -32,10 +27,6 @@ _MOST_TREES_PER_BATCH = 50
 _RESIDUAL_UNIT = 2.0**-20
 
 
-def _logistic(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
-
-
 @dataclass(frozen=True)
 class Ensemble:
     """Fitted trees. Their leaves are averaged, or else added to ``log_odds`` if that is given."""
@@ -48,7 +39,7 @@ class Ensemble:
         total = self.trees.total(inputs.T)
         if self.log_odds is None:
             return total / len(self.trees.leaf)
-        return _logistic(self.log_odds + total)
+        return logistic(self.log_odds + total)
 
     def first(self, count: int) -> Ensemble:
         """The ensemble as it was after ``count`` trees."""
@@ -70,7 +61,7 @@ class Ensemble:
         columns = {name: to_lists(part) for name, part in self.trees._asdict().items()}
         log_odds = pa.array([self.log_odds] * count, pa.float64())
         table = pa.table({"tree": np.arange(count), "log_odds": log_odds, **columns})
-        spark.createDataFrame(table).coalesce(1).write.parquet(folder, mode="overwrite")
+        spark.createDataFrame(table).write.parquet(folder, mode="overwrite")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Ensemble:
@@ -80,39 +71,6 @@ class Ensemble:
         return cls(Trees(*parts), table["log_odds"][0].as_py())
 
 
-class EnsembleLearner(Learner):
-    """A learner that fits all its trials together, and judges them together in one more pass."""
-
-    @abstractmethod
-    def fit_trials(self, train: TrainingSet, settings: Sequence[Setting]) -> dict[Trial, Ensemble]:
-        """Fit every setting to every resample."""
-
-    def fit_classifier(self, train: TrainingSet, setting: Setting) -> Ensemble:
-        return self.fit_trials(train, [setting])[0, 0]
-
-    def held_out_predictions(self, train: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
-        score = partial(_score_held_out, self.fit_trials(train, settings))
-        scored = train.rows.mapInArrow(score, "setting int, resample int, label int, pred double")
-        return scored.withColumn("prediction", predicted_class(F.col("pred"))).drop("pred")
-
-
-def _score_held_out(
-    fitted: dict[Trial, Ensemble], records: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for chunk in records:
-        inputs, draws = to_matrix(chunk["inputs"]), to_matrix(chunk["draws"])
-        for (setting, resample), ensemble in fitted.items():
-            held_out = np.flatnonzero(draws[:, resample] == 0)
-            yield pa.record_batch(
-                {
-                    "setting": np.full(held_out.size, setting + 1, np.int32),
-                    "resample": np.full(held_out.size, resample + 1, np.int32),
-                    "label": chunk["label"].take(held_out),
-                    "pred": ensemble.probability(inputs[held_out]),
-                }
-            )
-
-
 def _trees_by_model(grower: Grower, batches: Sequence[Batch]) -> list[Trees]:
     in_order = sorted(batches, key=lambda batch: batch.model)
     return [
@@ -132,7 +90,7 @@ def _bootstrap_sample(batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarra
 
 
 @dataclass(frozen=True)
-class RandomForest(EnsembleLearner):
+class RandomForest(ArrayLearner):
     """Gini trees on bootstrap samples, each split choosing among ``mtry`` random features."""
 
     name = "random_forest"
@@ -175,7 +133,7 @@ def _half_sample(batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarray, li
     """Every tree takes half the games; the amounts are residuals, rows and, for leaves, curvature."""
     drawn = np.flatnonzero(games.draws[:, batch.resample])
     tree, column = np.nonzero(random_bits(batch.seed, batch.size, games.lot[drawn], bits=1))
-    chance = _logistic(games.scores[drawn, batch.model])
+    chance = logistic(games.scores[drawn, batch.model])
     amounts = [games.label[drawn] - chance, np.ones(drawn.size)]
     if batch.level == batch.levels - 1:
         amounts.append(chance * (1 - chance))
@@ -193,7 +151,7 @@ def _opening_log_odds(train: TrainingSet) -> list[float]:
 
 
 @dataclass(frozen=True)
-class GradientBoosting(EnsembleLearner):
+class GradientBoosting(ArrayLearner):
     """Boosted trees for log loss: every tree is shrunk, and its leaves take a Newton step.
 
     ``depths`` count splits, and a tree gets half as many levels. Residuals are brought up to date

@@ -1,4 +1,4 @@
-"""The learners that MLlib provides: logistic regression, one tree, a linear SVM and a network."""
+"""The learners that are MLlib pipelines: one tree, a linear SVM and a network."""
 
 from __future__ import annotations
 
@@ -26,6 +26,12 @@ def _feature_vector() -> Column:
     return array_to_vector(F.col("inputs")).alias("features")
 
 
+def labelled_vectors(games: DataFrame) -> DataFrame:
+    """Labels and inputs in the form that MLlib's classifiers learn from."""
+    label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
+    return games.select(label, _feature_vector())
+
+
 @dataclass(frozen=True)
 class PipelineClassifier:
     """A fitted MLlib pipeline that ends in a classifier."""
@@ -70,8 +76,7 @@ class PipelineLearner(Learner):
     def fit_classifier(
         self, train: TrainingSet, setting: Setting, resample: int = 0
     ) -> PipelineClassifier:
-        label = F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES)
-        rows = train.drawn_by(resample).select(label, _feature_vector())
+        rows = labelled_vectors(train.drawn_by(resample))
         return PipelineClassifier(Pipeline(stages=self.stages(train, setting)).fit(rows))
 
     def held_out_predictions(self, train: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
@@ -86,25 +91,6 @@ class PipelineLearner(Learner):
         return stack(side_by_side(train.rows.sparkSession, trial, trials))
 
 
-@dataclass(frozen=True)
-class LogisticRegression(PipelineLearner):
-    """An unpenalised logistic model. Collinear predictors and separable labels do not fail it."""
-
-    name = "logistic_regression"
-    tolerance: float = 1e-3
-    most_iterations: int = 1000
-
-    def settings(self, train: TrainingSet) -> list[Setting]:
-        return [{"penalty": 0}]
-
-    def stages(self, train: TrainingSet, setting: Setting) -> list[Estimator]:
-        return [
-            classification.LogisticRegression(
-                regParam=setting["penalty"], tol=self.tolerance, maxIter=self.most_iterations
-            )
-        ]
-
-
 @dataclass(frozen=True)
 class DecisionTree(PipelineLearner):
     """One Gini tree, small enough to be read."""

@@ -4,20 +4,28 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import ClassVar, Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimcast.functions.matrices import to_matrix
 from rimcast.models.encoding import Encoding
 from rimcast.operators import sampling
+from rimcast.operators.metrics import predicted_class
 from rimcast.operators.predictors import is_complete
 from rimcast.sources.folders import materialize
 
 Setting = Mapping[str, float]
 
+# A setting and a resample, both counted from 0.
+Trial = tuple[int, int]
+
 # Fitting makes many passes, so a partition must be worth its task; it must also fit in memory.
 FEWEST_ROWS_PER_SHARD = 25_000
 MOST_ROWS_PER_SHARD = 500_000
@@ -92,7 +100,7 @@ class TrainingSet:
 
 
 class Classifier(Protocol):
-    """A fitted rule from the array ``inputs`` to a class."""
+    """A fitted rule from the predictors, or their array ``inputs``, to a class."""
 
     def classify(self, encoded: DataFrame) -> DataFrame:
         """Add ``prediction`` and the score behind it: a probability ``pred``, or a ``margin``."""
@@ -144,3 +152,37 @@ class Learner(ABC):
         """Fit a setting, by default the first, to all training games."""
         setting = self.settings(train)[0] if setting is None else setting
         return WinModel(train.encoding, self.fit_classifier(train.whole(), setting), setting)
+
+
+class ArrayLearner(Learner):
+    """A learner whose classifiers have a ``probability`` of a matrix of inputs.
+
+    All its trials are therefore judged in a single pass over the games.
+    """
+
+    @abstractmethod
+    def fit_trials(self, train: TrainingSet, settings: Sequence[Setting]) -> dict[Trial, Classifier]:
+        """Fit every setting to every resample."""
+
+    def fit_classifier(self, train: TrainingSet, setting: Setting) -> Classifier:
+        return self.fit_trials(train, [setting])[0, 0]
+
+    def held_out_predictions(self, train: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
+        score = partial(_score_held_out, self.fit_trials(train, settings))
+        scored = train.rows.mapInArrow(score, "setting int, resample int, label int, pred double")
+        return scored.withColumn("prediction", predicted_class(F.col("pred"))).drop("pred")
+
+
+def _score_held_out(fitted: dict, records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in records:
+        inputs, draws = to_matrix(chunk["inputs"]), to_matrix(chunk["draws"])
+        for (setting, resample), classifier in fitted.items():
+            held_out = np.flatnonzero(draws[:, resample] == 0)
+            yield pa.record_batch(
+                {
+                    "setting": np.full(held_out.size, setting + 1, np.int32),
+                    "resample": np.full(held_out.size, resample + 1, np.int32),
+                    "label": chunk["label"].take(held_out),
+                    "pred": classifier.probability(inputs[held_out]),
+                }
+            )

@@ -6,17 +6,14 @@ from collections.abc import Sequence
 from itertools import combinations
 
 import numpy as np
-from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.functions.columns import flat_names, flat_values, name_at, none_null, null_count
 from rimcast.operators.matchups import SIDES, attach_sides, feature_columns
+from rimcast.operators.moments import moments
 from rimcast.operators.ordering import exact_summary, falling, top_ranked
 from rimcast.operators.profiles import FEATURE_ARRAYS, FEATURE_COLUMNS
-from rimcast.sources.folders import materialize
 from rimcast.sources.frames import small_table
 
 PREDICTOR_COLUMNS = (
@@ -142,19 +139,14 @@ def predictor_correlations(frame: DataFrame) -> DataFrame:
 
     Each task sums one 73 x 73 matrix of products, so no row is expanded into its pairs.
     """
-    vectors = materialize(frame.select(array_to_vector(numeric_values()).alias("raw")))
-    row_count = vectors.count()
-    matrix = np.full((len(NUMERIC_PREDICTORS),) * 2, np.nan)
-    if row_count > 1:
-        # Scaling keeps a predictor with a tiny spread from being taken for a constant.
-        scaler = StandardScaler(inputCol="raw", outputCol="scaled", withMean=True).fit(vectors)
-        matrix = Correlation.corr(scaler.transform(vectors), "scaled").first()[0].toArray()
-    matrix = np.clip(matrix, -1, 1)
+    values = frame.select(numeric_values().alias("values"))
+    spread = moments(values, "values", len(NUMERIC_PREDICTORS))
+    matrix = spread.correlation()
     by_name = sorted((name, index) for index, name in enumerate(NUMERIC_PREDICTORS))
     return small_table(
         frame.sparkSession,
         [
-            (a, b, row_count, None if np.isnan(matrix[i, j]) else matrix[i, j])
+            (a, b, spread.rows, None if np.isnan(matrix[i, j]) else matrix[i, j])
             for (a, i), (b, j) in combinations(by_name, 2)
         ],
         "predictor_a string, predictor_b string, row_count bigint, correlation double",

@@ -8,7 +8,7 @@ from rimcast.jobs import export, score
 from rimcast.jobs.history import History
 from rimcast.jobs.train import fit_untuned
 from rimcast.models.ensembles import GradientBoosting
-from rimcast.models.mllib import LogisticRegression
+from rimcast.models.logistic import LogisticRegression
 from rimcast.models.store import save_models
 from rimcast.sources.folders import new_work_folder
 from rimcast.sources.tables import Tables

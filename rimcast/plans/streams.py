@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rimcast.jobs.history import History
 from rimcast.jobs.train import fit_untuned
-from rimcast.models.mllib import LogisticRegression
+from rimcast.models.logistic import LogisticRegression
 from rimcast.models.store import load_models, save_models
 from rimcast.models.training import TrainingSet
 from rimcast.sources.folders import new_work_folder

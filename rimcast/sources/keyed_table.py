@@ -45,7 +45,7 @@ class KeyedTable:
         """
         if self.holds(version):
             return
-        deleted = F.lit(False) if delete is None else delete
+        deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
         self._write(changes.withColumn("_deleted", deleted), version, _CHANGES)
         if len(self._live_folders()) > self.compact_after:
             self._write(self.read().withColumn("_deleted", F.lit(False)), version, _FULL)

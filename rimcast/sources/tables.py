@@ -82,6 +82,7 @@ class Tables:
         defaults = {
             "game_id": F.xxhash64("*"),
             "snapshot": F.lit(BASE_SNAPSHOT),
+            "reported_at": F.lit(None),
             "league_id": F.lit(1),
             "stage": F.lit(COMING_STAGE),
         }

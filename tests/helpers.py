@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from rimcast.plans import sql
 from rimcast.sources.schemas import RESULT_COLUMNS, SCHEMAS, STATS
+from rimcast.streaming.feeds import catch_up, read_feed
 
 NOON = datetime(2012, 1, 15, 12)
 
@@ -75,6 +76,23 @@ def deliver(inbox: Path, name: str, rows: Iterable[Mapping | Sequence]) -> None:
     pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
 
+def run_with_restarts(
+    spark: SparkSession, scratch: Path, name: str, deliveries: Sequence[list], job: Callable
+) -> str:
+    """Restart a streaming job for each delivery, and return its folder.
+
+    Every run but the last seems to have died after storing its output and before recording that.
+    """
+    inbox, folder = scratch / "inbox", scratch / "job"
+    for number, rows in enumerate(deliveries):
+        if number:
+            for record in (folder / "checkpoint" / "commits").glob(f"*{number - 1}*"):
+                record.unlink()
+        deliver(inbox, name, rows)
+        catch_up(job(read_feed(spark, str(inbox), SCHEMAS[name]), str(folder)))
+    return str(folder)
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
