@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,16 +16,7 @@ from rimcast.jobs.maintain import StoredGames, StoredSeasonStats
 from rimcast.jobs.train import LEARNERS, train_and_save
 from rimcast.models.logistic import LogisticRegression
 from rimcast.models.store import load_models
-from rimcast.plans import (
-    evaluation,
-    loading,
-    matchups,
-    modelling,
-    predictors,
-    profiles,
-    scoring,
-    streams,
-)
+from rimcast.plans.catalog import QUERIES
 from rimcast.session import build_session
 from rimcast.sources.frames import store
 from rimcast.sources.schemas import BASE_SNAPSHOT, COMING_STAGE, SCHEMAS
@@ -35,13 +25,6 @@ from rimcast.sources.text_files import read_lines
 from rimcast.streaming import corrections, forecasts, results
 from rimcast.streaming.feeds import catch_up, read_feed
 
-QUERIES = {
-    name: function
-    for module in (profiles, matchups, predictors, modelling, scoring, evaluation, loading, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # The table whose rows each streaming job expects in its inbox.
 FEEDS = {
     "ingest": "result_lines",
@@ -54,58 +37,60 @@ FEEDS = {
 }
 
 
-def _profiles(tables: Tables, options: argparse.Namespace) -> None:
+def _profiles(tables: Tables, options: Namespace) -> None:
     """Write one profile per team and season."""
     store(History(tables, names=True).profiles(), f"{options.output}/team_profiles")
 
 
-def _train(tables: Tables, options: argparse.Namespace) -> None:
+def _train(tables: Tables, options: Namespace) -> None:
     """Tune and compare the classifiers, and save two of them."""
     learners = [learner for learner in LEARNERS if learner.name in options.learners]
     train_and_save(tables, options.output, learners).show(truncate=False)
 
 
-def _score(tables: Tables, options: argparse.Namespace) -> None:
+def _score(tables: Tables, options: Namespace) -> None:
     """Score candidate matchups with saved models, and write submissions and a report."""
-    score.score_and_export(tables, options.models, options.output, options.stage, options.single_file)
+    score.score_and_export(
+        tables, options.models, options.output, options.stage, options.single_file
+    )
 
 
-def _score_past(tables: Tables, options: argparse.Namespace) -> None:
+def _score_past(tables: Tables, options: Namespace) -> None:
     """Write a submission for every pairing of past tournaments."""
     score.score_past_tournaments(tables, options.output, options.seasons, options.single_file)
 
 
-def _pick(tables: Tables, options: argparse.Namespace) -> None:
+def _pick(tables: Tables, options: Namespace) -> None:
     """Fill in a season's brackets."""
     store(score.fill_brackets(tables, options.season), f"{options.output}/bracket_picks")
 
 
-def _cross_validate(tables: Tables, options: argparse.Namespace) -> None:
+def _cross_validate(tables: Tables, options: Namespace) -> None:
     """Write out-of-fold logistic probabilities, resuming a stopped run."""
     folds = f"{options.output}/folds"
     scored = out_of_fold_predictions(History(tables).frame, LogisticRegression(), folds)
     store(scored, f"{options.output}/predictions")
 
 
-def _ingest(tables: Tables, options: argparse.Namespace) -> None:
+def _ingest(tables: Tables, options: Namespace) -> None:
     """Load the raw result files in the input folders, setting bad lines aside."""
     ingest.ingest_result_lines(read_lines(tables.spark, tables.folders), options.output)
 
 
-def _validate(tables: Tables, options: argparse.Namespace) -> None:
+def _validate(tables: Tables, options: Namespace) -> None:
     """Separate sound box scores from suspect ones."""
     broken = ingest.validate_box_scores(tables["regular_games"], options.output)
     broken.groupBy("rule").count().show()
 
 
-def _correct(tables: Tables, options: argparse.Namespace) -> None:
+def _correct(tables: Tables, options: Namespace) -> None:
     """Merge corrections into the stored games."""
     stored = StoredGames(tables.spark, f"{options.output}/games")
     stored.create(tables["regular_games"])
     stored.correct(tables["game_corrections"])
 
 
-def _refresh(tables: Tables, options: argparse.Namespace) -> None:
+def _refresh(tables: Tables, options: Namespace) -> None:
     """Merge a later snapshot's games into the stored season statistics."""
     stored = StoredSeasonStats(tables.spark, f"{options.output}/season_stats")
     stored.create(tables.base_snapshot()["regular_games"])
@@ -113,7 +98,7 @@ def _refresh(tables: Tables, options: argparse.Namespace) -> None:
     stored.refresh(added, options.snapshot)
 
 
-def _stream_writer(feed: DataFrame, tables: Tables, options: argparse.Namespace) -> DataStreamWriter:
+def _stream_writer(feed: DataFrame, tables: Tables, options: Namespace) -> DataStreamWriter:
     folder = f"{options.output}/{options.job}"
     match options.job:
         case "ingest":
@@ -134,7 +119,7 @@ def _stream_writer(feed: DataFrame, tables: Tables, options: argparse.Namespace)
             return forecasts.answer_requests(feed, History(tables).sheets, model, folder)
 
 
-def _stream(tables: Tables, options: argparse.Namespace) -> None:
+def _stream(tables: Tables, options: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in an inbox."""
     feed = read_feed(tables.spark, options.inbox, SCHEMAS[FEEDS[options.job]])
     writer = _stream_writer(feed, tables, options)
@@ -144,26 +129,26 @@ def _stream(tables: Tables, options: argparse.Namespace) -> None:
         catch_up(writer)
 
 
-def _query(tables: Tables, options: argparse.Namespace) -> None:
+def _query(tables: Tables, options: Namespace) -> None:
     """Write the result of a ready-made query over the first input folder."""
     result = QUERIES[options.name](tables.spark, tables.folders[0])
     store(result, f"{options.output}/{options.name}")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rimcast")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="rimcast")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable) -> ArgumentParser:
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         own.add_argument("--input", nargs="+", required=True, help="input folders, newest first")
         own.add_argument("--output", required=True, help="folder that receives the results")
         own.set_defaults(run=run)
         return own
 
-    learners = [learner.name for learner in LEARNERS]
+    names = [learner.name for learner in LEARNERS]
     command("profiles", _profiles)
-    command("train", _train).add_argument("--learners", nargs="+", choices=learners, default=learners)
+    command("train", _train).add_argument("--learners", nargs="+", choices=names, default=names)
     coming, past = command("score", _score), command("score-past", _score_past)
     coming.add_argument("--models", required=True, help="the models folder that train wrote")
     coming.add_argument("--stage", type=int, default=COMING_STAGE)

@@ -71,7 +71,7 @@ def null_count(columns: Sequence[str], arrays: Mapping[str, Sequence[str]]) -> C
 
 
 def none_null(columns: Sequence[str], arrays: Mapping[str, Sequence[str]]) -> Column:
-    """Whether ``null_count`` is 0, as one condition per column that Spark can push down by itself."""
+    """Whether ``null_count`` is 0, as one condition per column so that Spark can push each down."""
     conditions = [
         f"forall({quoted(name)}, element -> element IS NOT NULL)"
         if name in arrays

@@ -9,6 +9,7 @@ from rimcast.models.training import Learner, TrainingSet
 from rimcast.operators.sampling import FOLDS, fold_number
 from rimcast.parallel import side_by_side
 from rimcast.sources.folders import is_finished
+from rimcast.sources.frames import write_table
 
 
 def out_of_fold_predictions(
@@ -28,8 +29,7 @@ def out_of_fold_predictions(
         model = learner.fit(TrainingSet.of(folded.where(F.col("fold") != fold)))
         scored = model.predict(folded.where(F.col("fold") == fold))
         outputs = scored.columns[len(folded.columns) :]
-        kept = scored.select("game_id", "label", "fold", *outputs)
-        kept.write.parquet(folders[fold], mode="overwrite")
+        write_table(scored.select("game_id", "label", "fold", *outputs), folders[fold])
 
     unfinished = [fold for fold, folder in folders.items() if not is_finished(spark, folder)]
     side_by_side(spark, predict_fold, unfinished)

@@ -21,7 +21,7 @@ ID_HEADING, PRED_HEADING = "ID", "Pred"
 def write_submission(
     scored: DataFrame, folder: str, pred: str = "pred", single_file: bool = False
 ) -> None:
-    """Write matchup ids with the probabilities in column ``pred``, replacing an earlier submission."""
+    """Write matchup ids with the probabilities in ``pred``, replacing an earlier submission."""
     rows = scored.select(F.col("id").alias(ID_HEADING), F.col(pred).alias(PRED_HEADING))
     write_csv(rows, folder, single_file=single_file)
 

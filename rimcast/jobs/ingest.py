@@ -16,9 +16,9 @@ from rimcast.sources.folders import materialize
 from rimcast.sources.frames import stack, store
 from rimcast.sources.tables import Tables
 
-# The tables that scoring needs: those published anew with each snapshot, and those published once.
+# The tables that each snapshot publishes anew, and all that scoring needs.
 REPUBLISHED_TABLES = ("regular_games", "conf_games", "tourney_entries")
-STANDING_TABLES = ("teams", "team_conferences")
+SCORING_TABLES = (*REPUBLISHED_TABLES, "teams", "team_conferences")
 
 
 def ingest_result_lines(lines: DataFrame, output: str) -> DataFrame:
@@ -43,18 +43,14 @@ def validate_box_scores(games: DataFrame, output: str) -> DataFrame:
 
 
 def publish_snapshots(tables: Tables, base_folder: str, newer_folder: str) -> None:
-    """Write the scoring inputs as two CSV folders: the base snapshot, and what has been reissued."""
+    """Write the scoring inputs as two CSV folders: the base snapshot and what was reissued."""
     base = tables.base_snapshot()
-    files = {
-        **{f"{newer_folder}/{name}.csv": tables[name] for name in REPUBLISHED_TABLES},
-        **{f"{base_folder}/{name}.csv": base[name] for name in REPUBLISHED_TABLES + STANDING_TABLES},
-    }
+    files = {f"{base_folder}/{name}.csv": base[name] for name in SCORING_TABLES}
+    files |= {f"{newer_folder}/{name}.csv": tables[name] for name in REPUBLISHED_TABLES}
     side_by_side(tables.spark, lambda path: write_csv(files[path], path), files)
 
 
-def load_report(
-    tables: Tables, names: Sequence[str] = REPUBLISHED_TABLES + STANDING_TABLES
-) -> DataFrame:
+def load_report(tables: Tables, names: Sequence[str] = SCORING_TABLES) -> DataFrame:
     """Per table and column: the folder that it is loaded from, and its rows, nulls and text."""
     return stack(
         column_census(tables[name]).select(

@@ -44,8 +44,9 @@ def score_and_export(
     models = load_models(tables.spark, models_folder)
     candidates = parse_matchups(tables["candidate_matchups"].where(F.col("stage") == stage))
     seasons = candidates.agg(F.min("season"), F.max("season")).first()
-    scored = History(tables.in_seasons(*seasons), names=True).features(candidates, entered_only=True)
+    history = History(tables.in_seasons(*seasons), names=True)
 
+    scored = history.features(candidates, entered_only=True)
     columns = {short: f"pred_{short}" for short in SHORT_NAMES.values()}
     for name, short in SHORT_NAMES.items():
         scored = models[name].with_probability(scored, columns[short])
@@ -58,15 +59,16 @@ def score_and_export(
     return report
 
 
-def _model_before(history: History, season: int) -> tuple[WinModel | None, int]:
+def model_before(frame: DataFrame, season: int) -> tuple[WinModel | None, int]:
     """A logistic model of all games before a season, if they show both labels, and their number."""
-    earlier = history.frame.where(F.col("season") < season)
+    earlier = frame.where(F.col("season") < season)
     games, wins = earlier.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     model = LogisticRegression().fit(TrainingSet.of(earlier)) if 0 < wins < games else None
     return model, games
 
 
-def _forecast(model: WinModel | None, matchups: DataFrame, sheets: DataFrame) -> DataFrame:
+def forecast(model: WinModel | None, matchups: DataFrame, sheets: DataFrame) -> DataFrame:
+    """Add ``pred``, the first team's chance, to bare matchups; null without a model."""
     if model is None:
         return matchups.withColumn("pred", F.lit(None).cast("double"))
     return model.predict(matchup_features(matchups, sheets)).select(*matchups.columns, "pred")
@@ -80,14 +82,14 @@ def score_past_tournaments(
     Writes the probabilities to ``<output>/submission`` and returns them.
     """
     history = History(tables)
-    sheets, _ = history.sheets, history.frame
+    sheets, frame = history.sheets, history.frame
 
     def score_season(season: int) -> DataFrame:
-        model, games = _model_before(history, season)
+        model, games = model_before(frame, season)
         in_season = F.col("season") == season
         pairs = all_matchups(tables["tourney_entries"].where(in_season)).drop("league_id")
         pairs = pairs.withColumn("train_rows", F.lit(games).cast("bigint"))
-        return materialize(_forecast(model, pairs, sheets.where(in_season)))
+        return materialize(forecast(model, pairs, sheets.where(in_season)))
 
     scored = stack(side_by_side(tables.spark, score_season, seasons))
     write_submission(scored, f"{output}/submission", single_file=single_file)
@@ -97,8 +99,8 @@ def score_past_tournaments(
 def fill_brackets(tables: Tables, season: int = COMING_SEASON) -> DataFrame:
     """Pick every game of a season's brackets with a logistic model of the seasons before it."""
     history = History(tables)
-    model, _ = _model_before(history, season)
+    model, _ = model_before(history.frame, season)
     in_season = F.col("season") == season
     slots = bracket_slots(tables["tourney_entries"].where(in_season))
     with cached(history.sheets.where(in_season & F.col("entered"))) as sheets:
-        return pick_brackets(slots, lambda games: _forecast(model, games, sheets))
+        return pick_brackets(slots, lambda games: forecast(model, games, sheets))

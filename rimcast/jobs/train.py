@@ -17,8 +17,9 @@ from rimcast.models.training import Learner, TrainingSet, WinModel
 from rimcast.models.tuning import Tuning, tune
 from rimcast.operators import comparison, metrics
 from rimcast.operators.predictors import NUMERIC_PREDICTORS
+from rimcast.operators.probabilities import roc_curve
 from rimcast.parallel import side_by_side
-from rimcast.sources.frames import stack, store
+from rimcast.sources.frames import stack, store, write_table, write_tables
 from rimcast.sources.tables import Tables
 
 LEARNERS = (RandomForest(), GradientBoosting(), LinearSvm(), NeuralNetwork(), LogisticRegression())
@@ -54,17 +55,17 @@ def predictions(models: Mapping[str, WinModel], games: DataFrame) -> DataFrame:
 def refit_on_top_features(history: History, forest: WinModel, output: str) -> DataFrame:
     """Fit a forest and boosted trees to just the features that ``forest`` finds most important.
 
-    Writes ``features``, ``predictions``, ``test_confusion`` and ``test_metrics`` under ``output``,
-    and returns the predictions. The features were chosen on the training games, so only the test
-    games judge these models fairly.
+    Writes ``features``, ``predictions`` and the ``test_*`` reports under ``output``, and returns
+    the predictions. The features were chosen on the training games, so only the test games judge
+    these models fairly.
     """
     spark = history.tables.spark
     chosen = explain.top_features(forest)
     narrow = history.train.restricted_to(chosen)
-    learners = (RandomForest(), GradientBoosting())
-    refits = dict(side_by_side(spark, lambda learner: (learner.name, learner.fit(narrow)), learners))
+    kinds = (RandomForest(), GradientBoosting())
+    refits = dict(side_by_side(spark, lambda kind: (kind.name, kind.fit(narrow)), kinds))
 
-    store(explain.forest_importance(spark, forest), f"{output}/features")
+    write_table(explain.forest_importance(spark, forest), f"{output}/features")
     scored = predictions(refits, history.split).withColumn("feature_count", F.lit(len(chosen)))
     scored = store(scored, f"{output}/predictions")
     _report_tests(scored.where("split = 'test'"), output)
@@ -72,19 +73,27 @@ def refit_on_top_features(history: History, forest: WinModel, output: str) -> Da
 
 
 def _report_tests(tested: DataFrame, output: str) -> DataFrame:
-    store(metrics.confusion_matrix(tested, ["model"]), f"{output}/test_confusion")
+    score = F.coalesce(*[name for name in ("pred", "margin") if name in tested.columns])
+    reports = {
+        "test_confusion": metrics.confusion_matrix(tested, ["model"]),
+        "test_significance": metrics.accuracy_tests(tested, ["model"]),
+        "test_roc_curve": roc_curve(tested.withColumn("score", score), ["model"], "score"),
+    }
+    write_tables(reports, output)
     return store(metrics.classification_metrics(tested, ["model"]), f"{output}/test_metrics")
 
 
-def report_tuning(tunings: Sequence[Tuning], output: str) -> DataFrame:
+def _report_tuning(tunings: Sequence[Tuning], output: str) -> DataFrame:
     """Write ``resample_metrics`` and ``tuning_results`` under ``output``; returns the latter."""
     per_resample = (t.per_resample.withColumn("description", t.description()) for t in tunings)
     per_setting = (t.results().withColumn("description", t.description()) for t in tunings)
-    store(stack(per_resample), f"{output}/resample_metrics")
+    write_table(stack(per_resample), f"{output}/resample_metrics")
     return store(stack(per_setting), f"{output}/tuning_results")
 
 
-def train_and_save(tables: Tables, output: str, learners: Sequence[Learner] = LEARNERS) -> DataFrame:
+def train_and_save(
+    tables: Tables, output: str, learners: Sequence[Learner] = LEARNERS
+) -> DataFrame:
     """Learn from the base snapshot, and return one row per learner that says how well it did.
 
     All learners are tuned on the same ten folds of the training games and then judged on the test
@@ -100,7 +109,8 @@ def train_and_save(tables: Tables, output: str, learners: Sequence[Learner] = LE
         if learner.name == RandomForest.name:
             refit_on_top_features(history, tuning.model, f"{reports}/top_features")
         if learner.name == NeuralNetwork.name:
-            store(explain.network_importance(spark, tuning.model), f"{reports}/network_importance")
+            weights = explain.network_importance(spark, tuning.model)
+            write_table(weights, f"{reports}/network_importance")
         return learner.name, tuning
 
     tunings = dict(side_by_side(spark, study, learners))
@@ -108,14 +118,13 @@ def train_and_save(tables: Tables, output: str, learners: Sequence[Learner] = LE
     save_models(spark, {n: models[n] for n in SAVED_MODELS if n in models}, f"{output}/models")
 
     tree = DecisionTree().fit(history.train)
-    store(explain.tree_importance(spark, tree), f"{reports}/tree_importance")
-    store(explain.tree_nodes(tree, history.train), f"{reports}/tree_nodes")
+    write_table(explain.tree_importance(spark, tree), f"{reports}/tree_importance")
+    write_table(explain.tree_nodes(tree, history.train), f"{reports}/tree_nodes")
 
-    settings = report_tuning(list(tunings.values()), reports)
+    settings = _report_tuning(list(tunings.values()), reports)
     per_fold = stack(tuning.per_resample for tuning in tunings.values())
     spread = store(comparison.model_comparison(per_fold), f"{reports}/model_comparison")
     tested = store(predictions(models, history.test()), f"{reports}/test_predictions")
-    store(metrics.accuracy_tests(tested, ["model"]), f"{reports}/test_significance")
     summary = _summary(settings, spread, _report_tests(tested, reports), history.train.size)
     return store(summary, f"{reports}/summary")
 

@@ -6,6 +6,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,10 @@ from rimcast.models.training import ArrayLearner, Setting, TrainingSet, Trial
 from rimcast.models.trees import BINS, Trees
 from rimcast.operators.metrics import predicted_class
 from rimcast.operators.sampling import SEED
+from rimcast.sources.frames import write_table
 
-_HISTOGRAM_CELLS_PER_BATCH = 2**19
+# Forests are grown in batches of trees whose histograms together have about this many cells.
+_CELLS_PER_BATCH = 2**19
 _MOST_TREES_PER_BATCH = 50
 
 # Residuals are kept to multiples of this, so their sums are exact in whatever order shards arrive.
@@ -61,7 +64,7 @@ class Ensemble:
         columns = {name: to_lists(part) for name, part in self.trees._asdict().items()}
         log_odds = pa.array([self.log_odds] * count, pa.float64())
         table = pa.table({"tree": np.arange(count), "log_odds": log_odds, **columns})
-        spark.createDataFrame(table).write.parquet(folder, mode="overwrite")
+        write_table(spark.createDataFrame(table), folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Ensemble:
@@ -110,7 +113,7 @@ class RandomForest(ArrayLearner):
         for model, (setting, resample) in enumerate(trials):
             mtry = settings[setting]["mtry"]
             cells_per_tree = 2 ** (self.levels - 1) * mtry * BINS
-            size = min(math.ceil(_HISTOGRAM_CELLS_PER_BATCH / cells_per_tree), _MOST_TREES_PER_BATCH)
+            size = min(math.ceil(_CELLS_PER_BATCH / cells_per_tree), _MOST_TREES_PER_BATCH)
             for first in range(0, self.trees, size):
                 batch = Batch(
                     model=model,
@@ -130,7 +133,7 @@ class RandomForest(ArrayLearner):
 
 
 def _half_sample(batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarray, list]:
-    """Every tree takes half the games; the amounts are residuals, rows and, for leaves, curvature."""
+    """Every tree takes half the games; the amounts are residuals, rows and at last curvature."""
     drawn = np.flatnonzero(games.draws[:, batch.resample])
     tree, column = np.nonzero(random_bits(batch.seed, batch.size, games.lot[drawn], bits=1))
     chance = logistic(games.scores[drawn, batch.model])
@@ -150,6 +153,12 @@ def _opening_log_odds(train: TrainingSet) -> list[float]:
     return [log_odds[resample] for resample in range(train.resamples)]
 
 
+class _Run(NamedTuple):
+    shrinkage: float
+    depth: int
+    resample: int
+
+
 @dataclass(frozen=True)
 class GradientBoosting(ArrayLearner):
     """Boosted trees for log loss: every tree is shrunk, and its leaves take a Newton step.
@@ -176,18 +185,22 @@ class GradientBoosting(ArrayLearner):
 
     def fit_trials(self, train: TrainingSet, settings: Sequence[Setting]) -> dict[Trial, Ensemble]:
         # Settings that differ only in their number of trees are cut from one run.
-        shapes = [(setting["shrinkage"], setting["depth"]) for setting in settings]
-        runs = list(product(sorted(set(shapes)), range(train.resamples)))
-        longest = self._boost(train, runs, max(setting["trees"] for setting in settings))
-        return {
-            (index, resample): longest[runs.index((shape, resample))].first(settings[index]["trees"])
-            for index, shape in enumerate(shapes)
+        run_of = {
+            (index, resample): _Run(setting["shrinkage"], setting["depth"], resample)
+            for index, setting in enumerate(settings)
             for resample in range(train.resamples)
         }
+        runs = sorted(set(run_of.values()))
+        most_trees = max(setting["trees"] for setting in settings)
+        longest = dict(zip(runs, self._boost(train, runs, most_trees), strict=True))
+        return {
+            (index, resample): longest[run].first(settings[index]["trees"])
+            for (index, resample), run in run_of.items()
+        }
 
-    def _boost(self, train: TrainingSet, runs: Sequence[tuple], trees: int) -> list[Ensemble]:
+    def _boost(self, train: TrainingSet, runs: Sequence[_Run], trees: int) -> list[Ensemble]:
         by_resample = _opening_log_odds(train)
-        opening = [by_resample[resample] for _, resample in runs]
+        opening = [by_resample[run.resample] for run in runs]
         grower = Grower(train, most_lanes=len(runs), scores=opening)
         features = len(train.encoding.features)
         finished: list[Batch] = []
@@ -197,19 +210,19 @@ class GradientBoosting(ArrayLearner):
             stage = [
                 Batch(
                     model=model,
-                    resample=resample,
+                    resample=run.resample,
                     lane=model % grower.lanes,
                     seed=(self.seed, first),
-                    levels=math.ceil(depth / 2),
+                    levels=math.ceil(run.depth / 2),
                     features=features,
                     features_per_split=features,
                     min_leaf=self.min_leaf,
                     sample=_half_sample,
                     trees=Trees.stumps(min(self.trees_per_stage, trees - first)),
                 )
-                for model, ((_, depth), resample) in enumerate(runs)
+                for model, run in enumerate(runs)
             ]
-            for batch, ((shrinkage, _), _) in zip(grower.grow(stage), runs, strict=True):
-                shrunk = batch.trees._replace(leaf=batch.trees.leaf * shrinkage)
+            for batch, run in zip(grower.grow(stage), runs, strict=True):
+                shrunk = batch.trees._replace(leaf=batch.trees.leaf * run.shrinkage)
                 finished.append(replace(batch, trees=shrunk))
         return list(map(Ensemble, _trees_by_model(grower, finished), opening))

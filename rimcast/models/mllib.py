@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rimcast.models.training import Learner, Setting, TrainingSet
 from rimcast.operators.metrics import predicted_class
 from rimcast.parallel import side_by_side
+from rimcast.sources.folders import claim
 from rimcast.sources.frames import stack
 
 # Tells MLlib that there are two classes, even if the training rows happen to show only one.
@@ -58,7 +59,7 @@ class PipelineClassifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the pipeline in MLlib's own format."""
-        self.pipeline.write().session(spark).overwrite().save(folder)
+        self.pipeline.write().session(spark).overwrite().save(claim(spark, folder))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PipelineClassifier:

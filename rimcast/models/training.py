@@ -11,7 +11,7 @@ from typing import ClassVar, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.functions.matrices import to_matrix
@@ -105,6 +105,9 @@ class Classifier(Protocol):
     def classify(self, encoded: DataFrame) -> DataFrame:
         """Add ``prediction`` and the score behind it: a probability ``pred``, or a ``margin``."""
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the classifier so that its class can ``load`` it."""
+
 
 @dataclass(frozen=True)
 class WinModel:
@@ -161,7 +164,9 @@ class ArrayLearner(Learner):
     """
 
     @abstractmethod
-    def fit_trials(self, train: TrainingSet, settings: Sequence[Setting]) -> dict[Trial, Classifier]:
+    def fit_trials(
+        self, train: TrainingSet, settings: Sequence[Setting]
+    ) -> dict[Trial, Classifier]:
         """Fit every setting to every resample."""
 
     def fit_classifier(self, train: TrainingSet, setting: Setting) -> Classifier:

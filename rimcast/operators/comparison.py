@@ -69,9 +69,10 @@ def top_settings_by_kappa(per_resample: DataFrame, count: int = 6) -> DataFrame:
 
 
 def model_comparison(per_resample: DataFrame, keep: int = 2, by: str = "median") -> DataFrame:
-    """The spread of each model's metrics at its best setting, ranked ``by`` a statistic of accuracy.
+    """The spread of each model's metrics over the resamples of its best setting.
 
-    A group here is one model's resamples, and the ranking has one row per model and metric.
+    Models are ranked ``by`` a statistic of their accuracy. A group here is one model's resamples,
+    and the ranking has one row per model.
     """
     spread = (
         per_resample.join(best_settings(per_resample), MODEL_SETTING)

@@ -50,6 +50,13 @@ def winner_first(games: DataFrame) -> DataFrame:
     )
 
 
+def swap_sides(matchups: DataFrame) -> DataFrame:
+    """The same matchups with the other team first."""
+    return matchups.withColumns(
+        {"first_team": F.col("second_team"), "second_team": F.col("first_team")}
+    )
+
+
 def with_id_parts(rows: DataFrame) -> DataFrame:
     """Add the season and the teams that each row's ``id`` names, in the id's own order."""
     return rows.withColumns(matchup_id_parts(F.col("id")))
@@ -78,7 +85,7 @@ def team_sheets(profiles: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def attach_sides(matchups: DataFrame, per_team: DataFrame) -> DataFrame:
-    """Add the columns of a table keyed by season and team twice, as ``first_*`` and ``second_*``."""
+    """Add a table keyed by season and team once per side, as ``first_*`` and ``second_*``."""
     joined = matchups
     for side in SIDES:
         lookup = with_prefix(per_team.withColumnRenamed("team_id", "team"), f"{side}_", ["season"])

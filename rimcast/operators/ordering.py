@@ -56,7 +56,7 @@ def running_totals(
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
 ) -> DataFrame:
-    """For each amount add ``<name>``, its sum up to this row, and ``<name>_total``, its group's sum.
+    """Per amount, add its sum up to this row as ``<name>`` and its group's as ``<name>_total``.
 
     The rows are cut into sorted ranges, and each range adds the subtotals of those before it, so
     no task holds a whole group. The cut is stored, since it rests on a sample and two readers

@@ -1,4 +1,4 @@
-"""The 75 predictors that models learn from: which they are, where they lack, what they look like."""
+"""The 75 predictors that models learn from: which they are, where they lack, how they look."""
 
 from __future__ import annotations
 

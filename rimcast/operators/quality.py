@@ -89,7 +89,7 @@ def key_integrity(
     return (
         evidence.groupBy(*TEAM_SEASON)
         .agg(*[(F.count_if(fact) > 0).alias(fact) for fact in facts])
-        .join(teams.select("team_id").distinct().withColumn("listed", F.lit(True)), "team_id", "left")
+        .join(teams.selectExpr("team_id", "true AS listed").distinct(), "team_id", "left")
         .select(F.explode(found).alias("problem"), *TEAM_SEASON)
     )
 
@@ -101,7 +101,9 @@ def snapshot_changes(games: DataFrame, conf_games: DataFrame, entries: DataFrame
             side_rows(games, stats=()).selectExpr(
                 *TEAM_SEASON, "snapshot", "true AS games", "won AS wins"
             ),
-            conf_games.selectExpr("season", "w_team_id AS team_id", "snapshot", "true AS conf_wins"),
+            conf_games.selectExpr(
+                "season", "w_team_id AS team_id", "snapshot", "true AS conf_wins"
+            ),
             entries.selectExpr(*TEAM_SEASON, "snapshot", "true AS entered"),
         ]
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.functions.boxscore import margin_for
+from rimcast.functions.matrices import logistic
 from rimcast.operators.matchups import matchup_seeds, winner_first
 
 _FIT_SCHEMA = "season int, games bigint, intercept double, slope double, log_loss double"
@@ -36,7 +37,7 @@ def seed_pair_win_rates(tourney_games: DataFrame, entries: DataFrame) -> DataFra
 
 
 def seed_baseline_fit(seeded_games: DataFrame) -> DataFrame:
-    """Per season, the logistic curve of ``label`` over ``diff_seed``; null without a finite optimum.
+    """Per season, the logistic curve of ``label`` over ``diff_seed``; null if none is best.
 
     Games and wins per seed difference are all that the likelihood depends on, so a season reaches
     its fit as a few dozen rows however many games it has.
@@ -60,7 +61,7 @@ def _fit_season(cells: pd.DataFrame) -> pd.DataFrame:
 
 
 def _logistic_curve(x: np.ndarray, games: np.ndarray, wins: np.ndarray) -> tuple[float, ...]:
-    """Intercept, slope and mean log loss, by Newton's method with halved steps where it overshoots."""
+    """Intercept, slope and mean log loss, by Newton steps that are halved if they overshoot."""
     centre, scale = np.median(x), np.ptp(x)
     design = np.column_stack([np.ones_like(x), (x - centre) / scale])
 
@@ -71,7 +72,7 @@ def _logistic_curve(x: np.ndarray, games: np.ndarray, wins: np.ndarray) -> tuple
 
     weights = np.zeros(2)
     for _ in range(_NEWTON_STEPS):
-        chance = np.exp(-np.logaddexp(0, -design @ weights))
+        chance = logistic(design @ weights)
         curvature = design.T * (games * chance * (1 - chance)) @ design
         step = np.linalg.solve(curvature, design.T @ (wins - games * chance))
         while loss(weights + step) > loss(weights) + _STEP_TOLERANCE:

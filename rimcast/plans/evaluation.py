@@ -48,7 +48,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and Brier score per model, setting and season."""
-    return probabilities.log_loss(_judged(spark, data_dir), _PER_SEASON)
+    return _judged(spark, data_dir).groupBy(*_PER_SEASON).agg(*probabilities.losses())
 
 
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

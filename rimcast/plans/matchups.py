@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rimcast.functions.columns import flatten
 from rimcast.jobs.history import History
 from rimcast.operators import brackets, matchups, quality, seeding, standings
+from rimcast.operators.predictors import PREDICTOR_ARRAYS
 from rimcast.operators.profiles import FEATURE_COLUMNS, TEAM_SEASON, team_records
 from rimcast.sources.tables import Tables
 
@@ -47,7 +49,8 @@ def matchup_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Context, label, seeds and the 67 profile differences of each tournament game."""
-    return History(Tables(spark, data_dir), names=True).training_features().select(
+    history = History(Tables(spark, data_dir), names=True)
+    return history.training_features().select(
         *("game_id", "season", "first_team", "second_team"),
         *matchups.CONTEXT_COLUMNS,
         *("diff_conf_wins", "label", "first_seed", "second_seed", "diff_seed"),
@@ -55,8 +58,13 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flat_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training features with a named column each, for tools that cannot take arrays."""
+    return flatten(training_features(spark, data_dir), PREDICTOR_ARRAYS)
+
+
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same features for the candidates whose first team is in the tournament."""
+    """The training features of the candidates whose first team is in the tournament."""
     history = History(Tables(spark, data_dir), names=True)
     return history.features(parse_matchups(spark, data_dir), entered_only=True)
 

@@ -104,6 +104,11 @@ def cross_validated_predictions(spark: SparkSession, data_dir: str) -> DataFrame
     return out_of_fold_predictions(_history(spark, data_dir).frame, LogisticRegression(), folder)
 
 
+def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logistic model as a table, enough to score matchups in any other system."""
+    return LogisticRegression().fit(_history(spark, data_dir).train).classifier.coefficients(spark)
+
+
 def tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten predictors that matter most to the classification tree."""
     return explain.tree_importance(spark, DecisionTree().fit(_history(spark, data_dir).train))

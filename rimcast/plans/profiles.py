@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rimcast.functions.columns import flatten
 from rimcast.jobs.history import History
 from rimcast.operators import profiles, ratings, standings
 from rimcast.sources.schemas import STATS
@@ -36,6 +37,11 @@ def team_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return History(Tables(spark, data_dir), names=True).profiles()
 
 
+def flat_team_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profiles with a named column per feature, for tools that cannot take arrays."""
+    return flatten(team_profiles(spark, data_dir), profiles.FEATURE_ARRAYS)
+
+
 def custom_contest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's field-goal shooting in tournament games, over all seasons."""
     games = Tables(spark, data_dir)["tourney_games"]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rimcast.jobs import export, score
+from rimcast.jobs import audit, export, score
 from rimcast.jobs.history import History
 from rimcast.jobs.train import fit_untuned
 from rimcast.models.ensembles import GradientBoosting
 from rimcast.models.logistic import LogisticRegression
 from rimcast.models.store import save_models
+from rimcast.operators.matchups import parse_matchups
 from rimcast.sources.folders import new_work_folder
 from rimcast.sources.tables import Tables
 
@@ -37,6 +38,19 @@ def bracket_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return score.fill_brackets(Tables(spark, data_dir))
 
 
+def backtest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log loss and accuracy that the past submissions would have scored, beside the seeds'."""
+    return audit.backtest(History(Tables(spark, data_dir)))
+
+
+def orientation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the logistic model's answer for a candidate changes if its teams are swapped."""
+    tables = Tables(spark, data_dir)
+    history, candidates = History(tables), parse_matchups(tables["candidate_matchups"]).dropna()
+    model = LogisticRegression().fit(history.train)
+    return audit.orientation_gaps(model, candidates, history.sheets)
+
+
 def export_submission_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One CSV submission per outside model and setting, as read back from the files."""
     tables, folder = Tables(spark, data_dir), new_work_folder(spark, "submissions")

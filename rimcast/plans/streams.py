@@ -1,4 +1,4 @@
-"""Backfills: each replays a stored table through a streaming job and returns what that job keeps."""
+"""Backfills: each replays a stored table through a streaming job and returns what it keeps."""
 
 from __future__ import annotations
 

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column expression costs more than planning these wide queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams run the same wide plans again and again; compile them only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

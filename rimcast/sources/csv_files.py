@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rimcast.functions.columns import map_columns
+from rimcast.sources.folders import claim
 
 NULL_TEXT = "NA"
 
@@ -35,7 +36,7 @@ def _rewrite_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
 def write_csv(
     rows: DataFrame, folder: str, *, single_file: bool = False, partition_by: Sequence[str] = ()
 ) -> None:
-    """Write ``rows`` as the CSV table in ``folder``, replacing an earlier version of it.
+    """Write ``rows`` as the CSV table in ``folder``, replacing an earlier run's version.
 
     Spark reads ``NA`` as null even in quotes, so text that is just those two letters is written
     with a backslash before it, which ``read_csv`` takes off again. ``single_file`` sends all rows
@@ -45,7 +46,7 @@ def write_csv(
     if single_file:
         marked = marked.coalesce(1)
     writer = marked.write.options(**_DIALECT, timestampNTZFormat=_TIMESTAMP_FORMAT)
-    writer.partitionBy(*partition_by).csv(folder, mode="overwrite")
+    writer.partitionBy(*partition_by).csv(claim(rows.sparkSession, folder), mode="overwrite")
 
 
 def read_csv(

@@ -34,6 +34,21 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def claim(spark: SparkSession, folder: str) -> str:
+    """Make sure that a write may replace ``folder``, and return it.
+
+    A folder is claimed, by a hidden marker beside it, only while it does not exist yet. So a rerun
+    can replace its own earlier output, but a mistyped path never costs anyone else's files.
+    """
+    file_system, location = _locate(spark, folder)
+    _, marker = _locate(spark, f"{location.getParent()}/.{location.getName()}.rimcast")
+    if not file_system.exists(marker):
+        if file_system.exists(location):
+            raise FileExistsError(f"{folder} was not written by rimcast and is left as it is")
+        file_system.create(marker).close()
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rimcast.parallel import side_by_side
+from rimcast.sources.folders import claim
+
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few local rows. Going through Arrow spares the Python tasks of a plain list."""
@@ -33,7 +36,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def write_table(rows: DataFrame, folder: str) -> None:
+    """Write ``rows`` as the Parquet table in ``folder``, replacing an earlier run's version."""
+    rows.write.parquet(claim(rows.sparkSession, folder), mode="overwrite")
+
+
+def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Write several tables at once, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    side_by_side(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table in ``folder``, replacing an earlier version, and read it."""
-    rows.write.parquet(folder, mode="overwrite")
+    """``write_table``, and the table as it was written."""
+    write_table(rows, folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

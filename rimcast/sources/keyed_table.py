@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rimcast.sources.folders import children, is_finished
+from rimcast.sources.frames import write_table
 
 _CHANGES, _FULL = "changes", "full"
 
@@ -72,7 +73,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        stamped.write.parquet(f"{self.folder}/{version:012d}-{kind}", mode="overwrite")
+        write_table(stamped, f"{self.folder}/{version:012d}-{kind}")
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The finished folders from the last full copy on, oldest first."""

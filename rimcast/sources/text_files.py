@@ -30,4 +30,5 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         .select("file_name", "block", (lines_so_far - F.col("last_id")).alias("shift"))
     )
     line_no = (F.col("line_id") + F.col("shift")).cast("int").alias("line_no")
-    return lines.join(shifts, ["file_name", "block"]).select("line_id", "file_name", line_no, "line")
+    shifted = lines.join(shifts, ["file_name", "block"])
+    return shifted.select("line_id", "file_name", line_no, "line")

@@ -6,12 +6,11 @@ caller chooses between running it continuously and ``catch_up``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from rimcast.sources.frames import write_table
 from rimcast.sources.keyed_table import KeyedTable
 from rimcast.sources.tables import Tables
 
@@ -42,7 +41,8 @@ def replay(tables: Tables, name: str, spare_inbox: str, deliveries: int = 3) ->
         tasks = max(deliveries, rows.rdd.getNumPartitions())
         rows.repartition(tasks).write.parquet(inbox)
         files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return read_feed(spark, inbox, rows.schema, min(math.ceil(files / deliveries), FILES_PER_DELIVERY))
+    per_delivery = min(max(1, files // deliveries), FILES_PER_DELIVERY)
+    return read_feed(spark, inbox, rows.schema, per_delivery)
 
 
 def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:
@@ -53,7 +53,7 @@ def resumable(stream: DataFrame, folder: str) -> DataStreamWriter:
 def append_delivery(rows: DataFrame, table_folder: str, delivery: int) -> str:
     """Add a delivery's rows to a table as a partition, which a repeat of the delivery replaces."""
     partition = f"{table_folder}/delivery={delivery}"
-    rows.write.parquet(partition, mode="overwrite")
+    write_table(rows, partition)
     return partition
 
 

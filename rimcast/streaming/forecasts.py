@@ -59,7 +59,7 @@ def answers(requests: DataFrame, sheets: DataFrame, model: WinModel) -> DataFram
 def answer_requests(
     requests: DataFrame, sheets: DataFrame, model: WinModel, folder: str
 ) -> DataStreamWriter:
-    """Append each new matchup id to ``<folder>/requests`` and its answer to ``<folder>/answers``."""
+    """Append each new id to ``<folder>/requests`` and its answer to ``<folder>/answers``."""
 
     def answer(delivered: DataFrame, delivery: int) -> None:
         logged = append_delivery(delivered, f"{folder}/requests", delivery)

@@ -41,7 +41,8 @@ def result(winner: int, loser: int, **changes) -> dict:
 
 
 def game(game_id: int, winner: int, loser: int, **changes) -> dict:
-    return {"game_id": game_id, "snapshot": 1, "reported_at": NOON} | result(winner, loser, **changes)
+    report = {"game_id": game_id, "snapshot": 1, "reported_at": NOON}
+    return report | result(winner, loser, **changes)
 
 
 def correction(correction_id: int, game_id: int, winner: int, loser: int, **changes) -> dict:

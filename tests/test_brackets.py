@@ -53,7 +53,7 @@ def slots(spark):
 
 
 def play_through(league, entrant, meet):
-    """The regions' winners, the finalists and the champion, by whatever ``meet`` makes of a game."""
+    """The regions' winners, the finalists and the champion, with ``meet`` deciding each game."""
     by_code = {code: entrant(100 * league + team) for team, code in TEAMS[league].items()}
     for code in [code for code in by_code if code.endswith("a")]:
         by_code[code[:3]] = meet(by_code.pop(code), by_code.pop(code[:3] + "b"), 0)

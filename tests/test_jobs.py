@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
@@ -11,16 +12,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from rimcast import cli
-from rimcast.jobs import ingest, score
+from rimcast.jobs import audit, ingest, score
 from rimcast.jobs.cross_validate import out_of_fold_predictions
 from rimcast.jobs.history import History
 from rimcast.jobs.maintain import StoredGames, StoredSeasonStats
 from rimcast.jobs.train import train_and_save
 from rimcast.models.ensembles import GradientBoosting, RandomForest
-from rimcast.models.logistic import LogisticRegression
+from rimcast.models.logistic import LogisticClassifier, LogisticRegression
 from rimcast.models.mllib import DecisionTree, LinearSvm, NeuralNetwork
 from rimcast.models.store import load_models
-from rimcast.models.training import Learner
+from rimcast.models.training import Learner, WinModel
 from rimcast.operators.matchups import labelled_games, parse_matchups
 from rimcast.operators.profiles import team_season_stats
 from rimcast.sources.csv_files import write_csv
@@ -31,7 +32,7 @@ from tests.helpers import NOON, assert_rows, correction, game, result_line, rows
 def read_csv_folder(folder: Path) -> pd.DataFrame:
     files = sorted(folder.glob("*.csv"))
     parts = (pd.read_csv(file, float_precision="round_trip") for file in files)
-    return pd.concat(parts, ignore_index=True)
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
 
 
 @pytest.fixture(scope="module")
@@ -112,7 +113,9 @@ def test_scoring_loads_models_fits_nothing_and_writes_three_files(
         assert submission.Pred.tolist() == pytest.approx(expected[report.id].tolist(), nan_ok=True)
 
 
-def test_past_tournaments_are_predicted_well_and_without_looking_ahead(spark, history, medium_dir, tmp_path):
+def test_past_tournaments_are_predicted_well_and_without_looking_ahead(
+    spark, history, medium_dir, tmp_path
+):
     games = history.tables["tourney_games"]
     scored = score.score_past_tournaments(history.tables, str(tmp_path), seasons=[2011, 2017])
     pairs = run_sql("all_matchups", medium_dir).filter("season IN (2011, 2017)").df()
@@ -122,8 +125,12 @@ def test_past_tournaments_are_predicted_well_and_without_looking_ahead(spark, hi
     played = labelled_games(games).selectExpr(
         "season", "second_team AS first_team", "first_team AS second_team", "label = 0 AS won"
     )
-    hits = scored.join(played, played.columns[:3]).selectExpr("avg(int((pred > 0.5) = won))")
-    assert hits.first()[0] > 0.6
+    judged = scored.join(played, played.columns[:3]).dropna().groupBy("season")
+    measures = ["count(*)", "avg(-ln(if(won, pred, 1 - pred)))", "avg(int((pred > 0.5) = won))"]
+    [expected] = rows_of(judged.agg(*map(F.expr, measures)))
+    [found] = audit.backtest(history, seasons=[2011, 2017]).collect()
+    assert (found.season, found.games, found.log_loss, found.accuracy) == pytest.approx(expected)
+    assert found.accuracy > 0.6 and found.seed_accuracy > 0.6
 
     games.where("season < 2017").write.parquet(f"{tmp_path}/blind/tourney_games.parquet")
     blind = Tables(spark, tmp_path / "blind", medium_dir)
@@ -140,6 +147,19 @@ def test_bracket_picks_use_the_probabilities_of_the_same_pairs(history, tmp_path
     assert_rows(picks.select(*pair, "pred"), expected)
 
 
+@pytest.mark.parametrize("intercept", [0.0, 2.0])
+def test_only_a_model_that_favours_the_first_place_has_an_orientation_gap(history, intercept):
+    encoding = history.train.encoding.restricted_to(["diff_seed"])
+    model = WinModel(encoding, LogisticClassifier(intercept, {"diff_seed": -1.0}), {})
+    complete = history.training_features().join(history.frame, "game_id", "semi")
+    pairs = complete.where("season = 2012 AND diff_seed = 1")
+    count = pairs.count()
+    gap = sum(1 / (1 + math.exp(seeds - intercept)) for seeds in (1, -1)) - 1
+    asked = pairs.select("season", "first_team", "second_team")
+    found = audit.orientation_gaps(model, asked, history.sheets)
+    assert_rows(found, [(2012, count, gap, gap, count if intercept else 0)])
+
+
 def test_cross_validation_resumes_with_only_the_unfinished_folds(history, tmp_path):
     permits = []
 
@@ -186,7 +206,10 @@ def test_corrections_can_be_repeated_and_delivered_out_of_order(spark, tmp_path)
     stored = StoredGames(spark, str(tmp_path))
     games = table(spark, "regular_games", [game(1, 1, 2), game(2, 3, 4), game(3, 5, 6)])
     later = NOON + timedelta(days=1)
-    newer = [correction(1, 1, 2, 1, issued_at=later), correction(2, 2, 3, 4, issued_at=later, voided=True)]
+    newer = [
+        correction(1, 1, 2, 1, issued_at=later),
+        correction(2, 2, 3, 4, issued_at=later, voided=True),
+    ]
     older = [correction(3, 1, 9, 9), correction(4, 2, 9, 9), correction(5, 4, 7, 8)]
     for delivery in (newer, older, newer + older):
         stored.create(games)

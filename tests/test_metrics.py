@@ -20,8 +20,9 @@ from tests.helpers import assert_rows, rows_of
 
 def exact_tail(successes, trials, chance):
     chance = Fraction(chance)
-    terms = range(successes, trials + 1)
-    return float(sum(math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in terms))
+    counts = range(successes, trials + 1)
+    terms = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in counts)
+    return float(sum(terms))
 
 
 def outcomes(spark, **models):
@@ -37,8 +38,8 @@ def outcomes(spark, **models):
 
 def forecasts(spark, **models):
     tables = [
-        pa.table({"model": [model] * len(y), "game_id": np.arange(len(y)), "label": y, "pred": pred})
-        for model, (y, pred) in models.items()
+        pa.table({"model": [model] * len(y), "game_id": np.arange(len(y)), "label": y, "pred": p})
+        for model, (y, p) in models.items()
     ]
     return spark.createDataFrame(pa.concat_tables(tables))
 
@@ -100,7 +101,8 @@ def test_exact_and_sketched_areas_against_all_pairs(spark):
         "few": (np.array([1, 0, 1, 0, 0, 0, 1]), spread[:7]),
     }
     rows = forecasts(spark, **cases, one_label=(np.ones(3, int), spread[:3])).repartition(7)
-    for measure, tolerance in [(probabilities.roc_auc, 1e-12), (probabilities.approx_roc_auc, 0.005)]:
+    tolerances = {probabilities.roc_auc: 1e-12, probabilities.approx_roc_auc: 0.005}
+    for measure, tolerance in tolerances.items():
         found = {row.model: row[1:4] for row in measure(rows, ["model"]).collect()}
         assert found.pop("one_label") == (3, 0, None)
         for model, (y, pred) in cases.items():

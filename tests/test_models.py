@@ -32,6 +32,10 @@ def matrices(train):
     return np.array(games["inputs"].to_pylist()), games["label"].to_numpy()
 
 
+def fitted_probabilities(model, train):
+    return model.classifier.classify(train.rows).toArrow().sort_by("game_id")["pred"].to_numpy()
+
+
 def least_log_loss(inputs, labels):
     """What a logistic model can approach, by damped Newton steps on an orthogonal basis."""
     basis, lengths, _ = np.linalg.svd(np.c_[np.ones(len(labels)), inputs], full_matrices=False)
@@ -85,25 +89,27 @@ def test_an_unseen_conference_counts_as_the_first_and_a_null_gives_no_answer(his
 
 def test_boosting_uses_no_conference_and_a_forest_is_the_same_in_any_layout(history, models):
     assert tuple(models[GradientBoosting.name].encoding.features) == NUMERIC_PREDICTORS
-    again = RandomForest().fit(TrainingSet.of(history.split.where("split = 'train'").repartition(5)))
-    assert len(again.classifier.trees.leaf) == 500
-    assert np.array_equal(again.classifier.trees.leaf, models[RandomForest.name].classifier.trees.leaf)
+    moved = history.split.where("split = 'train'").repartition(5)
+    leaves = RandomForest().fit(TrainingSet.of(moved)).classifier.trees.leaf
+    assert len(leaves) == 500
+    assert np.array_equal(leaves, models[RandomForest.name].classifier.trees.leaf)
 
 
-def test_saved_models_come_back_unchanged_and_replace_earlier_ones(spark, history, models, tmp_path):
+def test_saved_models_come_back_unchanged_and_replace_older_ones(spark, history, models, tmp_path):
     save_models(spark, {"old": models[RandomForest.name]}, str(tmp_path))
     save_models(spark, models, str(tmp_path))
     restored = load_models(spark, str(tmp_path))
     assert set(restored) == set(NAMES)
     for name, model in models.items():
         assert (restored[name].encoding, restored[name].setting) == (model.encoding, model.setting)
-        assert rows_of(restored[name].predict(history.frame)) == rows_of(model.predict(history.frame))
+        before, after = (version.predict(history.frame) for version in (model, restored[name]))
+        assert rows_of(after) == rows_of(before)
 
 
 def test_the_rules_of_the_tree_route_games_as_the_tree_does(spark, history, models):
     tree = models[DecisionTree.name]
     inputs, labels = matrices(history.train)
-    pred = tree.classifier.classify(history.train.rows).toArrow().sort_by("game_id")["pred"].to_numpy()
+    pred = fitted_probabilities(tree, history.train)
     reaching, falls = {1: np.ones(len(labels), bool)}, {}
 
     def impurity(games):
@@ -124,8 +130,8 @@ def test_the_rules_of_the_tree_route_games_as_the_tree_does(spark, history, mode
         assert fall > 0
     assert not reaching
 
-    best = sorted(falls, key=falls.get, reverse=True)[:10]
-    expected = [(rank, name, falls[name] / sum(falls.values())) for rank, name in enumerate(best, 1)]
+    best, whole = sorted(falls, key=falls.get, reverse=True)[:10], sum(falls.values())
+    expected = [(rank, name, falls[name] / whole) for rank, name in enumerate(best, 1)]
     assert_rows(explain.tree_importance(spark, tree), expected)
 
 
@@ -142,8 +148,8 @@ def test_the_reported_weights_are_those_the_network_computes_with(spark, history
     inputs, _ = matrices(history.train)
     scaled = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0, ddof=1)
     outputs = 1 / (1 + np.exp(-scaled @ weights - rest[:3])) @ rest[3:9].reshape(3, 2) + rest[9:]
-    pred = network.classifier.classify(history.train.rows).toArrow().sort_by("game_id")["pred"]
-    assert pred.to_numpy() == pytest.approx(1 / (1 + np.exp(outputs[:, 0] - outputs[:, 1])))
+    pred = fitted_probabilities(network, history.train)
+    assert pred == pytest.approx(1 / (1 + np.exp(outputs[:, 0] - outputs[:, 1])))
 
 
 def test_tuning_judges_each_game_once_per_setting_and_refits_the_most_accurate(history):
@@ -156,16 +162,23 @@ def test_tuning_judges_each_game_once_per_setting_and_refits_the_most_accurate(h
 
 
 def test_equally_good_boosting_settings_prefer_fewer_trees_then_depth_then_shrinkage(history):
-    grid = [(s["trees"], s["depth"], s["shrinkage"]) for s in GradientBoosting().settings(history.train)]
+    settings = GradientBoosting().settings(history.train)
+    grid = [(setting["trees"], setting["depth"], setting["shrinkage"]) for setting in settings]
     assert len(set(grid)) == 18 and grid == sorted(grid)
 
 
-def test_streamed_answers_equal_batch_scores_and_say_why_some_are_missing(spark, history, models, tmp_path):
+def test_streamed_answers_equal_batch_scores_and_say_why_some_are_missing(
+    spark, history, models, tmp_path
+):
     model = models[LogisticRegression.name]
     played = history.training_features().join(history.frame, "game_id", "semi").first()
     season, first, second = played.season, played.first_team, played.second_team
     known = [(f"{season}_{first}_{second}", 2), (f"{season}_{second}_{first}", 2)]
-    failing = {"tbd": "malformed", f"{season}_7_{first}": "not_entered", f"{season}_{first}_7": "incomplete"}
+    failing = {
+        "tbd": "malformed",
+        f"{season}_7_{first}": "not_entered",
+        f"{season}_{first}_7": "incomplete",
+    }
     folder = run_with_restarts(
         spark,
         tmp_path,
@@ -173,7 +186,8 @@ def test_streamed_answers_equal_batch_scores_and_say_why_some_are_missing(spark,
         [[known[0], *[(text, 1) for text in failing]], known],
         lambda feed, folder: answer_requests(feed, history.sheets, model, folder),
     )
-    batch = model.predict(history.features(parse_matchups(table(spark, "candidate_matchups", known))))
+    asked = parse_matchups(table(spark, "candidate_matchups", known))
+    batch = model.predict(history.features(asked))
     expected = rows_of(batch.select("id", F.lit("scored"), "pred"))
     expected += [(text, status, None) for text, status in failing.items()]
     assert_rows(spark.read.parquet(f"{folder}/answers").drop("delivery"), expected)

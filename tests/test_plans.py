@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.cli import QUERIES
 from rimcast.operators import matchups, standings
+from rimcast.plans.catalog import QUERIES
+from rimcast.sources.folders import materialize
 from tests.helpers import configured
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -51,13 +52,16 @@ def test_snapshot_and_season_filters_reach_the_scan(spark, history):
 
 @pytest.mark.parametrize("hot_side", matchups.SIDES)
 def test_a_hot_teams_lookups_are_split_when_nothing_can_be_broadcast(spark, history, hot_side):
-    pairs = spark.range(60_000, numPartitions=8).select(
-        F.hash("id").alias("w_score"),
-        F.lit(2012).alias("season"),
-        *[(20_001 + F.pmod(F.hash("id", F.lit(s)), 250)).cast("bigint").alias(f"{s}_team") for s in matchups.SIDES],
+    def team(side: str) -> Column:
+        anyone = F.pmod(F.xxhash64("id", F.lit(side)), 250)
+        offset = anyone * (F.col("id") % 2) if side == hot_side else anyone
+        return (20_001 + offset).alias(f"{side}_team")
+
+    pairs = materialize(
+        spark.range(60_000, numPartitions=8).select(
+            F.hash("id").alias("w_score"), F.lit(2012).alias("season"), *map(team, matchups.SIDES)
+        )
     )
-    hot = F.when(F.col("w_score") % 2 == 0, 20_001).otherwise(F.col(f"{hot_side}_team"))
-    pairs = pairs.withColumn(f"{hot_side}_team", hot).checkpoint()
     games = pairs.selectExpr(
         "season", "first_team AS w_team_id", "second_team AS l_team_id", "w_score", "0 AS l_score"
     )

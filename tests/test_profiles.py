@@ -18,18 +18,22 @@ from tests.helpers import assert_rows, entry, game, rows_of, table
 STAT_NAMES = "score fgm fga fgm3 fga3 ftm fta tov stl".split()
 
 
-def box_score(game_id, winner_loc, winner, winning, loser, losing):
-    stats = {f"w_{name}": value for name, value in zip(STAT_NAMES, winning, strict=True)}
-    stats |= {f"l_{name}": value for name, value in zip(STAT_NAMES, losing, strict=True)}
-    return game(game_id, winner, loser, winner_loc=winner_loc, **stats)
+def box_score(side, *values):
+    return {f"{side}_{name}": value for name, value in zip(STAT_NAMES, values, strict=True)}
 
 
 @pytest.fixture
 def three_games(spark):
     rows = [
-        box_score(1, "H", 1, (70, 25, 50, 5, 15, 15, 20, 10, 8), 2, (60, 22, 55, 6, 20, 10, 16, 14, 5)),
-        box_score(2, "H", 3, (80, 30, 60, 8, 20, 12, 15, 9, 7), 1, (75, 27, 70, 7, 25, 14, 20, 12, 6)),
-        box_score(3, "A", 2, (65, 24, 45, 4, 10, 13, 14, 11, 9), 3, (64, 28, 65, 8, 20, 0, 0, 15, 4)),
+        game(1, 1, 2)
+        | box_score("w", 70, 25, 50, 5, 15, 15, 20, 10, 8)
+        | box_score("l", 60, 22, 55, 6, 20, 10, 16, 14, 5),
+        game(2, 3, 1)
+        | box_score("w", 80, 30, 60, 8, 20, 12, 15, 9, 7)
+        | box_score("l", 75, 27, 70, 7, 25, 14, 20, 12, 6),
+        game(3, 2, 3, winner_loc="A")
+        | box_score("w", 65, 24, 45, 4, 10, 13, 14, 11, 9)
+        | box_score("l", 64, 28, 65, 8, 20, 0, 0, 15, 4),
     ]
     return table(spark, "regular_games", rows)
 
@@ -129,7 +133,8 @@ def test_ratings_of_a_salted_hot_team_match_a_plain_loop(spark):
 def test_opponent_estimates_ignore_rematches_and_self_games(spark):
     games = spark.range(60_000).selectExpr("0L AS w_team_id", "id % 20000 AS l_team_id")
     lonely = spark.sql("SELECT -1L AS w_team_id, -1L AS l_team_id")
-    found = {team: rest for team, *rest in rows_of(standings.distinct_opponents(games.union(lonely)))}
+    estimates = standings.distinct_opponents(games.union(lonely))
+    found = {team: rest for team, *rest in rows_of(estimates)}
     assert found.pop(0) == [60_003, pytest.approx(19_999, rel=0.03)]
     assert found.pop(-1) == [2, 0]
     assert list(found.values()) == [[3, 1]] * 19_999
@@ -150,4 +155,5 @@ def test_sketched_quartiles_lie_within_one_percent_of_their_ranks(history):
         assert (row.min_value, row.max_value) == (values.min(), values.max())
         for share, value in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
             assert (values == value).any()
-            assert (values < value).mean() <= share + 0.01 and (values <= value).mean() >= share - 0.01
+            assert (values < value).mean() <= share + 0.01
+            assert (values <= value).mean() >= share - 0.01

@@ -61,7 +61,8 @@ def test_a_late_report_updates_its_day(spark, tmp_path):
         [[game(1, 1, 2)], [late]],
         lambda feed, folder: results.daily_games(feed, seasons, folder),
     )
-    assert_rows(results.days_table(spark, folder).read(), [(2012, 10, date(2012, 1, 14), 2, 1, 260, 1)])
+    days = results.days_table(spark, folder).read()
+    assert_rows(days, [(2012, 10, date(2012, 1, 14), 2, 1, 260, 1)])
 
 
 def test_the_scoreboard_counts_a_repeated_forecast_once(spark, tmp_path):
@@ -82,7 +83,7 @@ def test_the_scoreboard_counts_a_repeated_forecast_once(spark, tmp_path):
 
 
 def test_corrections_take_back_what_they_replace_in_any_order(spark, tmp_path):
-    games = table(spark, "regular_games", [game(1, 1, 2), game(1, 1, 2), game(2, 3, 4), game(3, 5, 6)])
+    games = table(spark, "regular_games", [game(1, 1, 2), game(2, 3, 4), game(3, 5, 6)] * 2)
     later = NOON + timedelta(hours=1)
     deliveries = [
         [
@@ -121,14 +122,19 @@ def test_a_stop_between_ledger_and_records_loses_no_correction(spark, tmp_path,
         patched.setattr(KeyedTable, "merge", stop_before_records)
         catch_up(corrections.corrected_records(games, feed, folder))
     catch_up(corrections.corrected_records(games, feed, folder))
-    assert_rows(results.records_table(spark, folder).read(), [(2012, 1, 0, 1, -10), (2012, 3, 1, 0, 10)])
+    records = results.records_table(spark, folder).read()
+    assert_rows(records, [(2012, 1, 0, 1, -10), (2012, 3, 1, 0, 10)])
 
 
 @pytest.mark.parametrize(("files", "copied"), [(1, True), (6, False)])
-def test_a_backfill_comes_in_several_deliveries_and_copies_only_if_it_must(spark, tmp_path, files, copied):
+def test_a_backfill_comes_in_several_deliveries_and_copies_only_if_it_must(
+    spark, tmp_path, files, copied
+):
     for file in range(files):
-        deliver(tmp_path / "teams.parquet", "teams", [{"team_id": i} for i in range(file, 60, files)])
+        teams = [{"team_id": team} for team in range(file, 60, files)]
+        deliver(tmp_path / "teams.parquet", "teams", teams)
     feed = replay(Tables(spark, tmp_path), "teams", str(tmp_path / "spare"))
     sizes = []
-    catch_up(resumable(feed, str(tmp_path)).foreachBatch(lambda rows, _: sizes.append(rows.count())))
+    writer = resumable(feed, str(tmp_path))
+    catch_up(writer.foreachBatch(lambda rows, _: sizes.append(rows.count())))
     assert sizes == [20, 20, 20] and (tmp_path / "spare").exists() == copied
