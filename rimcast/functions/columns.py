@@ -93,6 +93,15 @@ def map_columns(
     return rows.withColumns({name: function(F.col(quoted(name))) for name in names})
 
 
+def fenced(*columns: Column | str) -> Column:
+    """The columns as they are, but behind a step that Spark pushes no filter on them through.
+
+    For columns computed from many others: a pushed filter would repeat their whole expression, and
+    planning time would double with each renamed input that it passes.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of those names whose condition is true; null counts as false."""
     return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rimcast.functions.columns import fenced
 from rimcast.functions.matrices import to_matrix
 from rimcast.models.encoding import Encoding
 from rimcast.operators import sampling
@@ -120,11 +121,13 @@ class WinModel:
     def predict(self, matchups: DataFrame) -> DataFrame:
         """Add the classifier's columns to matchup features; they are null where a predictor is."""
         encoded = matchups.withColumn("inputs", self.encoding.inputs())
-        classified = self.classifier.classify(encoded).withColumn("_complete", is_complete())
-        outputs = [name for name in classified.columns[:-1] if name not in encoded.columns]
-        return classified.select(
-            *matchups.columns, *[F.when(F.col("_complete"), F.col(c)).alias(c) for c in outputs]
-        )
+        classified = self.classifier.classify(encoded)
+        outputs = [
+            F.when(F.col("_complete"), F.col(name)).alias(name)
+            for name in classified.columns[len(encoded.columns) :]
+        ]
+        checked = classified.withColumn("_complete", is_complete())
+        return checked.select(*matchups.columns, fenced(*outputs))
 
     def with_probability(self, matchups: DataFrame, name: str) -> DataFrame:
         """Add only the first team's chance, as column ``name``, so that models can be chained."""

@@ -9,7 +9,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.functions.columns import flat_names, flat_values, name_at, none_null, null_count
+from rimcast.functions.columns import (
+    fenced,
+    flat_names,
+    flat_values,
+    name_at,
+    none_null,
+    null_count,
+)
 from rimcast.operators.matchups import SIDES, attach_sides, feature_columns
 from rimcast.operators.moments import moments
 from rimcast.operators.ordering import exact_summary, falling, top_ranked
@@ -74,7 +81,7 @@ def incomplete_matchups(matchups: DataFrame, sheets: DataFrame) -> DataFrame:
         attach_sides(matchups, counted)
         .withColumns({cause: first[cause] | second[cause] for cause in first})
         .select(*matchups.columns, *feature_columns(), *first)
-        .select(*matchups.columns, null_predictors().alias("null_predictors"), *first)
+        .select(*matchups.columns, fenced(null_predictors().alias("null_predictors")), *first)
         .where(" OR ".join(first))
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rimcast.functions.columns import fenced
 from rimcast.models.training import WinModel
 from rimcast.operators.comparison import MODEL_SETTING, usable_probability
 from rimcast.operators.matchups import attach_sides, feature_columns, labelled_games, with_id_parts
@@ -53,7 +54,7 @@ def answers(requests: DataFrame, sheets: DataFrame, model: WinModel) -> DataFram
         .when(~is_complete(), "incomplete")
         .otherwise("scored")
     )
-    return model.predict(features).select("id", status.alias("status"), "pred")
+    return model.predict(features).select("id", fenced(status.alias("status")), "pred")
 
 
 def answer_requests(

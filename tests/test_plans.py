@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimcast.models.logistic import LogisticClassifier
+from rimcast.models.training import WinModel
 from rimcast.operators import matchups, standings
 from rimcast.plans.catalog import QUERIES
 from rimcast.sources.folders import materialize
@@ -50,6 +52,15 @@ def test_snapshot_and_season_filters_reach_the_scan(spark, history):
     assert "EqualTo(snapshot,1)" in plan and "GreaterThanOrEqual(season,2012)" in plan
 
 
+def test_a_filter_on_probabilities_does_not_repeat_the_model_further_down(history):
+    encoding = history.train.encoding
+    model = WinModel(encoding, LogisticClassifier(0, dict.fromkeys(encoding.features, 0.01)), {})
+    favourites = model.predict(history.training_features()).where("pred > 0.5").select("game_id")
+    plan = final_plan(favourites)
+    assert "Python" not in plan
+    assert not re.search(r"(Filter|Join) .*EXP\(", plan)
+
+
 @pytest.mark.parametrize("hot_side", matchups.SIDES)
 def test_a_hot_teams_lookups_are_split_when_nothing_can_be_broadcast(spark, history, hot_side):
     def team(side: str) -> Column:
