@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimcast.models.encoding import Encoding
 from rimcast.models.training import Learner, TrainingSet
 from rimcast.operators.sampling import FOLDS, fold_number
 from rimcast.parallel import side_by_side
@@ -21,16 +24,18 @@ def out_of_fold_predictions(
     a folder named after a hash of the games and the learner, so that changed input starts afresh.
     """
     spark = frame.sparkSession
-    folded = frame.withColumn("fold", fold_number(frame, folds))
+    own_fold = fold_number(frame, folds)
+    folded = frame.withColumn("fold", own_fold)
     fingerprint = folded.agg(F.hex(F.bit_xor(F.xxhash64(F.lit(repr(learner)), "*")))).first()[0]
     folders = {fold: f"{output}/{fingerprint}/fold-{fold}" for fold in range(1, folds + 1)}
 
-    def predict_fold(fold: int) -> None:
-        model = learner.fit(TrainingSet.of(folded.where(F.col("fold") != fold)))
-        scored = model.predict(folded.where(F.col("fold") == fold))
+    def predict_fold(encoded: TrainingSet, fold: int) -> None:
+        seen = Encoding.fit(frame.where(own_fold != fold))
+        model = learner.fit(encoded.where(own_fold != fold).restricted_to(seen.features))
+        scored = model.predict(folded.where(own_fold == fold))
         outputs = scored.columns[len(folded.columns) :]
         write_table(scored.select("game_id", "label", "fold", *outputs), folders[fold])
 
-    unfinished = [fold for fold, folder in folders.items() if not is_finished(spark, folder)]
-    side_by_side(spark, predict_fold, unfinished)
+    if unfinished := [fold for fold, folder in folders.items() if not is_finished(spark, folder)]:
+        side_by_side(spark, partial(predict_fold, TrainingSet.of(frame)), unfinished)
     return spark.read.parquet(*folders.values())

@@ -13,7 +13,7 @@ from rimcast.operators.profiles import (
     features_from_totals,
     season_totals,
 )
-from rimcast.sources.frames import cached
+from rimcast.sources.folders import materialize
 from rimcast.sources.keyed_table import KeyedTable
 from rimcast.sources.schemas import BASE_SNAPSHOT
 
@@ -30,9 +30,9 @@ class StoredGames:
 
     def correct(self, corrections: DataFrame) -> None:
         """Replace, add and strike out games. Known and outdated corrections change nothing."""
-        with cached(ledger_changes(self.table.read(), corrections)) as changes:
-            if not changes.isEmpty():
-                self.table.merge(changes, self.table.version() + 1)
+        changes = materialize(ledger_changes(self.table.read(), corrections))
+        if not changes.isEmpty():
+            self.table.merge(changes, self.table.version() + 1)
 
     def read(self) -> DataFrame:
         """The games that stand, each with the id of its deciding correction, if any."""

@@ -14,7 +14,7 @@ from rimcast.models.logistic import LogisticRegression
 from rimcast.models.store import load_models
 from rimcast.models.training import TrainingSet, WinModel
 from rimcast.operators.brackets import bracket_slots, pick_brackets
-from rimcast.operators.matchups import all_matchups, matchup_features, parse_matchups
+from rimcast.operators.matchups import all_matchup_features, matchup_features, parse_matchups
 from rimcast.parallel import side_by_side
 from rimcast.sources.folders import materialize
 from rimcast.sources.frames import cached, stack
@@ -67,11 +67,15 @@ def model_before(frame: DataFrame, season: int) -> tuple[WinModel | None, int]:
     return model, games
 
 
+def _with_pred(model: WinModel | None, features: DataFrame) -> DataFrame:
+    if model is None:
+        return features.withColumn("pred", F.lit(None).cast("double"))
+    return model.predict(features)
+
+
 def forecast(model: WinModel | None, matchups: DataFrame, sheets: DataFrame) -> DataFrame:
     """Add ``pred``, the first team's chance, to bare matchups; null without a model."""
-    if model is None:
-        return matchups.withColumn("pred", F.lit(None).cast("double"))
-    return model.predict(matchup_features(matchups, sheets)).select(*matchups.columns, "pred")
+    return _with_pred(model, matchup_features(matchups, sheets)).select(*matchups.columns, "pred")
 
 
 def score_past_tournaments(
@@ -87,9 +91,12 @@ def score_past_tournaments(
     def score_season(season: int) -> DataFrame:
         model, games = model_before(frame, season)
         in_season = F.col("season") == season
-        pairs = all_matchups(tables["tourney_entries"].where(in_season)).drop("league_id")
-        pairs = pairs.withColumn("train_rows", F.lit(games).cast("bigint"))
-        return materialize(forecast(model, pairs, sheets.where(in_season)))
+        entries = tables["tourney_entries"].where(in_season)
+        pairs = _with_pred(model, all_matchup_features(entries, sheets.where(in_season)))
+        train_rows = F.lit(games).cast("bigint").alias("train_rows")
+        return materialize(
+            pairs.select("id", "season", "first_team", "second_team", train_rows, "pred")
+        )
 
     scored = stack(side_by_side(tables.spark, score_season, seasons))
     write_submission(scored, f"{output}/submission", single_file=single_file)

@@ -17,8 +17,8 @@ from rimcast.operators.predictors import (
     PREDICTOR_ARRAYS,
 )
 
-# Each level becomes a feature. A column with more levels is an identifier, and is refused.
-MOST_LEVELS = 1000
+# Each level becomes a feature. Columns with more levels between them hold ids, and are refused.
+MOST_LEVELS = 4000
 
 _NUMERIC_EXPRESSIONS = flat_expressions(NUMERIC_COLUMNS, PREDICTOR_ARRAYS)
 
@@ -41,11 +41,10 @@ class Encoding:
     @classmethod
     def fit(cls, frame: DataFrame) -> Encoding:
         """All predictors, with the levels that occur in ``frame`` in byte order."""
-        limit = MOST_LEVELS * len(CATEGORICAL_PREDICTORS)
         occurring = frame.unpivot([], list(CATEGORICAL_PREDICTORS), "column", "level").distinct()
-        found = occurring.orderBy("level").limit(limit + 1).collect()
-        if len(found) > limit:
-            raise ValueError(f"more than {MOST_LEVELS} conferences are too many for indicators")
+        found = occurring.orderBy("level").limit(MOST_LEVELS + 1).collect()
+        if len(found) > MOST_LEVELS:
+            raise ValueError(f"more than {MOST_LEVELS} conference levels are too many to encode")
         levels = {
             column: [row.level for row in found if row.column == column]
             for column in CATEGORICAL_PREDICTORS

@@ -79,9 +79,16 @@ class TrainingSet:
         """One resample per bootstrap sample."""
         return self._drawn(sampling.bootstrap_draws(samples, seed), samples)
 
+    def where(self, condition: Column) -> TrainingSet:
+        """Only some of the games, left where they are stored."""
+        rows = self.rows.where(condition)
+        return replace(self, rows=rows, size=rows.count())
+
     def restricted_to(self, features: Iterable[str]) -> TrainingSet:
         """The same games and resamples with only some of the features."""
         encoding = self.encoding.restricted_to(features)
+        if encoding == self.encoding:
+            return self
         kept = [f"inputs[{self.encoding.features.index(name)}]" for name in encoding.features]
         rows = self.rows.withColumn("inputs", F.expr(f"array({', '.join(kept)})"))
         return replace(self, rows=rows, encoding=encoding)

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimcast.functions.columns import with_prefix
 from rimcast.operators.matchups import labelled_games
 from rimcast.operators.metrics import classification_metrics, predicted_class
 from rimcast.operators.ordering import QUARTILES, SUMMARY_COLUMNS, falling, top_ranked
-from rimcast.operators.pairs import unordered_pairs
-from rimcast.sources.folders import materialize
 
 MODEL_SETTING = ["model", "setting"]
 METRICS = ["accuracy", "kappa"]
@@ -97,19 +96,24 @@ def model_comparison(per_resample: DataFrame, keep: int = 2, by: str = "median")
 
 
 def model_agreement(judged: DataFrame) -> DataFrame:
-    """How every two models, each at its best setting, differ on the games that both forecast."""
+    """How every two models, each at its best setting, differ on the games that both forecast.
+
+    A game has one row per model here, so the pairs per game do not grow with the data.
+    """
     contenders = judged.join(best_settings(resample_metrics(judged)), MODEL_SETTING).select(
         "game_id", "model", "pred", (F.col("prediction") == F.col("label")).alias("right")
     )
-    a_right, b_right = F.col("first_right"), F.col("second_right")
+    a, b = (with_prefix(contenders, prefix, ["game_id"]) for prefix in ("a_", "b_"))
+    a_right, b_right = F.col("a_right"), F.col("b_right")
     return (
-        unordered_pairs(materialize(contenders), ["game_id"], "model")
-        .groupBy(F.col("first_model").alias("model_a"), F.col("second_model").alias("model_b"))
+        a.join(b, "game_id")
+        .where("a_model < b_model")
+        .groupBy(F.col("a_model").alias("model_a"), F.col("b_model").alias("model_b"))
         .agg(
             F.count("*").alias("shared_games"),
             F.count_if(a_right == b_right).alias("agreed"),
             F.count_if(a_right & ~b_right).alias("only_a_right"),
             F.count_if(b_right & ~a_right).alias("only_b_right"),
-            F.avg(F.abs(F.col("first_pred") - F.col("second_pred"))).alias("mean_gap"),
+            F.avg(F.abs(F.col("a_pred") - F.col("b_pred"))).alias("mean_gap"),
         )
     )

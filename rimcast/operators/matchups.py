@@ -67,12 +67,20 @@ def parse_matchups(candidates: DataFrame) -> DataFrame:
     return with_id_parts(candidates.distinct())
 
 
+def entrants(entries: DataFrame) -> DataFrame:
+    """Each team of each tournament once."""
+    return entries.select(*TOURNAMENT, "team_id").distinct()
+
+
+def _pairings(teams: DataFrame, *columns: Column | str) -> DataFrame:
+    pairs = unordered_pairs(teams.withColumnRenamed("team_id", "team"), TOURNAMENT, "team")
+    keys = [matchup_id().alias("id"), *TOURNAMENT, "first_team", "second_team"]
+    return pairs.select(*keys, *columns)
+
+
 def all_matchups(entries: DataFrame) -> DataFrame:
     """Every pairing of two entrants of one tournament, with the lower team id first."""
-    entrants = entries.select(*TOURNAMENT, F.col("team_id").alias("team")).distinct()
-    return unordered_pairs(entrants, TOURNAMENT, "team").select(
-        matchup_id().alias("id"), *TOURNAMENT, "first_team", "second_team"
-    )
+    return _pairings(entrants(entries))
 
 
 def team_sheets(profiles: DataFrame, entries: DataFrame) -> DataFrame:
@@ -141,3 +149,12 @@ def matchup_features(
 ) -> DataFrame:
     """Add every feature. ``entered_only`` drops matchups whose first team has no entry."""
     return _describe(matchups, sheets, feature_columns(), entered_only)
+
+
+def all_matchup_features(entries: DataFrame, sheets: DataFrame) -> DataFrame:
+    """``all_matchups`` with every feature.
+
+    Teams get their sheets before they are paired, so wide rows are shuffled once per team and not
+    once per pairing.
+    """
+    return _pairings(entrants(entries).join(sheets, TEAM_SEASON, "left"), *feature_columns())

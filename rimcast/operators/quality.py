@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.boxscore import SHOOTING_RATES, WINNER_VENUE_INDEX, total
 from rimcast.functions.columns import names_where, quoted
-from rimcast.operators.matchups import TOURNAMENT, attach_sides
+from rimcast.operators.matchups import TOURNAMENT, attach_sides, entrants
 from rimcast.operators.profiles import TEAM_SEASON, side_rows
 from rimcast.sources.frames import stack
 from rimcast.sources.schemas import BASE_SNAPSHOT, STATS
@@ -126,7 +126,7 @@ def candidate_coverage(candidates: DataFrame, entries: DataFrame) -> DataFrame:
 
     The possible pairings are counted by formula and never listed.
     """
-    entrants = entries.select(*TOURNAMENT, "team_id").distinct()
+    teams = entrants(entries)
     named_pairs = (
         candidates.where("first_team <> second_team")
         .groupBy(
@@ -137,7 +137,7 @@ def candidate_coverage(candidates: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("ids"))
     )
     covered = (
-        attach_sides(named_pairs, entrants)
+        attach_sides(named_pairs, teams)
         .where("first_league_id = second_league_id")
         .groupBy("season", F.col("first_league_id").alias("league_id"))
         .agg(
@@ -146,7 +146,7 @@ def candidate_coverage(candidates: DataFrame, entries: DataFrame) -> DataFrame:
         )
     )
     return (
-        entrants.groupBy(*TOURNAMENT)
+        teams.groupBy(*TOURNAMENT)
         .agg(F.count("*").alias("entrants"))
         .withColumn("possible_pairs", F.expr("entrants * (entrants - 1) div 2"))
         .join(covered, TOURNAMENT, "left")

@@ -57,8 +57,7 @@ def _schedule(pairings: DataFrame, teams: DataFrame) -> DataFrame:
         .drop("slices")
     )
     own = teams.selectExpr(*TEAM_SEASON, "team_id AS opponent_id", "0L AS slice")
-    tasks = int(pairings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return stack([salted, own]).repartition(tasks, *_LOOKUP_KEY)
+    return stack([salted, own]).repartition(pairings.rdd.getNumPartitions() or 1, *_LOOKUP_KEY)
 
 
 def _step(schedule: DataFrame, ratings: DataFrame, slices: Column) -> DataFrame:

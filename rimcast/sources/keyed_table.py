@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rimcast.sources.folders import children, is_finished
 from rimcast.sources.frames import write_table
@@ -28,6 +29,7 @@ class KeyedTable:
         self.folder = folder
         self.key = list(key)
         self.compact_after = compact_after
+        self._schema: StructType | None = None
 
     def version(self) -> int | None:
         """The number of the last finished merge, or None if there is none."""
@@ -62,10 +64,11 @@ class KeyedTable:
                 return rows
             return rows.join(keys.select(*self.key).distinct(), self.key, "semi")
 
-        base = self.spark.read.parquet(live[0])
-        rows = wanted(base)
+        self._schema = self._schema or self.spark.read.parquet(live[0]).schema
+        reader = self.spark.read.schema(self._schema)
+        rows = wanted(reader.parquet(live[0]))
         if live[1:]:
-            changes = wanted(self.spark.read.schema(base.schema).parquet(*live[1:]))
+            changes = wanted(reader.parquet(*live[1:]))
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
             latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
             rows = rows.join(changes, self.key, "anti").unionByName(latest.drop("_age"))
@@ -74,6 +77,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
         write_table(stamped, f"{self.folder}/{version:012d}-{kind}")
+        self._schema = stamped.schema
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The finished folders from the last full copy on, oldest first."""

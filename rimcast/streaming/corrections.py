@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from rimcast.functions.boxscore import total
 from rimcast.operators.corrections import ledger_changes, opening_ledger, standing_games
 from rimcast.operators.profiles import TEAM_SEASON, side_rows
-from rimcast.sources.frames import cached, stack
+from rimcast.sources.folders import materialize
+from rimcast.sources.frames import stack
 from rimcast.sources.keyed_table import KeyedTable
 from rimcast.streaming.feeds import resumable
 from rimcast.streaming.results import records_table
@@ -47,14 +48,12 @@ def corrected_records(games: DataFrame, corrections: DataFrame, folder: str) ->
 
     def apply(delivered: DataFrame, delivery: int) -> None:
         version = delivery + 1
-        with (
-            cached(ledger.read(before=version, keys=delivered)) as known,
-            cached(ledger_changes(known, delivered)) as changes,
-        ):
-            ledger.merge(changes, version)
-            replaced = known.join(changes, "game_id", "semi")
-            shifts = stack([_contributions(changes, 1), _contributions(replaced, -1)])
-            updated = _summed(records.read(before=version, keys=shifts), shifts)
-            records.merge(updated, version, delete=F.col("wins") + F.col("losses") == 0)
+        known = materialize(ledger.read(before=version, keys=delivered))
+        changes = materialize(ledger_changes(known, delivered))
+        replaced = known.join(changes, "game_id", "semi")
+        shifts = materialize(_summed(_contributions(changes, 1), _contributions(replaced, -1)))
+        updated = _summed(records.read(before=version, keys=shifts), shifts)
+        ledger.merge(changes, version)
+        records.merge(updated, version, delete=F.col("wins") + F.col("losses") == 0)
 
     return resumable(corrections, folder).foreachBatch(apply)
