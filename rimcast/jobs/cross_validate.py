@@ -33,8 +33,8 @@ def out_of_fold_predictions(
         seen = Encoding.fit(frame.where(own_fold != fold))
         model = learner.fit(encoded.where(own_fold != fold).restricted_to(seen.features))
         scored = model.predict(folded.where(own_fold == fold))
-        outputs = scored.columns[len(folded.columns) :]
-        write_table(scored.select("game_id", "label", "fold", *outputs), folders[fold])
+        scores = scored.drop(*folded.columns, "prediction").columns
+        write_table(scored.select("game_id", "label", "fold", "prediction", *scores), folders[fold])
 
     if unfinished := [fold for fold, folder in folders.items() if not is_finished(spark, folder)]:
         side_by_side(spark, partial(predict_fold, TrainingSet.of(frame)), unfinished)

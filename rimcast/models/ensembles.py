@@ -108,7 +108,7 @@ class RandomForest(ArrayLearner):
 
     def fit_trials(self, train: TrainingSet, settings: Sequence[Setting]) -> dict[Trial, Ensemble]:
         trials = list(product(range(len(settings)), range(train.resamples)))
-        grower = Grower(train, most_lanes=len(trials) * self.trees)
+        grower = Grower(train)
         batches = []
         for model, (setting, resample) in enumerate(trials):
             mtry = settings[setting]["mtry"]
@@ -132,11 +132,11 @@ class RandomForest(ArrayLearner):
         return dict(zip(trials, forests, strict=True))
 
 
-def _half_sample(batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarray, list]:
+def _half_sample(opening: float, batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarray, list]:
     """Every tree takes half the games; the amounts are residuals, rows and at last curvature."""
     drawn = np.flatnonzero(games.draws[:, batch.resample])
     tree, column = np.nonzero(random_bits(batch.seed, batch.size, games.lot[drawn], bits=1))
-    chance = logistic(games.scores[drawn, batch.model])
+    chance = logistic(opening + games.scores[drawn, batch.score])
     amounts = [games.label[drawn] - chance, np.ones(drawn.size)]
     if batch.level == batch.levels - 1:
         amounts.append(chance * (1 - chance))
@@ -201,7 +201,7 @@ class GradientBoosting(ArrayLearner):
     def _boost(self, train: TrainingSet, runs: Sequence[_Run], trees: int) -> list[Ensemble]:
         by_resample = _opening_log_odds(train)
         opening = [by_resample[run.resample] for run in runs]
-        grower = Grower(train, most_lanes=len(runs), scores=opening)
+        grower = Grower(train, boosted_models=len(runs))
         features = len(train.encoding.features)
         finished: list[Batch] = []
         for first in range(0, trees, self.trees_per_stage):
@@ -212,12 +212,13 @@ class GradientBoosting(ArrayLearner):
                     model=model,
                     resample=run.resample,
                     lane=model % grower.lanes,
+                    score=model // grower.lanes,
                     seed=(self.seed, first),
                     levels=math.ceil(run.depth / 2),
                     features=features,
                     features_per_split=features,
                     min_leaf=self.min_leaf,
-                    sample=_half_sample,
+                    sample=partial(_half_sample, opening[model]),
                     trees=Trees.stumps(min(self.trees_per_stage, trees - first)),
                 )
                 for model, run in enumerate(runs)

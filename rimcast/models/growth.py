@@ -29,6 +29,9 @@ from rimcast.sources.folders import materialize
 # No task adds up the histograms of more shards than this; further shards take further shuffles.
 FAN_IN = 64
 
+# However many cores are idle, a shard is not copied more often than this.
+MOST_LANES = 32
+
 _GAMES_SCHEMA = (
     "shard int, lot bigint, label int, draws array<int>, bins array<tinyint>, scores array<double>"
 )
@@ -38,7 +41,8 @@ _SUMS_SCHEMA = "batch bigint, part bigint, numbers binary"
 class Games(NamedTuple):
     """Some games of a shard.
 
-    ``bins`` has a row per feature, and ``scores`` a column per model for the sum of its trees.
+    ``bins`` has a row per feature, and ``scores`` a column for each boosted model of the lane, which
+    holds the sum of that model's trees so far.
     """
 
     shard: int
@@ -63,7 +67,7 @@ class Batch:
     """Some trees of one model, which grow together.
 
     ``sample`` takes the batch and some games, and gives the tree and the game of every draw along
-    with the amounts that ``best_splits`` asks for.
+    with the amounts that ``best_splits`` asks for. ``score`` is the model's column of scores.
     """
 
     model: int
@@ -76,6 +80,7 @@ class Batch:
     min_leaf: int
     sample: Callable[[Batch, Games], tuple[np.ndarray, np.ndarray, list[np.ndarray]]]
     trees: Trees
+    score: int = 0
 
     @property
     def level(self) -> int:
@@ -97,20 +102,24 @@ class Batch:
 
 
 class Grower:
-    """The binned games of a training set, ready to grow trees on."""
+    """The binned games of a training set, ready to grow trees on.
+
+    Each of ``boosted_models`` has to stay in one lane, where its scores are kept.
+    """
 
-    def __init__(self, train: TrainingSet, most_lanes: int, scores: Sequence[float] = ()) -> None:
+    def __init__(self, train: TrainingSet, boosted_models: int = 0) -> None:
         cores = train.rows.sparkSession.sparkContext.defaultParallelism
         self.shards = train.shards
-        self.lanes = max(1, min(cores // train.shards, most_lanes))
+        self.lanes = max(1, min(cores // train.shards, boosted_models or cores, MOST_LANES))
         self.cuts = _cut_points(train)
+        scores_per_lane = math.ceil(boosted_models / self.lanes)
         games = train.rows.select(
             F.spark_partition_id().alias("shard"),
             F.xxhash64("game_id").alias("lot"),
             "label",
             "draws",
             "inputs",
-        ).mapInArrow(partial(_bin_games, self.cuts, np.array(scores, float)), _GAMES_SCHEMA)
+        ).mapInArrow(partial(_bin_games, self.cuts, scores_per_lane), _GAMES_SCHEMA)
         games = games.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(self.lanes - 1))))
         if self.lanes > 1:
             task = F.col("shard") * self.lanes + F.col("lane")
@@ -206,14 +215,14 @@ def _cut_points(train: TrainingSet) -> np.ndarray:
 
 
 def _bin_games(
-    cuts: np.ndarray, scores: np.ndarray, records: Iterator[pa.RecordBatch]
+    cuts: np.ndarray, scores: int, records: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in records:
         bins = np.column_stack(list(map(np.searchsorted, cuts, to_matrix(chunk["inputs"]).T)))
         yield (
             chunk.drop_columns("inputs")
             .append_column("bins", to_lists(bins.astype(np.int8)))
-            .append_column("scores", to_lists(np.tile(scores, (len(chunk), 1))))
+            .append_column("scores", to_lists(np.zeros((len(chunk), scores))))
         )
 
 
@@ -225,5 +234,5 @@ def _add_to_scores(
         scores = games.scores.copy()
         for batch in batches:
             if batch.lane == games.lane:
-                scores[:, batch.model] += batch.trees.total(games.bins)
+                scores[:, batch.score] += batch.trees.total(games.bins)
         yield chunk.set_column(chunk.schema.get_field_index("scores"), "scores", to_lists(scores))

@@ -27,9 +27,11 @@ Setting = Mapping[str, float]
 # A setting and a resample, both counted from 0.
 Trial = tuple[int, int]
 
-# Fitting makes many passes, so a partition must be worth its task; it must also fit in memory.
+# Fitting makes many passes, so a shard must be worth its task; it must also fit in memory. Shards
+# stay small until there are enough of them to share out, and only then grow to their full size.
 FEWEST_ROWS_PER_SHARD = 25_000
 MOST_ROWS_PER_SHARD = 500_000
+ENOUGH_SHARDS = 64
 
 
 @dataclass(frozen=True)
@@ -52,9 +54,8 @@ class TrainingSet:
         size = frame.count()
         if size == 0:
             raise ValueError("there are no complete games to learn from")
-        cores = frame.sparkSession.sparkContext.defaultParallelism
         shards = shards or max(
-            math.ceil(size / MOST_ROWS_PER_SHARD), min(size // FEWEST_ROWS_PER_SHARD, cores)
+            math.ceil(size / MOST_ROWS_PER_SHARD), min(size // FEWEST_ROWS_PER_SHARD, ENOUGH_SHARDS)
         )
         encoding = Encoding.fit(frame)
         rows = (

@@ -197,9 +197,17 @@ def team_profiles(
     )
 
 
+def shared_stats(
+    contests: DataFrame, winner: str = "w_", loser: str = "l_", contestant: str = "team_id"
+) -> list[str]:
+    """The numeric columns that both sides of a contest have, without their prefixes."""
+    numeric = [field.name for field in contests.schema if isinstance(field.dataType, NumericType)]
+    return [stem for stem in paired(numeric, winner, loser) if stem != contestant]
+
+
 def contest_profiles(
     contests: DataFrame,
-    stat_pattern: str = "",
+    stats: Sequence[str] | str = "",
     group: Sequence[str] = (),
     *,
     winner: str = "w_",
@@ -209,12 +217,11 @@ def contest_profiles(
 ) -> DataFrame:
     """Games, wins, means and sums per ``group`` and contestant, for any two-sided contests.
 
-    The stats are the numeric columns that both sides have and whose names, after the side's
-    prefix, contain ``stat_pattern``. Each is summarised as it is and as a margin.
+    ``stats`` is a list of names, such as a slice of ``shared_stats``, or a pattern that is looked
+    for in those, ignoring case. Each stat is summarised as it is and as a margin.
     """
-    numeric = [field.name for field in contests.schema if isinstance(field.dataType, NumericType)]
-    shared = [stem for stem in paired(numeric, winner, loser) if stem != contestant]
-    stats = matching(shared, stat_pattern)
+    if isinstance(stats, str):
+        stats = matching(shared_stats(contests, winner, loser, contestant), stats)
     summaries = [F.count("*").alias("games"), F.count_if("won").alias("wins")]
     for measure in [*stats, *(f"{stat}_margin" for stat in stats)]:
         value = F.col(quoted(measure))

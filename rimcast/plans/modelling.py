@@ -92,6 +92,12 @@ def forest_bootstrap_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.select("setting", "mtry", "feature_count", *_SEARCH_RESULT)
 
 
+def forest_fold_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same three forest settings on the ten folds that the other searches use."""
+    results = _search(RandomForest(), _history(spark, data_dir).train.in_folds())
+    return results.select("setting", "mtry", "feature_count", *_SEARCH_RESULT)
+
+
 def network_size_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's three hidden layer sizes, judged by ten-fold cross-validation."""
     results = _search(NeuralNetwork(), _history(spark, data_dir).train.in_folds())

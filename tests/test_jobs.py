@@ -173,6 +173,7 @@ def test_cross_validation_resumes_with_only_the_unfinished_folds(history, tmp_pa
         permits[:] = [True] * fits
         result = out_of_fold_predictions(frame, RationedTree(), f"{tmp_path}/{folder}", folds=3)
         assert not permits
+        assert result.columns[:5] == ["game_id", "label", "fold", "prediction", "pred"]
         return result
 
     with pytest.raises(IndexError):

@@ -88,6 +88,13 @@ def test_any_two_sided_table_can_be_profiled(spark):
     )
 
 
+def test_stats_can_be_chosen_by_position_and_column_order_does_not_matter(three_games):
+    by_position = profiles.contest_profiles(three_games, profiles.shared_stats(three_games)[1:5])
+    by_pattern = profiles.contest_profiles(three_games.select(three_games.columns[::-1]), "FG")
+    assert sorted(by_position.columns) == sorted(by_pattern.columns)
+    assert_rows(by_position, rows_of(by_pattern.select(by_position.columns)))
+
+
 def test_a_reversed_pair_negates_the_differences_of_the_played_game(spark, three_games):
     no_rows = {name: table(spark, name, []) for name in ("conf_games", "team_conferences")}
     entries = table(spark, "tourney_entries", [entry(1, "W01"), entry(2, "Z16a")])
