@@ -41,8 +41,8 @@ _SUMS_SCHEMA = "batch bigint, part bigint, numbers binary"
 class Games(NamedTuple):
     """Some games of a shard.
 
-    ``bins`` has a row per feature, and ``scores`` a column for each boosted model of the lane, which
-    holds the sum of that model's trees so far.
+    ``bins`` has a row per feature, and ``scores`` a column for each boosted model of the lane,
+    which holds the sum of that model's trees so far.
     """
 
     shard: int

@@ -45,7 +45,7 @@ def flat_team_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_contest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's field-goal shooting in tournament games, over all seasons."""
     games = Tables(spark, data_dir)["tourney_games"]
-    return profiles.contest_profiles(games, stat_pattern="FG", prefix="tourney_")
+    return profiles.contest_profiles(games, stats="FG", prefix="tourney_")
 
 
 def top_teams_per_season(spark: SparkSession, data_dir: str) -> DataFrame:
