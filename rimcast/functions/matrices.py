@@ -1,4 +1,4 @@
-"""Between Arrow columns of equally long arrays and NumPy matrices, without going row by row."""
+"""Helpers for tasks that treat an Arrow column of equally long arrays as one NumPy matrix."""
 
 from __future__ import annotations
 

@@ -115,7 +115,8 @@ def train_and_save(
 
     tunings = dict(side_by_side(spark, study, learners))
     models = {name: tuning.model for name, tuning in tunings.items()}
-    save_models(spark, {n: models[n] for n in SAVED_MODELS if n in models}, f"{output}/models")
+    if saved := {name: models[name] for name in SAVED_MODELS if name in models}:
+        save_models(spark, saved, f"{output}/models")
 
     tree = DecisionTree().fit(history.train)
     write_table(explain.tree_importance(spark, tree), f"{reports}/tree_importance")

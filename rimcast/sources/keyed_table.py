@@ -19,7 +19,7 @@ class KeyedTable:
 
     A merge writes only the rows it changes and counts only once its write has finished, so a
     stopped merge leaves the table as it was. After ``compact_after`` merges a full copy is written,
-    which keeps reads short. Nothing is ever removed: pruning old folders is left to the owner.
+    which keeps reads short. Finished folders stay; pruning old ones is left to the owner.
     """
 
     def __init__(
