@@ -41,13 +41,14 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "row
 
     Each sorted partition numbers its own rows; only the partitions' sizes are collected.
     """
-    ordered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
-    partition = F.shiftright("_id", _POSITION_BITS).cast("int")
-    position = F.col("_id").bitwiseAND(2**_POSITION_BITS - 1)
+    place = f"_{name}_place"
+    ordered = materialize(rows.orderBy(*order).withColumn(place, F.monotonically_increasing_id()))
+    partition = F.shiftright(place, _POSITION_BITS).cast("int")
+    position = F.col(place).bitwiseAND(2**_POSITION_BITS - 1)
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{first}L' for first in starts)})")[partition]
-    return ordered.select((start + position).alias(name), "*").drop("_id")
+    return ordered.select((start + position).alias(name), "*").drop(place)
 
 
 def running_totals(
