@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.llm import bpe, quality
+from rimcast.llm.embedding_dedup import near_duplicate_vectors
 from rimcast.llm.expressions import text_or_empty
+from rimcast.llm.jaccard import similar_documents
 from rimcast.llm.licence_templates import BASE_TEMPLATES
 from rimcast.llm.licences import find_licences
 from rimcast.llm.packing import pack_documents
@@ -14,6 +16,7 @@ from rimcast.llm.secret_scan import BASE_RULES, BlobLedger, find_secrets
 from rimcast.llm.sharding import assign_shards
 from rimcast.llm.tables import read_table
 from rimcast.llm.tokens import ID
+from rimcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rimcast.sources.folders import new_work_folder
 
 SHARDS = 24
@@ -70,6 +73,38 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_report(pack_documents(_texts(spark, data_dir)))
 
 
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the fifth of all ids whose labels no model may see."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the folder's documents and those of its labels not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(_texts(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, with its nearest examples as JSON ``evidence``."""
+    return score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        "predicted",
+        F.to_json("evidence").alias("evidence"),
+    )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of equally labelled vectors that cosines of 0.93 or more connect."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that a Jaccard similarity of 0.85 in four-word shingles connects."""
+    return similar_documents(_texts(spark, data_dir), width=4, threshold=0.85)
+
+
 def licence_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document names or quotes; ``score`` is that of its best match."""
 

@@ -15,16 +15,24 @@ HOT_ROWS = 128
 MOST_HOT_KEYS = 1024
 
 
-def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "left",
+    keys_of: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, salting the hot keys.
 
     The rows of a hot key are dealt out by the partition they come from, which a retried task
-    repeats exactly, and its lookup row is copied to each salt. ``rows`` are read twice.
+    repeats exactly, and its lookup row is copied to each salt. Finding the hot keys takes one more
+    pass over ``rows``, or over ``keys_of`` if that holds the same keys and is cheaper to read.
     """
     ways, salt = spare_name("ways"), spare_name("salt")
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = materialize(
-        rows.groupBy(key)
+        (keys_of or rows)
+        .groupBy(key)
         .agg(F.ceil(F.count("*") / HOT_ROWS).alias(ways))
         .where(F.col(ways) > 1)
         .orderBy(F.desc(ways))
@@ -43,7 +51,8 @@ def attach(rows: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> D
 def bucket_census(members: DataFrame) -> DataFrame:
     """The buckets whose members are not all of one ``family``.
 
-    Each comes with its ``largest`` family and the number of members ``inside`` and ``outside`` it.
+    Each has a unique ``number``, its ``largest`` family, and the members ``inside`` and ``outside``
+    that family counted.
     """
     families = members.groupBy("bucket", "family").count()
     census = families.groupBy("bucket").agg(
@@ -51,7 +60,8 @@ def bucket_census(members: DataFrame) -> DataFrame:
         F.max("count").alias("inside"),
         (F.sum("count") - F.max("count")).alias("outside"),
     )
-    return materialize(census.where(F.col("outside") > 0))
+    mixed = census.where(F.col("outside") > 0)
+    return materialize(mixed.withColumn("number", F.monotonically_increasing_id()))
 
 
 def tiled(members: DataFrame, census: DataFrame, part_size: int) -> DataFrame:
@@ -60,7 +70,8 @@ def tiled(members: DataFrame, census: DataFrame, part_size: int) -> DataFrame:
     A bucket is cut into parts of about ``part_size``, and a ``tile`` holds two parts, or one if it
     is ``diagonal``. Two members meet in a tile if it is diagonal or their ``part`` differs. Members
     of different families meet exactly once. The parts of the largest family never meet each other,
-    so a huge family costs only as much as the strangers in its bucket.
+    so a huge family costs only as much as the strangers in its bucket. In the result, a bucket
+    goes by its number.
     """
     outside, inside, part, other = map(F.col, ("outside", "inside", "part", "other"))
     is_large = outside + inside > part_size
@@ -73,7 +84,7 @@ def tiled(members: DataFrame, census: DataFrame, part_size: int) -> DataFrame:
     partners = outer_parts + F.when(part < outer_parts, inner_parts).otherwise(0)
     return (
         attach(members, census, "bucket", "inner")
-        .withColumn("part", own_part)
+        .withColumns({"bucket": F.col("number"), "part": own_part})
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .select(
             *members.columns,

@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from rimcast.llm.tables import SCHEMAS
 from rimcast.sources.frames import small_table
+from tests.helpers import assert_rows
 
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pé ri so tu va wö xi yo zu".split()
 
@@ -76,3 +78,22 @@ def physical_plan(frame: DataFrame) -> str:
 
 def runs_python(frame: DataFrame) -> bool:
     return any(mark in physical_plan(frame) for mark in ("Python", "Pandas", "InArrow"))
+
+
+def assert_agrees_with_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
+    """The frame's values are those of the statement, in the columns that the statement has."""
+    database = duckdb.connect()
+    database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+    expected = database.sql(statement)
+    assert_rows(frame.select(expected.columns), expected.fetchall())
+
+
+def smallest_reachable(size: int, links: Iterable[tuple[int, int]]) -> list[int]:
+    """For each of so many nodes, the smallest one in its component."""
+    groups = [{node} for node in range(size)]
+    for a, b in links:
+        if groups[a] is not groups[b]:
+            merged = groups[a] | groups[b]
+            for node in merged:
+                groups[node] = merged
+    return [min(group) for group in groups]
