@@ -140,7 +140,7 @@ def profile_rules(
     )
     totals = [F.sum(F.col("trial.costs")[number]) for number in range(len(rules))]
     outcomes = (
-        docs.sample(share, seed=0)
+        docs.sample(fraction=share, seed=1)
         .select(trial.alias("trial"))
         .groupBy(F.col("trial.failed").alias("failed"))
         .agg(F.count("*").alias("texts"), F.array(*totals).alias("costs"))
