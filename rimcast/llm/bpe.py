@@ -9,39 +9,29 @@ never returns to it.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from rimcast.functions.columns import quoted
 from rimcast.llm.batches import binaries, bytes_and_offsets, per_slice
 from rimcast.llm.expressions import text_or_empty, with_fields
-from rimcast.llm.tokens import ID, TextEncoder, read_tokenizer
+from rimcast.llm.tokens import BYTE_SPELLINGS, ID, TextEncoder, read_tokenizer
 
 # The compatibility table is filled as pairs turn up, and emptied when it has this many.
 _MOST_PAIRS = 2**19
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Vocabulary files write a visible byte as itself, and the others from U+0100 on."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-
-
 class BacktrackingEncoder:
-    """Encodes texts with one vocabulary. Tokens are numbered here in the order of their merges."""
+    """Encodes words with one vocabulary. Tokens are numbered here in the order of their merges."""
 
     def __init__(self, spec: dict) -> None:
         vocabulary = spec["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        spellings = [*_byte_of_character(), *(left + right for left, right in merges)]
+        spellings = [*BYTE_SPELLINGS, *(left + right for left, right in merges)]
         number = {spelling: n for n, spelling in enumerate(spellings)}
         self._halves = [None] * 256 + [(number[left], number[right]) for left, right in merges]
         self._merged = {halves: n for n, halves in enumerate(self._halves) if halves}
@@ -57,26 +47,7 @@ class BacktrackingEncoder:
         self._automaton.make_automaton()
         self._next_shorter = [self._longest_prefix(spelling[:-1]) for spelling in spellings]
 
-        self._splitter = ByteLevel(add_prefix_space=False)
-        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def __call__(self, texts: list[str]) -> Iterator[list[int]]:
-        return map(self.encode, texts)
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text. An added token, such as the end-of-text mark, gets its own id."""
-        ids = []
-        for stretch in self._added_pattern.split(text):
-            if stretch in self._added:
-                ids.append(self._added[stretch])
-            else:
-                for word, _ in self._splitter.pre_tokenize_str(stretch):
-                    ids += self._encode_word(word)
-        return ids
-
-    def _encode_word(self, word: str) -> list[int]:
+    def __call__(self, word: str) -> list[int]:
         lengths, size = self._lengths, len(word)
         # Matches arrive by their end, so the last one noted for a start is the longest. An entry
         # moves on to shorter tokens as they fail, and None marks a position that leads nowhere.
@@ -132,14 +103,17 @@ class BacktrackingEncoder:
         return next((self._automaton.get(p) for p in prefixes if p in self._automaton), None)
 
 
+def _spelled_bytes(spelling: str) -> bytes:
+    return bytes(map(BYTE_SPELLINGS.index, spelling))
+
+
 class OffsetDecoder:
     """Decodes ids by gathering from one buffer of all tokens' bytes, indexed by offsets."""
 
     def __init__(self, spec: dict) -> None:
-        byte_of = _byte_of_character()
         added = {token["content"]: token["id"] for token in spec["added_tokens"]}
         spelled = {
-            id_: spelling.encode() if spelling in added else bytes(map(byte_of.get, spelling))
+            id_: spelling.encode() if spelling in added else _spelled_bytes(spelling)
             for spelling, id_ in (spec["model"]["vocab"] | added).items()
         }
         # One more entry than there are ids: it is empty, and stands for all that are too large.
@@ -162,8 +136,8 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, text: str = "text
     Repeated rows each get the same ids, other columns pass through even if null, an existing
     ``ids`` column is replaced, and an empty table gives an empty result.
     """
-    encoder = TextEncoder(BacktrackingEncoder(read_tokenizer(tokenizer_path)))
-    ids = per_slice(encoder, text_or_empty(text), "binary")
+    spec = read_tokenizer(tokenizer_path)
+    ids = per_slice(TextEncoder(spec, BacktrackingEncoder(spec)), text_or_empty(text), "binary")
     return with_fields(docs, F.struct(ids.alias("ids")))
 
 

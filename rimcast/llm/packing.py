@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from rimcast.llm.batches import slices
 from rimcast.llm.expressions import text_or_empty
@@ -60,8 +61,8 @@ def first_fit_decreasing(sizes: Sequence[int], capacity: int) -> list[tuple[int,
     return [places[item] for item in range(len(sizes))]
 
 
-def _library_ids(tokenizer: Tokenizer, chunks: list[str]) -> Iterator[list[int]]:
-    return (each.ids for each in tokenizer.encode_batch_fast(chunks, add_special_tokens=False))
+def _library_ids(model: Model, word: str) -> list[int]:
+    return [token.id for token in model.tokenize(word)]
 
 
 def _cut(
@@ -79,8 +80,8 @@ def _cut(
                 tokens = len(ids) // width
                 copies[doc_id] += 1
                 for start in range(0, tokens, length):
-                    piece = ids[start * width : (start + length) * width]
-                    pieces.append((doc_id, start, len(piece) // width, tokens, copies[doc_id], piece))
+                    cut = ids[start * width : (start + length) * width]
+                    pieces.append((doc_id, start, len(cut) // width, tokens, copies[doc_id], cut))
             yield pa.record_batch(list(zip(*pieces, strict=True)), schema=_PIECE)
 
 
@@ -116,8 +117,8 @@ def pack_documents(
     row_bytes = F.octet_length("text") + 8 * len(_PIECE)
     groups = math.ceil((texts.agg(F.sum(row_bytes)).first()[0] or 1) / group_bytes)
 
-    tokenizer = Tokenizer.from_str(json.dumps(read_tokenizer(tokenizer_path)))
-    encoder = TextEncoder(partial(_library_ids, tokenizer))
+    spec = read_tokenizer(tokenizer_path)
+    encoder = TextEncoder(spec, partial(_library_ids, Tokenizer.from_str(json.dumps(spec)).model))
     pieces = texts.mapInArrow(partial(_cut, encoder, length, separator), _PIECE_COLUMNS)
     drawn = pieces.withColumn("lot", F.xxhash64(F.lit(seed), *_PIECE.names))
     packed = (

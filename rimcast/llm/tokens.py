@@ -6,15 +6,19 @@ loaders map into memory: ``numpy.frombuffer(ids, ID)`` reads them.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
+import re
 import string
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
+from itertools import count
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rimcast.llm.batches import binaries, bytes_and_offsets
 
@@ -23,8 +27,21 @@ ID = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A task forgets the chunks that it has encoded once they take about this much memory.
-_CACHE_BYTES = 96 * 2**20
-_BYTES_PER_ENTRY = 140
+_CACHE_BYTES = 48 * 2**20
+_NOTHING = pa.array([], pa.binary())
+
+# Most chunks are one word of Latin letters, which the splitter would leave as it is.
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+
+def _byte_spellings() -> str:
+    """Vocabulary files write a visible byte as itself, and the others from U+0100 on."""
+    stand_ins = map(chr, count(0x100))
+    latin_1 = map(chr, range(256))
+    return "".join(c if c.isprintable() and c != " " else next(stand_ins) for c in latin_1)
+
+
+BYTE_SPELLINGS = _byte_spellings()
 
 
 def _sure_borders() -> np.ndarray:
@@ -79,15 +96,19 @@ def _is_plain_added_token(token: dict) -> bool:
 
 
 class TextEncoder:
-    """Encodes whole texts, given a function that encodes a list of short chunks.
+    """Encodes whole texts, given a function that encodes one word spelled as in the vocabulary.
 
-    Texts are cut only where no token can span the cut, so the ids are those of the uncut text.
+    Texts are cut into chunks only where no token can span the cut, so the ids are those of the
+    uncut text. An added token, such as the end-of-text mark, gets its own id.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
-        self._encode_chunks = encode_chunks
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+    def __init__(self, spec: dict, encode_word: Callable[[str], list[int]]) -> None:
+        self._encode_word = encode_word
+        self._splitter = ByteLevel(add_prefix_space=False)
+        self._added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._known = self._known_ids = _NOTHING
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, offsets = bytes_and_offsets(texts)
@@ -95,16 +116,37 @@ class TextEncoder:
         is_start[offsets] = True
         starts = np.flatnonzero(is_start)
         chunks = binaries(data, starts).dictionary_encode()
-        distinct = chunks.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids, id_offsets = bytes_and_offsets(self._ids_of(distinct).take(chunks.indices))
+        ids, id_offsets = bytes_and_offsets(self._ids_of(chunks.dictionary).take(chunks.indices))
         return binaries(ids, id_offsets[np.searchsorted(starts, offsets)])
 
-    def _ids_of(self, chunks: list[str]) -> pa.Array:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [chunk for chunk in chunks if chunk not in known]
-        packed = [pack(f"<{len(ids)}I", *ids) for ids in self._encode_chunks(new)]
-        known.update(zip(new, packed, strict=True))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new + packed))
-        return pa.array([known[chunk] for chunk in chunks], pa.binary())
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of distinct chunks. Only those never seen before are encoded."""
+        if self._known.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+            self._known = self._known_ids = _NOTHING
+        wanted_as = pc.index_in(self._known, chunks)
+        places = np.full(len(chunks), -1)
+        places[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+
+        ids, offsets = [], [0]
+        for chunk in new.to_numpy(zero_copy_only=False):
+            ids += self._encode_chunk(chunk)
+            offsets.append(len(ids))
+        new_ids = binaries(np.array(ids, ID), np.array(offsets))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(places)
+
+    def _encode_chunk(self, chunk: bytes) -> list[int]:
+        text = chunk.decode()
+        if _LATIN_WORD.fullmatch(text):
+            return self._encode_word(codecs.charmap_decode(chunk, "strict", BYTE_SPELLINGS)[0])
+        ids = []
+        for stretch in self._added_pattern.split(text):
+            if stretch in self._added:
+                ids.append(self._added[stretch])
+            else:
+                for word, _ in self._splitter.pre_tokenize_str(stretch):
+                    ids += self._encode_word(word)
+        return ids
