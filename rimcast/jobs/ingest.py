@@ -47,7 +47,7 @@ def publish_snapshots(tables: Tables, base_folder: str, newer_folder: str) -> No
     base = tables.base_snapshot()
     files = {f"{base_folder}/{name}.csv": base[name] for name in SCORING_TABLES}
     files |= {f"{newer_folder}/{name}.csv": tables[name] for name in REPUBLISHED_TABLES}
-    side_by_side(tables.spark, lambda path: write_csv(files[path], path), files)
+    side_by_side(tables.spark, lambda path: write_csv(files[path], path, lossless=True), files)
 
 
 def load_report(tables: Tables, names: Sequence[str] = SCORING_TABLES) -> DataFrame:

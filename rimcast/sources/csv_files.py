@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rimcast.functions.columns import map_columns
+from rimcast.functions.columns import map_columns, quoted
 from rimcast.sources.folders import claim
 
 NULL_TEXT = "NA"
@@ -34,15 +34,21 @@ def _rewrite_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
 
 
 def write_csv(
-    rows: DataFrame, folder: str, *, single_file: bool = False, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: str,
+    *,
+    lossless: bool = False,
+    single_file: bool = False,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Write ``rows`` as the CSV table in ``folder``, replacing an earlier run's version.
 
-    Spark reads ``NA`` as null even in quotes, so text that is just those two letters is written
-    with a backslash before it, which ``read_csv`` takes off again. ``single_file`` sends all rows
-    through one task and is meant for small hand-overs only.
+    Spark reads ``NA`` as null even in quotes. In ``lossless`` files, which are meant for
+    ``read_csv`` and not for other tools, text that is just those two letters therefore gets a
+    backslash before it. ``single_file`` sends all rows through one task and is meant for small
+    hand-overs only.
     """
-    marked = _rewrite_text(rows, rf"\A\\*{NULL_TEXT}\z", r"\\$0")
+    marked = _rewrite_text(rows, rf"\A\\*{NULL_TEXT}\z", r"\\$0") if lossless else rows
     if single_file:
         marked = marked.coalesce(1)
     writer = marked.write.options(**_DIALECT, timestampNTZFormat=_TIMESTAMP_FORMAT)
@@ -55,14 +61,17 @@ def read_csv(
     schema: StructType | str | None = None,
     *,
     multiline: bool = False,
+    check_headers: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder by position. Without a schema, types are inferred from all lines.
 
-    A value that does not fit its type fails the read. ``multiline`` allows line breaks inside
+    A value that does not fit its type fails the read. So does a file whose header is not that of
+    the others or, with ``check_headers``, of the schema. ``multiline`` allows line breaks inside
     quotes, at the price that each file is read by one task.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, mode="FAILFAST")
-    rows = reader.csv(path, schema=schema, inferSchema=schema is None)
+    trusting = schema is not None and not check_headers
+    rows = reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=trusting)
     return _rewrite_text(rows, rf"\A\\(\\*{NULL_TEXT})\z", "$1")
 
 
@@ -79,10 +88,11 @@ def read_csv_by_name(
     defaults: Mapping[str, Column] | None = None,
     multiline: bool = False,
 ) -> DataFrame:
-    """Read the columns of ``schema`` by their headings, in whatever order the files have them.
+    """Read the columns of ``schema`` by their headings, in whatever order they come.
 
     Case and underscores in headings do not matter, and ``aliases`` maps other headings to column
-    names. Further columns are ignored. A missing column must have an entry in ``defaults``.
+    names. Further columns are ignored. A missing column must have an entry in ``defaults``. The
+    files of a folder must agree on their order; one that does not fails the read.
     """
     defaults = defaults or {}
     fields = {_spelling(field.name): field for field in schema}
@@ -93,12 +103,14 @@ def read_csv_by_name(
     headings = spark.read.options(**_DIALECT).csv(path).columns
     if not headings:
         return read_csv(spark, path, schema)
-    layout = StructType(
-        [fields.get(_spelling(heading), StructField(heading, StringType())) for heading in headings]
-    )
-    missing = [name for name in schema.names if name not in layout.names]
+    known = {h: fields[_spelling(h)] for h in headings if _spelling(h) in fields}
+    missing = [field.name for field in schema if field not in known.values()]
     if required := [name for name in missing if name not in defaults]:
         raise ValueError(f"{path} lacks the columns {', '.join(required)}")
+    layout = StructType(
+        [StructField(h, known[h].dataType if h in known else StringType()) for h in headings]
+    )
+    rows = read_csv(spark, path, layout, multiline=multiline, check_headers=True)
+    named = rows.select([F.col(quoted(h)).alias(field.name) for h, field in known.items()])
     filled = {name: defaults[name].cast(schema[name].dataType) for name in missing}
-    rows = read_csv(spark, path, layout, multiline=multiline)
-    return rows.withColumns(filled).select(*schema.names)
+    return named.withColumns(filled).select(*schema.names)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import copy
+from collections.abc import Mapping
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,10 +37,21 @@ class Tables:
     """Reads ``tables[name]`` from ``<name>.parquet`` or ``<name>.csv`` with its declared schema.
 
     Folders are given newest first, and a table comes whole from the first one that has it.
-    ``multiline`` allows line breaks inside the values of every CSV table.
+    ``paths`` gives the file or folder of any table that goes by another name; it is read as CSV if
+    its name has the extension, and else as Parquet. ``multiline`` allows line breaks inside the
+    values of every CSV table.
     """
 
-    def __init__(self, spark: SparkSession, *folders: str, multiline: bool = False) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        *folders: str,
+        paths: Mapping[str, str] | None = None,
+        multiline: bool = False,
+    ) -> None:
+        self.paths = {name: str(path).rstrip("/") for name, path in (paths or {}).items()}
+        if unknown := sorted(set(self.paths) - set(SCHEMAS)):
+            raise ValueError(f"there is no table called {', '.join(unknown)}")
         self.spark = spark
         self.folders = [str(folder).rstrip("/") for folder in folders]
         self.multiline = multiline
@@ -53,16 +66,17 @@ class Tables:
         return self._narrowed(season=F.col("season").between(first, last))
 
     def locate(self, name: str) -> tuple[str, str]:
-        """The folder that supplies a table, and the table's format there."""
+        """The path of a table, and its format."""
+        if path := self.paths.get(name):
+            return path, "csv" if ".csv" in PurePosixPath(path.lower()).suffixes else "parquet"
         for folder in self.folders:
             for file_format in FORMATS:
-                if exists(self.spark, f"{folder}/{name}.{file_format}"):
-                    return folder, file_format
+                if exists(self.spark, path := f"{folder}/{name}.{file_format}"):
+                    return path, file_format
         raise FileNotFoundError(f"no table {name} in {', '.join(self.folders)}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        folder, file_format = self.locate(name)
-        path = f"{folder}/{name}.{file_format}"
+        path, file_format = self.locate(name)
         if file_format == "parquet":
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         else:

@@ -34,8 +34,8 @@ def replay(tables: Tables, name: str, spare_inbox: str, deliveries: int = 3) ->
     A table of enough Parquet files is streamed where it lies. Any other is first copied, unchanged,
     into ``spare_inbox`` as several files.
     """
-    spark, rows, (folder, file_format) = tables.spark, tables[name], tables.locate(name)
-    inbox, files = f"{folder}/{name}.{file_format}", len(rows.inputFiles())
+    spark, rows, (inbox, file_format) = tables.spark, tables[name], tables.locate(name)
+    files = len(rows.inputFiles())
     if file_format != "parquet" or files < deliveries:
         inbox = spare_inbox
         tasks = max(deliveries, rows.rdd.getNumPartitions())
