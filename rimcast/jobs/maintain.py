@@ -51,11 +51,15 @@ class StoredSeasonStats:
 
     def create(self, games: DataFrame) -> None:
         """Store the statistics of the base snapshot's games, unless the table exists already."""
-        self._merge(season_totals(games).withColumn("change", F.lit("unchanged")), BASE_SNAPSHOT)
+        self._merge(season_totals(games).withColumn("change", F.lit("unchanged")), [BASE_SNAPSHOT])
 
     def refresh(self, added_games: DataFrame, snapshot: int) -> None:
-        """Upsert the team-seasons that a later snapshot adds games to. A snapshot counts once."""
-        if self.table.holds(snapshot):
+        """Upsert the team-seasons that a later snapshot adds games to.
+
+        Snapshots may come in any order, and each counts once.
+        """
+        merged = self.snapshots()
+        if snapshot in merged:
             return
 
         def plus_stored(name: str) -> Column:
@@ -71,12 +75,16 @@ class StoredSeasonStats:
             .withColumns({name: plus_stored(name) for name in ("sums", "counts", "wins", "games")})
             .withColumn("change", F.when(in_base, "updated").otherwise("inserted"))
         )
-        self._merge(totals, snapshot)
+        self._merge(totals, [*merged, snapshot])
+
+    def snapshots(self) -> list[int]:
+        """The snapshots that the statistics cover, in the order in which they were merged."""
+        return self.table.note()["snapshots"]
 
     def read(self) -> DataFrame:
         """The 67 features per team and season, and their ``change`` since the base snapshot."""
         return self.table.read().select(*TEAM_SEASON, "change", *FEATURE_COLUMNS)
 
-    def _merge(self, totals: DataFrame, snapshot: int) -> None:
+    def _merge(self, totals: DataFrame, snapshots: list[int]) -> None:
         rows = totals.select(*TEAM_SEASON, "change", *features_from_totals(), "counts")
-        self.table.merge(rows, snapshot)
+        self.table.merge(rows, version=len(snapshots), note={"snapshots": snapshots})

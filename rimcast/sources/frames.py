@@ -36,9 +36,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def write_table(rows: DataFrame, folder: str) -> None:
+def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` as the Parquet table in ``folder``, replacing an earlier run's version."""
-    rows.write.parquet(claim(rows.sparkSession, folder), mode="overwrite")
+    writer = rows.write.partitionBy(*partition_by)
+    writer.parquet(claim(rows.sparkSession, folder), mode="overwrite")
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> None:

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rimcast.sources.folders import children, is_finished
-from rimcast.sources.frames import write_table
+from rimcast.sources.frames import stack, write_table
 
 _CHANGES, _FULL = "changes", "full"
+_BUCKET = "key_bucket"
 
 
 class KeyedTable:
@@ -20,15 +21,25 @@ class KeyedTable:
     A merge writes only the rows it changes and counts only once its write has finished, so a
     stopped merge leaves the table as it was. After ``compact_after`` merges a full copy is written,
     which keeps reads short. Finished folders stay; pruning old ones is left to the owner.
+
+    ``bucket`` is an expression of the key with a bounded number of integer values. Copies are then
+    partitioned by it: a read of some keys opens only their buckets, and a full copy is made only of
+    the buckets that have changed.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], compact_after: int = 20
+        self,
+        spark: SparkSession,
+        folder: str,
+        key: Sequence[str],
+        compact_after: int = 20,
+        bucket: Column | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self.compact_after = compact_after
+        self.bucket = bucket
         self._schema: StructType | None = None
 
     def version(self) -> int | None:
@@ -41,57 +52,111 @@ class KeyedTable:
         latest = self.version()
         return latest is not None and version <= latest
 
-    def merge(self, changes: DataFrame, version: int, delete: Column | None = None) -> None:
+    def note(self) -> dict:
+        """What the last finished merge noted beside its rows."""
+        if not (live := self._live_folders()):
+            raise FileNotFoundError(f"nothing is stored in {self.folder}")
+        return self.spark.read.parquet(live[-1]).schema["_version"].metadata
+
+    def merge(
+        self,
+        changes: DataFrame,
+        version: int,
+        delete: Column | None = None,
+        note: dict | None = None,
+    ) -> None:
         """Upsert ``changes``, one row per key, and delete those of them for which ``delete`` holds.
 
-        Versions must rise. Merging one that the table already holds does nothing.
+        Versions must rise. Merging one that the table already holds does nothing. The ``note`` is
+        stored in the same write, so it can never disagree with the rows.
         """
-        if self.holds(version):
+        live = self._live_folders()
+        if live and version <= _version_of(live[-1]):
             return
+        stamp = F.lit(version).cast("bigint").alias("_version", metadata=note or {})
         deleted = F.lit(False) if delete is None else delete.eqNullSafe(True)
-        self._write(changes.withColumn("_deleted", deleted), version, _CHANGES)
-        if len(self._live_folders()) > self.compact_after:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), version, _FULL)
+        rows = changes.select("*", deleted.alias("_deleted"), stamp)
+        self._schema = rows.schema
+        self._write(rows, version, _CHANGES if live else _FULL)
+        if live and len(live) >= self.compact_after:
+            live = self._live_folders()
+            changed = self._buckets_of(self._scan(*live[1:]))
+            self._write(self._latest(live, changed).select("*", stamp), version, _FULL)
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or those just ``before`` a version; only for ``keys`` if given."""
-        live = [f"{self.folder}/{name}" for name in self._live_folders(before)]
-        if not live:
+        if not (live := self._live_folders(before)):
             raise FileNotFoundError(f"nothing is stored in {self.folder}")
+        rows = self._latest(live, self._buckets_of(keys), keys)
+        return rows.where(~F.col("_deleted")).drop("_deleted")
+
+    def _latest(
+        self, live: list[str], buckets: set[int] | None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """Each key's newest row. Recent deletions stay, so an emptied bucket still gets a copy."""
 
         def wanted(rows: DataFrame) -> DataFrame:
             if keys is None:
                 return rows
             return rows.join(keys.select(*self.key).distinct(), self.key, "semi")
 
-        self._schema = self._schema or self.spark.read.parquet(live[0]).schema
-        reader = self.spark.read.schema(self._schema)
-        rows = wanted(reader.parquet(live[0]))
+        rows = wanted(self._copied(live[0], buckets).where(~F.col("_deleted")))
         if live[1:]:
-            changes = wanted(reader.parquet(*live[1:]))
+            changes = wanted(self._scan(*live[1:]))
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
             latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
             rows = rows.join(changes, self.key, "anti").unionByName(latest.drop("_age"))
-        return rows.where(~F.col("_deleted")).drop("_deleted", "_version")
+        return rows.drop("_version")
+
+    def _copied(self, newest: str, buckets: set[int] | None) -> DataFrame:
+        """The rows of some or all buckets, each from its last full copy up to ``newest``."""
+        if self.bucket is None:
+            return self._scan(newest)
+        scans, found = [self._scan(newest).limit(0)], set()
+        for copy in self._finished(_version_of(newest) + 1, _FULL):
+            names = [name.partition("=") for name in children(self.spark, copy)]
+            own = {int(value) for column, _, value in names if column == _BUCKET} - found
+            found |= own
+            if needed := own if buckets is None else own & buckets:
+                scans.append(self._scan(copy).where(F.col(_BUCKET).isin(sorted(needed))))
+            if buckets is not None and buckets <= found:
+                break
+        return stack(scans).drop(_BUCKET)
+
+    def _buckets_of(self, keys: DataFrame | None) -> set[int] | None:
+        if self.bucket is None or keys is None:
+            return None
+        return {row[0] for row in keys.select(self.bucket).distinct().collect()}
+
+    def _scan(self, *folders: str) -> DataFrame:
+        self._schema = self._schema or self.spark.read.parquet(folders[0]).drop(_BUCKET).schema
+        return self.spark.read.schema(self._schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        write_table(stamped, f"{self.folder}/{version:012d}-{kind}")
-        self._schema = stamped.schema
+        folder = f"{self.folder}/{version:012d}-{kind}"
+        # A partitioned write of no rows would leave no file to take the schema from.
+        if self.bucket is None or kind == _CHANGES or rows.isEmpty():
+            write_table(rows, folder)
+        else:
+            bucketed = rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
+            write_table(bucketed, folder, partition_by=[_BUCKET])
+
+    def _finished(self, before: int | None, *kinds: str) -> Iterator[str]:
+        """The finished folders of these kinds, newest first."""
+        for name in reversed(children(self.spark, self.folder)):
+            in_range = name.endswith(kinds) and (before is None or _version_of(name) < before)
+            if in_range and is_finished(self.spark, folder := f"{self.folder}/{name}"):
+                yield folder
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """The finished folders from the last full copy on, oldest first."""
         live: list[str] = []
-        for name in reversed(children(self.spark, self.folder)):
-            if not name.endswith((_CHANGES, _FULL)):
-                continue
-            in_range = before is None or _version_of(name) < before
-            if in_range and is_finished(self.spark, f"{self.folder}/{name}"):
-                live.insert(0, name)
-                if name.endswith(_FULL):
-                    break
+        for folder in self._finished(before, _CHANGES, _FULL):
+            live.insert(0, folder)
+            if folder.endswith(_FULL):
+                break
         return live
 
 
-def _version_of(folder_name: str) -> int:
-    return int(folder_name.partition("-")[0])
+def _version_of(folder: str) -> int:
+    return int(folder.rpartition("/")[2].partition("-")[0])

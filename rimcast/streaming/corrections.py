@@ -18,6 +18,10 @@ from rimcast.streaming.results import records_table
 _COUNTED_COLUMNS = ("season", "w_team_id", "w_score", "l_team_id", "l_score")
 _FIGURES = ("wins", "losses", "score_margin_sum")
 
+# Runs of 2^16 ids share a bucket of the ledger, so corrections of recent games touch few of them.
+_RUN_BITS = 16
+_LEDGER_BUCKETS = 1024
+
 
 def _contributions(ledger: DataFrame, sign: int) -> DataFrame:
     """What the ledger's games add to each side's record or, with a sign of -1, take back."""
@@ -41,7 +45,8 @@ def corrected_records(games: DataFrame, corrections: DataFrame, folder: str) ->
     tables are read as they stood before the delivery, which makes repeating it harmless.
     """
     spark = games.sparkSession
-    ledger = KeyedTable(spark, f"{folder}/ledger", ["game_id"])
+    bucket = F.pmod(F.shiftright(F.zeroifnull("game_id"), _RUN_BITS), F.lit(_LEDGER_BUCKETS))
+    ledger = KeyedTable(spark, f"{folder}/ledger", ["game_id"], bucket=bucket)
     records = records_table(spark, folder)
     ledger.merge(opening_ledger(games, _COUNTED_COLUMNS), version=0)
     records.merge(_summed(_contributions(ledger.read(before=1), 1)), version=0)

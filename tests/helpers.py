@@ -98,6 +98,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def final_plan(frame: DataFrame) -> str:
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def _sort_key(row: Sequence) -> list:
     scalars = [value for value in row if not isinstance(value, list)]
     return [(v is None, round(v, 6) if isinstance(v, float) else v) for v in scalars]
