@@ -19,6 +19,12 @@ def matching(names: Iterable[str], pattern: str) -> list[str]:
     return [name for name in names if re.search(pattern, name, re.IGNORECASE)]
 
 
+def column_range(names: Sequence[str], first: str, last: str) -> list[str]:
+    """The names from ``first`` to ``last`` inclusive; backwards if ``last`` comes earlier."""
+    start, end = names.index(first), names.index(last)
+    return list(names[start : end + 1] if start <= end else reversed(names[end : start + 1]))
+
+
 def paired(names: Sequence[str], first_prefix: str, second_prefix: str) -> list[str]:
     """What follows the prefix, for the names that occur under both prefixes."""
     stems = [name.removeprefix(first_prefix) for name in names if name.startswith(first_prefix)]

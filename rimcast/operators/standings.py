@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimcast.functions import boxscore
-from rimcast.functions.columns import flat_names, flat_values, name_at
-from rimcast.operators.matchups import attach_sides, entrant_seeds, winner_first
+from rimcast.functions.columns import column_range, flat_names, flat_values, name_at
+from rimcast.operators.matchups import entrant_seeds
 from rimcast.operators.ordering import QUARTILES, top_ranked
 from rimcast.operators.profiles import (
     FEATURE_ARRAYS,
@@ -84,12 +84,9 @@ def conference_summary(
     games: DataFrame, team_conferences: DataFrame, entries: DataFrame, conferences: DataFrame
 ) -> DataFrame:
     """Per season and conference: teams, tournament entrants, record and pooled shooting rates."""
-    shots = [count for pair in boxscore.SHOOTING_RATES.values() for count in pair]
-    per_team = (
-        team_games(games)
-        .groupBy(*TEAM_SEASON)
-        .agg(*[F.sum(name).alias(name) for name in ("wins", "losses", *shots)])
-    )
+    sides = team_games(games)
+    summed = ["wins", "losses", *column_range(sides.columns, "fgm", "fta")]
+    per_team = sides.groupBy(*TEAM_SEASON).agg(*[F.sum(name).alias(name) for name in summed])
     per_conference = (
         per_team.join(memberships(team_conferences).dropna(), TEAM_SEASON)
         .join(entrant_seeds(entries), TEAM_SEASON, "left")
@@ -108,10 +105,23 @@ def conference_summary(
 
 
 def conference_head_to_head(games: DataFrame, team_conferences: DataFrame) -> DataFrame:
-    """How every two conferences that met in a season fared, seen from the first in byte order."""
-    winner, loser = F.col("first_conf_abbrev"), F.col("second_conf_abbrev")
+    """How every two conferences that met in a season fared, seen from the first in byte order.
+
+    Games are summed by the winner's conference before the loser is looked up, so a team that loses
+    to everyone brings one row per conference to that join.
+    """
+    members, margin = memberships(team_conferences), boxscore.winning_margin()
+    winner, loser = F.col("w_conf"), F.col("l_conf")
+    signed_sum = F.when(winner < loser, F.col("margin_sum")).otherwise(-F.col("margin_sum"))
     return (
-        attach_sides(winner_first(games), memberships(team_conferences))
+        games.join(members.toDF("season", "w_team_id", "w_conf"), ["season", "w_team_id"])
+        .groupBy("season", "w_conf", "l_team_id")
+        .agg(
+            F.count("*").alias("games"),
+            F.count(margin).alias("scored"),
+            F.sum(margin).alias("margin_sum"),
+        )
+        .join(members.toDF("season", "l_team_id", "l_conf"), ["season", "l_team_id"])
         .where(winner != loser)
         .groupBy(
             "season",
@@ -119,9 +129,9 @@ def conference_head_to_head(games: DataFrame, team_conferences: DataFrame) -> Da
             F.greatest(winner, loser).alias("conf_b"),
         )
         .agg(
-            F.count("*").alias("games"),
-            F.count_if(winner < loser).alias("a_wins"),
-            F.avg(boxscore.margin_for(winner < loser)).alias("a_margin_mean"),
+            F.sum("games").alias("games"),
+            boxscore.total(F.when(winner < loser, F.col("games"))).alias("a_wins"),
+            F.try_divide(F.sum(signed_sum), F.sum("scored")).alias("a_margin_mean"),
         )
         .select(
             "season",

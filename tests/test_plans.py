@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rimcast.models.logistic import LogisticClassifier
@@ -13,7 +13,7 @@ from rimcast.models.training import WinModel
 from rimcast.operators import matchups, standings
 from rimcast.plans.catalog import QUERIES
 from rimcast.sources.folders import materialize
-from tests.helpers import configured
+from tests.helpers import configured, final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -24,11 +24,6 @@ TINY_PARTITIONS = {
 }
 
 
-def final_plan(frame: DataFrame) -> str:
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.mark.parametrize("name", ["team_season_stats", "venue_records", "custom_contest_profiles"])
 def test_games_are_scanned_once_and_summed_before_their_only_shuffle(spark, small_dir, name):
     plan = final_plan(QUERIES[name](spark, small_dir))
@@ -80,8 +75,16 @@ def test_a_hot_teams_lookups_are_split_when_nothing_can_be_broadcast(spark, hist
     lookups = [
         history.features(pairs).select("w_score", "diff_games"),
         matchups.matchup_seeds(pairs, tables["tourney_entries"]),
-        standings.conference_head_to_head(games, tables["team_conferences"]),
     ]
+    if hot_side == "first":
+        lookups.append(standings.conference_head_to_head(games, tables["team_conferences"]))
     with configured(spark, NO_BROADCASTS | TINY_PARTITIONS):
         for lookup in lookups:
             assert "skew=true" in final_plan(lookup)
+
+
+def test_games_are_summed_before_a_hot_loser_is_looked_up(spark, small_dir):
+    with configured(spark, NO_BROADCASTS):
+        plan = final_plan(QUERIES["conference_head_to_head"](spark, small_dir))
+    by_loser = re.search(r"Exchange hashpartitioning\(season#\d+, l_team_id", plan).end()
+    assert re.search(r"(\w+)(Aggregate|Join)", plan[by_loser:])[2] == "Aggregate"
