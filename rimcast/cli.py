@@ -45,7 +45,7 @@ def _profiles(tables: Tables, options: Namespace) -> None:
 def _train(tables: Tables, options: Namespace) -> None:
     """Tune and compare the classifiers, and save two of them."""
     learners = [learner for learner in LEARNERS if learner.name in options.learners]
-    train_and_save(tables, options.output, learners).show(truncate=False)
+    train_and_save(tables, options.output, learners, options.thorough).show(truncate=False)
 
 
 def _score(tables: Tables, options: Namespace) -> None:
@@ -143,12 +143,22 @@ def _parser() -> ArgumentParser:
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         own.add_argument("--input", nargs="+", required=True, help="input folders, newest first")
         own.add_argument("--output", required=True, help="folder that receives the results")
+        own.add_argument(
+            "--table",
+            nargs=2,
+            action="append",
+            default=[],
+            metavar=("NAME", "PATH"),
+            help="read a table from a file or folder of any name; may be repeated",
+        )
         own.set_defaults(run=run)
         return own
 
     names = [learner.name for learner in LEARNERS]
     command("profiles", _profiles)
-    command("train", _train).add_argument("--learners", nargs="+", choices=names, default=names)
+    train = command("train", _train)
+    train.add_argument("--learners", nargs="+", choices=names, default=names)
+    train.add_argument("--thorough", action="store_true", help="also tune the top-feature refits")
     coming, past = command("score", _score), command("score-past", _score_past)
     coming.add_argument("--models", required=True, help="the models folder that train wrote")
     coming.add_argument("--stage", type=int, default=COMING_STAGE)
@@ -173,4 +183,4 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
-    options.run(Tables(build_session(), *options.input), options)
+    options.run(Tables(build_session(), *options.input, paths=dict(options.table)), options)

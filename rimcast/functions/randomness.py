@@ -49,18 +49,8 @@ def random_bits(seed: Sequence[int], samples: int, lots: np.ndarray, bits: int)
     return ((factors | 1) * lots.view(np.uint64) >> (64 - bits)).view(np.int64)
 
 
-def _poisson_quantiles() -> np.ndarray:
+def bootstrap_counts(seed: Sequence[int], samples: int, lots: np.ndarray) -> np.ndarray:
+    """Inside a task: how often each of many samples draws each row."""
     chances = (np.arange(2**_CHANCE_BITS) + 0.5) / 2**_CHANCE_BITS
-    limits = (poisson_cdf(mean, 3 * MOST_DRAWS) for mean in range(MOST_DRAWS + 1))
-    return np.array([np.searchsorted(limit, chances) for limit in limits], np.uint8)
-
-
-_POISSON_QUANTILES = _poisson_quantiles()
-
-
-def bootstrap_counts(
-    seed: Sequence[int], samples: int, lots: np.ndarray, copies: np.ndarray | int = 1
-) -> np.ndarray:
-    """Inside a task: how often each of many samples draws rows that are there ``copies`` times."""
-    chance = random_bits(seed, samples, lots, _CHANCE_BITS)
-    return _POISSON_QUANTILES.take(chance + (copies << _CHANCE_BITS))
+    quantiles = np.searchsorted(poisson_cdf(1.0, MOST_DRAWS), chances).astype(np.uint8)
+    return quantiles.take(random_bits(seed, samples, lots, _CHANCE_BITS))

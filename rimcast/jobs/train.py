@@ -22,7 +22,8 @@ from rimcast.parallel import side_by_side
 from rimcast.sources.frames import stack, store, write_table, write_tables
 from rimcast.sources.tables import Tables
 
-LEARNERS = (RandomForest(), GradientBoosting(), LinearSvm(), NeuralNetwork(), LogisticRegression())
+TREE_LEARNERS = (RandomForest(), GradientBoosting())
+LEARNERS = (*TREE_LEARNERS, LinearSvm(), NeuralNetwork(), LogisticRegression())
 SAVED_MODELS = (GradientBoosting.name, LogisticRegression.name)
 
 
@@ -33,7 +34,7 @@ def inputs_for(learner: Learner, train: TrainingSet) -> TrainingSet:
 
 
 def fit_untuned(learners: Sequence[Learner], train: TrainingSet) -> dict[str, WinModel]:
-    """Each learner at its first setting, by name."""
+    """Each learner at its default setting, by name."""
     return dict(
         side_by_side(
             train.rows.sparkSession,
@@ -52,20 +53,34 @@ def predictions(models: Mapping[str, WinModel], games: DataFrame) -> DataFrame:
     )
 
 
-def refit_on_top_features(history: History, forest: WinModel, output: str) -> DataFrame:
-    """Fit a forest and boosted trees to just the features that ``forest`` finds most important.
+def refit_on_top_features(
+    history: History,
+    forest: WinModel,
+    output: str,
+    learners: Sequence[Learner] = TREE_LEARNERS,
+    folds: TrainingSet | None = None,
+) -> DataFrame:
+    """Fit the learners to just the features that ``forest`` finds most important.
 
-    Writes ``features``, ``predictions`` and the ``test_*`` reports under ``output``, and returns
-    the predictions. The features were chosen on the training games, so only the test games judge
-    these models fairly.
+    Given ``folds``, they are tuned on them. Writes ``features``, the refitted forest's own
+    ``refit_importance``, ``predictions`` and the reports under ``output``, and returns the
+    predictions. The features were chosen on the training games, so only the test games judge these
+    models fairly.
     """
     spark = history.tables.spark
     chosen = explain.top_features(forest)
-    narrow = history.train.restricted_to(chosen)
-    kinds = (RandomForest(), GradientBoosting())
-    refits = dict(side_by_side(spark, lambda kind: (kind.name, kind.fit(narrow)), kinds))
+    narrow = (folds or history.train).restricted_to(chosen)
+    if folds:
+        tunings = side_by_side(spark, lambda learner: tune(learner, narrow), learners)
+        _report_tuning(tunings, output)
+        models = [tuning.model for tuning in tunings]
+    else:
+        models = side_by_side(spark, lambda learner: learner.fit(narrow), learners)
+    refits = {learner.name: model for learner, model in zip(learners, models, strict=True)}
 
     write_table(explain.forest_importance(spark, forest), f"{output}/features")
+    refit_importance = explain.forest_importance(spark, refits[RandomForest.name])
+    write_table(refit_importance, f"{output}/refit_importance")
     scored = predictions(refits, history.split).withColumn("feature_count", F.lit(len(chosen)))
     scored = store(scored, f"{output}/predictions")
     _report_tests(scored.where("split = 'test'"), output)
@@ -91,23 +106,40 @@ def _report_tuning(tunings: Sequence[Tuning], output: str) -> DataFrame:
     return store(stack(per_setting), f"{output}/tuning_results")
 
 
+def _bootstrap_tuned(history: History, learner: Learner, output: str) -> WinModel:
+    """Tune on bootstrap samples, and write the search's and the test games' reports."""
+    tuning = tune(learner, history.train.bootstrapped())
+    _report_tuning([tuning], output)
+    tested = predictions({learner.name: tuning.model}, history.test())
+    _report_tests(store(tested, f"{output}/test_predictions"), output)
+    return tuning.model
+
+
 def train_and_save(
-    tables: Tables, output: str, learners: Sequence[Learner] = LEARNERS
+    tables: Tables, output: str, learners: Sequence[Learner] = LEARNERS, thorough: bool = False
 ) -> DataFrame:
     """Learn from the base snapshot, and return one row per learner that says how well it did.
 
     All learners are tuned on the same ten folds of the training games and then judged on the test
     games. The boosted and the logistic model go to ``<output>/models`` and all reports to
-    ``<output>/reports``, replacing those of an earlier run.
+    ``<output>/reports``, replacing those of an earlier run. A ``thorough`` run, which is about
+    three times as long, takes the top features from a forest tuned on bootstrap samples, and tunes
+    the models that are refitted to them as well.
     """
     spark, reports = tables.spark, f"{output}/reports"
     history = History(tables.base_snapshot())
     folds = history.train.in_folds()
+    refitted = [each for each in learners if isinstance(each, (RandomForest, GradientBoosting))]
 
     def study(learner: Learner) -> tuple[str, Tuning]:
         tuning = tune(learner, inputs_for(learner, folds))
         if learner.name == RandomForest.name:
-            refit_on_top_features(history, tuning.model, f"{reports}/top_features")
+            ranker = tuning.model
+            if thorough:
+                ranker = _bootstrap_tuned(history, learner, f"{reports}/bootstrap_forest")
+            refit_on_top_features(
+                history, ranker, f"{reports}/top_features", refitted, folds if thorough else None
+            )
         if learner.name == NeuralNetwork.name:
             weights = explain.network_importance(spark, tuning.model)
             write_table(weights, f"{reports}/network_importance")

@@ -15,6 +15,7 @@ from rimcast.operators.predictors import (
     NUMERIC_COLUMNS,
     NUMERIC_PREDICTORS,
     PREDICTOR_ARRAYS,
+    numeric_values,
 )
 
 # Each level becomes a feature. Columns with more levels between them hold ids, and are refused.
@@ -28,6 +29,10 @@ def predictor_of(feature: str) -> str:
     return feature.partition("=")[0]
 
 
+def _levels(frame: DataFrame, *keep: str) -> DataFrame:
+    return frame.unpivot(list(keep), list(CATEGORICAL_PREDICTORS), "column", "level")
+
+
 @dataclass(frozen=True)
 class Encoding:
     """The features of a model: numeric predictors, then indicators named ``<column>=<level>``.
@@ -41,7 +46,12 @@ class Encoding:
     @classmethod
     def fit(cls, frame: DataFrame) -> Encoding:
         """All predictors, with the levels that occur in ``frame`` in byte order."""
-        occurring = frame.unpivot([], list(CATEGORICAL_PREDICTORS), "column", "level").distinct()
+        return cls.fit_and_count(frame)[0]
+
+    @classmethod
+    def fit_and_count(cls, frame: DataFrame) -> tuple[Encoding, int]:
+        """``fit``, and from the same pass the number of rows."""
+        occurring = _levels(frame).groupBy("column", "level").agg(F.count("*").alias("games"))
         found = occurring.orderBy("level").limit(MOST_LEVELS + 1).collect()
         if len(found) > MOST_LEVELS:
             raise ValueError(f"more than {MOST_LEVELS} conference levels are too many to encode")
@@ -50,7 +60,8 @@ class Encoding:
             for column in CATEGORICAL_PREDICTORS
         }
         indicators = [f"{column}={level}" for column in levels for level in levels[column][1:]]
-        return cls([*NUMERIC_PREDICTORS, *indicators], levels)
+        games = sum(row.games for row in found) // len(CATEGORICAL_PREDICTORS)
+        return cls([*NUMERIC_PREDICTORS, *indicators], levels), games
 
     def restricted_to(self, features: Iterable[str]) -> Encoding:
         """The same encoding with only some of its features, which keep their order."""
@@ -93,13 +104,17 @@ def weighted_sum(weights: Mapping[str, float]) -> Column:
 
 
 def design_matrix(frame: DataFrame) -> DataFrame:
-    """What a model sees of each game: one row per feature that is not 0."""
-    encoding = Encoding.fit(frame)
-    return (
-        frame.select("game_id", F.posexplode(encoding.inputs()).alias("position", "value"))
+    """What a model sees of each game: a row per feature that is not 0. Levels are not limited."""
+    numbers = (
+        frame.select("game_id", F.posexplode(numeric_values()).alias("position", "value"))
         .where(F.col("value") != 0)
-        .select("game_id", name_at(encoding.features, F.col("position")).alias("feature"), "value")
+        .select("game_id", name_at(NUMERIC_PREDICTORS, F.col("position")).alias("feature"), "value")
     )
+    levels = _levels(frame, "game_id")
+    # The broadcast has one row per categorical predictor.
+    firsts = F.broadcast(levels.groupBy("column").agg(F.min("level").alias("first_level")))
+    indicators = levels.join(firsts, "column").where("level != first_level")
+    return numbers.union(indicators.selectExpr("game_id", "concat(column, '=', level)", "1D"))
 
 
 def category_codes(rows: DataFrame, column: str, code: str) -> DataFrame:

@@ -1,105 +1,34 @@
-"""Random forests and boosted trees, for all settings and resamples in shared passes."""
+"""Random forests and boosted trees, fitted by MLlib."""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from itertools import groupby, product
-from typing import NamedTuple
+from dataclasses import dataclass
+from itertools import product
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml import Estimator, PipelineModel, classification
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from rimcast.functions.matrices import logistic, to_lists, to_matrix
-from rimcast.functions.randomness import bootstrap_counts, random_bits
-from rimcast.models.growth import Batch, Games, Grower
-from rimcast.models.training import ArrayLearner, Setting, TrainingSet, Trial
-from rimcast.models.trees import BINS, Trees
-from rimcast.operators.metrics import predicted_class
-from rimcast.operators.sampling import SEED
-from rimcast.sources.frames import write_table
 
-# Forests are grown in batches of trees whose histograms together have about this many cells.
-_CELLS_PER_BATCH = 2**19
-_MOST_TREES_PER_BATCH = 50
+from rimcast.models.mllib import PipelineClassifier, PipelineLearner
+from rimcast.models.training import Setting, TrainingSet
+from rimcast.operators.sampling import SEED
 
-# Residuals are kept to multiples of this, so their sums are exact in whatever order shards arrive.
-_RESIDUAL_UNIT = 2.0**-20
+# The split statistics that one task holds at a time. Several fits of a search share an executor.
+_STATISTICS_MB = 64
 
 
 @dataclass(frozen=True)
-class Ensemble:
-    """Fitted trees. Their leaves are averaged, or else added to ``log_odds`` if that is given."""
-
-    trees: Trees
-    log_odds: float | None = None
-
-    def probability(self, inputs: np.ndarray) -> np.ndarray:
-        """The chance of label 1 for each row of feature values."""
-        total = self.trees.total(inputs.T)
-        if self.log_odds is None:
-            return total / len(self.trees.leaf)
-        return logistic(self.log_odds + total)
-
-    def first(self, count: int) -> Ensemble:
-        """The ensemble as it was after ``count`` trees."""
-        return replace(self, trees=Trees(*(part[:count] for part in self.trees)))
-
-    def classify(self, encoded: DataFrame) -> DataFrame:
-        """Add ``pred`` and ``prediction``."""
-
-        @F.arrow_udf("double")
-        def probability(inputs: pa.Array) -> pa.Array:
-            return pa.array(self.probability(to_matrix(inputs)))
-
-        scored = encoded.withColumn("pred", probability("inputs"))
-        return scored.withColumn("prediction", predicted_class(F.col("pred")))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the ensemble as a Parquet table with one row per tree."""
-        count = len(self.trees.leaf)
-        columns = {name: to_lists(part) for name, part in self.trees._asdict().items()}
-        log_odds = pa.array([self.log_odds] * count, pa.float64())
-        table = pa.table({"tree": np.arange(count), "log_odds": log_odds, **columns})
-        write_table(spark.createDataFrame(table), folder)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Ensemble:
-        """Restore what ``save`` stored."""
-        table = spark.read.parquet(folder).toArrow().sort_by("tree")
-        parts = (to_matrix(table[name].combine_chunks()) for name in Trees._fields)
-        return cls(Trees(*parts), table["log_odds"][0].as_py())
-
-
-def _trees_by_model(grower: Grower, batches: Sequence[Batch]) -> list[Trees]:
-    in_order = sorted(batches, key=lambda batch: batch.model)
-    return [
-        grower.unbinned(Trees.joined([batch.trees for batch in own]))
-        for _, own in groupby(in_order, key=lambda batch: batch.model)
-    ]
-
-
-def _bootstrap_sample(batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarray, list]:
-    """Every tree draws with replacement; the amounts are wins and draws."""
-    drawn = np.flatnonzero(games.draws[:, batch.resample])
-    copies = games.draws[drawn, batch.resample]
-    counts = bootstrap_counts(batch.seed, batch.size, games.lot[drawn], copies)
-    tree, column = np.nonzero(counts)
-    row, count = drawn[column], counts[tree, column].astype(float)
-    return tree, row, [count * games.label[row], count]
+class RandomForest(PipelineLearner):
+    """Gini trees on bootstrap samples, each split choosing among ``mtry`` random features.
 
-
-@dataclass(frozen=True)
-class RandomForest(ArrayLearner):
-    """Gini trees on bootstrap samples, each split choosing among ``mtry`` random features."""
+    ``levels`` may be raised to MLlib's limit of 30.
+    """
 
     name = "random_forest"
     trees: int = 500
-    levels: int = 5
+    levels: int = 8
     min_leaf: int = 1
     seed: int = SEED
 
@@ -107,66 +36,35 @@ class RandomForest(ArrayLearner):
         features = len(train.encoding.features)
         return [{"mtry": mtry} for mtry in (2, (features + 2) // 2, features)]
 
-    def fit_trials(self, train: TrainingSet, settings: Sequence[Setting]) -> dict[Trial, Ensemble]:
-        trials = list(product(range(len(settings)), range(train.resamples)))
-        grower = Grower(train)
-        batches = []
-        for model, (setting, resample) in enumerate(trials):
-            mtry = settings[setting]["mtry"]
-            cells_per_tree = 2 ** (self.levels - 1) * mtry * BINS
-            size = min(math.ceil(_CELLS_PER_BATCH / cells_per_tree), _MOST_TREES_PER_BATCH)
-            for first in range(0, self.trees, size):
-                batch = Batch(
-                    model=model,
-                    resample=resample,
-                    lane=len(batches) % grower.lanes,
-                    seed=(self.seed, resample, first),
-                    levels=self.levels,
-                    features=len(train.encoding.features),
-                    features_per_split=mtry,
-                    min_leaf=self.min_leaf,
-                    sample=_bootstrap_sample,
-                    trees=Trees.stumps(min(size, self.trees - first)),
-                )
-                batches.append(batch)
-        forests = map(Ensemble, _trees_by_model(grower, grower.grow(batches)))
-        return dict(zip(trials, forests, strict=True))
-
-
-def _half_sample(opening: float, batch: Batch, games: Games) -> tuple[np.ndarray, np.ndarray, list]:
-    """Every tree takes half the games; the amounts are residuals, rows and at last curvature."""
-    drawn = np.flatnonzero(games.draws[:, batch.resample])
-    tree, column = np.nonzero(random_bits(batch.seed, batch.size, games.lot[drawn], bits=1))
-    chance = logistic(opening + games.scores[drawn, batch.score])
-    amounts = [games.label[drawn] - chance, np.ones(drawn.size)]
-    if batch.level == batch.levels - 1:
-        amounts.append(chance * (1 - chance))
-    units = games.draws[drawn, batch.resample] * _RESIDUAL_UNIT
-    return tree, drawn[column], [(np.rint(a / _RESIDUAL_UNIT) * units)[column] for a in amounts]
-
-
-def _opening_log_odds(train: TrainingSet) -> list[float]:
-    """Each resample's log odds of label 1, kept finite by half a game more of either label."""
-    draws = F.col("draws")
-    odds = (F.sum(draws * F.col("label")) + 0.5) / (F.sum(draws * (1 - F.col("label"))) + 0.5)
-    by_resample = train.rows.select("label", F.posexplode("draws").alias("resample", "draws"))
-    log_odds = dict(by_resample.groupBy("resample").agg(F.ln(odds)).collect())
-    return [log_odds[resample] for resample in range(train.resamples)]
-
-
-class _Run(NamedTuple):
-    shrinkage: float
-    depth: int
-    resample: int
+    def stages(self, train: TrainingSet, setting: Setting, resample: int) -> list[Estimator]:
+        return [
+            classification.RandomForestClassifier(
+                numTrees=self.trees,
+                featureSubsetStrategy=str(setting["mtry"]),
+                maxDepth=self.levels,
+                minInstancesPerNode=self.min_leaf,
+                maxMemoryInMB=_STATISTICS_MB,
+                seed=self.seed,
+            )
+        ]
+
+
+def first_trees(spark: SparkSession, boosted: PipelineClassifier, count: int) -> PipelineClassifier:
+    """A boosted model as it was after ``count`` trees."""
+    # MLlib offers the constructor from trees and weights only on the JVM side.
+    whole = boosted.model._java_obj
+    cut = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]
+    )
+    return PipelineClassifier(PipelineModel([classification.GBTClassificationModel(cut)]))
 
 
 @dataclass(frozen=True)
-class GradientBoosting(ArrayLearner):
-    """Boosted trees for log loss: every tree is shrunk, and its leaves take a Newton step.
+class GradientBoosting(PipelineLearner):
+    """Boosted trees for log loss: each sees half the games and the residuals of all before it.
 
-    ``depths`` count splits, and a tree gets half as many levels. Residuals are brought up to date
-    after every ``trees_per_stage`` trees. At these tiny shrinkages they hardly move in between,
-    and the passes over the games fall by that factor; 1 gives tree-by-tree boosting.
+    The first tree is the starting point and is not shrunk. ``depths`` count splits, and a tree gets
+    half as many levels.
     """
 
     name = "gradient_boosting"
@@ -174,7 +72,6 @@ class GradientBoosting(ArrayLearner):
     shrinkages: Sequence[float] = (0.0025, 0.001)
     depths: Sequence[int] = (4, 6, 8)
     min_leaf: int = 5
-    trees_per_stage: int = 25
     seed: int = 1000
 
     def settings(self, train: TrainingSet) -> list[Setting]:
@@ -184,47 +81,31 @@ class GradientBoosting(ArrayLearner):
             for trees, depth, shrinkage in grid
         ]
 
-    def fit_trials(self, train: TrainingSet, settings: Sequence[Setting]) -> dict[Trial, Ensemble]:
-        # Settings that differ only in their number of trees are cut from one run.
-        run_of = {
-            (index, resample): _Run(setting["shrinkage"], setting["depth"], resample)
-            for index, setting in enumerate(settings)
-            for resample in range(train.resamples)
-        }
-        runs = sorted(set(run_of.values()))
-        most_trees = max(setting["trees"] for setting in settings)
-        longest = dict(zip(runs, self._boost(train, runs, most_trees), strict=True))
-        return {
-            (index, resample): longest[run].first(settings[index]["trees"])
-            for (index, resample), run in run_of.items()
-        }
-
-    def _boost(self, train: TrainingSet, runs: Sequence[_Run], trees: int) -> list[Ensemble]:
-        by_resample = _opening_log_odds(train)
-        opening = [by_resample[run.resample] for run in runs]
-        grower = Grower(train, boosted_models=len(runs))
-        features = len(train.encoding.features)
-        finished: list[Batch] = []
-        for first in range(0, trees, self.trees_per_stage):
-            if finished:
-                grower.add_to_scores(finished[-len(runs) :])
-            stage = [
-                Batch(
-                    model=model,
-                    resample=run.resample,
-                    lane=model % grower.lanes,
-                    score=model // grower.lanes,
-                    seed=(self.seed, first),
-                    levels=math.ceil(run.depth / 2),
-                    features=features,
-                    features_per_split=features,
-                    min_leaf=self.min_leaf,
-                    sample=partial(_half_sample, opening[model]),
-                    trees=Trees.stumps(min(self.trees_per_stage, trees - first)),
-                )
-                for model, run in enumerate(runs)
-            ]
-            for batch, run in zip(grower.grow(stage), runs, strict=True):
-                shrunk = batch.trees._replace(leaf=batch.trees.leaf * run.shrinkage)
-                finished.append(replace(batch, trees=shrunk))
-        return list(map(Ensemble, _trees_by_model(grower, finished), opening))
+    def default_setting(self, train: TrainingSet) -> Setting:
+        """The shallowest of those that go furthest; at such small shrinkages none goes too far."""
+        return max(self.settings(train), key=lambda each: each["trees"] * each["shrinkage"])
+
+    def stages(self, train: TrainingSet, setting: Setting, resample: int) -> list[Estimator]:
+        return [
+            classification.GBTClassifier(
+                maxIter=setting["trees"],
+                stepSize=setting["shrinkage"],
+                maxDepth=math.ceil(setting["depth"] / 2),
+                minInstancesPerNode=setting["min_leaf"],
+                subsamplingRate=0.5,
+                seed=self.seed,
+            )
+        ]
+
+    def held_out_predictions(self, train: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
+        """Settings that differ only in their number of trees are cut from one fit."""
+        runs = defaultdict(list)
+        for number, setting in enumerate(settings):
+            runs[setting["shrinkage"], setting["depth"], setting["min_leaf"]].append(number)
+
+        def fit(run: list[int], resample: int) -> dict[int, PipelineClassifier]:
+            trees = {number: settings[number]["trees"] for number in run}
+            longest = self.fit_classifier(train, settings[max(run, key=trees.get)], resample)
+            return {n: first_trees(train.rows.sparkSession, longest, trees[n]) for n in run}
+
+        return self._judged(train, fit, list(runs.values())[::-1])

@@ -4,34 +4,23 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from typing import ClassVar, Protocol
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.functions.columns import fenced
-from rimcast.functions.matrices import to_matrix
 from rimcast.models.encoding import Encoding
 from rimcast.operators import sampling
-from rimcast.operators.metrics import predicted_class
 from rimcast.operators.predictors import is_complete
 from rimcast.sources.folders import materialize
 
 Setting = Mapping[str, float]
 
-# A setting and a resample, both counted from 0.
-Trial = tuple[int, int]
-
-# Fitting makes many passes, so a shard must be worth its task; it must also fit in memory. Shards
-# stay small until there are enough of them to share out, and only then grow to their full size.
-FEWEST_ROWS_PER_SHARD = 25_000
-MOST_ROWS_PER_SHARD = 500_000
-ENOUGH_SHARDS = 64
+# Every pass of a fit ships a summary per partition, so partitions must be large enough to earn it.
+PARTITION_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -45,25 +34,21 @@ class TrainingSet:
     rows: DataFrame
     encoding: Encoding
     size: int
-    shards: int
     resamples: int = 1
 
     @classmethod
-    def of(cls, frame: DataFrame, shards: int | None = None) -> TrainingSet:
+    def of(cls, frame: DataFrame, partition_bytes: int = PARTITION_BYTES) -> TrainingSet:
         """Encode and store the rows of a model frame, as one resample that draws each game once."""
-        size = frame.count()
+        encoding, size = Encoding.fit_and_count(frame)
         if size == 0:
             raise ValueError("there are no complete games to learn from")
-        shards = shards or max(
-            math.ceil(size / MOST_ROWS_PER_SHARD), min(size // FEWEST_ROWS_PER_SHARD, ENOUGH_SHARDS)
-        )
-        encoding = Encoding.fit(frame)
+        partitions = math.ceil(size * len(encoding.features) * 8 / partition_bytes)
         rows = (
-            frame.repartition(shards, "game_id")
+            frame.repartition(partitions, "game_id")
             .sortWithinPartitions("game_id")
             .select("game_id", "label", encoding.inputs().alias("inputs"))
         )
-        return cls(materialize(rows), encoding, size, shards).whole()
+        return cls(materialize(rows), encoding, size).whole()
 
     def whole(self) -> TrainingSet:
         """The same games as a single resample that holds none out."""
@@ -97,7 +82,7 @@ class TrainingSet:
     def drawn_by(self, resample: int) -> DataFrame:
         """The games that a resample, counted from 0, trains on; each as often as it is drawn."""
         copies = F.array_repeat(F.lit(True), F.col("draws")[resample])
-        return self.rows.select("label", "inputs", F.explode(copies)).select("label", "inputs")
+        return self.rows.select("*", F.explode(copies)).select("game_id", "label", "inputs")
 
     def held_out_by(self, resample: int) -> DataFrame:
         """The games that a resample, counted from 0, is judged on."""
@@ -162,43 +147,11 @@ class Learner(ABC):
         The result has ``setting`` and ``resample``, both from 1, ``label`` and ``prediction``.
         """
 
+    def default_setting(self, train: TrainingSet) -> Setting:
+        """The setting to use without a search."""
+        return self.settings(train)[0]
+
     def fit(self, train: TrainingSet, setting: Setting | None = None) -> WinModel:
-        """Fit a setting, by default the first, to all training games."""
-        setting = self.settings(train)[0] if setting is None else setting
+        """Fit a setting, or else the default one, to all training games."""
+        setting = self.default_setting(train) if setting is None else setting
         return WinModel(train.encoding, self.fit_classifier(train.whole(), setting), setting)
-
-
-class ArrayLearner(Learner):
-    """A learner whose classifiers have a ``probability`` of a matrix of inputs.
-
-    All its trials are therefore judged in a single pass over the games.
-    """
-
-    @abstractmethod
-    def fit_trials(
-        self, train: TrainingSet, settings: Sequence[Setting]
-    ) -> dict[Trial, Classifier]:
-        """Fit every setting to every resample."""
-
-    def fit_classifier(self, train: TrainingSet, setting: Setting) -> Classifier:
-        return self.fit_trials(train, [setting])[0, 0]
-
-    def held_out_predictions(self, train: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
-        score = partial(_score_held_out, self.fit_trials(train, settings))
-        scored = train.rows.mapInArrow(score, "setting int, resample int, label int, pred double")
-        return scored.withColumn("prediction", predicted_class(F.col("pred"))).drop("pred")
-
-
-def _score_held_out(fitted: dict, records: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in records:
-        inputs, draws = to_matrix(chunk["inputs"]), to_matrix(chunk["draws"])
-        for (setting, resample), classifier in fitted.items():
-            held_out = np.flatnonzero(draws[:, resample] == 0)
-            yield pa.record_batch(
-                {
-                    "setting": np.full(held_out.size, setting + 1, np.int32),
-                    "resample": np.full(held_out.size, resample + 1, np.int32),
-                    "label": chunk["label"].take(held_out),
-                    "pred": classifier.probability(inputs[held_out]),
-                }
-            )

@@ -28,7 +28,7 @@ def _history(spark: SparkSession, data_dir: str) -> History:
 
 
 def _fit_and_predict(history: History, learner: Learner, *columns: str) -> DataFrame:
-    """Fit the first setting to the training games, and classify those and the test games."""
+    """Fit the default setting to the training games, and classify those and the test games."""
     model = learner.fit(train.inputs_for(learner, history.train))
     setting = {name: F.lit(value) for name, value in model.setting.items()}
     return model.predict(history.split).withColumns(setting).select(*_OUTCOME, *columns)

@@ -16,7 +16,7 @@ from rimcast.jobs import audit, ingest, score
 from rimcast.jobs.cross_validate import out_of_fold_predictions
 from rimcast.jobs.history import History
 from rimcast.jobs.maintain import StoredGames, StoredSeasonStats
-from rimcast.jobs.train import train_and_save
+from rimcast.jobs.train import LEARNERS, train_and_save
 from rimcast.models.ensembles import GradientBoosting, RandomForest
 from rimcast.models.logistic import LogisticClassifier, LogisticRegression
 from rimcast.models.mllib import DecisionTree, LinearSvm, NeuralNetwork
@@ -47,8 +47,9 @@ def published(spark, small_dir, tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def trained(spark, published) -> Path:
-    """The output of the whole training job, run on CSV."""
-    train_and_save(Tables(spark, published / "base data"), f"{published}/trained")
+    """The output of the whole training job, run on CSV with every setting but only a few trees."""
+    learners = [RandomForest(trees=10, levels=3), GradientBoosting([1, 2, 3]), *LEARNERS[2:]]
+    train_and_save(Tables(spark, published / "base data"), f"{published}/trained", learners)
     return published / "trained"
 
 
@@ -232,3 +233,15 @@ def test_a_refresh_writes_only_changed_teams_and_counts_a_snapshot_once(spark, t
     assert_rows(stored.read().drop("change"), rows_of(whole))
     written = spark.read.parquet(str(max(tmp_path.iterdir())))
     assert_rows(written.select("team_id", "change"), [(1, "updated"), (5, "inserted")])
+
+
+def test_snapshots_count_once_in_any_order_and_across_a_compaction(spark, tmp_path):
+    snapshots = {1: [game(1, 1, 2)], 2: [game(2, 2, 3)], 3: [game(3, 3, 1)], 4: []}
+    StoredSeasonStats(spark, str(tmp_path)).create(table(spark, "regular_games", snapshots[1]))
+    for snapshot in (3, 2, 4, 3, 2, 1):
+        stored = StoredSeasonStats(spark, str(tmp_path))
+        stored.table.compact_after = 2
+        stored.refresh(table(spark, "regular_games", snapshots[snapshot]), snapshot)
+    assert stored.snapshots() == [1, 3, 2, 4]
+    whole = team_season_stats(table(spark, "regular_games", sum(snapshots.values(), [])))
+    assert_rows(stored.read().drop("change"), rows_of(whole))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from rimcast.models.training import TrainingSet
 from rimcast.models.tuning import tune
 from rimcast.operators.matchups import parse_matchups
 from rimcast.operators.predictors import NUMERIC_PREDICTORS
+from rimcast.plans.catalog import QUERIES
 from rimcast.streaming.forecasts import answer_requests
 from tests.helpers import assert_rows, rows_of, run_with_restarts, table
 
@@ -87,12 +90,58 @@ def test_an_unseen_conference_counts_as_the_first_and_a_null_gives_no_answer(his
         assert {pred for _, pred in rows_of(with_conference(None, chosen))} == {None}
 
 
-def test_boosting_uses_no_conference_and_a_forest_is_the_same_in_any_layout(history, models):
-    assert tuple(models[GradientBoosting.name].encoding.features) == NUMERIC_PREDICTORS
-    moved = history.split.where("split = 'train'").repartition(5)
-    leaves = RandomForest().fit(TrainingSet.of(moved)).classifier.trees.leaf
-    assert len(leaves) == 500
-    assert np.array_equal(leaves, models[RandomForest.name].classifier.trees.leaf)
+def test_the_default_boosted_model_uses_no_conference_and_gives_useful_chances(history, models):
+    model = models[GradientBoosting.name]
+    assert tuple(model.encoding.features) == NUMERIC_PREDICTORS
+    assert model.classifier.model.treeWeights == [1.0] + [0.0025] * 299
+    tested = model.predict(history.test())
+    assert tested.selectExpr("avg(-ln(if(label = 1, pred, 1 - pred)))").first()[0] < 0.58
+
+
+def test_a_forest_in_several_partitions_is_the_same_in_any_layout_of_its_input(history, models):
+    assert models[RandomForest.name].classifier.model.getNumTrees == 500
+    games, scored = history.split.where("split = 'train'"), []
+    for layout in (games.coalesce(1), games.repartition(5, "season").sortWithinPartitions("label")):
+        train = TrainingSet.of(layout, partition_bytes=200_000)
+        assert train.rows.rdd.getNumPartitions() > 2
+        forest = RandomForest(trees=20, levels=20).fit(train)
+        assert max(tree.depth for tree in forest.classifier.model.trees) > 12
+        scored.append(sorted(rows_of(forest.predict(history.split).select("game_id", "pred"))))
+    assert scored[0] == scored[1]
+
+
+def test_the_svm_stops_because_its_objective_has_settled(models):
+    svm = models[LinearSvm.name].classifier.model
+    objectives = svm.summary().objectiveHistory
+    assert 100 < len(objectives) < svm.getMaxIter()
+    assert objectives[-10] - objectives[-1] < svm.getTol() * objectives[0]
+
+
+def test_the_svm_has_cost_one_in_every_fold(history):
+    folds = history.train.in_folds(3)
+    for fold in range(3):
+        [svm] = LinearSvm().stages(folds, {"cost": 1}, fold)
+        rows = folds.size - folds.held_out_by(fold).count()
+        assert svm.getRegParam() * rows == pytest.approx(1)
+
+
+def test_the_network_trains_longer_on_labels_that_it_can_learn(history):
+    def iterations(label):
+        relabelled = history.train.rows.withColumn("label", F.expr(f"int({label})"))
+        train = replace(history.train, rows=relabelled)
+        return NeuralNetwork().stages(train, {"hidden_units": 1}, 0)[-1].getMaxIter()
+
+    seeds = history.train.encoding.features.index("diff_seed")
+    assert iterations("hash(game_id) > 0") < 16 <= iterations(f"inputs[{seeds}] > 0")
+
+
+def test_the_coefficient_table_is_enough_to_score_games(spark, history, models, medium_dir):
+    terms = QUERIES["logistic_coefficients"](spark, medium_dir).orderBy("position").collect()
+    assert [term.feature for term in terms] == ["(intercept)", *history.train.encoding.features]
+    log_odds = terms[0].weight + matrices(history.train)[0] @ [term.weight for term in terms[1:]]
+    scored = models[LogisticRegression.name].predict(history.split.where("split = 'train'"))
+    expected = scored.toArrow().sort_by("game_id")["pred"].to_numpy()
+    assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(expected)
 
 
 def test_saved_models_come_back_unchanged_and_replace_older_ones(spark, history, models, tmp_path):
