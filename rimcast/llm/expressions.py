@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +11,12 @@ from pyspark.sql import functions as F
 from rimcast.functions.columns import quoted
 
 
-def spare_name(stem: str) -> str:
+def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
-    return f"_{stem}_{uuid.uuid4().hex[:12]}"
+    name, taken = f"_{stem}", {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def text_or_empty(name: str) -> Column:
@@ -37,7 +39,7 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
     The struct is computed once per row, however many of its fields are used or filtered on.
     """
-    name = spare_name("record")
+    name = spare_name(rows, "record")
     widened = rows.withColumn(name, record)
     fields = widened.schema[name].dataType.names
     return widened.drop(*fields).select("*", F.inline(F.array(name))).drop(name)

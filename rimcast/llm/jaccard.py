@@ -214,7 +214,7 @@ def one_of_each_group(docs: DataFrame, width: int = WIDTH, threshold: float = TH
     Null ids come last. Different texts under one id are different documents, and of rows with the
     same id and text one stays.
     """
-    key = spare_name("identity")
+    key = spare_name(docs, "identity")
     identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(text_or_empty("text")))
     groups = similar_documents(docs.select(identity.alias("doc_id"), "text"), width, threshold)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key))

@@ -20,6 +20,7 @@ from tokenizers.models import Model
 
 from rimcast.llm.batches import slices
 from rimcast.llm.expressions import text_or_empty
+from rimcast.llm.skew import evenly_grouped
 from rimcast.llm.tokens import ID, TextEncoder, read_tokenizer
 
 SEQUENCE_LENGTH = 1024
@@ -121,13 +122,10 @@ def pack_documents(
     encoder = TextEncoder(spec, partial(_library_ids, Tokenizer.from_str(json.dumps(spec)).model))
     pieces = texts.mapInArrow(partial(_cut, encoder, length, separator), _PIECE_COLUMNS)
     drawn = pieces.withColumn("lot", F.xxhash64(F.lit(seed), *_PIECE.names))
-    packed = (
-        drawn.withColumn("group", F.pmod("lot", F.lit(groups)))
-        .groupBy("group")
-        .applyInArrow(
-            lambda key, rows: _pack_group(length, groups, key[0].as_py(), rows),
-            f"{_PIECE_COLUMNS}, sequence_id bigint, offset bigint",
-        )
+    grouped = evenly_grouped(drawn.withColumn("group", F.pmod("lot", F.lit(groups))), "group")
+    packed = grouped.applyInArrow(
+        lambda key, rows: _pack_group(length, groups, key[0].as_py(), rows),
+        f"{_PIECE_COLUMNS}, sequence_id bigint, offset bigint",
     )
     return packed.drop("copy")
 

@@ -171,7 +171,7 @@ def find_secrets(
     an existing ``secrets`` column is replaced, and an empty table gives an empty result.
     """
     ledger.update(versions, rules, text)
-    blob, found = spare_name("blob"), spare_name("found")
+    blob, found = spare_name(versions, "blob"), spare_name(versions, "found")
     addressed = versions.withColumn(blob, blob_address(text_or_empty(text)))
     joined = attach(addressed, ledger.secrets(rules).toDF(blob, found), blob)
     return joined.withColumn("secrets", F.coalesce(found, F.array())).drop(blob, found)

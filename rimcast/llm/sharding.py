@@ -71,7 +71,7 @@ def _with_range(
     This is an equi-join on equally wide cells. The broadcast side has a few rows per virtual node.
     """
     width = max((each["high"] for each in ranges), default=0) // max(len(ranges), 1) + 1
-    cell = spare_name("cell")
+    cell = spare_name(rows, "cell")
     listed = constant(ranges, f"array<struct<low: bigint, high: bigint, {fields}>>")
     cells = F.expr(f"sequence({name}.low div {width}, {name}.high div {width})")
     table = rows.sparkSession.range(0, 1, numPartitions=1).select(F.explode(listed).alias(name))
@@ -94,10 +94,12 @@ def assign_shards(
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
-    position, origin, number, found = map(spare_name, ("position", "origin", "number", "found"))
+    position, origin, number, found = (
+        spare_name(rows, stem) for stem in ("position", "origin", "number", "found")
+    )
     # Sorting by origin as well lets a key with very many rows span several ranges of the sort.
-    located = rows.withColumns({position: ring_position(quoted(key)), origin: F.spark_partition_id()})
-    numbered = number_rows(located, [position, origin], number)
+    order = {position: ring_position(quoted(key)), origin: F.spark_partition_id()}
+    numbered = number_rows(rows.withColumns(order), list(order), number)
 
     points, owners = zip(*ring(rows.sparkSession, shards, virtual_nodes), strict=True)
     borders = pairwise([0, *(point + 1 for point in points), _RING_SIZE])

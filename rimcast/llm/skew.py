@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rimcast.llm.expressions import spare_name
+from rimcast.llm.expressions import constant, spare_name
 from rimcast.sources.folders import materialize
 
 # A key with more rows than this is hot, and is spread over one task for each so many.
 HOT_ROWS = 128
 
-# Bounds the broadcast list of hot keys. A key that misses it holds under a thousandth of the rows.
-MOST_HOT_KEYS = 1024
+# The size of the sketch that finds hot keys. It misses none that has 0.2% of the rows or more, and
+# lesser skew is left to adaptive execution.
+_SKETCH_KEYS = 1024
+
+
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The hashes of the hot keys with about their number of rows, from one pass and no shuffle."""
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(_SKETCH_KEYS), F.lit(_SKETCH_KEYS))
+    return {item: count for item, count in rows.agg(sketch).first()[0] if count > HOT_ROWS}
 
 
 def attach(
@@ -28,24 +37,30 @@ def attach(
     repeats exactly, and its lookup row is copied to each salt. Finding the hot keys takes one more
     pass over ``rows``, or over ``keys_of`` if that holds the same keys and is cheaper to read.
     """
-    ways, salt = spare_name("ways"), spare_name("salt")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = materialize(
-        (keys_of or rows)
-        .groupBy(key)
-        .agg(F.ceil(F.count("*") / HOT_ROWS).alias(ways))
-        .where(F.col(ways) > 1)
-        .orderBy(F.desc(ways))
-        .limit(MOST_HOT_KEYS)
-    )
-    salts = F.least(F.coalesce(ways, F.lit(1)), F.lit(tasks))
-    dealt = rows.join(F.broadcast(hot), key, "left").withColumn(
-        salt, F.spark_partition_id() % salts
-    )
-    copied = lookup.join(F.broadcast(hot), key, "left").withColumn(
-        salt, F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return dealt.drop(ways).join(copied.drop(ways), [key, salt], how).drop(salt)
+    key_hash = F.xxhash64(F.col(key).cast(dict(rows.dtypes)[key]))
+    if not (hot := _hot_keys(keys_of or rows, key_hash)):
+        return rows.join(lookup, key, how)
+    salt, tasks = spare_name(rows, "salt"), _shuffle_tasks(rows)
+    ways = [min(math.ceil(count / HOT_ROWS), tasks) for count in hot.values()]
+    by_hash = F.map_from_arrays(constant(list(hot), "array<bigint>"), constant(ways, "array<int>"))
+    salts = F.when(key_hash.isin(*hot), by_hash[key_hash]).otherwise(1)
+    dealt = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, salt], how).drop(salt)
+
+
+def evenly_grouped(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a column of consecutive numbers, giving every task equally many of the groups.
+
+    Hashing would pile several of these large groups onto one task and leave others idle.
+    """
+    tasks = _shuffle_tasks(rows)
+    dealt = rows.withColumn("task", (F.col(number) % tasks).cast("int"))
+    return dealt.repartitionById(tasks, "task").groupBy(number, "task")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def bucket_census(members: DataFrame) -> DataFrame:

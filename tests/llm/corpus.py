@@ -33,7 +33,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = """
     blob bucket cell component_id copy count decoded depth evidence family group ids kept length
     licences lot n_words node offset part position predicted rules score secrets set_id shard size
-    slot start weight word _id
+    slot start weight word row _id _blob _cell _found _identity _number _position _record _salt
 """.split()
 
 
