@@ -193,14 +193,12 @@ def similar_documents(
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive and threshold lie in (0, 1]")
-    similarity = Similarity(*Fraction(threshold).limit_denominator(10**6).as_integer_ratio())
-    documents, shared = shared_shingles(docs, width)
-    spare = F.col("shared") - similarity.least_overlap(F.col("size"))
-    sets = materialize(
-        shared.join(documents.select("node", "size").distinct(), "node")
-        .withColumn("shared", F.size("tokens"))
-        .where(spare >= 0)
-    ).withColumn("leading", F.slice(F.array_append("tokens", _CLOSING_TOKEN), 1, spare + 2))
+    exact = Fraction(threshold).limit_denominator(10**6)
+    similarity = Similarity(exact.numerator, exact.denominator)
+    documents, sets = shared_shingles(docs, width, exact)
+    spare = F.size("tokens") - similarity.least_overlap(F.col("size"))
+    leading = F.slice(F.array_append("tokens", _CLOSING_TOKEN), 1, spare + 2)
+    sets = sets.withColumns({"shared": F.size("tokens"), "leading": leading})
     boundary = cheapest_boundary(sets) if boundary is None else boundary
     roots = _connect(sets, similarity, boundary, part_size)
     return with_component_id(documents, roots, "doc_id").select(
@@ -208,7 +206,9 @@ def similar_documents(
     )
 
 
-def one_of_each_group(docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD) -> DataFrame:
+def one_of_each_group(
+    docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD
+) -> DataFrame:
     """Of each group of ``similar_documents``, the whole row with the smallest id.
 
     Null ids come last. Different texts under one id are different documents, and of rows with the
@@ -217,6 +217,6 @@ def one_of_each_group(docs: DataFrame, width: int = WIDTH, threshold: float = TH
     key = spare_name(docs, "identity")
     identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(text_or_empty("text")))
     groups = similar_documents(docs.select(identity.alias("doc_id"), "text"), width, threshold)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key))
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
     distinct = docs.withColumn(key, identity).dropDuplicates([key])
     return distinct.join(firsts.distinct(), key, "semi").drop(key)

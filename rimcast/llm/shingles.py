@@ -2,7 +2,7 @@
 
 Nearly all shingles of a corpus occur in one text only and can take part in no intersection. They
 are weeded out by an exact count, for which the 64-bit hashes travel in packed blocks, one block per
-slice of text and range of hashes. No text is shuffled.
+slice of text and group of hashes. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -24,10 +25,13 @@ from pyspark.sql.types import StructType
 
 from rimcast.llm.batches import binaries, bytes_and_offsets, ranges, run_offsets, slices
 from rimcast.llm.expressions import text_or_empty
+from rimcast.llm.skew import evenly_grouped
 from rimcast.sources.folders import materialize
 
 # The (shingle, set) pairs that one group counts; 16 bytes each.
-POSTINGS_PER_RANGE = 2**21
+POSTINGS_PER_GROUP = 2**20
+
+_BLOCK = "group bigint, values binary, nodes binary"
 
 # A shingle that so many sets of one slice hold is hot. The list of them is bounded, to 4 MB.
 _HOT_IN_SLICE = 4
@@ -109,32 +113,35 @@ class _HotShingles:
         return np.append(self.counts, 0)[places]
 
 
+def _packed(values: np.ndarray, nodes: np.ndarray, keys: np.ndarray, groups: int) -> pa.RecordBatch:
+    """Pairs of a value and its set, as one block for each group that their keys fall into."""
+    group = keys % groups
+    order = np.argsort(group.astype(np.min_scalar_type(groups)), kind="stable")
+    offsets = run_offsets(group[order])
+    blocks = [binaries(column[order], offsets) for column in (values, nodes)]
+    return pa.record_batch([group[order[offsets[:-1]]], *blocks], ["group", "values", "nodes"])
+
+
+def _unpacked(blocks: pa.Table) -> Iterator[np.ndarray]:
+    for name in ("values", "nodes"):
+        yield bytes_and_offsets(blocks[name].combine_chunks())[0].view(np.int64)
+
+
 def _deal_postings(
-    width: int, hot: _HotShingles, n_ranges: int, batches: Iterator[pa.RecordBatch]
+    width: int, hot: _HotShingles, groups: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Blocks of postings by hash range. Hot shingles need no count, and are salted by their set."""
+    """Blocks of postings by shingle. Hot shingles need no count, and are salted by their set."""
     for _, sets in _sets_by_slice(width, batches):
         if sets:
             shingles = np.concatenate(list(sets.values()))
             nodes = np.repeat(np.array(list(sets), np.int64), list(map(len, sets.values())))
-            target = np.where(hot.count_of(shingles), shingles ^ nodes, shingles) % n_ranges
-            order = np.argsort(target.astype(np.min_scalar_type(n_ranges)), kind="stable")
-            offsets = run_offsets(target[order])
-            yield pa.record_batch(
-                {
-                    "range": target[order[offsets[:-1]]],
-                    "shingles": binaries(shingles[order], offsets),
-                    "nodes": binaries(nodes[order], offsets),
-                }
-            )
-
-
-def _keep_shared(hot: _HotShingles, blocks: pa.Table) -> pa.Table:
-    """Count the distinct sets of each shingle in a range, and return the shared ones by set."""
-    shingles, nodes = (
-        bytes_and_offsets(blocks[name].combine_chunks())[0].view(np.int64)
-        for name in ("shingles", "nodes")
-    )
+            keys = np.where(hot.count_of(shingles), shingles ^ nodes, shingles)
+            yield _packed(shingles, nodes, keys, groups)
+
+
+def _keep_shared(hot: _HotShingles, groups: int, blocks: pa.Table) -> pa.Table:
+    """Count the distinct sets of each shingle, and return the shared ones in blocks by set."""
+    shingles, nodes = _unpacked(blocks)
 
     def frequencies(ordered: np.ndarray) -> np.ndarray:
         offsets = run_offsets(ordered)
@@ -150,18 +157,29 @@ def _keep_shared(hot: _HotShingles, blocks: pa.Table) -> pa.Table:
     tokens = (classes << HASH_BITS | shingles[kept] & (2**HASH_BITS - 1))[classes > 0]
     owners = nodes[kept][classes > 0]
     order = np.argsort(owners)
-    offsets = run_offsets(owners[order])
-    by_set = pa.ListArray.from_arrays(offsets, tokens[order])
-    return pa.table({"node": owners[order[offsets[:-1]]], "tokens": by_set})
+    return pa.table(_packed(tokens[order], owners[order], owners[order], groups))
+
+
+def _gather_sets(least_share: Fraction, blocks: pa.Table, sets: pa.Table) -> pa.Table:
+    """Those of the sets that share enough of their shingles, with the tokens for them in order."""
+    tokens, owners = _unpacked(blocks)
+    owners = pc.index_in(owners, sets["node"]).to_numpy()
+    counts = np.bincount(owners, minlength=len(sets))
+    enough = counts * least_share.denominator >= sets["size"].to_numpy() * least_share.numerator
+    tokens, owners = tokens[enough[owners]], owners[enough[owners]]
+    offsets = np.append(0, np.cumsum(counts[enough]))
+    by_set = pa.ListArray.from_arrays(offsets, tokens[np.lexsort([tokens, owners])])
+    return sets.select(["node", "size"]).filter(enough).append_column("tokens", by_set)
 
 
 def shared_shingles(
-    docs: DataFrame, width: int, postings_per_range: int = POSTINGS_PER_RANGE
+    docs: DataFrame, width: int, least_share: Fraction, postings_per_group: int = POSTINGS_PER_GROUP
 ) -> tuple[DataFrame, DataFrame]:
-    """The documents (``doc_id``, ``node``, ``size``) and their sets (``node``, ``tokens``).
+    """All documents (``doc_id``, ``node``, ``size``), and sets (``node``, ``size``, ``tokens``).
 
     ``node`` is a 64-bit hash of a document's set, or null if that is empty. ``tokens`` stand for
     those of its shingles that another, different set holds too, in one order for all: rarest first.
+    A set is listed only if they make up ``least_share`` of it.
     """
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     counts = StructType.fromDDL("node bigint, size bigint, shingle bigint")
@@ -179,15 +197,19 @@ def shared_shingles(
         .toArrow()
     )
     hot = _HotShingles(*(column.to_numpy() for column in hottest.columns))
-    n_ranges = math.ceil((documents.agg(F.sum("size")).first()[0] or 1) / postings_per_range)
+    groups = math.ceil((documents.agg(F.sum("size")).first()[0] or 1) / postings_per_group)
+
+    postings = texts.mapInArrow(partial(_deal_postings, width, hot, groups), _BLOCK)
+    shared = evenly_grouped(postings, "group").applyInArrow(
+        lambda blocks: _keep_shared(hot, groups, blocks), _BLOCK
+    )
+    sizes = documents.select("node", "size", F.pmod("node", F.lit(groups)).alias("group")).dropna()
     sets = (
-        texts.mapInArrow(
-            partial(_deal_postings, width, hot, n_ranges),
-            "range bigint, shingles binary, nodes binary",
+        shared.groupBy("group")
+        .cogroup(sizes.distinct().groupBy("group"))
+        .applyInArrow(
+            lambda blocks, sets: _gather_sets(least_share, blocks, sets),
+            "node bigint, size bigint, tokens array<bigint>",
         )
-        .groupBy("range")
-        .applyInArrow(lambda blocks: _keep_shared(hot, blocks), "node bigint, tokens array<bigint>")
-        .groupBy("node")
-        .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("tokens"))
     )
-    return documents, sets
+    return documents, materialize(sets)
