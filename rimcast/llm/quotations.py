@@ -80,9 +80,9 @@ def _parents(messages: DataFrame) -> DataFrame:
         .groupBy(key)
         .agg(F.min("id").alias("source"), F.min_by("turn", "id").alias("source_turn"))
     )
-    quotes = messages.select("conv_id", "id", F.inline("quotes")).select(key, "id", "level", "length")
+    quotes = messages.select("conv_id", "id", F.inline("quotes"))
     by_source = (
-        attach(quotes, originals, "key", "inner")
+        attach(quotes.select(key, "id", "level", "length"), originals, "key", "inner")
         .where(F.col("source") < F.col("id"))
         .groupBy("id", "source", "source_turn")
         .agg(F.min("level").alias("level"), F.sum("length").alias("length"))
@@ -102,7 +102,7 @@ def _tour(tree: DataFrame) -> DataFrame:
     """
     siblings = F.struct("conv_id", "parent").alias("siblings")
     ranked = number_rows(tree.select("id", "parent", siblings), ["siblings", "id"], "rank")
-    elders = ranked.select("siblings", (F.col("rank") + 1).alias("rank"), F.col("id").alias("elder"))
+    elders = ranked.selectExpr("siblings", "rank + 1 AS rank", "id AS elder")
     youngest = ranked.groupBy(F.col("parent").alias("id")).agg(F.max("id").alias("youngest"))
     entering = ranked.join(elders, ["siblings", "rank"], "left").selectExpr(
         "id AS step", "coalesce(-elder, parent) AS before", "1L AS position", "1L AS depth"
@@ -124,11 +124,16 @@ def _places(tree: DataFrame) -> DataFrame:
         pending = steps.where(F.col("before").isNotNull())
         if pending.isEmpty():
             entered = stack(finished).where(F.col("step") > 0)
-            return entered.selectExpr("step AS id", "position - 1 AS position", "depth - 1 AS depth")
+            return entered.selectExpr(
+                "step AS id", "position - 1 AS position", "depth - 1 AS depth"
+            )
         earlier = stack([*finished, pending]).toDF("before", "further", "moved", "descended")
         steps = materialize(
             pending.join(earlier, "before").selectExpr(
-                "step", "further AS before", "position + moved AS position", "depth + descended AS depth"
+                "step",
+                "further AS before",
+                "position + moved AS position",
+                "depth + descended AS depth",
             )
         )
 

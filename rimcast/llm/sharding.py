@@ -116,6 +116,6 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, folder: str) -> None:
-    """Write a new ``folder`` with a subfolder per shard, whose files hold its rows in slot order."""
+    """Write a new ``folder`` with a subfolder per shard, whose files are in slot order."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)

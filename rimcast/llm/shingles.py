@@ -8,7 +8,6 @@ slice of text and group of hashes. No text is shuffled.
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction

@@ -10,7 +10,8 @@ WITH split AS (
 ), placed AS (
   SELECT row, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
 ), windows AS (
-  SELECT row, place, word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS three
+  SELECT row, place,
+         word || ' ' || lead(word) OVER onward || ' ' || lead(word, 2) OVER onward AS three
   FROM placed WINDOW onward AS (PARTITION BY row ORDER BY place)
 ), repeated AS (
   SELECT row, count(DISTINCT place + step) AS n
@@ -29,7 +30,8 @@ FROM split LEFT JOIN repeated USING (row)
 BASE_LICENCE_PLACES = r"""
 WITH split AS (
   SELECT doc_id, regexp_extract_all(
-           translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+           translate(coalesce(text, ''),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
   FROM documents
 ), named AS (

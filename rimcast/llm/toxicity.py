@@ -117,7 +117,9 @@ def _sampled_examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFram
     )
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     one_per_id = (
-        texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+        texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
     )
     return materialize(
         one_per_id.groupBy("text").agg(

@@ -60,7 +60,8 @@ def test_matches_are_those_of_sliding_every_template(spark, damaged_notices):
 
 def test_the_report_agrees_with_its_sql(spark, damaged_notices, medium_dir, tmp_path):
     for folder in (medium_dir, data_folder(tmp_path, documents=damaged_notices)):
-        assert_agrees_with_sql(queries.licence_labels(spark, folder), sql.BASE_LICENCE_PLACES, folder)
+        report = queries.licence_labels(spark, folder)
+        assert_agrees_with_sql(report, sql.BASE_LICENCE_PLACES, folder)
 
 
 def test_the_report_adds_finer_labels_to_the_base_ones(spark, tmp_path):
@@ -68,7 +69,7 @@ def test_the_report_adds_finer_labels_to_the_base_ones(spark, tmp_path):
     report = queries.licence_labels(spark, data_folder(tmp_path, documents=rows))
     assert_rows(
         report.select("doc_id", "base_labels", "labels", "score"),
-        [(1, "cc-by", "cc-by,cc-by-nc", 1.0), (2, "", "all-rights-reserved", 1.0), (3, "", "", 0.0)],
+        [(1, "cc-by", "cc-by,cc-by-nc", 1), (2, "", "all-rights-reserved", 1), (3, "", "", 0)],
     )
 
 

@@ -56,7 +56,8 @@ def test_every_id_lies_once_in_a_gapless_padded_sequence(spark, cut):
 
     ids, offsets = defaultdict(bytes), defaultdict(list)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.offset):
-        assert piece.offset * 4 == len(ids[piece.sequence_id]) and piece.offset + piece.length <= 128
+        assert piece.offset * 4 == len(ids[piece.sequence_id])
+        assert piece.offset + piece.length <= 128
         ids[piece.sequence_id] += piece.ids
         offsets[piece.sequence_id].append(piece.offset)
     expected = [(n, len(ids[n]) // 4, ids[n].ljust(128 * 4, b"\0"), offsets[n]) for n in ids]

@@ -103,8 +103,9 @@ def test_without_examples_nothing_is_toxic_and_an_empty_table_stays_empty(spark)
     assert score_toxicity(documents(spark, []), fitted).collect() == []
 
 
-def test_held_out_documents_are_judged_well_and_their_labels_never_seen(spark, medium_dir, tmp_path):
-    scores, known = queries.toxicity_scores(spark, medium_dir), read_table(spark, medium_dir, "labels")
+def test_held_out_texts_are_judged_well_and_their_labels_never_seen(spark, medium_dir, tmp_path):
+    scores = queries.toxicity_scores(spark, medium_dir)
+    known = read_table(spark, medium_dir, "labels")
     judged = scores.join(known, "doc_id").where("held_out").toArrow().to_pandas()
     assert (judged.predicted == judged.toxic).mean() >= 0.95
     assert ((judged.score - judged.toxic) ** 2).mean() < judged.toxic.var() / 2
