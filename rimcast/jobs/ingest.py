@@ -56,7 +56,7 @@ def load_report(tables: Tables, names: Sequence[str] = SCORING_TABLES) -> DataFr
         column_census(tables[name]).select(
             F.lit(name).alias("table_name"),
             "column_name",
-            F.lit(PurePosixPath(tables.locate(name)[0]).name).alias("source"),
+            F.lit(PurePosixPath(tables.locate(name)[0]).parent.name).alias("source"),
             "row_count",
             "null_count",
             "text_length",
