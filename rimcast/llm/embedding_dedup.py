@@ -1,46 +1,75 @@
 """Near-duplicate embeddings by random-hyperplane hashing, exact cosines and connected components.
 
 Each of several tables hashes a vector to its signs against random hyperplanes (Charikar, STOC
-2002). Vectors that share a bucket are compared exactly, in bounded tiles. A tile returns no pairs:
-only how many links each vector gained, and a spanning forest of them.
+2002). Only the signs travel to the buckets, which are cut into bounded tiles. A vector itself
+follows only to a tile in which another agrees with most of its signs, and is compared exactly
+there. A tile returns no pairs: only how many links each vector gained, and a spanning forest.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from rimcast.llm.batches import run_offsets
-from rimcast.llm.components import connected_components, with_component_id
-from rimcast.llm.expressions import let
-from rimcast.llm.skew import attach, bucket_census, tiled
+from rimcast.functions.matrices import to_lists, to_matrix
+from rimcast.llm.batches import binaries, bytes_and_offsets
+from rimcast.llm.components import connected_components
+from rimcast.llm.expressions import with_fields
+from rimcast.llm.skew import attach, bucket_census, evenly_grouped, tiled
 from rimcast.sources.folders import materialize
 
 THRESHOLD = 0.93
 
-# The chance to find a pair right at the threshold. Closer pairs are found more surely still.
+# The chance that a pair right at the threshold shares a bucket. Closer pairs do so more surely.
 RECALL = 0.999
 
 PART_SIZE = 128
 
 _FEWEST_BITS = 8
 _VECTORS_PER_BUCKET = 16
-_ROWS_PER_CELL = 2048
+_ROWS_PER_CELL = 4096
+
+# A linked pair differs in more signs than its expectation and this many deviations with a chance
+# of about one in ten million.
+_DEVIATIONS = 6
+
+# Bound the pivots that go to every task, and the crowded buckets that are broadcast. Beyond them,
+# tiles and a shuffled join do the same work.
+_MOST_PIVOTS = 1024
+_MOST_BROADCAST_BUCKETS = 100_000
 
 # Keeps rounding from admitting a vector to a family that it is just too far from.
 _ROUNDING_MARGIN = 1e-9
 
+_TILE_KEY = ["label", "dimension", "table", "code", "tile"]
+
+
+def _units(vectors: pa.ListArray) -> np.ndarray:
+    # Scaling first keeps the squares of very large or small components within range.
+    matrix = to_matrix(vectors).astype(np.float64)
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _units_by_dimension(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    dimensions = vectors.value_lengths().to_numpy()
+    for dimension in np.unique(dimensions):
+        rows = np.flatnonzero(dimensions == dimension)
+        yield rows, _units(vectors.take(rows))
+
 
 @dataclass(frozen=True)
 class SignHash:
-    """So many ``tables`` of so many ``bits``, with hyperplanes drawn from ``seed``."""
+    """So many ``tables`` of so many ``bits``, to find cosines of ``threshold`` or more."""
 
+    threshold: float
     tables: int
     bits: int
     seed: int = 0
@@ -50,126 +79,166 @@ class SignHash:
         """Enough bits to keep buckets small, and then enough tables to reach the recall."""
         bits = max(_FEWEST_BITS, (vectors // _VECTORS_PER_BUCKET).bit_length())
         miss = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        return cls(math.ceil(math.log(1 - recall, miss)) if miss else 1, bits, seed)
+        return cls(threshold, math.ceil(math.log(1 - recall, miss)) if miss else 1, bits, seed)
 
-    def signatures(self, vector: Column) -> Column:
-        """The signs of a vector of any dimension, as one integer per table."""
+    def hashed(self, vector: str) -> Column:
+        """A vector's ``signs`` as packed bits, and the ``codes`` of its buckets, one per table."""
 
-        @F.arrow_udf("array<bigint>")
+        @F.arrow_udf("signs binary, codes array<bigint>")
         def sign(vectors: pa.Array) -> pa.Array:
-            dimensions = vectors.value_lengths().to_numpy()
-            codes = np.zeros((len(vectors), self.tables), np.int64)
-            for dimension in np.unique(dimensions):
-                chosen = dimensions == dimension
-                matrix = vectors.filter(chosen).flatten().to_numpy().reshape(-1, dimension)
-                chance = np.random.default_rng(self.seed)
-                for table in range(self.tables):
-                    signs = matrix @ chance.standard_normal((dimension, self.bits)) > 0
-                    codes[chosen, table] = signs @ (1 << np.arange(self.bits))
-            return pa.ListArray.from_arrays(np.arange(len(codes) + 1) * self.tables, codes.ravel())
+            signs = np.zeros((len(vectors), self.tables * self.bits), bool)
+            for rows, units in _units_by_dimension(vectors):
+                shape = units.shape[1], signs.shape[1]
+                signs[rows] = units @ np.random.default_rng(self.seed).standard_normal(shape) > 0
+            packed = np.packbits(signs, axis=1)
+            offsets = np.arange(len(packed) + 1) * packed.shape[1]
+            fields = [binaries(packed.ravel(), offsets), to_lists(self._codes(signs))]
+            return pa.StructArray.from_arrays(fields, ["signs", "codes"])
 
         return sign(vector)
 
+    def candidates(self, members: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per tile that has any: its rows, and which pairs of them are to be compared there.
+
+        A pair belongs to the first table in which it collides, and so is compared exactly once.
+        """
+        packed = bytes_and_offsets(members["signs"].combine_chunks())[0].reshape(len(members), -1)
+        signs = np.unpackbits(packed, axis=1, count=self.tables * self.bits)
+        codes, directions = self._codes(signs), 2 * signs.astype(np.float32) - 1
+        expected = signs.shape[1] * math.acos(self.threshold) / math.pi
+        least_agreement = signs.shape[1] - 2 * (expected + _DEVIATIONS * math.sqrt(expected) + 1)
+
+        numbers = np.arange(len(members))
+        family = members["family"].fill_null(-1).to_numpy()
+        family = np.where(family < 0, ~numbers, family)
+        part, table, diagonal = (members[name].to_numpy() for name in ("part", "table", "diagonal"))
+        numbered = members.select(_TILE_KEY).append_column("row", [numbers])
+        tiles = numbered.group_by(_TILE_KEY, use_threads=False).aggregate([("row", "list")])
+        tiles = tiles["row_list"].combine_chunks()
+        ordered = tiles.values.to_numpy()
+        for low, high in pairwise(tiles.offsets.to_pylist()):
+            rows = ordered[low:high]
+            pairs = directions[rows] @ directions[rows].T >= least_agreement
+            pairs &= family[rows] != family[rows, None]
+            if pairs.any():
+                pairs &= diagonal[rows] | (part[rows] != part[rows, None])
+                for earlier in codes[rows].T[: table[rows[0]]]:
+                    pairs &= earlier != earlier[:, None]
+                yield rows, pairs
+
+    def _codes(self, signs: np.ndarray) -> np.ndarray:
+        return signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
+
+
+def _members(nodes: DataFrame, *columns: str) -> DataFrame:
+    placed = nodes.select("*", F.posexplode("codes").alias("table", "code"))
+    return placed.select(F.struct(*_TILE_KEY[:-1]).alias("bucket"), "node", *columns)
 
-def _dot(left: Column, right: Column) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
+def _with_families(nodes: DataFrame, threshold: float, part_size: int) -> DataFrame:
+    """Add ``family``. Members of one lie within half the angle of a pivot, so all of them link.
 
-def _largest_magnitude(vector: Column) -> Column:
-    """Infinite or NaN if any component is, or is null."""
-    return F.array_max(F.transform(vector, lambda x: F.coalesce(F.abs(x), F.lit(math.inf))))
+    The most crowded buckets each offer a pivot. A huge group of near copies thus needs no pairs.
+    """
+    offers = (
+        _members(nodes)
+        .groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.min_by("node", F.xxhash64("node")).alias("node"))
+        .where(F.col("size") > part_size)
+    )
+    chosen = offers.groupBy("node").agg(F.max("size").alias("size")).orderBy(F.desc("size"), "node")
+    pivots = nodes.join(F.broadcast(chosen.limit(_MOST_PIVOTS)), "node").toArrow()
+    pivots = pivots.sort_by([("size", "descending"), ("node", "ascending")]).combine_chunks()
+    if not len(pivots):
+        return nodes.withColumn("family", F.lit(None).cast("bigint"))
+    centres = [_units(pivots["vector"].chunk(0)[n : n + 1])[0] for n in range(len(pivots))]
+    labels = pivots["label"].to_pylist()
+    near = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
 
+    @F.arrow_udf("bigint")
+    def first_near_pivot(label: pa.Array, vectors: pa.Array) -> pa.Array:
+        family = np.full(len(vectors), -1)
+        for rows, units in _units_by_dimension(vectors):
+            own_labels = label.to_numpy(zero_copy_only=False)[rows]
+            for number, centre in reversed(list(enumerate(centres))):
+                if len(centre) == units.shape[1]:
+                    family[rows[(own_labels == labels[number]) & (units @ centre >= near)]] = number
+        return pa.array(family, mask=family < 0)
 
-def _unit(vector: Column) -> Column:
-    def divided(values: Column, divisor: Column) -> Column:
-        return let(divisor, lambda by: F.transform(values, lambda x: x / by))
+    return materialize(nodes.withColumn("family", first_near_pivot("label", "vector")))
 
-    # Scaling first keeps the squares of very large or small components within range.
-    scaled = divided(vector, _largest_magnitude(vector))
-    return let(scaled, lambda values: divided(values, F.sqrt(_dot(values, values))))
 
+def _in_cells(tiles: DataFrame, rows: int) -> GroupedData:
+    """Whole tiles in groups of a bounded size, given how many rows there are in all."""
+    cell = F.pmod(F.xxhash64(*_TILE_KEY), F.lit(rows // _ROWS_PER_CELL + 1))
+    return evenly_grouped(tiles.withColumn("cell", cell), "cell")
 
-def _buckets(nodes: DataFrame, *more: str) -> DataFrame:
-    placed = nodes.select("*", F.posexplode("signatures").alias("table", "code"))
-    return placed.select(F.struct("space", "table", "code").alias("bucket"), "node", *more)
 
+def _promising(nodes: DataFrame, hashing: SignHash, part_size: int) -> DataFrame:
+    """The members of tiles that have a candidate there."""
+    members, outside, inside = _members(nodes, "family", "signs"), F.col("outside"), F.col("inside")
+    crowded = materialize(bucket_census(members).where(outside + inside > part_size))
+    copies = F.zeroifnull(F.sum(F.ceil(outside / part_size) * (outside + 2 * inside)))
+    buckets, more_rows = crowded.agg(F.count("*"), copies).first()
+    if buckets <= _MOST_BROADCAST_BUCKETS:
+        members = members.join(F.broadcast(crowded), "bucket", "left")
+    else:
+        members = attach(members, crowded, "bucket")
+    tiles = with_fields(tiled(members, part_size), F.col("bucket")).drop("bucket")
 
-def _with_families(nodes: DataFrame, threshold: float, part_size: int) -> DataFrame:
-    """Add ``family``. Members of one lie within half the angle of a pivot, so all of them link.
+    def keep(cell: pa.Table) -> pa.Table:
+        wanted = np.zeros(len(cell), bool)
+        for rows, pairs in hashing.candidates(cell):
+            wanted[rows] = pairs.any(axis=1)
+        return cell.drop_columns(["cell", "task"]).filter(wanted)
 
-    Each crowded bucket offers a pivot. A huge group of near copies thus needs no comparisons.
-    """
-    members = _buckets(nodes).withColumn("lot", F.xxhash64("node"))
-    pivots = (
-        members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min_by("node", "lot").alias("pivot"))
-        .where(F.col("size") > part_size)
-    )
-    offers = (
-        attach(members, pivots, "bucket", "inner")
-        .groupBy("node")
-        .agg(F.min_by("pivot", F.struct(-F.col("size"), "pivot")).alias("pivot"))
-    )
-    offered = materialize(offers.join(nodes.select("node", "unit"), "node"))
-    centres = nodes.select(F.col("node").alias("pivot"), F.col("unit").alias("centre"))
-    near = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    accepted = attach(offered, centres, "pivot").where(_dot(F.col("unit"), F.col("centre")) >= near)
-    joined = nodes.join(accepted.select("node", "pivot"), "node", "left")
-    # A pivot may itself join another family, so its own is named by its complement.
-    return joined.withColumn("family", F.coalesce(F.bitwise_not("pivot"), "node")).drop("pivot")
+    cells = _in_cells(tiles, nodes.count() * hashing.tables + more_rows)
+    return materialize(cells.applyInArrow(keep, tiles.schema))
 
 
 def _local_roots(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric adjacency matrix, the first row that it reaches."""
     roots = np.arange(len(linked))
-    while True:
-        lowered = np.where(linked, roots, roots[:, None]).min(axis=1)
-        if (lowered == roots).all():
-            return roots
+    while ((lowered := np.where(linked, roots, roots[:, None]).min(axis=1)) < roots).any():
         roots = lowered[lowered]
+    return roots
 
 
-def _verify_tiles(threshold: float, rows: pa.Table) -> pa.Table:
-    """Per tile and linked vector: its ``root`` in the tile and the ``links`` that are new there.
+def _verified(promising: DataFrame, nodes: DataFrame, hashing: SignHash) -> DataFrame:
+    """Per tile and linked vector: its ``name``, and its ``root`` and ``links`` in that tile."""
 
-    A pair counts only in the first table where it collides, and so exactly once.
-    """
-    rows = rows.sort_by([("bucket", "ascending"), ("tile", "ascending")]).combine_chunks()
-    node, family, copies, part, table, diagonal = (
-        rows[name].to_numpy() for name in ("node", "family", "copies", "part", "table", "diagonal")
+    def verify(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("name").combine_chunks()
+        copies, roots, links = cell["copies"].to_numpy(), *np.zeros((2, len(cell)), np.int64)
+        for rows, pairs in hashing.candidates(cell):
+            units = _units(cell["vector"].chunk(0).take(rows))
+            linked = np.triu(pairs & (units @ units.T >= hashing.threshold))
+            linked |= linked.T
+            roots[rows], links[rows] = rows[_local_roots(linked)], linked @ copies[rows]
+        found = pa.table({"name": cell["name"], "root": cell["name"].take(roots), "links": links})
+        return found.filter(links > 0)
+
+    complete = promising.join(nodes.select("node", "name", "copies", "vector"), "node")
+    schema = nodes.selectExpr("name", "name AS root", "copies AS links").schema
+    return materialize(_in_cells(complete, promising.count()).applyInArrow(verify, schema))
+
+
+def _grouped(nodes: DataFrame, verified: DataFrame) -> DataFrame:
+    """Per distinct ``content``: its ``n_links`` and its ``component_id``."""
+    families = nodes.groupBy("family").agg(
+        F.sum("copies").alias("kin"), F.min("name").alias("head")
     )
-    found = [np.empty((3, 0), np.int64)]
-    for low, high in pairwise(run_offsets(rows["bucket"].to_numpy(), rows["tile"].to_numpy())):
-        tile = slice(low, high)
-        units, signatures = (
-            rows[name].chunk(0)[tile].flatten().to_numpy().reshape(high - low, -1)
-            for name in ("unit", "signatures")
-        )
-        linked = (units @ units.T >= threshold) & (family[tile] != family[tile, None])
-        if not diagonal[low]:
-            linked &= part[tile] != part[tile, None]
-        if not linked.any():
-            continue
-        for codes in signatures.T[: table[low]]:
-            linked &= codes != codes[:, None]
-        linked &= linked.T
-        result = np.stack([node[tile], node[tile][_local_roots(linked)], linked @ copies[tile]])
-        found.append(result[:, linked.any(axis=1)])
-    return pa.table(list(np.concatenate(found, axis=1)), ["node", "root", "links"])
-
-
-def _verified_links(nodes: DataFrame, threshold: float, part_size: int) -> DataFrame:
-    members = _buckets(nodes, "family")
-    census = bucket_census(members)
-    tile_rows = F.ceil(F.col("outside") / part_size) * (F.col("outside") + 2 * F.col("inside"))
-    cells = math.ceil((census.agg(F.sum(tile_rows)).first()[0] or 1) / _ROWS_PER_CELL)
+    # There is at most one family per pivot.
+    related = nodes.join(F.broadcast(materialize(families)), "family", "left")
+    roots = connected_components(verified.drop("links").union(related.select("name", "head")))
+    strangers = verified.groupBy("name.node").sum("links").toDF("node", "links")
     return (
-        tiled(members.withColumn("table", F.col("bucket.table")), census, part_size)
-        .join(nodes.select("node", "copies", "unit", "signatures"), "node")
-        .withColumn("cell", F.pmod(F.xxhash64("bucket", "tile"), F.lit(cells)))
-        .groupBy("cell")
-        .applyInArrow(
-            lambda rows: _verify_tiles(threshold, rows), "node bigint, root bigint, links bigint"
+        related.join(strangers, "node", "left")
+        .join(roots.select("node.node", "root"), "node", "left")
+        .select(
+            "content",
+            (F.coalesce("kin", "copies") - 1 + F.zeroifnull("links")).alias("n_links"),
+            F.coalesce("root", "name")["vec_id"].alias("component_id"),
         )
     )
 
@@ -192,40 +261,29 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
-    vector, label = F.col("embedding").cast("array<double>"), F.col("label")
-    is_usable = let(_largest_magnitude(vector), lambda top: (top > 0) & (top < math.inf))
+    vector, label = F.col("embedding"), F.col("label")
+    is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
+    is_usable = label.isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     content = F.struct(F.xxhash64(label, vector).alias("a"), F.xxhash64(vector, label).alias("b"))
-    rows = embeddings.select(
-        "vec_id",
-        F.when(label.isNotNull() & is_usable, content).alias("content"),
-        F.struct(label, F.size(vector).alias("dimension")).alias("space"),
-        vector.alias("vector"),
+    usable = embeddings.where(is_usable).select(
+        "vec_id", content.alias("content"), label, vector.alias("vector")
     )
-    distinct = materialize(
-        rows.where(F.col("content").isNotNull())
-        .groupBy("content", "space")
-        .agg(F.count("*").alias("copies"), _unit(F.first("vector")).alias("unit"))
+    largest_label = embeddings.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    hashing = SignHash.sized_for(largest_label, threshold, recall, seed)
+
+    # Names sort by id with nulls last, so the root of a component is the one to call it by.
+    name = F.struct(F.isnull("vec_id").alias("nameless"), "vec_id", "node")
+    distinct = (
+        usable.groupBy("content", "label")
+        .agg(F.min("vec_id"), F.count("*"), F.first("vector"))
+        .toDF("content", "label", "vec_id", "copies", "vector")
         .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"name": name, "dimension": F.size("vector")})
     )
-    largest_space = distinct.groupBy("space").count().agg(F.max("count")).first()[0] or 0
-    hashing = SignHash.sized_for(largest_space, threshold, recall, seed)
-    signed = materialize(distinct.withColumn("signatures", hashing.signatures(F.col("unit"))))
-    nodes = materialize(_with_families(signed, threshold, part_size))
-
-    verified = materialize(_verified_links(nodes, threshold, part_size))
-    kin = nodes.select("node", "family")
-    roots = connected_components(verified.select("node", "root").union(kin))
-    family_sizes = nodes.groupBy("family").agg(F.sum("copies").alias("relatives"))
-    strangers = verified.groupBy("node").agg(F.sum("links").alias("strangers"))
-    counted = attach(nodes.select("content", "node", "family"), family_sizes, "family")
-    counted = counted.join(strangers, "node", "left")
-
-    usable = rows.select("vec_id", "content").where(F.col("content").isNotNull())
-    unusable = rows.where(F.col("content").isNull()).select("vec_id")
-    members = attach(usable, counted, "content").unionByName(unusable, allowMissingColumns=True)
-    n_links = F.zeroifnull(F.col("relatives") - 1) + F.zeroifnull("strangers")
-    members = materialize(members.select("vec_id", "node", n_links.alias("n_links")))
-    kept = F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False))
-    return with_component_id(members, roots, "vec_id").select(
-        "vec_id", "n_links", "component_id", kept.alias("kept")
-    )
+    nodes = materialize(with_fields(distinct, hashing.hashed("vector")))
+    nodes = _with_families(nodes, threshold, part_size)
+    groups = _grouped(nodes, _verified(_promising(nodes, hashing, part_size), nodes, hashing))
+
+    linked = attach(usable.select("vec_id", "content"), groups, "content").drop("content")
+    alone = embeddings.where(~is_usable.eqNullSafe(True)).selectExpr("vec_id", "0L", "vec_id")
+    return linked.union(alone).withColumn("kept", F.expr("(vec_id = component_id) IS TRUE"))

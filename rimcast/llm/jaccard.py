@@ -125,7 +125,7 @@ def _open_members(members: DataFrame) -> DataFrame:
 
 def _remaining_pairs(members: DataFrame, census: DataFrame, part_size: int) -> DataFrame:
     """The pairs from different families that share a subset, or meet in two lists."""
-    tiles = materialize(tiled(members, census, part_size))
+    tiles = materialize(tiled(attach(members, census, "bucket", "inner"), part_size))
     meetings = (
         tiles.alias("a")
         .join(tiles.alias("b"), ["bucket", "tile"])
@@ -161,7 +161,7 @@ def _connect(sets: DataFrame, similarity: Similarity, boundary: int, part_size:
             .withColumn("family", F.coalesce("root", "node"))
             .drop("root", "leader")
         )
-        census = bucket_census(members)
+        census = materialize(bucket_census(members).where("outside > 0"))
         total = F.col("inside") + F.col("outside")
         open_pairs, open_members = census.select(
             F.sum(F.col("outside").cast("double") * total), F.sum(total)

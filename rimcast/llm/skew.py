@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rimcast.llm.expressions import constant, spare_name
-from rimcast.sources.folders import materialize
 
 # A key with more rows than this is hot, and is spread over one task for each so many.
 HOT_ROWS = 128
@@ -64,47 +63,42 @@ def _shuffle_tasks(rows: DataFrame) -> int:
 
 
 def bucket_census(members: DataFrame) -> DataFrame:
-    """The buckets whose members are not all of one ``family``.
+    """Per ``bucket``: its ``largest`` family, and the members ``inside`` and ``outside`` that.
 
-    Each has a unique ``number``, its ``largest`` family, and the members ``inside`` and ``outside``
-    that family counted.
+    A member whose ``family`` is null has no relatives.
     """
     families = members.groupBy("bucket", "family").count()
-    census = families.groupBy("bucket").agg(
-        F.max_by("family", "count").alias("largest"),
-        F.max("count").alias("inside"),
-        (F.sum("count") - F.max("count")).alias("outside"),
+    size = F.when(F.col("family").isNotNull(), F.col("count")).otherwise(0)
+    return families.groupBy("bucket").agg(
+        F.max_by("family", size).alias("largest"),
+        F.max(size).alias("inside"),
+        (F.sum("count") - F.max(size)).alias("outside"),
     )
-    mixed = census.where(F.col("outside") > 0)
-    return materialize(mixed.withColumn("number", F.monotonically_increasing_id()))
 
 
-def tiled(members: DataFrame, census: DataFrame, part_size: int) -> DataFrame:
-    """Deal the members (``bucket``, ``node``, ``family``) of mixed buckets into bounded tiles.
+def tiled(members: DataFrame, part_size: int) -> DataFrame:
+    """Deal members (``node``, ``family``), joined to their bucket's census, into bounded tiles.
 
     A bucket is cut into parts of about ``part_size``, and a ``tile`` holds two parts, or one if it
     is ``diagonal``. Two members meet in a tile if it is diagonal or their ``part`` differs. Members
     of different families meet exactly once. The parts of the largest family never meet each other,
-    so a huge family costs only as much as the strangers in its bucket. In the result, a bucket
-    goes by its number.
+    so a huge family costs only as much as the strangers in its bucket. A bucket whose census is
+    null is a single tile.
     """
     outside, inside, part, other = map(F.col, ("outside", "inside", "part", "other"))
     is_large = outside + inside > part_size
-    outer_parts = F.ceil(outside / part_size)
+    outer_parts = F.coalesce(F.ceil(outside / part_size), F.lit(1))
     inner_parts = F.when(is_large, F.ceil(inside / part_size)).otherwise(0)
     lot = F.xxhash64("node")
     own_part = F.when(
         is_large & (F.col("family") == F.col("largest")), outer_parts + F.pmod(lot, inner_parts)
     ).otherwise(F.pmod(lot, outer_parts))
     partners = outer_parts + F.when(part < outer_parts, inner_parts).otherwise(0)
+    tile = F.greatest(part, other) * outer_parts + F.least(part, other)
     return (
-        attach(members, census, "bucket", "inner")
-        .withColumns({"bucket": F.col("number"), "part": own_part})
+        members.where(outer_parts > 0)
+        .withColumn("part", own_part)
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .select(
-            *members.columns,
-            part,
-            (F.greatest(part, other) * outer_parts + F.least(part, other)).alias("tile"),
-            (part == other).alias("diagonal"),
-        )
+        .withColumns({"tile": tile, "diagonal": part == other})
+        .drop("largest", "inside", "outside", "other")
     )
