@@ -10,9 +10,12 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections.abc import Iterator
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +29,9 @@ from rimcast.sources.frames import stack
 
 MESSAGES_PER_CHAT = 256
 
+# The most messages of one conversation that go to the same task.
+_MESSAGES_PER_STRETCH = 2**16
+
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*")
 _ATTRIBUTION = re.compile(r"(wrote|writes|schrieb|a écrit|escribió) ?:\s*\Z")
 _SENTENCE_END = re.compile(r"[.!?]\s|[。！？]")
@@ -105,20 +111,42 @@ def _tour(tree: DataFrame) -> DataFrame:
     elders = ranked.selectExpr("siblings", "rank + 1 AS rank", "id AS elder")
     youngest = ranked.groupBy(F.col("parent").alias("id")).agg(F.max("id").alias("youngest"))
     entering = ranked.join(elders, ["siblings", "rank"], "left").selectExpr(
-        "id AS step", "coalesce(-elder, parent) AS before", "1L AS position", "1L AS depth"
+        "siblings.conv_id",
+        "id AS step",
+        "coalesce(-elder, parent) AS before",
+        "1L AS position",
+        "1L AS depth",
     )
     leaving = ranked.join(youngest, "id", "left").selectExpr(
-        "-id", "coalesce(-youngest, id)", "0L", "-1L"
+        "siblings.conv_id", "-id", "coalesce(-youngest, id)", "0L", "-1L"
     )
     return entering.union(leaving)
 
 
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Follow each step back for as long as the way stays inside its batch."""
+    for batch in batches:
+        sums = np.column_stack([batch["position"], batch["depth"]])
+        reached = np.arange(len(batch))
+        back = pc.index_in(batch["before"], batch["step"]).fill_null(-1).to_numpy()
+        while (moving := back[reached] >= 0).any():
+            earlier = back[reached[moving]]
+            sums[moving] += sums[earlier]
+            reached[moving] = reached[earlier]
+        columns = [batch["step"], batch["before"].take(reached), *sums.T]
+        yield pa.record_batch(columns, schema=batch.schema)
+
+
 def _places(tree: DataFrame) -> DataFrame:
     """Each ``id``'s ``position`` and ``depth``, summed along the tour by pointer doubling.
 
-    No step is pointed at twice, so a conversation of n messages takes log n evenly spread joins.
+    A conversation that lies in one batch is settled there. Any other, of n messages, takes log n
+    joins, which are even because no step is pointed at twice.
     """
-    finished, steps = [], materialize(_tour(tree))
+    message = F.abs("step")
+    tour = _tour(tree).repartition("conv_id", F.floor(message / _MESSAGES_PER_STRETCH))
+    tour = tour.drop("conv_id").sortWithinPartitions(message)
+    finished, steps = [], materialize(tour.mapInArrow(_shortened, tour.schema))
     while True:
         finished.append(steps.where(F.col("before").isNull()))
         pending = steps.where(F.col("before").isNotNull())

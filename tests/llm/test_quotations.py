@@ -10,7 +10,7 @@ import pytest
 from rimcast.llm.quotations import as_chats, link_quotations, parse_message
 from rimcast.llm.tables import SCHEMAS
 from rimcast.sources.frames import small_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, configured
 from tests.llm.corpus import prose, with_clashing_columns
 
 
@@ -44,7 +44,8 @@ def test_a_rewrapped_and_recased_sentence_keeps_its_hash():
     assert set(own) & {passage for passage, *_ in quotes}
 
 
-def test_random_threads_are_rebuilt_in_depth_first_order(spark):
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_random_threads_are_rebuilt_in_depth_first_order(spark, batch_rows):
     chance, rows, expected = random.Random(7), [], []
     for conv_id, size in enumerate([1, 2, 9, 70]):
         # Every conversation has the same wording, and still no link may cross into another.
@@ -64,7 +65,8 @@ def test_random_threads_are_rebuilt_in_depth_first_order(spark):
         for position, (turn, depth) in enumerate(walk(None, 0)):
             expected.append((conv_id, turn, own[turn], parents[turn], position, depth))
     chance.shuffle(rows)
-    linked = link_quotations(messages(spark, rows))
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        linked = link_quotations(messages(spark, rows))
     columns = ["conv_id", "turn", "text", "parent_turn", "position", "depth"]
     assert_rows(linked.select(columns), expected)
 
