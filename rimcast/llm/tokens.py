@@ -6,7 +6,6 @@ loaders map into memory: ``numpy.frombuffer(ids, ID)`` reads them.
 
 from __future__ import annotations
 
-import codecs
 import json
 import os
 import re
@@ -31,7 +30,7 @@ _CACHE_BYTES = 48 * 2**20
 _NOTHING = pa.array([], pa.binary())
 
 # Most chunks are one word of Latin letters, which the splitter would leave as it is.
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LATIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏ]+\z"
 
 
 def _byte_spellings() -> str:
@@ -44,6 +43,12 @@ def _byte_spellings() -> str:
 BYTE_SPELLINGS = _byte_spellings()
 
 
+def _spelled(values: pa.Array) -> pa.Array:
+    data, offsets = bytes_and_offsets(values)
+    utf8, starts = bytes_and_offsets(pa.array(list(BYTE_SPELLINGS)).take(data))
+    return binaries(utf8, starts[offsets]).cast(pa.string())
+
+
 def _sure_borders() -> np.ndarray:
     """For two neighbouring bytes, whether byte-level splitting parts them in every context."""
     letters = list(string.ascii_letters.encode())
@@ -128,20 +133,21 @@ class TextEncoder:
         places[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
         new = chunks.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_chunks(new)])
+        return self._known_ids.take(places)
 
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        texts = chunks.cast(pa.string())
+        is_word = pc.match_substring_regex(texts, _LATIN_WORD)
+        inputs = pc.if_else(is_word, _spelled(chunks), texts).to_numpy(zero_copy_only=False)
         ids, offsets = [], [0]
-        for chunk in new.to_numpy(zero_copy_only=False):
-            ids += self._encode_chunk(chunk)
+        for text, plain in zip(inputs, is_word.to_numpy(zero_copy_only=False), strict=True):
+            ids += self._encode_word(text) if plain else self._split_and_encode(text)
             offsets.append(len(ids))
-        new_ids = binaries(np.array(ids, ID), np.array(offsets))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        return self._known_ids.take(places)
+        return binaries(np.array(ids, ID), np.array(offsets))
 
-    def _encode_chunk(self, chunk: bytes) -> list[int]:
-        text = chunk.decode()
-        if _LATIN_WORD.fullmatch(text):
-            return self._encode_word(codecs.charmap_decode(chunk, "strict", BYTE_SPELLINGS)[0])
+    def _split_and_encode(self, text: str) -> list[int]:
         ids = []
         for stretch in self._added_pattern.split(text):
             if stretch in self._added:
