@@ -217,6 +217,7 @@ def one_of_each_group(
     key = spare_name(docs, "identity")
     identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(text_or_empty("text")))
     groups = similar_documents(docs.select(identity.alias("doc_id"), "text"), width, threshold)
-    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key))
-    distinct = docs.withColumn(key, identity).dropDuplicates([key])
-    return distinct.join(firsts.distinct(), key, "semi").drop(key)
+    firsts = groups.selectExpr(f"string(component_id) AS {key}").distinct()
+    # With a flat key the join reuses the partitioning that removed the repeats.
+    distinct = docs.withColumn(key, identity.cast("string")).dropDuplicates([key])
+    return distinct.join(firsts, key, "semi").drop(key)
