@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from rimcast.functions.columns import quoted
 from rimcast.llm.expressions import let, spare_name, text_or_empty
 from rimcast.llm.skew import attach
-from rimcast.sources.folders import children, is_finished
+from rimcast.sources.folders import children, is_finished, new_work_folder
+from rimcast.sources.frames import store
 
 PLACEHOLDER = "[SECRET]"
 
@@ -121,26 +122,34 @@ class BlobLedger:
 
     def entries(self) -> DataFrame:
         """Per blob and run: the ``rules`` that were applied and their ``findings``."""
-        runs = [f"{self.folder}/{name}" for name in children(self.spark, self.folder)]
-        finished = [run for run in runs if is_finished(self.spark, run)]
-        return self.spark.read.schema(_ENTRY).parquet(*finished)
+        return self.spark.read.schema(_ENTRY).parquet(*self._runs())
 
-    def update(
+    def due(
         self, versions: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text"
     ) -> DataFrame:
-        """Scan the pairs of blob and rule version that are new, and return the entries added.
+        """Each ``blob`` that some rule version has not seen, with its ``text`` and those ``rules``.
 
         Each task drops its own copies of a blob before the shuffle, so a hot blob costs nothing.
+        A later run first settles by addresses alone what is due. If that list is small enough for
+        Spark to broadcast, no other text is shuffled at all.
         """
         content = text_or_empty(text)
         blobs = versions.select(blob_address(content).alias("blob"), content.alias("text"))
+        every_rule = F.lit([rule.version for rule in rules])
+        if not self._runs():
+            return blobs.dropDuplicates(["blob"]).withColumn("rules", every_rule)
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("seen"))
-        unseen = F.array_except(
-            F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array())
-        )
-        due = blobs.dropDuplicates(["blob"]).join(seen, "blob", "left").withColumn("rules", unseen)
+        unseen = F.array_except(every_rule, F.coalesce("seen", F.array())).alias("rules")
+        pairs = blobs.select("blob").distinct().join(seen, "blob", "left").select("blob", unseen)
+        pairs = store(pairs.where(F.size("rules") > 0), new_work_folder(self.spark, "due-blobs"))
+        return blobs.dropDuplicates(["blob"]).join(pairs, "blob", "semi").join(pairs, "blob")
+
+    def update(
+        self, versions: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text"
+    ) -> DataFrame:
+        """Scan the pairs of blob and rule version that are new, and return the entries added."""
         run = f"{self.folder}/run-{uuid.uuid4().hex}"
-        _scan(due.where(F.size("rules") > 0), rules).write.parquet(run)
+        _scan(self.due(versions, rules, text), rules).write.parquet(run)
         return self.spark.read.schema(_ENTRY).parquet(run)
 
     def secrets(self, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -159,6 +168,10 @@ class BlobLedger:
         )
         return found.where(F.col("place") > 0).groupBy("blob").agg(secrets.alias("secrets"))
 
+    def _runs(self) -> list[str]:
+        runs = [f"{self.folder}/{name}" for name in children(self.spark, self.folder)]
+        return [run for run in runs if is_finished(self.spark, run)]
+
 
 def find_secrets(
     versions: DataFrame, ledger: BlobLedger, rules: Sequence[Rule] = RULES, text: str = "text"

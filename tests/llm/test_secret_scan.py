@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rimcast.llm import queries
 from rimcast.llm.secret_scan import BASE_RULES, BlobLedger, find_secrets, redacted
 from rimcast.sources.frames import small_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, configured, final_plan
 from tests.llm.corpus import (
     data_folder,
     documents,
@@ -84,6 +84,16 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
     assert_rows(leaks(BASE_RULES), [*everywhere, ("d", 1, ["access", "hex"])])
 
 
+def test_texts_that_are_not_due_are_dropped_before_the_shuffle(spark, tmp_path):
+    ledger, known = BlobLedger(spark, str(tmp_path)), [("a", n, f"text {n}") for n in range(50)]
+    ledger.update(history(spark, known))
+    later = history(spark, [*known, ("b", 1, HEX), ("c", 1, HEX)])
+    plan = final_plan(ledger.due(later))
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(ledger.due(later).select("text"), [(HEX,)])
+
+
 def test_a_run_that_stopped_is_scanned_again(spark, tmp_path):
     ledger, versions = BlobLedger(spark, str(tmp_path)), history(spark, [("a", 1, HEX)])
     ledger.update(versions)
