@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.operators.quality import REPEATED, check_box_scores, column_census
@@ -13,8 +13,10 @@ from rimcast.operators.result_lines import accepted_games, parse_lines, rejected
 from rimcast.parallel import side_by_side
 from rimcast.sources.csv_files import write_csv
 from rimcast.sources.folders import materialize
-from rimcast.sources.frames import stack, store
-from rimcast.sources.tables import Tables
+from rimcast.sources.frames import stack, store, write_tables
+from rimcast.sources.published import read_published
+from rimcast.sources.schemas import SCHEMAS
+from rimcast.sources.tables import FREE_TEXT_TABLES, Tables
 
 # The tables that each snapshot publishes anew, and all that scoring needs.
 REPUBLISHED_TABLES = ("regular_games", "conf_games", "tourney_entries")
@@ -42,6 +44,31 @@ def validate_box_scores(games: DataFrame, output: str) -> DataFrame:
     )
 
 
+def import_files(
+    spark: SparkSession,
+    files: Mapping[str, Sequence[str]],
+    headings: Mapping[str, str],
+    output: str,
+    multiline: bool = False,
+) -> dict[str, DataFrame]:
+    """Turn each table's CSV ``files`` into a typed table, so that ``output`` is an input folder.
+
+    Every file is read by its own header, with ``headings`` naming the column behind a heading, and
+    every row keeps its ``source_file``. All headers are checked before any table of an earlier
+    import is replaced. Returns the tables as they were written.
+    """
+    if unknown := sorted(set(files) - set(SCHEMAS)):
+        raise ValueError(f"there is no table called {', '.join(unknown)}")
+
+    def read(name: str) -> tuple[str, DataFrame]:
+        has_breaks = multiline or name in FREE_TEXT_TABLES
+        rows = read_published(spark, files[name], SCHEMAS[name], headings, has_breaks)
+        return f"{name}.parquet", rows
+
+    write_tables(dict(side_by_side(spark, read, files)), output)
+    return {name: spark.read.parquet(f"{output}/{name}.parquet") for name in files}
+
+
 def publish_snapshots(tables: Tables, base_folder: str, newer_folder: str) -> None:
     """Write the scoring inputs as two CSV folders: the base snapshot and what was reissued."""
     base = tables.base_snapshot()

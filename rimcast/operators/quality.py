@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rimcast.functions.boxscore import SHOOTING_RATES, WINNER_VENUE_INDEX, total
-from rimcast.functions.columns import names_where, quoted
+from rimcast.functions.columns import name_at, names_where, quoted
 from rimcast.operators.matchups import TOURNAMENT, attach_sides, entrants
 from rimcast.operators.profiles import TEAM_SEASON, side_rows
 from rimcast.sources.frames import stack
@@ -177,3 +177,28 @@ def column_census(rows: DataFrame) -> DataFrame:
 
     columns = F.array(*[census(name, kind) for name, kind in rows.dtypes])
     return rows.agg(columns.alias("columns")).select(F.inline("columns"))
+
+
+def value_census(rows: DataFrame, group: str) -> DataFrame:
+    """Per ``group`` and other column: rows, nulls, exactly distinct values and an integer's mean.
+
+    The table is scanned once, and equal values are counted before they are shuffled.
+    """
+    kinds = {name: kind for name, kind in rows.dtypes if name != group}
+    integers = [place for place, kind in enumerate(kinds.values()) if kind in ("int", "bigint")]
+    cells = F.array(*[F.col(quoted(name)).cast("string") for name in kinds])
+    cell, copies = F.col("cell"), F.col("count")
+    number = F.when(F.col("place").isin(integers), cell.try_cast("decimal(19, 0)"))
+    known = F.sum(F.when(cell.isNotNull(), copies).otherwise(0))
+    return (
+        rows.select(group, F.posexplode(cells).alias("place", "cell"))
+        .groupBy(group, "place", "cell")
+        .count()
+        .groupBy(group, name_at(list(kinds), F.col("place")).alias("column_name"))
+        .agg(
+            F.sum(copies).alias("row_count"),
+            (F.sum(copies) - known).alias("null_count"),
+            F.count(cell).alias("distinct_count"),
+            F.try_divide(F.sum(number * copies).cast("double"), known).alias("number_mean"),
+        )
+    )
