@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from rimcast.jobs.history import History
 from rimcast.jobs.score import PAST_SEASONS, forecast, model_before
 from rimcast.models.training import WinModel
-from rimcast.operators import metrics, probabilities
-from rimcast.operators.matchups import labelled_games, matchup_seeds, swap_sides
+from rimcast.operators import drift, metrics, probabilities
+from rimcast.operators.matchups import labelled_games, matchup_seeds, parse_matchups, swap_sides
 from rimcast.parallel import side_by_side
 from rimcast.sources.frames import stack
+from rimcast.sources.schemas import COMING_STAGE
 
 
 def backtest(history: History, seasons: Sequence[int] = PAST_SEASONS) -> DataFrame:
@@ -60,3 +61,15 @@ def orientation_gaps(model: WinModel, matchups: DataFrame, sheets: DataFrame) ->
         F.max(F.abs(gap)).alias("widest_gap"),
         F.count_if((F.col("asked") > 0.5) == (F.col("pred") > 0.5)).alias("flipped"),
     )
+
+
+def candidate_drift(
+    history: History,
+    first: str = drift.FIRST_DIFFERENCE,
+    last: str = drift.LAST_DIFFERENCE,
+    stage: int = COMING_STAGE,
+) -> DataFrame:
+    """Compare a stage's candidates with the training games in the predictors of a named range."""
+    candidates = parse_matchups(history.tables["candidate_matchups"].where(F.col("stage") == stage))
+    features = history.features(candidates, entered_only=True)
+    return drift.predictor_drift(history.frame, features, first, last)
