@@ -72,7 +72,7 @@ def refit_on_top_features(
     narrow = (folds or history.train).restricted_to(chosen)
     if folds:
         tunings = side_by_side(spark, lambda learner: tune(learner, narrow), learners)
-        _report_tuning(tunings, output)
+        report_tuning(tunings, output)
         models = [tuning.model for tuning in tunings]
     else:
         models = side_by_side(spark, lambda learner: learner.fit(narrow), learners)
@@ -98,7 +98,7 @@ def _report_tests(tested: DataFrame, output: str) -> DataFrame:
     return store(metrics.classification_metrics(tested, ["model"]), f"{output}/test_metrics")
 
 
-def _report_tuning(tunings: Sequence[Tuning], output: str) -> DataFrame:
+def report_tuning(tunings: Sequence[Tuning], output: str) -> DataFrame:
     """Write ``resample_metrics`` and ``tuning_results`` under ``output``; returns the latter."""
     per_resample = (t.per_resample.withColumn("description", t.description()) for t in tunings)
     per_setting = (t.results().withColumn("description", t.description()) for t in tunings)
@@ -109,7 +109,7 @@ def _report_tuning(tunings: Sequence[Tuning], output: str) -> DataFrame:
 def _bootstrap_tuned(history: History, learner: Learner, output: str) -> WinModel:
     """Tune on bootstrap samples, and write the search's and the test games' reports."""
     tuning = tune(learner, history.train.bootstrapped())
-    _report_tuning([tuning], output)
+    report_tuning([tuning], output)
     tested = predictions({learner.name: tuning.model}, history.test())
     _report_tests(store(tested, f"{output}/test_predictions"), output)
     return tuning.model
@@ -154,7 +154,7 @@ def train_and_save(
     write_table(explain.tree_importance(spark, tree), f"{reports}/tree_importance")
     write_table(explain.tree_nodes(tree, history.train), f"{reports}/tree_nodes")
 
-    settings = _report_tuning(list(tunings.values()), reports)
+    settings = report_tuning(list(tunings.values()), reports)
     per_fold = stack(tuning.per_resample for tuning in tunings.values())
     spread = store(comparison.model_comparison(per_fold), f"{reports}/model_comparison")
     tested = store(predictions(models, history.test()), f"{reports}/test_predictions")

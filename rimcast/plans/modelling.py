@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimcast.jobs import train
+from rimcast.jobs import selection, train
 from rimcast.jobs.cross_validate import out_of_fold_predictions
 from rimcast.jobs.history import History
 from rimcast.models import explain
@@ -144,6 +144,20 @@ def top_feature_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("model", *_OUTCOME, "pred", "feature_count")
 
 
+def select_and_tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole feature-selection job; one row for each setting of its three tuned models."""
+    folder = new_work_folder(spark, "selection")
+    history = _history(spark, data_dir)
+    return selection.select_and_tune(history, folder, RandomForest(), GradientBoosting())
+
+
+def selected_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned forest's top 40 features, as it and the forest refitted to them rank them."""
+    forest, games = RandomForest(), _history(spark, data_dir).train
+    tunings = selection.tune_on_top_features(games, forest, {selection.TOP_FOREST: forest})
+    return selection.feature_report(spark, tunings)
+
+
 def save_and_restore_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every game's probability from two models, before they were saved and after restoring them."""
     history, folder = _history(spark, data_dir), new_work_folder(spark, "models")
