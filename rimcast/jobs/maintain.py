@@ -38,6 +38,13 @@ class StoredGames:
         """The games that stand, each with the id of its deciding correction, if any."""
         return standing_games(self.table.read())
 
+    def corrected_since(self, version: int) -> DataFrame:
+        """The games corrected after a version of the table, both as they stood and as they stand."""
+        then, now = self.table.read(before=version + 1), self.table.read()
+        stamp = ["game_id", "correction_id"]
+        corrected = now.select(stamp).dropna().join(then, stamp, "anti").select("game_id")
+        return standing_games(then.unionByName(now)).join(corrected, "game_id", "semi")
+
 
 class StoredSeasonStats:
     """Stored team-season statistics that take in added games without reading the earlier ones.

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rimcast.jobs import audit, export, score
 from rimcast.jobs.history import History
+from rimcast.jobs.rescore import StoredForecasts
 from rimcast.jobs.train import fit_untuned
 from rimcast.models.ensembles import GradientBoosting
 from rimcast.models.logistic import LogisticRegression
 from rimcast.models.store import save_models
+from rimcast.models.training import TrainingSet
 from rimcast.operators.matchups import parse_matchups
 from rimcast.sources.folders import new_work_folder
 from rimcast.sources.tables import Tables
@@ -27,6 +29,22 @@ def score_and_export_submissions(spark: SparkSession, data_dir: str) -> DataFram
     return score.score_and_export(tables, f"{folder}/models", folder)
 
 
+def rescore_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coming matchups' stored probabilities, before and after all game corrections."""
+    tables, folder = Tables(spark, data_dir), new_work_folder(spark, "rescoring")
+    models = fit_untuned([LogisticRegression()], TrainingSet.of(History(tables).frame))
+    save_models(spark, models, f"{folder}/models")
+    stored = StoredForecasts(tables, f"{folder}/models", folder)
+    stored.create()
+    stored.correct(tables["game_corrections"])
+    return stored.read()
+
+
+def scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the coming matchups differ from the training games in each profile difference."""
+    return audit.candidate_drift(History(Tables(spark, data_dir)))
+
+
 def score_past_tournaments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A probability for every pairing of the 2014 to 2017 tournaments, from earlier seasons."""
     folder = new_work_folder(spark, "past-tournaments")
