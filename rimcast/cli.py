@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rimcast.jobs import ingest, score
+from rimcast.jobs import audit, ingest, score
 from rimcast.jobs.cross_validate import out_of_fold_predictions
 from rimcast.jobs.history import History
 from rimcast.jobs.maintain import StoredGames, StoredSeasonStats
-from rimcast.jobs.train import LEARNERS, train_and_save
+from rimcast.jobs.rescore import StoredForecasts
+from rimcast.jobs.selection import select_and_tune
+from rimcast.jobs.train import LEARNERS, TREE_LEARNERS, train_and_save
 from rimcast.models.logistic import LogisticRegression
 from rimcast.models.store import load_models
+from rimcast.operators.drift import FIRST_DIFFERENCE, LAST_DIFFERENCE
 from rimcast.plans.catalog import QUERIES
 from rimcast.session import build_session
 from rimcast.sources.frames import store
@@ -48,6 +52,17 @@ def _train(tables: Tables, options: Namespace) -> None:
     train_and_save(tables, options.output, learners, options.thorough).show(truncate=False)
 
 
+def _select(tables: Tables, options: Namespace) -> None:
+    """Choose the 40 best features with a tuned forest, and tune two models on them."""
+    summary = select_and_tune(History(tables), f"{options.output}/selection", *TREE_LEARNERS)
+    summary.where("best").show()
+
+
+def _drift(tables: Tables, options: Namespace) -> None:
+    """Report how far the coming matchups differ from the training games."""
+    store(audit.candidate_drift(History(tables), *options.columns), f"{options.output}/drift")
+
+
 def _score(tables: Tables, options: Namespace) -> None:
     """Score candidate matchups with saved models, and write submissions and a report."""
     score.score_and_export(
@@ -55,6 +70,13 @@ def _score(tables: Tables, options: Namespace) -> None:
     )
 
 
+def _rescore(tables: Tables, options: Namespace) -> None:
+    """Merge corrections into the stored games, and renew the probabilities that they affect."""
+    stored = StoredForecasts(tables, options.models, options.output)
+    stored.create()
+    stored.correct(tables["game_corrections"])
+
+
 def _score_past(tables: Tables, options: Namespace) -> None:
     """Write a submission for every pairing of past tournaments."""
     score.score_past_tournaments(tables, options.output, options.seasons, options.single_file)
@@ -77,6 +99,14 @@ def _ingest(tables: Tables, options: Namespace) -> None:
     ingest.ingest_result_lines(read_lines(tables.spark, tables.folders), options.output)
 
 
+def _import(tables: Tables, options: Namespace) -> None:
+    """Turn a publisher's CSV files, which lie in the first input folder, into typed tables."""
+    files = defaultdict(list)
+    for name, path in options.file:
+        files[name].append(f"{tables.folders[0]}/{path}")
+    ingest.import_files(tables.spark, files, dict(options.heading), options.output)
+
+
 def _validate(tables: Tables, options: Namespace) -> None:
     """Separate sound box scores from suspect ones."""
     broken = ingest.validate_box_scores(tables["regular_games"], options.output)
@@ -159,8 +189,13 @@ def _parser() -> ArgumentParser:
     train = command("train", _train)
     train.add_argument("--learners", nargs="+", choices=names, default=names)
     train.add_argument("--thorough", action="store_true", help="also tune the top-feature refits")
+    command("select", _select)
+    command("drift", _drift).add_argument(
+        "--columns", nargs=2, default=(FIRST_DIFFERENCE, LAST_DIFFERENCE), metavar=("FIRST", "LAST")
+    )
     coming, past = command("score", _score), command("score-past", _score_past)
-    coming.add_argument("--models", required=True, help="the models folder that train wrote")
+    for scorer in (coming, command("rescore", _rescore)):
+        scorer.add_argument("--models", required=True, help="the models folder that train wrote")
     coming.add_argument("--stage", type=int, default=COMING_STAGE)
     past.add_argument("--seasons", nargs="+", type=int, default=score.PAST_SEASONS)
     for scorer in (coming, past):
@@ -168,6 +203,9 @@ def _parser() -> ArgumentParser:
     command("pick", _pick).add_argument("--season", type=int, default=score.COMING_SEASON)
     command("cross-validate", _cross_validate)
     command("ingest", _ingest)
+    importer, pairs = command("import", _import), {"nargs": 2, "action": "append"}
+    importer.add_argument("--file", **pairs, required=True, metavar=("TABLE", "FILE"))
+    importer.add_argument("--heading", **pairs, default=[], metavar=("HEADING", "COLUMN"))
     command("validate", _validate)
     command("correct", _correct)
     command("refresh", _refresh).add_argument("--snapshot", type=int, default=BASE_SNAPSHOT + 1)

@@ -124,12 +124,16 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
         assert _same(got, wanted), f"{got} instead of {wanted}"
 
 
-def run_sql(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
-    """The result of a named SQL statement over the tables in a folder."""
+def run_statement(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+    """The result of an SQL statement over the tables in a folder."""
     database = duckdb.connect()
     for source in SCHEMAS:
         database.read_parquet(f"{data_dir}/{source}.parquet").create_view(source)
-    return database.sql(sql.statement(name))
+    return database.sql(statement)
+
+
+def run_sql(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+    return run_statement(sql.statement(name), data_dir)
 
 
 def assert_matches_sql(frame: DataFrame, name: str, data_dir: str) -> None:
