@@ -4,12 +4,16 @@ Lines that begin with ``>`` are quotes, nested by their number of marks. Passage
 normalising, so a quote still finds its original when it is rewrapped, recased or cut down to some
 sentences. A message answers the one that it quotes most directly, and a conversation is then laid
 out like a threaded mailbox: every message is followed by the replies to it.
+
+A conversation of bounded size is shuffled once, and its quotes meet their originals within a task.
+A larger one is spread over all tasks and linked by distributed joins, with the same result.
 """
 
 from __future__ import annotations
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -19,17 +23,22 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rimcast.llm.batches import per_slice
-from rimcast.llm.expressions import text_or_empty, with_fields
+from rimcast.llm.expressions import let, text_or_empty, with_fields
 from rimcast.llm.skew import attach
 from rimcast.operators.ordering import number_rows
-from rimcast.sources.folders import materialize
-from rimcast.sources.frames import stack
+from rimcast.sources.folders import materialize, new_work_folder
+from rimcast.sources.frames import stack, store
 
 MESSAGES_PER_CHAT = 256
 
-# The most messages of one conversation that go to the same task.
+# The largest conversation that one task takes whole, and what a message weighs beside its text.
+CONVERSATION_BYTES = 2**20
+_MESSAGE_BYTES = 64
+
+# The most messages of a larger conversation that go to the same task.
 _MESSAGES_PER_STRETCH = 2**16
 
 _QUOTE_MARKS = re.compile(r"(?: {0,3}>)*")
@@ -39,6 +48,9 @@ _WORD = re.compile(r"\w+")
 
 _QUOTE = pa.struct({"passage": pa.int64(), "level": pa.int32(), "length": pa.int32()})
 _PARSED = pa.struct({"text": pa.string(), "own": pa.list_(pa.int64()), "quotes": pa.list_(_QUOTE)})
+_LINKED = pa.struct(
+    {"text": pa.string(), **dict.fromkeys(["parent", "sources", "position", "depth"], pa.int64())}
+)
 
 
 def _passages(lines: list[str]) -> dict[int, int]:
@@ -78,6 +90,52 @@ def parse_message(text: str) -> tuple[str, list[int], list[tuple[int, int, int]]
     return "\n".join(filter(None, stretches)), sorted(own), sorted(quotes)
 
 
+def _thread(texts: list[str]) -> list[tuple]:
+    """For each text of one conversation, in turn order, the fields of ``_LINKED``."""
+    originals, replies, linked = {}, defaultdict(list), []
+    for number, (text, own, quotes) in enumerate(map(parse_message, texts)):
+        claims = {}
+        for passage, level, length in quotes:
+            if (source := originals.get(passage)) is not None:
+                nearness, quoted, _ = claims.get(source, (-level, 0, source))
+                claims[source] = max(nearness, -level), quoted + length, source
+        parent = max(claims, key=claims.get, default=None)
+        replies[parent].append(number)
+        linked.append((text, parent, len(claims)))
+        for passage in own:
+            originals.setdefault(passage, number)
+
+    waiting = [(number, 0) for number in reversed(replies[None])]
+    for position in range(len(texts)):
+        number, depth = waiting.pop()
+        linked[number] += position, depth
+        waiting += [(reply, depth + 1) for reply in reversed(replies[number])]
+    return linked
+
+
+def _linked_within_tasks(messages: DataFrame) -> DataFrame:
+    """A row for each conversation of bounded size, with the list of its ``linked`` messages."""
+
+    @F.arrow_udf(from_arrow_type(pa.list_(_LINKED)))
+    def threads(conversations: pa.Array) -> pa.Array:
+        return pa.array((_thread(texts.as_py()) for texts in conversations), pa.list_(_LINKED))
+
+    in_order = F.sort_array(F.collect_set(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    return (
+        messages.repartition("conv_id")
+        .groupBy("conv_id")
+        .agg(in_order.alias("sent"))
+        .select("conv_id", "sent.turn", "sent.role", threads("sent.text").alias("linked"))
+        .selectExpr(
+            "conv_id",
+            """transform(linked, (own, n) -> struct(
+                turn[n] AS turn, role[n] AS role, own.text AS text, turn[own.parent] AS parent_turn,
+                own.sources AS sources, own.position AS position, own.depth AS depth
+            )) AS linked""",
+        )
+    )
+
+
 def _parents(messages: DataFrame) -> DataFrame:
     """For each ``id`` whose quotes have earlier originals: its ``parent``, and all ``sources``."""
     key = F.struct("conv_id", "passage").alias("key")
@@ -166,19 +224,9 @@ def _places(tree: DataFrame) -> DataFrame:
         )
 
 
-def link_quotations(messages: DataFrame) -> DataFrame:
-    """Strip the quotes of messages (``conv_id``, ``turn``, ``role``, ``text``) and order them.
-
-    Adds ``parent_turn``, the number of earlier messages quoted (``sources``), and ``position`` and
-    ``depth`` in the conversation, from 0. A passage's original is its first unquoted use in the
-    conversation. The parent is the source quoted at the shallowest level; ties go to the one quoted
-    at greater length, then to the later. A message with no such source answers nothing and keeps
-    its turn order. Texts are read whole, and a null text is empty. Repeated rows count once, while
-    different messages of one turn all stay, ordered by role and text. Null turns come last, and
-    null ids form one conversation. Other columns are ignored, and no rows give no rows.
-    """
-    columns = ["conv_id", "turn", "role", "text"]
-    distinct = messages.select(*columns[:-1], text_or_empty("text").alias("text")).distinct()
+def _linked_across_tasks(messages: DataFrame) -> DataFrame:
+    """Link conversations of any size, without ever gathering one."""
+    columns, distinct = messages.columns, messages.distinct()
     numbered = number_rows(distinct, ["conv_id", F.asc_nulls_last("turn"), "role", "text"], "id")
     parts = per_slice(
         lambda texts: pa.array(map(parse_message, texts.to_pylist()), _PARSED),
@@ -193,18 +241,81 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     )
 
 
+def _by_size(messages: DataFrame, conversation_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """The messages of the conversations that fit a task, and those of the others if there are any."""
+    messages = messages.select("conv_id", "turn", "role", text_or_empty("text").alias("text"))
+    keyed = messages.withColumn("key", F.xxhash64("conv_id"))
+    weight = F.sum(F.octet_length("text").cast("bigint") + _MESSAGE_BYTES).alias("bytes")
+    large = keyed.groupBy("key").agg(weight).where(F.col("bytes") > conversation_bytes)
+    # Spark knows the size of a stored table, and broadcasts it only if that is small.
+    large = store(large, new_work_folder(messages.sparkSession, "large-conversations"))
+    if large.isEmpty():
+        return messages, None
+    weighed, fits = attach(keyed, large, "key"), F.isnull("bytes")
+    return weighed.where(fits).drop(*large.columns), weighed.where(~fits).drop(*large.columns)
+
+
+def link_quotations(messages: DataFrame, conversation_bytes: int = CONVERSATION_BYTES) -> DataFrame:
+    """Strip the quotes of messages (``conv_id``, ``turn``, ``role``, ``text``) and order them.
+
+    Adds ``parent_turn``, the number of earlier messages quoted (``sources``), and ``position`` and
+    ``depth`` in the conversation, from 0. A passage's original is its first unquoted use in the
+    conversation. The parent is the source quoted at the shallowest level; ties go to the one quoted
+    at greater length, then to the later. A message with no such source answers nothing and keeps
+    its turn order. Texts are read whole, and a null text is empty. Repeated rows count once, while
+    different messages of one turn all stay, ordered by role and text. Null turns come last, and
+    null ids form one conversation. Other columns are ignored, and no rows give no rows.
+    ``conversation_bytes`` bounds what one task takes whole, and never changes the result.
+    """
+    small, large = _by_size(messages, conversation_bytes)
+    linked = _linked_within_tasks(small).select("conv_id", F.inline("linked"))
+    return linked if large is None else linked.unionByName(_linked_across_tasks(large))
+
+
+def _chat_message(linked: Column) -> Column:
+    names = ("position", "turn", "parent_turn", "depth", "role")
+    return F.struct(*[linked[name].alias(name) for name in names], linked["text"].alias("content"))
+
+
 def as_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT) -> DataFrame:
     """Gather linked messages into chats, each with its list of ``messages`` in reply order.
 
     A longer conversation continues in further rows, numbered by ``part`` from 0, so that no row
     grows without bound and no message is lost.
     """
-    message = F.struct(
-        "position", "turn", "parent_turn", "depth", "role", F.col("text").alias("content")
-    )
+    message = _chat_message(F.struct(*linked.columns))
     part = F.floor(F.col("position") / messages_per_chat).alias("part")
     return linked.groupBy("conv_id", part).agg(
         F.count("*").alias("n_messages"),
         F.count_if(F.col("sources") > 0).alias("n_replies"),
         F.sort_array(F.collect_list(message)).alias("messages"),
     )
+
+
+def format_chats(
+    messages: DataFrame,
+    messages_per_chat: int = MESSAGES_PER_CHAT,
+    conversation_bytes: int = CONVERSATION_BYTES,
+) -> DataFrame:
+    """``as_chats`` of ``link_quotations``, without shuffling what already lies by conversation."""
+
+    def cut(ordered: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(ordered), F.lit(messages_per_chat))
+        return F.transform(starts, lambda start: F.slice(ordered, start, messages_per_chat))
+
+    small, large = _by_size(messages, conversation_bytes)
+    parts = F.posexplode(let(F.sort_array(F.transform("linked", _chat_message)), cut))
+    chats = (
+        _linked_within_tasks(small)
+        .select("conv_id", parts.alias("part", "messages"))
+        .selectExpr(
+            "conv_id",
+            "bigint(part) AS part",
+            "bigint(size(messages)) AS n_messages",
+            "bigint(size(array_remove(messages.depth, 0L))) AS n_replies",
+            "messages",
+        )
+    )
+    if large is None:
+        return chats
+    return chats.unionByName(as_chats(_linked_across_tasks(large), messages_per_chat))

@@ -7,10 +7,16 @@ import textwrap
 
 import pytest
 
-from rimcast.llm.quotations import as_chats, link_quotations, parse_message
+from rimcast.llm.quotations import (
+    CONVERSATION_BYTES,
+    as_chats,
+    format_chats,
+    link_quotations,
+    parse_message,
+)
 from rimcast.llm.tables import SCHEMAS
 from rimcast.sources.frames import small_table
-from tests.helpers import assert_rows, configured
+from tests.helpers import assert_rows, configured, final_plan
 from tests.llm.corpus import prose, with_clashing_columns
 
 
@@ -44,8 +50,10 @@ def test_a_rewrapped_and_recased_sentence_keeps_its_hash():
     assert set(own) & {passage for passage, *_ in quotes}
 
 
-@pytest.mark.parametrize("batch_rows", ["7", "10000"])
-def test_random_threads_are_rebuilt_in_depth_first_order(spark, batch_rows):
+@pytest.mark.parametrize(
+    ("batch_rows", "conversation_bytes"), [("7", 0), ("10000", 1000), ("7", CONVERSATION_BYTES)]
+)
+def test_random_threads_are_rebuilt_in_depth_first_order(spark, batch_rows, conversation_bytes):
     chance, rows, expected = random.Random(7), [], []
     for conv_id, size in enumerate([1, 2, 9, 70]):
         # Every conversation has the same wording, and still no link may cross into another.
@@ -66,7 +74,7 @@ def test_random_threads_are_rebuilt_in_depth_first_order(spark, batch_rows):
             expected.append((conv_id, turn, own[turn], parents[turn], position, depth))
     chance.shuffle(rows)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        linked = link_quotations(messages(spark, rows))
+        linked = link_quotations(messages(spark, rows), conversation_bytes)
     columns = ["conv_id", "turn", "text", "parent_turn", "position", "depth"]
     assert_rows(linked.select(columns), expected)
 
@@ -74,9 +82,12 @@ def test_random_threads_are_rebuilt_in_depth_first_order(spark, batch_rows):
     assert [part.n_messages for part in parts] == [32, 32, 6]
     turns = [message.turn for part in parts for message in part.messages]
     assert turns == [turn for conv_id, turn, *_ in expected if conv_id == 3]
+    chats = format_chats(messages(spark, rows), 32, conversation_bytes)
+    assert sorted(chats.collect()) == sorted(as_chats(linked, 32).collect())
 
 
-def test_ties_nulls_repeats_and_long_texts(spark):
+@pytest.mark.parametrize("conversation_bytes", [0, CONVERSATION_BYTES])
+def test_ties_nulls_repeats_and_long_texts(spark, conversation_bytes):
     long = prose(40_000, seed=1)
     rows = [
         (None, 0, None, "Alpha."),
@@ -91,7 +102,7 @@ def test_ties_nulls_repeats_and_long_texts(spark):
         (1, 2, "a", quote(long[-500:])),
     ]
     assert_rows(
-        link_quotations(with_clashing_columns(messages(spark, rows))),
+        link_quotations(with_clashing_columns(messages(spark, rows)), conversation_bytes),
         [
             (None, 0, None, "Alpha.", None, 0, 0, 0),
             (None, 3, "a", "nearer", 0, 2, 1, 1),
@@ -106,5 +117,12 @@ def test_ties_nulls_repeats_and_long_texts(spark):
     )
 
 
+def test_conversations_that_fit_a_task_are_shuffled_and_parsed_once(spark):
+    chats = format_chats(messages(spark, [(1, 0, "a", "Ready?"), (1, 1, "b", "> Ready?\nYes.")]))
+    plan = final_plan(chats)
+    assert plan.count("Exchange hashpartitioning") == plan.count("ArrowEvalPython") == 1
+    assert_rows(chats.select("n_replies", "messages.content"), [(1, ["Ready?", "Yes."])])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert as_chats(link_quotations(messages(spark, []))).collect() == []
