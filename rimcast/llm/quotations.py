@@ -242,7 +242,7 @@ def _linked_across_tasks(messages: DataFrame) -> DataFrame:
 
 
 def _by_size(messages: DataFrame, conversation_bytes: int) -> tuple[DataFrame, DataFrame | None]:
-    """The messages of the conversations that fit a task, and those of the others if there are any."""
+    """The messages of the conversations that fit a task, and those of the others, if any."""
     messages = messages.select("conv_id", "turn", "role", text_or_empty("text").alias("text"))
     keyed = messages.withColumn("key", F.xxhash64("conv_id"))
     weight = F.sum(F.octet_length("text").cast("bigint") + _MESSAGE_BYTES).alias("bytes")

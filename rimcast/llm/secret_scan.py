@@ -127,7 +127,7 @@ class BlobLedger:
     def due(
         self, versions: DataFrame, rules: Sequence[Rule] = RULES, text: str = "text"
     ) -> DataFrame:
-        """Each ``blob`` that some rule version has not seen, with its ``text`` and those ``rules``.
+        """Each ``blob`` that is to be scanned, with its ``text`` and the ``rules`` it is new to.
 
         Each task drops its own copies of a blob before the shuffle, so a hot blob costs nothing.
         A later run first settles by addresses alone what is due. If that list is small enough for
