@@ -39,7 +39,7 @@ class StoredGames:
         return standing_games(self.table.read())
 
     def corrected_since(self, version: int) -> DataFrame:
-        """The games corrected after a version of the table, both as they stood and as they stand."""
+        """The games corrected after a version of the table, as they stood and as they stand."""
         then, now = self.table.read(before=version + 1), self.table.read()
         stamp = ["game_id", "correction_id"]
         corrected = now.select(stamp).dropna().join(then, stamp, "anti").select("game_id")

@@ -35,7 +35,8 @@ def predictor_drift(
     values = F.array(*[F.expr(expressions[name]).cast("double") for name in names])
 
     def cells(matchups: DataFrame, side: str) -> DataFrame:
-        return matchups.select(F.lit(side).alias("side"), F.posexplode(values).alias("place", side))
+        by_place = matchups.select(F.posexplode(values).alias("place", side))
+        return by_place.withColumn("side", F.lit(side))
 
     # A blank cell gives each predictor its row, even if there are no matchups at all.
     blanks = training.sparkSession.range(len(names)).selectExpr("int(id) AS place")

@@ -62,8 +62,8 @@ def read_published(
 
     ``headings`` gives the column of each heading that is not itself the column's name. Further
     columns are ignored, as are files of no bytes. ``NA`` is null, and so is an empty number; all
-    other text arrives as it is. A file that lacks or repeats a declared column raises ``ValueError``
-    at once, and a value that does not fit its type fails the read; both name the file.
+    other text arrives as it is. A file that lacks or repeats a declared column is refused at
+    once, and a value that does not fit its type fails the read; both name the file.
     ``multiline`` allows line breaks inside quotes, at the price that one task reads each file.
     """
     reader = spark.read.options(header=True, escape='"', multiLine=multiline, mode="FAILFAST")
