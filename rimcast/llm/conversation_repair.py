@@ -225,9 +225,9 @@ def repair_conversations(
     """Diagnose and mend the conversations of messages (``conv_id``, ``turn``, ``role``, ``text``).
 
     A row of the result is one ``part``, from 0, of a conversation's ``parts``. It counts the turn
-    numbers skipped (``gaps``), the ``illegal`` pairs of neighbouring roles, and each message's first
-    fault: ``blank``, ``duplicate`` of an earlier role and text, or ``truncated`` before the end of
-    a sentence. Blank and duplicate messages are deleted. ``audit`` spells the edits, of total
+    numbers skipped (``gaps``), the ``illegal`` pairs of neighbouring roles, and each message's
+    first fault: ``blank``, ``duplicate`` of an earlier role and text, or ``truncated`` in
+    mid-sentence. Blank and duplicate messages are deleted. ``audit`` spells the edits, of total
     ``cost``, as K(eep), R(erole), D(elete) and I(nsert); of equally cheap repairs of the whole
     conversation, the one with the least audit is taken. ``messages`` is the outcome, in which an
     inserted message is empty and has no turn. Roles are told apart by their first character.

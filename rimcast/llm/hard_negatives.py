@@ -67,7 +67,7 @@ def _padded(lists: pa.ListArray, width: int, filler: int) -> np.ndarray:
 
 
 def _growing_runs(size: int) -> Iterator[np.ndarray]:
-    """Short runs first: they raise the bar, which keeps most of the later rows from being sorted."""
+    """Short runs first: they raise the bar, which keeps most later rows from being sorted."""
     start = 0
     while start < size:
         end = min(start + min(max(start, 32), _CANDIDATES_AT_ONCE), size)
@@ -153,7 +153,8 @@ class _Tiling(NamedTuple):
             return evenly_grouped(placed.select(*side.columns, tile.alias("tile")), "tile")
 
         (own_down, every_down), (own_across, every_across) = map(blocks, self)
-        left = tiled(anchors.select("row", "label", "vector", "lows", "highs"), own_down, every_across)
+        asking = anchors.select("row", "label", "vector", "lows", "highs")
+        left = tiled(asking, own_down, every_across)
         right = tiled(rows.select("row", "vec_id", "label", "vector"), every_down, own_across)
         found = left.cogroup(right).applyInArrow(
             lambda own, others: _search_tile(own, others, pairings, count), _FOUND

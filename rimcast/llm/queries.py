@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.llm import bpe, quality
+from rimcast.llm.best_fit_packing import pack_best_fit
+from rimcast.llm.conversation_repair import repair_conversations, repair_report
 from rimcast.llm.embedding_dedup import near_duplicate_vectors
 from rimcast.llm.expressions import text_or_empty
+from rimcast.llm.hard_negatives import mine_hard_negatives
 from rimcast.llm.jaccard import similar_documents
 from rimcast.llm.licence_templates import BASE_TEMPLATES
 from rimcast.llm.licences import find_licences
@@ -20,6 +23,7 @@ from rimcast.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from rimcast.sources.folders import new_work_folder
 
 SHARDS = 24
+IDS_PER_ANCHOR = 100
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +157,23 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def conversation_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, the cheapest edits that mend it, and a digest of the outcome."""
+    return repair_report(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies among the fewest sequences of 1024 tokens found."""
+    return pack_best_fit(_texts(spark, data_dir)).drop("ids")
+
+
+def is_anchor() -> Column:
+    """Whether a ``vec_id`` is among the hundredth of all ids for which negatives are mined."""
+    return F.col("vec_id") % IDS_PER_ANCHOR == 0
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each anchor and each of its five positives, up to five rows that come close to it."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), is_anchor())
