@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -21,3 +23,16 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log odds, in a form that cannot overflow."""
     return np.exp(-np.logaddexp(0, -log_odds))
+
+
+def chunks(count: int, size: int) -> Iterator[slice]:
+    """The first ``count`` places in runs of ``size``, or of one if that is less."""
+    size = max(size, 1)
+    return (slice(start, min(start + size, count)) for start in range(0, count, size))
+
+
+def places_within(groups: np.ndarray) -> np.ndarray:
+    """For each element, how many before it belong to the same group."""
+    order, places = np.argsort(groups, kind="stable"), np.empty(len(groups), np.int64)
+    places[order] = np.arange(len(groups)) - np.searchsorted(groups[order], groups[order])
+    return places

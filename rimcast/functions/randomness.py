@@ -15,6 +15,10 @@ MOST_DRAWS = 17
 
 _CHANCE_BITS = 12
 
+# The increment, shifts and factors of SplitMix64 (Steele, Lea and Flood, OOPSLA 2014).
+_GOLDEN_STEP = 0x9E3779B97F4A7C15
+_MIXING_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 def poisson_cdf(mean: float, terms: int) -> list[float]:
     """The chances of at most 0, 1, ... ``terms - 1`` events."""
@@ -54,3 +58,34 @@ def bootstrap_counts(seed: Sequence[int], samples: int, lots: np.ndarray) -> np.
     chances = (np.arange(2**_CHANCE_BITS) + 0.5) / 2**_CHANCE_BITS
     quantiles = np.searchsorted(poisson_cdf(1.0, MOST_DRAWS), chances).astype(np.uint8)
     return quantiles.take(random_bits(seed, samples, lots, _CHANCE_BITS))
+
+
+def scrambled(first: np.ndarray | int, *others: np.ndarray | int) -> np.ndarray:
+    """64 random bits for each combination of integer keys; their shapes must broadcast."""
+    bits = np.zeros(1, np.uint64)
+    for key in (first, *others):
+        bits = bits + (np.atleast_1d(key).astype(np.uint64) + 1) * _GOLDEN_STEP
+        for shift, factor in _MIXING_STEPS:
+            bits ^= bits >> shift
+            bits *= factor
+    return bits
+
+
+def shuffled_positions(keys: np.ndarray, size: int) -> np.ndarray:
+    """For each key, the numbers below ``size`` in a random order of its own."""
+    positions, mask = np.arange(size, dtype=np.uint64), np.uint64(2 ** size.bit_length() - 1)
+    lots = keys[:, None] * (scrambled(positions) | 1) & ~mask | positions
+    return (np.sort(lots, axis=1) & mask).view(np.int64)
+
+
+def poisson_quantiles(most_mean: int) -> np.ndarray:
+    """For each whole mean from 0, equally likely counts that have the Poisson distribution."""
+    chances = (np.arange(2**_CHANCE_BITS) + 0.5) / 2**_CHANCE_BITS
+    cdfs = (poisson_cdf(float(mean), MOST_DRAWS + 2 * mean) for mean in range(most_mean + 1))
+    return np.array([np.searchsorted(cdf, chances) for cdf in cdfs], np.uint8)
+
+
+def redrawn(quantiles: np.ndarray, draws: np.ndarray, keys: np.ndarray, lots: np.ndarray):
+    """A bootstrap sample, for each key, of the rows with these lots that ``draws`` has drawn."""
+    chance = ((keys[:, None] | 1) * lots.view(np.uint64) >> (64 - _CHANCE_BITS)).view(np.int64)
+    return quantiles.take(chance + (draws << _CHANCE_BITS))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rimcast.jobs.export import write_report, write_submission
 from rimcast.jobs.history import History
-from rimcast.models.ensembles import GradientBoosting
+from rimcast.models.boosting import GradientBoosting
 from rimcast.models.logistic import LogisticRegression
 from rimcast.models.store import load_models
 from rimcast.models.training import TrainingSet, WinModel

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from rimcast.jobs.history import History
 from rimcast.models import explain
-from rimcast.models.ensembles import GradientBoosting, RandomForest
+from rimcast.models.boosting import GradientBoosting
+from rimcast.models.forest import RandomForest
 from rimcast.models.logistic import LogisticRegression
-from rimcast.models.mllib import DecisionTree, LinearSvm, NeuralNetwork
+from rimcast.models.mllib import DecisionTree, LinearSvm
+from rimcast.models.network import NeuralNetwork
 from rimcast.models.store import save_models
 from rimcast.models.training import Learner, TrainingSet, WinModel
 from rimcast.models.tuning import Tuning, tune
@@ -68,7 +70,7 @@ def refit_on_top_features(
     models fairly.
     """
     spark = history.tables.spark
-    chosen = explain.top_features(forest)
+    chosen = explain.top_features(spark, forest)
     narrow = (folds or history.train).restricted_to(chosen)
     if folds:
         tunings = side_by_side(spark, lambda learner: tune(learner, narrow), learners)

@@ -15,6 +15,8 @@ from rimcast.llm.jaccard import similar_documents
 from rimcast.llm.licence_templates import BASE_TEMPLATES
 from rimcast.llm.licences import find_licences
 from rimcast.llm.packing import pack_documents
+from rimcast.llm.quotations import format_chats, link_quotations
+from rimcast.llm.quote_parsing import Matching
 from rimcast.llm.secret_scan import BASE_RULES, BlobLedger, find_secrets
 from rimcast.llm.sharding import assign_shards
 from rimcast.llm.tables import read_table
@@ -53,6 +55,32 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as a chat: its messages in reply order, without what they quote."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def quoted_conversations_as_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each thread message's own text, the message that it answers, and its place in reply order.
+
+    Words must be quoted exactly. Places count from 1 in each thread, and a null body stays null.
+    """
+    messages = read_table(spark, data_dir, "thread_messages").selectExpr(
+        "thread_id AS conv_id",
+        "struct(posted_at, message_id, body IS NULL AS is_void) AS turn",
+        "author AS role",
+        "body AS text",
+    )
+    return link_quotations(messages, matching=Matching(folded=False)).selectExpr(
+        "turn.message_id",
+        "conv_id AS thread_id",
+        "role AS author",
+        "parent_turn.message_id AS parent_id",
+        "position + 1 AS position",
+        "if(turn.is_void, NULL, text) AS text",
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether they alone fail it, and whether all rules keep it."""
     counts = {

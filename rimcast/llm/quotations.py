@@ -1,9 +1,9 @@
 """Rebuilding who answered whom from quotations, and formatting the result as clean chats.
 
-Lines that begin with ``>`` are quotes, nested by their number of marks. Passages are hashed after
-normalising, so a quote still finds its original when it is rewrapped, recased or cut down to some
-sentences. A message answers the one that it quotes most directly, and a conversation is then laid
-out like a threaded mailbox: every message is followed by the replies to it.
+Quotes are parsed with their levels and stripped (``quote_parsing``). Passages are hashed after
+normalising, so a quote still finds its original when it is rewrapped, recased or cut in the middle
+of a sentence (``quote_matching``). A message answers the one that it quotes most, and a
+conversation is then laid out like a threaded mailbox: each message is followed by its replies.
 
 A conversation of bounded size is shuffled once, and its quotes meet their originals within a task.
 A larger one is spread over all tasks and linked by distributed joins, with the same result.
@@ -11,22 +11,20 @@ A larger one is spread over all tasks and linked by distributed joins, with the
 
 from __future__ import annotations
 
-import re
-import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rimcast.llm.batches import per_slice
 from rimcast.llm.expressions import let, text_or_empty, with_fields
+from rimcast.llm.quote_matching import parents_across, parents_within
+from rimcast.llm.quote_parsing import Matching
 from rimcast.llm.skew import attach
 from rimcast.operators.ordering import number_rows
 from rimcast.sources.folders import materialize, new_work_folder
@@ -41,69 +39,19 @@ _MESSAGE_BYTES = 64
 # The most messages of a larger conversation that go to the same task.
 _MESSAGES_PER_STRETCH = 2**16
 
-_QUOTE_MARKS = re.compile(r"(?: {0,3}>)*")
-_ATTRIBUTION = re.compile(r"(wrote|writes|schrieb|a écrit|escribió) ?:\s*\Z")
-_SENTENCE_END = re.compile(r"[.!?]\s|[。！？]")
-_WORD = re.compile(r"\w+")
+_WORDS = pa.list_(pa.string())
+_PARSED = pa.struct({"text": pa.string(), "words": _WORDS, "quotes": pa.list_(_WORDS)})
+_NUMBERS = ("parent", "quoted_words", "position", "depth")
+_LINKED = pa.struct({"text": pa.string(), **dict.fromkeys(_NUMBERS, pa.int64())})
 
-_QUOTE = pa.struct({"passage": pa.int64(), "level": pa.int32(), "length": pa.int32()})
-_PARSED = pa.struct({"text": pa.string(), "own": pa.list_(pa.int64()), "quotes": pa.list_(_QUOTE)})
-_LINKED = pa.struct(
-    {"text": pa.string(), **dict.fromkeys(["parent", "sources", "position", "depth"], pa.int64())}
-)
 
-
-def _passages(lines: list[str]) -> dict[int, int]:
-    """The hashes of a paragraph's sentences and lines, with their normalised lengths."""
-    folded = [unicodedata.normalize("NFKC", line).casefold() for line in lines]
-    pieces = {*folded, *_SENTENCE_END.split(" ".join(folded))}
-    normalised = filter(None, ("".join(_WORD.findall(piece)) for piece in pieces))
-    return {xxhash.xxh3_64_intdigest(text.encode()) - 2**63: len(text) for text in normalised}
-
-
-def parse_message(text: str) -> tuple[str, list[int], list[tuple[int, int, int]]]:
-    """A message's own text, its own passages, and the (passage, level, length) that it quotes.
-
-    A line such as "Ann wrote:" that introduces a quote goes with the quote.
-    """
-    lines, level_below = [], 0
-    for line in reversed(text.split("\n")):
-        marks = _QUOTE_MARKS.match(line)[0]
-        level, body = marks.count(">"), line[len(marks) :]
-        if not (level < level_below and _ATTRIBUTION.search(body)):
-            lines.append((level, body))
-        level_below = level if body.strip() else level_below
-    lines.reverse()
-
-    own, quotes = set(), set()
-    for (level, _), paragraph in groupby(lines, lambda line: (line[0], not line[1].strip())):
-        passages = _passages([body for _, body in paragraph])
-        if level:
-            quotes.update((passage, level, length) for passage, length in passages.items())
-        else:
-            own.update(passages)
-    stretches = (
-        "\n".join(body for _, body in stretch).strip("\r\n")
-        for level, stretch in groupby(lines, lambda line: line[0])
-        if not level
-    )
-    return "\n".join(filter(None, stretches)), sorted(own), sorted(quotes)
-
-
-def _thread(texts: list[str]) -> list[tuple]:
+def _thread(texts: list[str], matching: Matching) -> list[tuple]:
     """For each text of one conversation, in turn order, the fields of ``_LINKED``."""
-    originals, replies, linked = {}, defaultdict(list), []
-    for number, (text, own, quotes) in enumerate(map(parse_message, texts)):
-        claims = {}
-        for passage, level, length in quotes:
-            if (source := originals.get(passage)) is not None:
-                nearness, quoted, _ = claims.get(source, (-level, 0, source))
-                claims[source] = max(nearness, -level), quoted + length, source
-        parent = max(claims, key=claims.get, default=None)
+    own_texts, words, quotes = zip(*map(matching.parsed, texts), strict=True)
+    replies, linked = defaultdict(list), []
+    for number, (parent, credit) in enumerate(parents_within(words, quotes, matching.least_words)):
         replies[parent].append(number)
-        linked.append((text, parent, len(claims)))
-        for passage in own:
-            originals.setdefault(passage, number)
+        linked.append((own_texts[number], parent, credit))
 
     waiting = [(number, 0) for number in reversed(replies[None])]
     for position in range(len(texts)):
@@ -113,12 +61,13 @@ def _thread(texts: list[str]) -> list[tuple]:
     return linked
 
 
-def _linked_within_tasks(messages: DataFrame) -> DataFrame:
+def _linked_within_tasks(messages: DataFrame, matching: Matching) -> DataFrame:
     """A row for each conversation of bounded size, with the list of its ``linked`` messages."""
 
     @F.arrow_udf(from_arrow_type(pa.list_(_LINKED)))
     def threads(conversations: pa.Array) -> pa.Array:
-        return pa.array((_thread(texts.as_py()) for texts in conversations), pa.list_(_LINKED))
+        linked = (_thread(texts.as_py(), matching) for texts in conversations)
+        return pa.array(linked, pa.list_(_LINKED))
 
     in_order = F.sort_array(F.collect_set(F.struct(F.isnull("turn"), "turn", "role", "text")))
     return (
@@ -130,35 +79,12 @@ def _linked_within_tasks(messages: DataFrame) -> DataFrame:
             "conv_id",
             """transform(linked, (own, n) -> struct(
                 turn[n] AS turn, role[n] AS role, own.text AS text, turn[own.parent] AS parent_turn,
-                own.sources AS sources, own.position AS position, own.depth AS depth
+                own.quoted_words AS quoted_words, own.position AS position, own.depth AS depth
             )) AS linked""",
         )
     )
 
 
-def _parents(messages: DataFrame) -> DataFrame:
-    """For each ``id`` whose quotes have earlier originals: its ``parent``, and all ``sources``."""
-    key = F.struct("conv_id", "passage").alias("key")
-    originals = (
-        messages.select("conv_id", "id", "turn", F.explode("own").alias("passage"))
-        .groupBy(key)
-        .agg(F.min("id").alias("source"), F.min_by("turn", "id").alias("source_turn"))
-    )
-    quotes = messages.select("conv_id", "id", F.inline("quotes"))
-    by_source = (
-        attach(quotes.select(key, "id", "level", "length"), originals, "key", "inner")
-        .where(F.col("source") < F.col("id"))
-        .groupBy("id", "source", "source_turn")
-        .agg(F.min("level").alias("level"), F.sum("length").alias("length"))
-    )
-    best = F.max(F.struct(-F.col("level"), "length", "source", "source_turn"))
-    return by_source.groupBy("id").agg(
-        best["source"].alias("parent"),
-        best["source_turn"].alias("parent_turn"),
-        F.count("*").alias("sources"),
-    )
-
-
 def _tour(tree: DataFrame) -> DataFrame:
     """A walk around each conversation, as linked steps: ``id`` enters a message, ``-id`` leaves it.
 
@@ -224,21 +150,22 @@ def _places(tree: DataFrame) -> DataFrame:
         )
 
 
-def _linked_across_tasks(messages: DataFrame) -> DataFrame:
+def _linked_across_tasks(messages: DataFrame, matching: Matching) -> DataFrame:
     """Link conversations of any size, without ever gathering one."""
     columns, distinct = messages.columns, messages.distinct()
     numbered = number_rows(distinct, ["conv_id", F.asc_nulls_last("turn"), "role", "text"], "id")
     parts = per_slice(
-        lambda texts: pa.array(map(parse_message, texts.to_pylist()), _PARSED),
+        lambda texts: pa.array(map(matching.parsed, texts.to_pylist()), _PARSED),
         F.col("text"),
-        "text string, own array<bigint>,"
-        " quotes array<struct<passage: bigint, level: int, length: int>>",
+        "text string, words array<string>, quotes array<array<string>>",
     )
     parsed = materialize(with_fields(numbered, parts))
-    tree = materialize(parsed.select("id", *columns).join(_parents(parsed), "id", "left"))
-    return tree.join(_places(tree), "id").select(
-        *columns, "parent_turn", F.zeroifnull("sources").alias("sources"), "position", "depth"
-    )
+    parents = materialize(parents_across(parsed, matching.least_words))
+    links = attach(parents, parsed.selectExpr("id AS parent", "turn AS parent_turn"), "parent")
+    tree = materialize(parsed.select("id", *columns).join(links, "id", "left"))
+    credit = F.zeroifnull("quoted_words").alias("quoted_words")
+    placed = tree.join(_places(tree), "id")
+    return placed.select(*columns, "parent_turn", credit, "position", "depth")
 
 
 def _by_size(messages: DataFrame, conversation_bytes: int) -> tuple[DataFrame, DataFrame | None]:
@@ -255,21 +182,26 @@ def _by_size(messages: DataFrame, conversation_bytes: int) -> tuple[DataFrame, D
     return weighed.where(fits).drop(*large.columns), weighed.where(~fits).drop(*large.columns)
 
 
-def link_quotations(messages: DataFrame, conversation_bytes: int = CONVERSATION_BYTES) -> DataFrame:
+def link_quotations(
+    messages: DataFrame,
+    conversation_bytes: int = CONVERSATION_BYTES,
+    matching: Matching = Matching(),
+) -> DataFrame:
     """Strip the quotes of messages (``conv_id``, ``turn``, ``role``, ``text``) and order them.
 
-    Adds ``parent_turn``, the number of earlier messages quoted (``sources``), and ``position`` and
-    ``depth`` in the conversation, from 0. A passage's original is its first unquoted use in the
-    conversation. The parent is the source quoted at the shallowest level; ties go to the one quoted
-    at greater length, then to the later. A message with no such source answers nothing and keeps
-    its turn order. Texts are read whole, and a null text is empty. Repeated rows count once, while
-    different messages of one turn all stay, ordered by role and text. Null turns come last, and
-    null ids form one conversation. Other columns are ignored, and no rows give no rows.
-    ``conversation_bytes`` bounds what one task takes whole, and never changes the result.
+    Each directly quoted line credits its number of words to every earlier message of the
+    conversation whose own text holds them in a row. The most credited is the parent, and of several
+    the latest. Adds ``parent_turn``, its credit as ``quoted_words``, and ``position`` and ``depth``
+    in the conversation, from 0. Messages that answer nothing keep their turn order, as do siblings.
+
+    A turn may be of any type that sorts. Texts are read whole, and a null text is empty. Repeated
+    rows count once, while different messages of one turn all stay, ordered by role and text. Null
+    turns come last, and null ids form one conversation. Other columns are ignored, and no rows give
+    no rows. ``conversation_bytes`` bounds what one task takes whole, and never changes the result.
     """
     small, large = _by_size(messages, conversation_bytes)
-    linked = _linked_within_tasks(small).select("conv_id", F.inline("linked"))
-    return linked if large is None else linked.unionByName(_linked_across_tasks(large))
+    linked = _linked_within_tasks(small, matching).select("conv_id", F.inline("linked"))
+    return linked if large is None else linked.unionByName(_linked_across_tasks(large, matching))
 
 
 def _chat_message(linked: Column) -> Column:
@@ -287,7 +219,7 @@ def as_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT) -> D
     part = F.floor(F.col("position") / messages_per_chat).alias("part")
     return linked.groupBy("conv_id", part).agg(
         F.count("*").alias("n_messages"),
-        F.count_if(F.col("sources") > 0).alias("n_replies"),
+        F.count_if(F.col("depth") > 0).alias("n_replies"),
         F.sort_array(F.collect_list(message)).alias("messages"),
     )
 
@@ -296,8 +228,14 @@ def format_chats(
     messages: DataFrame,
     messages_per_chat: int = MESSAGES_PER_CHAT,
     conversation_bytes: int = CONVERSATION_BYTES,
+    matching: Matching = Matching(),
 ) -> DataFrame:
-    """``as_chats`` of ``link_quotations``, without shuffling what already lies by conversation."""
+    """``as_chats`` of ``link_quotations``, without shuffling what already lies by conversation.
+
+    As there, texts are read whole and a null one is empty, ties go to the latest message, repeated
+    rows count once, null turns come last and null ids form one conversation. Other columns are
+    ignored, and no rows give no chats.
+    """
 
     def cut(ordered: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(ordered), F.lit(messages_per_chat))
@@ -306,7 +244,7 @@ def format_chats(
     small, large = _by_size(messages, conversation_bytes)
     parts = F.posexplode(let(F.sort_array(F.transform("linked", _chat_message)), cut))
     chats = (
-        _linked_within_tasks(small)
+        _linked_within_tasks(small, matching)
         .select("conv_id", parts.alias("part", "messages"))
         .selectExpr(
             "conv_id",
@@ -318,4 +256,4 @@ def format_chats(
     )
     if large is None:
         return chats
-    return chats.unionByName(as_chats(_linked_across_tasks(large), messages_per_chat))
+    return chats.unionByName(as_chats(_linked_across_tasks(large, matching), messages_per_chat))

@@ -61,10 +61,10 @@ BASE_RULES = (
 
 # Credentials that are known by their published format.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)", shortest=32),
+    Rule("private_key", r"-----BEGIN [A-Z0-9 ]*?PRIVATE KEY-----([A-Za-z0-9+/=\s]+)", shortest=32),
     Rule("web_token", r"(eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,})"),
     Rule("bearer", r"Bearer ([A-Za-z0-9._~+/-]{20,}=*)"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:([^\s/@]{3,128})(?=@)"),
+    Rule("url_password", r"://[^\s:/@]*+:([^\s/@]{3,}+)(?=@)"),
     Rule("github_token", r"(gh[oprsu]_[A-Za-z0-9]{36,})"),
     Rule("slack_token", r"(xox[abprs]-[A-Za-z0-9-]{10,})"),
 )

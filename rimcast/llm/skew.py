@@ -30,7 +30,7 @@ def attach(
     how: str = "left",
     keys_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key, salting the hot keys.
+    """Join ``rows`` to a ``lookup`` that has one row per key, or a few, salting the hot keys.
 
     The rows of a hot key are dealt out by the partition they come from, which a retried task
     repeats exactly, and its lookup row is copied to each salt. Finding the hot keys takes one more

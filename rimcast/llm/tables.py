@@ -9,6 +9,9 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    "thread_messages": (
+        "message_id bigint, thread_id bigint, posted_at timestamp_ntz, author string, body string"
+    ),
 }
 
 

@@ -1,21 +1,19 @@
-"""The learners that are MLlib pipelines: one tree, a linear SVM and a network."""
+"""The learners that are MLlib pipelines: one tree and a linear SVM."""
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import partial
 from itertools import product
 
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, classification
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimcast.functions.randomness import lot
-from rimcast.models.training import Learner, Setting, TrainingSet
+from rimcast.models.training import Learner, Setting, TrainingSet, Trials
 from rimcast.operators.metrics import predicted_class
 from rimcast.parallel import side_by_side
 from rimcast.sources.folders import claim, materialize
@@ -24,11 +22,7 @@ from rimcast.sources.frames import stack
 # Tells MLlib that there are two classes, even if the training rows happen to show only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-_UNLIMITED = 2**31 - 1
-
-# Where the search for a network's stop begins, and the fall in log loss that keeps it going.
-_FEWEST_ITERATIONS = 4
-_LEAST_GAIN = 1e-6
+UNLIMITED = 2**31 - 1
 
 
 def _feature_vector() -> Column:
@@ -75,10 +69,6 @@ class PipelineClassifier:
         return cls(PipelineModel.read().session(spark).load(folder))
 
 
-def _fitted(stages: list[Estimator], games: DataFrame) -> PipelineClassifier:
-    return PipelineClassifier(Pipeline(stages=stages).fit(labelled_vectors(games)))
-
-
 class PipelineLearner(Learner):
     """A learner that fits one MLlib pipeline per setting and resample, several at a time."""
 
@@ -89,34 +79,22 @@ class PipelineLearner(Learner):
     def fit_classifier(
         self, train: TrainingSet, setting: Setting, resample: int = 0
     ) -> PipelineClassifier:
-        return _fitted(self.stages(train, setting, resample), train.drawn_by(resample))
+        pipeline = Pipeline(stages=self.stages(train, setting, resample))
+        return PipelineClassifier(pipeline.fit(labelled_vectors(train.drawn_by(resample))))
 
-    def held_out_predictions(self, train: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
-        def fit(setting: int, resample: int) -> dict[int, PipelineClassifier]:
-            return {setting: self.fit_classifier(train, settings[setting], resample)}
+    def trials(self, train: TrainingSet, settings: Sequence[Setting]) -> Trials:
+        """Classes are stored at once, so that only the models being fitted are ever in memory."""
 
-        return self._judged(train, fit, range(len(settings)))
+        def trial(pair: tuple[int, int]) -> DataFrame:
+            setting, resample = pair
+            classifier = self.fit_classifier(train, settings[setting], resample)
+            classes = classifier.classify(train.held_out_by(resample))
+            numbers = f"{setting + 1} AS setting", f"{resample + 1} AS resample"
+            return materialize(classes.selectExpr(*numbers, "label", "prediction"))
 
-    @staticmethod
-    def _judged(train: TrainingSet, fit: Callable, runs: Iterable) -> DataFrame:
-        """Held-out classes from ``fit(run, resample)``, which gives classifiers by setting.
-
-        They are stored at once, so that only the models being fitted are ever in memory.
-        """
-
-        def trial(pair: tuple) -> DataFrame:
-            run, resample = pair
-            held_out = train.held_out_by(resample).withColumn("resample", F.lit(resample + 1))
-            classes = (
-                classifier.classify(held_out).select(
-                    F.lit(setting + 1).alias("setting"), "resample", "label", "prediction"
-                )
-                for setting, classifier in fit(run, resample).items()
-            )
-            return materialize(stack(classes))
-
-        trials = product(runs, range(train.resamples))
-        return stack(side_by_side(train.rows.sparkSession, trial, trials))
+        pairs = product(range(len(settings)), range(train.resamples))
+        held_out = stack(side_by_side(train.rows.sparkSession, trial, pairs))
+        return Trials(held_out, partial(self.fit_classifier, train.whole()))
 
 
 @dataclass(frozen=True)
@@ -162,50 +140,6 @@ class LinearSvm(PipelineLearner):
         penalty = 1 / (setting["cost"] * train.drawn_by(resample).count())
         return [
             classification.LinearSVC(
-                regParam=penalty, standardization=True, tol=self.tolerance, maxIter=_UNLIMITED
+                regParam=penalty, standardization=True, tol=self.tolerance, maxIter=UNLIMITED
             )
         ]
-
-
-@dataclass(frozen=True)
-class NeuralNetwork(PipelineLearner):
-    """One hidden layer of logistic units. Stopping early takes the place of weight decay.
-
-    A fifth of the training games is set aside, and the iterations are doubled until that has twice
-    failed to lower the log loss on them. The best number is then used on all games.
-    """
-
-    name = "neural_network"
-    sizes: Sequence[int] = (1, 3, 5)
-    seed: int = 39
-
-    def settings(self, train: TrainingSet) -> list[Setting]:
-        return [{"hidden_units": size} for size in self.sizes]
-
-    def stages(self, train: TrainingSet, setting: Setting, resample: int) -> list[Estimator]:
-        def network(iterations: int) -> list[Estimator]:
-            return [
-                StandardScaler(inputCol="features", outputCol="scaled", withMean=True),
-                classification.MultilayerPerceptronClassifier(
-                    featuresCol="scaled",
-                    layers=[len(train.encoding.features), setting["hidden_units"], 2],
-                    maxIter=iterations,
-                    seed=self.seed,
-                ),
-            ]
-
-        games = train.drawn_by(resample)
-        aside = F.pmod(lot(self.seed, "validation", "game_id"), F.lit(5)) == 0
-        given = F.when(F.col("label") == 1, F.col("pred")).otherwise(1 - F.col("pred"))
-
-        @cache
-        def validation_loss(iterations: int) -> float:
-            scored = _fitted(network(iterations), games.where(~aside)).classify(games.where(aside))
-            return scored.agg(F.avg(-F.ln(F.greatest(given, F.lit(1e-15))))).first()[0]
-
-        best = tried = _FEWEST_ITERATIONS
-        if games.select(aside).distinct().count() == 2:
-            while (tried := 2 * tried) <= 4 * best:
-                if validation_loss(tried) < validation_loss(best) - _LEAST_GAIN:
-                    best = tried
-        return network(best)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import ClassVar, Protocol
+from typing import ClassVar, NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ class TrainingSet:
     encoding: Encoding
     size: int
     resamples: int = 1
+    partition_bytes: int = PARTITION_BYTES
 
     @classmethod
     def of(cls, frame: DataFrame, partition_bytes: int = PARTITION_BYTES) -> TrainingSet:
@@ -48,7 +49,7 @@ class TrainingSet:
             .sortWithinPartitions("game_id")
             .select("game_id", "label", encoding.inputs().alias("inputs"))
         )
-        return cls(materialize(rows), encoding, size).whole()
+        return cls(materialize(rows), encoding, size, partition_bytes=partition_bytes).whole()
 
     def whole(self) -> TrainingSet:
         """The same games as a single resample that holds none out."""
@@ -65,6 +66,16 @@ class TrainingSet:
         """One resample per bootstrap sample."""
         return self._drawn(sampling.bootstrap_draws(samples, seed), samples)
 
+    def exactly_bootstrapped(self, samples: int, seed: int = sampling.SEED) -> TrainingSet:
+        """One resample per bootstrap sample of exactly as many draws as there are games."""
+        rows = materialize(sampling.exact_bootstrap(self.rows, samples, seed))
+        return replace(self, rows=rows, resamples=samples)
+
+    def and_whole(self) -> TrainingSet:
+        """The same resamples, and after them one that draws every game once."""
+        rows = self.rows.withColumn("draws", F.concat("draws", F.array(F.lit(1))))
+        return replace(self, rows=rows, resamples=self.resamples + 1)
+
     def where(self, condition: Column) -> TrainingSet:
         """Only some of the games, left where they are stored."""
         rows = self.rows.where(condition)
@@ -127,6 +138,17 @@ class WinModel:
         return self.predict(matchups).select(*matchups.columns, F.col("pred").alias(name))
 
 
+class Trials(NamedTuple):
+    """Every setting fitted to every resample.
+
+    ``held_out`` classifies the games that each fit left out: ``setting`` and ``resample``, both
+    from 1, ``label`` and ``prediction``. ``refit`` gives a setting's classifier of all games.
+    """
+
+    held_out: DataFrame
+    refit: Callable[[Setting], Classifier]
+
+
 class Learner(ABC):
     """A kind of classifier, with the settings that are worth trying."""
 
@@ -141,11 +163,8 @@ class Learner(ABC):
         """Fit one setting to the first resample."""
 
     @abstractmethod
-    def held_out_predictions(self, train: TrainingSet, settings: Sequence[Setting]) -> DataFrame:
-        """Fit every setting to every resample, and classify the games that each fit left out.
-
-        The result has ``setting`` and ``resample``, both from 1, ``label`` and ``prediction``.
-        """
+    def trials(self, train: TrainingSet, settings: Sequence[Setting]) -> Trials:
+        """Fit every setting to every resample, sharing whatever work the fits have in common."""
 
     def default_setting(self, train: TrainingSet) -> Setting:
         """The setting to use without a search."""

@@ -5,10 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from rimcast.functions.matrices import to_lists
 from rimcast.functions.randomness import bootstrap_count, lot
+from rimcast.operators.ordering import number_rows
 
 SEED = 85
 TRAIN_SHARE = 0.7
@@ -18,6 +22,9 @@ BOOTSTRAP_SAMPLES = 25
 # Lots are counted in 2^16 equal ranges, and only a range that holds a boundary is ever sorted.
 _RANGE_BITS = 16
 
+# An exact bootstrap halves its ranges until they hold no more rows than this.
+_ROWS_PER_DRAW = 512
+
 
 def _boundaries(lots: DataFrame, shares: Sequence[Fraction]) -> list[Row]:
     """Per label and share, the lot in place ceil(share * n) among that label's n lots."""
@@ -105,3 +112,44 @@ def bootstrap_draws(
     row_lot = lot(seed, "bootstrap", key)
     resamples = F.sequence(F.lit(1), F.lit(samples))
     return F.transform(resamples, lambda resample: bootstrap_count(row_lot, resample))
+
+
+def multinomial_draws(places: np.ndarray, size: int, samples: int, seed: int) -> np.ndarray:
+    """How often samples of exactly ``size`` draws take the rows in some of ``size`` places.
+
+    A range's draws are split between its halves by a binomial count that depends only on the range.
+    So every task arrives at the same counts, while following only the ranges of its own rows.
+    """
+    draws = np.empty((len(places), samples), np.int32)
+    waiting = [(0, size, np.full(samples, size), np.arange(len(places)))]
+    while waiting:
+        low, high, totals, rows = waiting.pop()
+        chance, middle = np.random.default_rng([seed, low, high]), (low + high) // 2
+        if high - low <= _ROWS_PER_DRAW:
+            counts = chance.multinomial(totals, np.full(high - low, 1 / (high - low)))
+            draws[rows] = counts.T[places[rows] - low]
+            continue
+        lower = chance.binomial(totals, (middle - low) / (high - low))
+        halves = [
+            (low, middle, lower, rows[places[rows] < middle]),
+            (middle, high, totals - lower, rows[places[rows] >= middle]),
+        ]
+        waiting += [half for half in halves if len(half[-1])]
+    return draws
+
+
+def exact_bootstrap(
+    rows: DataFrame, samples: int = BOOTSTRAP_SAMPLES, seed: int = SEED, key: str = "game_id"
+) -> DataFrame:
+    """Add the array ``draws`` for samples that each draw exactly n of the n rows, with replacement.
+
+    Unlike ``bootstrap_draws``, this costs one sort of the rows, by a hash of their key.
+    """
+    placed = number_rows(rows, [lot(seed, "exact bootstrap", key)], "_place")
+    size = placed.count()
+
+    @F.arrow_udf("array<int>")
+    def draws(places: pa.Array) -> pa.Array:
+        return to_lists(multinomial_draws(places.to_numpy() - 1, size, samples, seed))
+
+    return placed.withColumn("draws", draws("_place")).drop("_place")

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rimcast.jobs import selection, train
+from rimcast.jobs import exploratory_tree, selection, train, whole_frame
 from rimcast.jobs.cross_validate import out_of_fold_predictions
 from rimcast.jobs.history import History
 from rimcast.models import explain
-from rimcast.models.ensembles import GradientBoosting, RandomForest
+from rimcast.models.boosting import GradientBoosting
+from rimcast.models.forest import RandomForest
 from rimcast.models.logistic import LogisticRegression
-from rimcast.models.mllib import DecisionTree, LinearSvm, NeuralNetwork
+from rimcast.models.mllib import DecisionTree, LinearSvm
+from rimcast.models.network import NeuralNetwork
 from rimcast.models.store import load_models, save_models
 from rimcast.models.training import Learner, TrainingSet
 from rimcast.models.tuning import tune
@@ -177,3 +179,33 @@ def save_and_restore_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_save_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training job; one row for each of the five tuned classifiers."""
     return train.train_and_save(Tables(spark, data_dir), new_work_folder(spark, "training"))
+
+
+def export_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosting from the prior odds with every tree shrunk, as a table that suffices for scoring."""
+    folder = new_work_folder(spark, "boosted-trees")
+    return whole_frame.export_boosted_trees(_history(spark, data_dir).frame, folder)
+
+
+def forest_out_of_bag_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every game's votes from a forest of full depth, by the trees that drew it and the others."""
+    folder = new_work_folder(spark, "deep-forest")
+    return whole_frame.out_of_bag_votes(_history(spark, data_dir).frame, folder)
+
+
+def tune_penalised_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three network sizes by three weight decays: how accurate each is, and its fitted weights."""
+    folder = new_work_folder(spark, "penalised-network")
+    return whole_frame.tune_penalised_network(_history(spark, data_dir).frame, folder)
+
+
+def prune_and_validate_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each size to which a deep tree can be pruned, with its errors in and out of sample."""
+    folder = new_work_folder(spark, "pruned-tree")
+    return exploratory_tree.prune_and_validate(_history(spark, data_dir).frame, folder)
+
+
+def tree_surrogate_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each split of the pruned tree, with the other predictors' splits that could stand in."""
+    folder = new_work_folder(spark, "surrogates")
+    return exploratory_tree.find_surrogates(_history(spark, data_dir).frame, folder)

@@ -8,7 +8,7 @@ from rimcast.jobs import audit, export, score
 from rimcast.jobs.history import History
 from rimcast.jobs.rescore import StoredForecasts
 from rimcast.jobs.train import fit_untuned
-from rimcast.models.ensembles import GradientBoosting
+from rimcast.models.boosting import GradientBoosting
 from rimcast.models.logistic import LogisticRegression
 from rimcast.models.store import save_models
 from rimcast.models.training import TrainingSet

@@ -1,22 +1,19 @@
-"""Quotation linking. All messages here are made up."""
+"""Quotation linking against comparing every quote with every message. All messages are made up."""
 
 from __future__ import annotations
 
 import random
 import textwrap
+from collections import Counter, defaultdict
 
 import pytest
 
-from rimcast.llm.quotations import (
-    CONVERSATION_BYTES,
-    as_chats,
-    format_chats,
-    link_quotations,
-    parse_message,
-)
-from rimcast.llm.tables import SCHEMAS
+from rimcast.llm import queries
+from rimcast.llm.quotations import CONVERSATION_BYTES, as_chats, format_chats, link_quotations
+from rimcast.llm.quote_parsing import Matching, parse_message
+from rimcast.llm.tables import SCHEMAS, read_table
 from rimcast.sources.frames import small_table
-from tests.helpers import assert_rows, configured, final_plan
+from tests.helpers import assert_rows, configured, final_plan, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 
 
@@ -28,26 +25,101 @@ def quote(text):
     return textwrap.indent(text, "> ", lambda line: True)
 
 
+def plain_parse(body):
+    lines, fences, levels, direct = body.replace("\r\n", "\n").split("\n"), 0, [], []
+    for line in lines:
+        fences, words, marks = fences + line.startswith("```"), line.encode().split(), b""
+        while words and fences % 2 == 0 and not words[0].strip(b">"):
+            marks += words.pop(0)
+        levels.append(len(marks))
+        direct += [b" ".join(words).decode()] if marks == b">" else []
+    own = []
+    for line, level, below in zip(lines, levels, [*levels[1:], 0], strict=True):
+        if not level and below and line.endswith("wrote:"):
+            end = max(line.rfind(f"{mark} ") for mark in ".!?") + 1
+            own += [line[:end]] if end else []
+        elif not level:
+            own.append(line)
+    return "\n".join(own).encode().strip().decode(), direct
+
+
+def plain_links(rows, words=Matching(folded=False).words):
+    """(conv_id, turn, own text, parent's turn, position) for messages with distinct turns."""
+    threads = defaultdict(dict)
+    for conv_id, turn, _, body in rows:
+        threads[conv_id][turn] = plain_parse(body or "")
+    for conv_id, thread in threads.items():
+        earlier, paths = {}, {None: ()}
+        for turn, (text, quotes) in sorted(thread.items()):
+            credits = Counter()
+            for quoted in (own for own in map(words, quotes) if len(own) >= 3):
+                passage = f" {' '.join(quoted)} "
+                credits.update({n: len(quoted) for n, held in earlier.items() if passage in held})
+            parent = max(credits, key=lambda n: (credits[n], n), default=None)
+            earlier[turn], paths[turn] = f" {' '.join(words(text))} ", (*paths[parent], turn)
+        for position, (*above, turn) in enumerate(sorted(paths.values())[1:]):
+            yield conv_id, turn, thread[turn][0], above[-1] if above else None, position
+
+
 @pytest.mark.parametrize(
     ("text", "own_text", "levels"),
     [
         ("", "", set()),
-        ("a > b\n\n    > indented code", "a > b\n\n    > indented code", set()),
-        ("Ann wrote:\n\n> Bo wrote:\n> > Why?\n> Because.\n\nAgreed.", "Agreed.", {1, 2}),
+        ("a > b\n\n    > indented", "a > b", {1}),
+        ("Ann wrote:\r\n> Bo wrote:\n> > Why?\n> Because.\n\nAgreed.", "Agreed.", {1, 2}),
         (">>> deep\nfirst\n> shallow\nsecond", "first\nsecond", {1, 3}),
         ("Here is what I wrote:\nplain", "Here is what I wrote:\nplain", set()),
         ("> only a quote", "", {1}),
+        ("```\n>>> 1 + 1\n```\n> quoted", "```\n>>> 1 + 1\n```", {1}),
+        ("```sh\n> never closed", "```sh\n> never closed", set()),
+        (">= 5 items are needed", ">= 5 items are needed", set()),
+        ("I disagree. Strongly! This is what A.B wrote:\n> No.", "I disagree. Strongly!", {1}),
     ],
 )
-def test_quotes_and_their_attributions_are_stripped(text, own_text, levels):
-    stripped, _, quotes = parse_message(text)
-    assert stripped == own_text and {level for _, level, _ in quotes} == levels
+def test_quotes_and_their_attributions_are_stripped_and_nothing_else(text, own_text, levels):
+    stripped, quotes = parse_message(text)
+    assert stripped == own_text == plain_parse(text)[0] and {level for level, _ in quotes} == levels
+
+
+def test_part_of_a_sentence_is_linked_and_only_folding_forgives_its_case(spark):
+    texts = ["The build is red. Shall we roll\nit back today?", "> we  roll it", "> RED shall we"]
+    table = messages(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)])
+    for folded, last in [(True, 0), (False, None)]:
+        linked = link_quotations(table, matching=Matching(folded=folded))
+        assert_rows(linked.select("turn", "parent_turn"), [(0, None), (1, 0), (2, last)])
 
 
-def test_a_rewrapped_and_recased_sentence_keeps_its_hash():
-    _, own, _ = parse_message("The build is red. Shall we roll it back today? I can do it.")
-    _, _, quotes = parse_message("> SHALL we  roll\r\n> it back today")
-    assert set(own) & {passage for passage, *_ in quotes}
+@pytest.mark.parametrize("conversation_bytes", [0, CONVERSATION_BYTES])
+def test_stock_phrases_and_rare_ones_are_credited_as_by_a_naive_matcher(spark, conversation_bytes):
+    chance, rows = random.Random(2), []
+
+    def line(most):
+        return " ".join(chance.choices("abcd", [8, 4, 2, 1], k=chance.randint(1, most)))
+
+    for turn in range(400):
+        quotes = [chance.choice(["> ", "> ", "> > "]) + line(6) for _ in range(chance.randrange(5))]
+        rows.append((int(turn % 5 == 0), turn, "user", "\n".join([line(9), *quotes, line(5)])))
+    linked = link_quotations(messages(spark, rows), conversation_bytes)
+    assert_rows(linked.drop("role", "quoted_words", "depth"), plain_links(rows))
+
+
+def test_the_supplied_threads_are_linked_as_by_a_naive_matcher(spark, medium_dir):
+    posted = rows_of(read_table(spark, medium_dir, "thread_messages"))
+    authors = {number: author for number, _, _, author, _ in posted}
+    rows = [(thread, (time, number), author, body) for number, thread, time, author, body in posted]
+    void = {number: None for number, *_, body in posted if body is None}
+    expected = [
+        (number, thread, authors[number], parent and parent[1], place + 1, void.get(number, text))
+        for thread, (_, number), text, parent, place in plain_links(rows)
+    ]
+    assert void and sum(row[3] is not None for row in expected) > len(expected) / 3
+    assert_rows(queries.quoted_conversations_as_chats(spark, medium_dir), expected)
+
+
+def test_conversations_without_quotes_stay_as_they_are(spark, medium_dir):
+    chats = queries.conversation_chats(spark, medium_dir).selectExpr("conv_id", "inline(messages)")
+    original = rows_of(read_table(spark, medium_dir, "conversations"))
+    assert_rows(chats.select("conv_id", "position", "role", "content"), original)
 
 
 @pytest.mark.parametrize(
@@ -89,6 +161,7 @@ def test_random_threads_are_rebuilt_in_depth_first_order(spark, batch_rows, conv
 @pytest.mark.parametrize("conversation_bytes", [0, CONVERSATION_BYTES])
 def test_ties_nulls_repeats_and_long_texts(spark, conversation_bytes):
     long = prose(40_000, seed=1)
+    ending = long[-500:].partition(" ")[2]
     rows = [
         (None, 0, None, "Alpha."),
         (None, 0, None, "Alpha."),
@@ -99,30 +172,33 @@ def test_ties_nulls_repeats_and_long_texts(spark, conversation_bytes):
         (None, None, "a", "Not yet said."),
         (1, 0, "a", None),
         (1, 1, "a", long),
-        (1, 2, "a", quote(long[-500:])),
+        (1, 2, "a", quote(ending)),
+    ]
+    table, matching = with_clashing_columns(messages(spark, rows)), Matching(least_words=1)
+    expected = [
+        (None, 0, None, "Alpha.", None, 0, 0, 0),
+        (None, 1, "a", "Gamma.", None, 0, 1, 0),
+        (None, 1, "b", "Alpha.", None, 0, 2, 0),
+        (None, 2, "a", "both", 1, 1, 3, 1),
+        (None, 3, "a", "nearer", 1, 1, 4, 1),
+        (None, None, "a", "Not yet said.", None, 0, 5, 0),
+        (1, 0, "a", "", None, 0, 0, 0),
+        (1, 1, "a", long, None, 0, 1, 0),
+        (1, 2, "a", "", 1, len(ending.split()), 2, 1),
     ]
-    assert_rows(
-        link_quotations(with_clashing_columns(messages(spark, rows)), conversation_bytes),
-        [
-            (None, 0, None, "Alpha.", None, 0, 0, 0),
-            (None, 3, "a", "nearer", 0, 2, 1, 1),
-            (None, 1, "a", "Gamma.", None, 0, 2, 0),
-            (None, 2, "a", "both", 1, 2, 3, 1),
-            (None, 1, "b", "Alpha.", None, 0, 4, 0),
-            (None, None, "a", "Not yet said.", None, 0, 5, 0),
-            (1, 0, "a", "", None, 0, 0, 0),
-            (1, 1, "a", long, None, 0, 1, 0),
-            (1, 2, "a", "", 1, 1, 2, 1),
-        ],
-    )
+    assert_rows(linked := link_quotations(table, conversation_bytes, matching), expected)
+    if conversation_bytes:
+        assert_rows(format_chats(table, matching=matching), rows_of(as_chats(linked)))
 
 
 def test_conversations_that_fit_a_task_are_shuffled_and_parsed_once(spark):
-    chats = format_chats(messages(spark, [(1, 0, "a", "Ready?"), (1, 1, "b", "> Ready?\nYes.")]))
+    rows = [(1, 0, "a", "Are you ready?"), (1, 1, "b", "> Are you ready?\nYes.")]
+    chats = format_chats(messages(spark, rows))
     plan = final_plan(chats)
     assert plan.count("Exchange hashpartitioning") == plan.count("ArrowEvalPython") == 1
-    assert_rows(chats.select("n_replies", "messages.content"), [(1, ["Ready?", "Yes."])])
+    assert_rows(chats.select("n_replies", "messages.content"), [(1, ["Are you ready?", "Yes."])])
 
 
 def test_an_empty_table_stays_empty(spark):
     assert as_chats(link_quotations(messages(spark, []))).collect() == []
+    assert format_chats(messages(spark, [])).collect() == []

@@ -17,9 +17,11 @@ from rimcast.jobs.cross_validate import out_of_fold_predictions
 from rimcast.jobs.history import History
 from rimcast.jobs.maintain import StoredGames, StoredSeasonStats
 from rimcast.jobs.train import LEARNERS, train_and_save
-from rimcast.models.ensembles import GradientBoosting, RandomForest
+from rimcast.models.boosting import GradientBoosting
+from rimcast.models.forest import RandomForest
 from rimcast.models.logistic import LogisticClassifier, LogisticRegression
-from rimcast.models.mllib import DecisionTree, LinearSvm, NeuralNetwork
+from rimcast.models.mllib import DecisionTree, LinearSvm
+from rimcast.models.network import NeuralNetwork
 from rimcast.models.store import load_models
 from rimcast.models.training import Learner, WinModel
 from rimcast.operators.matchups import labelled_games, parse_matchups

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from rimcast.jobs.train import LEARNERS, fit_untuned
 from rimcast.models import explain
-from rimcast.models.ensembles import GradientBoosting, RandomForest
+from rimcast.models.boosting import GradientBoosting
+from rimcast.models.forest import RandomForest
 from rimcast.models.logistic import LogisticRegression
-from rimcast.models.mllib import DecisionTree, LinearSvm, NeuralNetwork
+from rimcast.models.mllib import DecisionTree, LinearSvm
+from rimcast.models.network import NeuralNetwork
 from rimcast.models.store import load_models, save_models
 from rimcast.models.training import TrainingSet
 from rimcast.models.tuning import tune
@@ -21,6 +23,7 @@ from rimcast.operators.predictors import NUMERIC_PREDICTORS
 from rimcast.plans.catalog import QUERIES
 from rimcast.streaming.forecasts import answer_requests
 from tests.helpers import assert_rows, rows_of, run_with_restarts, table
+from tests.planted import by_tree
 
 NAMES = [learner.name for learner in (*LEARNERS, DecisionTree)]
 
@@ -39,6 +42,11 @@ def fitted_probabilities(model, train):
     return model.classifier.classify(train.rows).toArrow().sort_by("game_id")["pred"].to_numpy()
 
 
+def depth(nodes, node=1):
+    first = nodes[node]["low_child"]
+    return 1 + max(depth(nodes, first), depth(nodes, first + 1)) if first else 0
+
+
 def least_log_loss(inputs, labels):
     """What a logistic model can approach, by damped Newton steps on an orthogonal basis."""
     basis, lengths, _ = np.linalg.svd(np.c_[np.ones(len(labels)), inputs], full_matrices=False)
@@ -93,19 +101,21 @@ def test_an_unseen_conference_counts_as_the_first_and_a_null_gives_no_answer(his
 def test_the_default_boosted_model_uses_no_conference_and_gives_useful_chances(history, models):
     model = models[GradientBoosting.name]
     assert tuple(model.encoding.features) == NUMERIC_PREDICTORS
-    assert model.classifier.model.treeWeights == [1.0] + [0.0025] * 299
+    leaves = model.classifier.table.to_pandas().dropna(subset=["value", "weight_sum"])
+    assert leaves.tree.nunique() == 300
+    assert np.allclose(leaves.value, 0.0025 * leaves.residual_sum / leaves.weight_sum)
     tested = model.predict(history.test())
     assert tested.selectExpr("avg(-ln(if(label = 1, pred, 1 - pred)))").first()[0] < 0.58
 
 
 def test_a_forest_in_several_partitions_is_the_same_in_any_layout_of_its_input(history, models):
-    assert models[RandomForest.name].classifier.model.getNumTrees == 500
+    assert len(by_tree(models[RandomForest.name].classifier.table)) == 500
     games, scored = history.split.where("split = 'train'"), []
     for layout in (games.coalesce(1), games.repartition(5, "season").sortWithinPartitions("label")):
-        train = TrainingSet.of(layout, partition_bytes=200_000)
+        train = TrainingSet.of(layout, partition_bytes=50_000)
         assert train.rows.rdd.getNumPartitions() > 2
         forest = RandomForest(trees=20, levels=20).fit(train)
-        assert max(tree.depth for tree in forest.classifier.model.trees) > 12
+        assert max(map(depth, by_tree(forest.classifier.table).values())) > 12
         scored.append(sorted(rows_of(forest.predict(history.split).select("game_id", "pred"))))
     assert scored[0] == scored[1]
 
@@ -125,14 +135,13 @@ def test_the_svm_has_cost_one_in_every_fold(history):
         assert svm.getRegParam() * rows == pytest.approx(1)
 
 
-def test_the_network_trains_longer_on_labels_that_it_can_learn(history):
-    def iterations(label):
+def test_the_network_gets_further_on_labels_that_it_can_learn(history):
+    def objective(label):
         relabelled = history.train.rows.withColumn("label", F.expr(f"int({label})"))
-        train = replace(history.train, rows=relabelled)
-        return NeuralNetwork().stages(train, {"hidden_units": 1}, 0)[-1].getMaxIter()
+        return NeuralNetwork().fit(replace(history.train, rows=relabelled)).classifier.objective
 
     seeds = history.train.encoding.features.index("diff_seed")
-    assert iterations("hash(game_id) > 0") < 16 <= iterations(f"inputs[{seeds}] > 0")
+    assert objective(f"inputs[{seeds}] > 0") < 0.6 * objective("hash(game_id) > 0")
 
 
 def test_the_coefficient_table_is_enough_to_score_games(spark, history, models, medium_dir):
@@ -193,12 +202,12 @@ def test_the_reported_weights_are_those_the_network_computes_with(spark, history
     assert (report.importance.min(), report.importance.max()) == (0, 100)
 
     weights = report[["weight_1", "weight_2", "weight_3"]].to_numpy()
-    rest = network.classifier.model.weights.toArray()[weights.size :]
+    biases, output = network.classifier.hidden[:, 0], network.classifier.output
     inputs, _ = matrices(history.train)
     scaled = (inputs - inputs.mean(axis=0)) / inputs.std(axis=0, ddof=1)
-    outputs = 1 / (1 + np.exp(-scaled @ weights - rest[:3])) @ rest[3:9].reshape(3, 2) + rest[9:]
+    log_odds = 1 / (1 + np.exp(-scaled @ weights - biases)) @ output[1:] + output[0]
     pred = fitted_probabilities(network, history.train)
-    assert pred == pytest.approx(1 / (1 + np.exp(outputs[:, 0] - outputs[:, 1])))
+    assert pred == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
 def test_tuning_judges_each_game_once_per_setting_and_refits_the_most_accurate(history):

@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 
 from rimcast.jobs.train import train_and_save
-from rimcast.models.ensembles import GradientBoosting, RandomForest
-from rimcast.models.mllib import NeuralNetwork
+from rimcast.models.boosting import GradientBoosting
+from rimcast.models.forest import RandomForest
+from rimcast.models.network import NeuralNetwork
 from rimcast.plans import modelling
 from rimcast.sources.tables import Tables
 
