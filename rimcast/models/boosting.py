@@ -33,6 +33,9 @@ from rimcast.parallel import side_by_side
 # Finished trees travel with every pass until so many passes' worth are added to the cached odds.
 _MOST_UNSETTLED = 10
 
+# Log losses of up to so much per game add up to the same total in any order.
+_LOSS_UNIT = 32
+
 
 def is_drawn(lots: np.ndarray, tree: int, share: float) -> np.ndarray:
     """Which games a tree, counted from 1, learns from."""
@@ -82,7 +85,8 @@ def _measure(settled: partial, request: _Request, games: Block) -> list[np.ndarr
     chance = logistic(log_odds)
     amounts = np.stack([np.ones_like(chance), label - chance, chance * (1 - chance)], axis=1)
     amounts = summable(amounts, request.most_draws) * draws[:, None]
-    results = [(np.logaddexp(0, (1 - 2 * label) * log_odds) * draws).sum(axis=1)]
+    losses = np.logaddexp(0, (1 - 2 * label) * log_odds) / _LOSS_UNIT
+    results = [(summable(losses, request.most_draws) * draws).sum(axis=1) * _LOSS_UNIT]
 
     width, levels = bins.shape[1], request.drafts.shape[1]
     cells = bins + np.arange(width, dtype=np.int32) * BINS
