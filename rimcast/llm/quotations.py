@@ -78,8 +78,9 @@ def _linked_within_tasks(messages: DataFrame, matching: Matching) -> DataFrame:
         .selectExpr(
             "conv_id",
             """transform(linked, (own, n) -> struct(
-                turn[n] AS turn, role[n] AS role, own.text AS text, turn[own.parent] AS parent_turn,
-                own.quoted_words AS quoted_words, own.position AS position, own.depth AS depth
+                turn[n] AS turn, role[n] AS role, own.text AS text,
+                get(turn, own.parent) AS parent_turn, own.quoted_words AS quoted_words,
+                own.position AS position, own.depth AS depth
             )) AS linked""",
         )
     )
