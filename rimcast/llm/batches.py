@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 # Working arrays are some tens of times as large as the text that they describe.
 SLICE_BYTES = 2 * 2**20
@@ -48,7 +52,9 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
 
 
-def per_slice(function: Callable[[pa.Array], pa.Array], values: Column, result: str) -> Column:
+def per_slice(
+    function: Callable[[pa.Array], pa.Array], values: Column, result: DataType | str
+) -> Column:
     """Apply ``function`` to a text or binary column without nulls, one bounded slice at a time."""
 
     @F.arrow_udf(result)
@@ -58,3 +64,20 @@ def per_slice(function: Callable[[pa.Array], pa.Array], values: Column, result:
                 yield function(batch[part])
 
     return apply(values)
+
+
+class _WithItsClasses:
+    """Pickles as the object that it holds, with that object's classes and without copying arrays."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        buffers = []
+        outline = cloudpickle.dumps(self._value, buffer_callback=buffers.append)
+        return partial(pickle.loads, buffers=buffers), (outline,)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send an object of bounded size to each worker once, even if that lacks this package."""
+    return spark.sparkContext.broadcast(_WithItsClasses(value))

@@ -1,77 +1,138 @@
 """Exact nearest neighbours among sparse unit vectors, by a block-max inverted index.
 
-Examples are cut into blocks, and each posting list keeps its largest weight per block. Those maxima
-bound what any example of a block can score, so a search reads the most promising blocks first and
-stops when no other block can change its answer (Ding and Suel, SIGIR 2011).
+Examples are cut into blocks, and the part of a term's posting list in one block is a segment. Short
+segments are cheap, and a search reads them all. Long ones keep their largest weight, which bounds
+what they can add to any example of the block (Ding and Suel, SIGIR 2011). A search finishes its
+most promising blocks first, and then only those whose bound reaches the scores found so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from rimcast.llm.batches import ranges, run_offsets
+from rimcast.functions.matrices import chunks
+from rimcast.llm.batches import binaries, bytes_and_offsets
 
-BLOCK_SIZE = 32
+BLOCK_SIZE = 256
+
+# A segment with so many postings is long. It is kept as a full row, so that the queries which read
+# a block can share one matrix product.
+LONG_SEGMENT = 36
+
+_QUERIES_AT_ONCE = 128
+_FIRST_BLOCKS = 3
 
 # Cosines are compared at this precision, so that the order of additions decides no ties.
-_DECIMALS = 12
+_DECIMALS = 10
+_ROUNDING = 2 * 10.0**-_DECIMALS
 
 
 class Vector(NamedTuple):
-    """The ``terms`` that a vector has, ascending, and their positive ``weights``."""
+    """The distinct ``terms`` that a vector has, and their positive ``weights``."""
 
     terms: np.ndarray
     weights: np.ndarray
 
 
-_EMPTY = Vector(np.empty(0, np.int64), np.empty(0))
+class _Block(NamedTuple):
+    """The ``terms`` with a long segment here, and for each its ``weights`` in all the examples."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+
+
+_EMPTY = Vector(np.empty(0, np.int32), np.empty(0))
+
+
+def _postings(vectors: Sequence[Vector]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every (place of a vector, term, weight)."""
+    terms, weights = map(np.concatenate, zip(*vectors, strict=True))
+    sizes = [len(vector.terms) for vector in vectors]
+    return np.repeat(np.arange(len(vectors), dtype=np.int32), sizes), terms, weights
+
+
+def _greatest(values: np.ndarray, count: int) -> np.ndarray:
+    """The value that is ``count``-th from the top along the last axis, or else the least."""
+    place = max(values.shape[-1] - count, 0)
+    return np.partition(values, place)[..., place, None]
 
 
 class BlockMaxIndex:
-    """Posting lists over vectors with terms numbered below ``n_terms``."""
-
-    def __init__(self, vectors: Sequence[Vector], n_terms: int) -> None:
-        terms, weights = map(np.concatenate, zip(_EMPTY, *vectors, strict=True))
-        examples = np.repeat(np.arange(len(vectors)), [len(vector.terms) for vector in vectors])
-        by_term = np.argsort(terms, kind="stable")
-        terms, self._examples, self._weights = terms[by_term], examples[by_term], weights[by_term]
-        # A segment is the part of one term's list that lies in one block.
-        self._postings_of = run_offsets(terms, self._examples // BLOCK_SIZE)
-        firsts = self._postings_of[:-1]
-        self._block = self._examples[firsts] // BLOCK_SIZE
-        self._block_max = np.maximum.reduceat(self._weights, firsts)
-        self._segments_of = np.searchsorted(terms[firsts], np.arange(n_terms + 1))
-
-    def nearest(self, query: Vector, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Up to ``count`` examples that share a term with the query, and their cosines.
-
-        The nearest comes first, and of equally near ones the earlier.
+    """Posting lists over vectors with terms numbered below ``n_terms``, and their ``ranks``."""
+
+    def __init__(self, vectors: Sequence[Vector], n_terms: int, ranks: np.ndarray) -> None:
+        self._ranks, self._blocks, short, vectors = ranks, [], [], vectors or [_EMPTY]
+        for run in chunks(len(vectors), BLOCK_SIZE):
+            examples, terms, weights = _postings(vectors[run])
+            distinct, segment, lengths = np.unique(terms, return_inverse=True, return_counts=True)
+            long, is_long = distinct[lengths >= LONG_SEGMENT], lengths[segment] >= LONG_SEGMENT
+            rows = np.zeros((len(long), BLOCK_SIZE))
+            rows[np.searchsorted(long, terms[is_long]), examples[is_long]] = weights[is_long]
+            self._blocks.append(_Block(long, rows))
+            short.append([column[~is_long] for column in (run.start + examples, terms, weights)])
+
+        terms = np.concatenate([own[1] for own in short])
+        order = np.argsort(terms, kind="stable")
+        starts = np.searchsorted(terms[order], np.arange(n_terms + 1, dtype=terms.dtype))
+
+        def by_term(column: int) -> pa.Array:
+            return binaries(np.concatenate([own[column] for own in short])[order], starts)
+
+        self._examples, self._weights = by_term(0), by_term(2)
+
+        # Terms without any long segment share a last slot, whose maxima are 0.
+        common = np.unique(np.concatenate([block.terms for block in self._blocks]))
+        self._slots = np.full(n_terms, len(common), np.int32)
+        self._slots[common] = np.arange(len(common))
+        self._block_max = np.zeros((len(common) + 1, len(self._blocks)))
+        for number, block in enumerate(self._blocks):
+            self._block_max[self._slots[block.terms], number] = block.weights.max(axis=1)
+
+    def nearest(self, queries: Sequence[Vector], count: int) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each query, up to ``count`` examples that share a term with it, and their cosines.
+
+        The nearest comes first, and of equally near ones that of lower rank.
         """
-        segments, factors = _spread(self._segments_of, *query)
-        blocks = self._block[segments]
-        bounds = np.bincount(blocks, factors * self._block_max[segments]).round(_DECIMALS)
-        waiting, wave = np.argsort(-bounds)[: np.count_nonzero(bounds)], count
-        best, cosines = _EMPTY
-        while len(waiting):
-            is_read = np.zeros(len(bounds), bool)
-            is_read[waiting[:wave]] = True
-            chosen = is_read[blocks]
-            postings, by = _spread(self._postings_of, segments[chosen], factors[chosen])
-            scores = np.bincount(self._examples[postings], by * self._weights[postings])
-            scored = np.flatnonzero(scores)
-            best = np.concatenate([best, scored])
-            cosines = np.concatenate([cosines, scores[scored].round(_DECIMALS)])
-            top = np.lexsort([best, -cosines])[:count]
-            best, cosines, waiting, wave = best[top], cosines[top], waiting[wave:], 2 * wave
-            if len(best) == count:
-                waiting = waiting[bounds[waiting] >= cosines[-1]]
-        return best, cosines
-
-
-def _spread(offsets: np.ndarray, items: np.ndarray, values: np.ndarray) -> tuple:
-    """The positions that the items span, each with its item's value."""
-    lengths = offsets[items + 1] - offsets[items]
-    return ranges(offsets[items], lengths), np.repeat(values, lengths)
+        for run in chunks(len(queries), _QUERIES_AT_ONCE):
+            for scores, bar in zip(*self._scores(queries[run], count), strict=True):
+                found = np.flatnonzero(scores > max(bar, 0))
+                if len(found) > count:
+                    found = found[scores[found] > _greatest(scores[found], count) - _ROUNDING]
+                cosines = scores[found].round(_DECIMALS)
+                top = np.lexsort([self._ranks[found], -cosines])[:count]
+                yield found[top], cosines[top]
+
+    def _scores(self, queries: Sequence[Vector], count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query all examples' scores, and a bar: the best pass it, and those are complete."""
+        scores = np.zeros((len(queries), len(self._blocks) * BLOCK_SIZE))
+        for own, query in zip(scores, queries, strict=True):
+            terms = pa.array(query.terms)
+            examples = bytes_and_offsets(self._examples.take(terms))[0].view(np.int32)
+            weights, ends = bytes_and_offsets(self._weights.take(terms))
+            products = np.repeat(query.weights, np.diff(ends) // own.itemsize)
+            products *= weights.view(own.dtype)
+            np.add.at(own, examples, products)
+
+        places, terms, weights = _postings(queries)
+        factors = np.zeros((len(queries), len(self._block_max)))
+        factors[places, self._slots[terms]] = weights
+        by_block = scores.reshape(len(queries), -1, BLOCK_SIZE)
+        so_far = by_block.max(axis=2)
+        firsts = np.arange(len(queries))[:, None], np.argsort(-so_far)[:, :_FIRST_BLOCKS]
+        is_first = np.zeros(so_far.shape, bool)
+        is_first[firsts] = True
+        self._finish(is_first, factors, by_block)
+        bars = _greatest(by_block[firsts].reshape(len(queries), -1), count) - _ROUNDING
+        self._finish(~is_first & (so_far + factors @ self._block_max > bars), factors, by_block)
+        return scores, bars[:, 0]
+
+    def _finish(self, is_read: np.ndarray, factors: np.ndarray, by_block: np.ndarray) -> None:
+        """Add the long segments of the blocks that each query reads to its scores."""
+        for number in np.flatnonzero(is_read.any(axis=0)):
+            block, readers = self._blocks[number], np.flatnonzero(is_read[:, number])
+            own = factors.take(readers[:, None] * factors.shape[1] + self._slots[block.terms])
+            by_block[readers, number] += own @ block.weights

@@ -1,99 +1,123 @@
 """The terms by which texts are compared for toxicity, and their TF-IDF weights.
 
-An insult is a few words in hundreds, so over a full vocabulary the nearest texts merely share a
-language and a topic. The vocabulary is therefore chosen by its association with the label (Yang and
-Pedersen, ICML 1997). All other words are pooled in one term, which keeps a text's length in play.
+Every word of a text is a term and counts towards its norm. But an insult is a few words in
+hundreds, so by plain weights the nearest texts merely share a language and a topic. Terms that go
+with the label (Yang and Pedersen, ICML 1997) therefore weigh more. Beginnings of words that do so
+are added as further terms, and catch other inflections.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rimcast.llm.batches import slices
+from rimcast.llm.batches import broadcast, slices
 from rimcast.llm.block_max import Vector
 from rimcast.llm.expressions import text_or_empty
+from rimcast.sources.folders import materialize
 
-MOST_TERMS = 20_000
-
-# Beside a word itself, its beginnings of these lengths are terms: they catch other inflections.
+# A stem is a word's beginning of one of these lengths, and is spelt with the mark after it.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+STEM_MARK = "*"
 
-# A term is kept if its G-test has p < 0.0001, and it is this many times as common in toxic texts.
+# A term is telling if its G-test has p < 0.0001, and it is so many times as common in toxic texts.
 LEAST_G = 15.14
 LEAST_LIFT = 8
 
 # It must also come within this factor of the strongest term in at least two toxic examples.
 MOST_OUTSHONE = 4
 
-OTHER_WORDS = 0
+# With this factor, one telling term weighs about as much as 256 other words together.
+EMPHASIS = 16
+
+_BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 
-_WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
 
+class Bags(NamedTuple):
+    """Every (text, term, occurrences) of some texts. A term is a place in ``spellings``."""
 
-def _terms_of(word: str) -> list[str]:
-    return [word, *(f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word))]
+    owners: np.ndarray
+    terms: np.ndarray
+    occurrences: np.ndarray
+    spellings: pa.Array
 
 
-def _runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """The lowered runs between white space: each one's text, and its place among distinct runs."""
+def _bags_of_words(texts: pa.Array) -> Bags:
+    """Lowered runs of letters and digits. Only distinct runs between white space are searched."""
     split = pc.ascii_split_whitespace(texts)
     runs = split.flatten().dictionary_encode()
-    distinct = pc.utf8_lower(runs.dictionary).to_numpy(zero_copy_only=False).tolist()
-    return split.value_parent_indices().to_numpy(), runs.indices.to_numpy(), distinct
+    parted = pc.split_pattern_regex(pc.utf8_lower(runs.dictionary), _BETWEEN_WORDS)
+    words = parted.flatten().dictionary_encode()
+    used = pa.ListArray.from_arrays(parted.offsets, words.indices).take(runs.indices)
+    owners = split.value_parent_indices().to_numpy()[used.value_parent_indices()]
+    terms = used.flatten().to_numpy()
+    is_word = terms != pc.index(words.dictionary, "").as_py()
+    pairs, occurrences = np.unique((owners << 32 | terms)[is_word], return_counts=True)
+    return Bags(pairs >> 32, pairs & 0xFFFFFFFF, occurrences, words.dictionary.cast(pa.string()))
+
+
+def _bags_of_stems(words: Bags, length: int, stems: pa.Array | None) -> Bags:
+    """The same texts by their words' beginnings of one length."""
+    cut = pc.utf8_slice_codeunits(words.spellings, 0, length)
+    is_wanted = pc.equal(pc.utf8_length(cut), length)
+    if stems is not None:
+        is_wanted = pc.and_(is_wanted, pc.is_in(cut, stems))
+    found, is_wanted = cut.filter(is_wanted).dictionary_encode(), np.asarray(is_wanted)
+    own = np.flatnonzero(is_wanted[words.terms])
+    terms = found.indices.to_numpy()[is_wanted.cumsum()[words.terms[own]] - 1]
+    pairs, same = np.unique(words.owners[own] << 32 | terms, return_inverse=True)
+    occurrences = np.bincount(same, words.occurrences[own]).astype(np.int64)
+    spellings = pc.binary_join_element_wise(found.dictionary, STEM_MARK, "")
+    return Bags(pairs >> 32, pairs & 0xFFFFFFFF, occurrences, spellings)
+
+
+def bags_of_terms(texts: pa.Array, stems: pa.Array | None = None) -> Bags:
+    """All words of the texts, and their stems: all, or only these, given without their mark."""
+    words = _bags_of_words(texts)
+    parts = [words, *(_bags_of_stems(words, length, stems) for length in STEM_LENGTHS)]
+    owners, terms, occurrences, spellings = zip(*parts, strict=True)
+    terms = map(np.add, terms, np.cumsum([0, *map(len, spellings)]))
+    return Bags(*map(np.concatenate, (owners, [*terms], occurrences)), pa.concat_arrays(spellings))
 
 
 class Vocabulary:
-    """The chosen terms, numbered from 1; ``OTHER_WORDS`` is 0."""
-
-    def __init__(self, terms: Sequence[str]) -> None:
-        self.size = len(terms) + 1
-        self._number = {term: number for number, term in enumerate(terms, start=1)}
-        self._openings = {term.rstrip("*")[: STEM_LENGTHS[0]] for term in terms}
+    """Distinct terms, numbered by their place. The number ``size`` stands for any unknown word."""
 
-    def _numbers(self, run: str) -> list[int]:
-        numbers = []
-        for word in [run] if run.isalpha() else _WORD.findall(run):
-            terms = _terms_of(word) if word[: STEM_LENGTHS[0]] in self._openings else ()
-            numbers += [self._number[t] for t in terms if t in self._number] or [OTHER_WORDS]
-        return numbers
+    def __init__(self, terms: pa.Array) -> None:
+        self.terms, self.size = terms, len(terms)
+        self._stems = pc.utf8_rtrim(terms.filter(pc.ends_with(terms, STEM_MARK)), STEM_MARK)
 
     def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every (text, term, occurrences), ordered by text and term."""
-        owners, runs, distinct = _runs(texts)
-        numbers = pa.array(map(self._numbers, distinct), pa.list_(pa.int64())).take(runs)
-        pairs = owners[numbers.value_parent_indices()] * self.size + numbers.flatten().to_numpy()
-        pairs, occurrences = np.unique(pairs, return_counts=True)
-        return *np.divmod(pairs, self.size), occurrences
+        """Every (text, term, occurrences). Each unknown word of a text has an entry of its own."""
+        bags = bags_of_terms(texts, self._stems)
+        places = pc.index_in(self.terms, bags.spellings)
+        numbers = np.full(len(bags.spellings), self.size, np.int32)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        return bags.owners, numbers[bags.terms], bags.occurrences
 
 
 def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per slice and label, in how many texts each term occurs."""
+    """Per slice, in how many toxic and clean texts each term occurs."""
     for batch in batches:
         for part in slices(batch["text"]):
-            tallies = Counter(), Counter()
-            lowered = pc.utf8_lower(batch["text"][part]).to_pylist()
-            for text, toxic in zip(lowered, batch["toxic"][part].to_pylist(), strict=True):
-                words = set(_WORD.findall(text))
-                tallies[toxic].update({term for word in words for term in _terms_of(word)})
-            for toxic, tally in enumerate(tallies):
-                texts = np.fromiter(tally.values(), np.int64)
-                columns = [pa.array(tally, pa.string()), texts * toxic, texts * (1 - toxic)]
-                yield pa.record_batch(columns, ["term", "toxic", "clean"])
-
-
-def _associated_terms(examples: DataFrame, most: int) -> dict[str, float]:
-    """The terms that are significantly more common in toxic examples, by falling G statistic."""
+            bags = bags_of_terms(batch["text"][part])
+            is_toxic = batch["toxic"][part].to_numpy()[bags.owners] == 1
+            toxic = np.bincount(bags.terms[is_toxic], minlength=len(bags.spellings))
+            texts = np.bincount(bags.terms, minlength=len(bags.spellings))
+            counts = {"term": bags.spellings, "toxic": toxic, "clean": texts - toxic}
+            yield pa.record_batch(counts).filter(texts > 0)
+
+
+def _associated_terms(examples: DataFrame, tallies: DataFrame) -> pa.Table:
+    """The terms that are significantly more common in toxic examples, with their G statistic."""
     totals = dict(examples.groupBy("toxic").count().collect())
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -103,76 +127,88 @@ def _associated_terms(examples: DataFrame, most: int) -> dict[str, float]:
 
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     g_statistic = F.round(2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean)), 6)
-    chosen = (
-        examples.mapInArrow(_label_counts, "term string, toxic bigint, clean bigint")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((toxic * n_clean >= LEAST_LIFT * clean * n_toxic) & (g_statistic >= LEAST_G))
-        .select("term", g_statistic.alias("strength"))
-        .orderBy(F.desc("strength"), "term")
-        .limit(most)
-    )
-    return dict(chosen.collect())
+    is_associated = (toxic * n_clean >= LEAST_LIFT * clean * n_toxic) & (g_statistic >= LEAST_G)
+    return tallies.where(is_associated).select("term", g_statistic.alias("strength")).toArrow()
 
 
-def telling_terms(examples: DataFrame, most: int = MOST_TERMS) -> list[str]:
-    """The terms that best mark the ``toxic`` ones among examples with a ``text``, best first.
+def _telling_terms(examples: DataFrame, tallies: DataFrame) -> pa.Array:
+    """The terms that mark the toxic examples.
 
-    A term is dropped if far stronger ones explain its toxic examples. Such bystanders abound: every
+    A term does not if far stronger ones explain its toxic examples. Such bystanders abound: every
     rare word of a toxic text that was copied with small edits is one.
     """
-    associated = _associated_terms(examples, most)
-    vocabulary, strengths = Vocabulary(list(associated)), np.array([0, *associated.values()])
+    associated = _associated_terms(examples, tallies)
+    vocabulary = Vocabulary(associated["term"].combine_chunks())
+    strengths = np.append(associated["strength"], 0)
 
     def decisive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 owners, terms, _ = vocabulary.counts(batch["text"][part])
-                strongest = np.zeros(len(batch))
-                np.maximum.at(strongest, owners, strengths[terms])
-                rivals = strengths[terms] * MOST_OUTSHONE >= strongest[owners]
-                yield pa.record_batch({"term": terms[rivals]})
+                strongest, own = np.zeros(len(batch)), strengths[terms]
+                np.maximum.at(strongest, owners, own)
+                is_rival = (own > 0) & (own * MOST_OUTSHONE >= strongest[owners])
+                yield pa.record_batch({"term": vocabulary.terms.take(terms[is_rival])})
 
-    uses = examples.where("toxic = 1").mapInArrow(decisive, "term bigint").groupBy("term").count()
-    kept = {row.term for row in uses.where(F.col("count") > 1).collect()}
-    return [term for number, term in enumerate(associated, start=1) if number in kept]
+    uses = examples.where("toxic = 1").mapInArrow(decisive, "term string").groupBy("term").count()
+    return uses.where(F.col("count") > 1).toArrow()["term"].combine_chunks()
 
 
-def _document_counts(
-    vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(vocabulary.size, np.int64)
-    for batch in batches:
-        for part in slices(batch["text"]):
-            totals += np.bincount(vocabulary.counts(batch["text"][part])[1], minlength=len(totals))
-    yield pa.record_batch({"term": np.flatnonzero(totals), "texts": totals[totals > 0]})
+def learned_terms(examples: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """All words and the telling stems of examples (``text``, ``toxic``), each with its emphasis."""
+    tallies = materialize(
+        examples.mapInArrow(_label_counts, "term string, toxic bigint, clean bigint")
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    )
+    telling = _telling_terms(examples, tallies)
+    words = tallies.select("term").where(~F.col("term").endswith(STEM_MARK)).toArrow()["term"]
+    terms = pa.concat_arrays([words.combine_chunks(), telling]).unique().sort()
+    return Vocabulary(terms), np.where(pc.is_in(terms, telling), EMPHASIS, 1)
+
+
+def _document_frequencies(vocabulary: Vocabulary, docs: DataFrame) -> np.ndarray:
+    """In how many of all documents each term occurs, and at last a 0 for unknown words."""
+    shipped = broadcast(docs.sparkSession, vocabulary)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shipped.value.size + 1, np.int64)
+        for batch in batches:
+            for part in slices(batch["text"]):
+                np.add.at(totals, shipped.value.counts(batch["text"][part])[1], 1)
+        terms = np.flatnonzero(totals[:-1])
+        yield pa.record_batch({"term": terms, "texts": totals[terms]})
+
+    texts = docs.select(text_or_empty("text").alias("text"))
+    counted = texts.mapInArrow(count, "term bigint, texts bigint").groupBy("term").sum("texts")
+    terms, totals = (column.to_numpy() for column in counted.toArrow().columns)
+    shipped.destroy()
+    return np.bincount(terms, totals, vocabulary.size + 1)
 
 
 @dataclass(frozen=True)
 class TfIdf:
-    """A vocabulary with the smoothed inverse document frequency of each term."""
+    """A vocabulary, and each term's smoothed inverse document frequency times its emphasis.
+
+    A word that no example has matches nothing. It lengthens its text as much as the rarest can.
+    """
 
     vocabulary: Vocabulary
-    idf: np.ndarray
+    factors: np.ndarray
 
     @classmethod
-    def fit(cls, vocabulary: Vocabulary, docs: DataFrame) -> TfIdf:
+    def fit(cls, vocabulary: Vocabulary, emphasis: np.ndarray, docs: DataFrame) -> TfIdf:
         """Count the terms' documents over the whole corpus, labelled or not."""
-        counted = (
-            docs.select(text_or_empty("text").alias("text"))
-            .mapInArrow(partial(_document_counts, vocabulary), "term bigint, texts bigint")
-            .groupBy("term")
-            .sum("texts")
-        )
-        frequencies = np.zeros(vocabulary.size)
-        for term, texts in counted.collect():
-            frequencies[term] = texts
-        return cls(vocabulary, 1 + np.log((1 + docs.count()) / (1 + frequencies)))
+        idf = 1 + np.log((1 + docs.count()) / (1 + _document_frequencies(vocabulary, docs)))
+        return cls(vocabulary, idf * np.append(emphasis, 1))
 
     def vectors(self, texts: pa.Array) -> list[Vector]:
-        """Each text's unit vector, with logarithmic term frequencies; empty if it has no word."""
+        """The known terms of each text's unit vector, with logarithmic term frequencies."""
         owners, terms, occurrences = self.vocabulary.counts(texts)
-        weights = (1 + np.log(occurrences)) * self.idf[terms]
+        weights = (1 + np.log(occurrences)) * self.factors[terms]
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-        offsets = np.searchsorted(owners, np.arange(len(texts) + 1))
+        known = np.flatnonzero(terms < self.vocabulary.size)
+        known = known[np.argsort(owners[known], kind="stable")]
+        terms, weights = terms[known], weights[known]
+        offsets = np.searchsorted(owners[known], np.arange(len(texts) + 1))
         return [Vector(terms[low:high], weights[low:high]) for low, high in pairwise(offsets)]

@@ -1,94 +1,87 @@
 """Scoring toxicity by the votes of the nearest labelled examples, which also serve as evidence.
 
-Examples with equal vectors are merged into one neighbour. A text's nearest neighbours by exact
-TF-IDF cosine vote with weights that fall with their distance, and a logistic curve, fitted to the
-examples' own leave-one-out votes, turns the vote into a probability (Platt, 1999). The index is
-bounded by ``most_examples`` and goes to every task, so the corpus is scored where it lies.
+A text's nearest examples by exact TF-IDF cosine vote with weights that fall with their distance. A
+logistic curve, fitted to the examples' own leave-one-out votes, turns the vote into a probability
+(Platt, 1999). The examples are bounded in number and in bytes, so their index can go to every
+task, and the corpus is scored where it lies.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rimcast.functions.matrices import logistic
-from rimcast.llm.batches import per_slice
+from rimcast.llm.batches import broadcast, per_slice, slices
 from rimcast.llm.block_max import BlockMaxIndex, Vector
 from rimcast.llm.expressions import text_or_empty, with_fields
-from rimcast.llm.terms import TfIdf, Vocabulary, telling_terms
+from rimcast.llm.terms import TfIdf, learned_terms
 from rimcast.sources.folders import materialize
 
 MOST_EXAMPLES = 20_000
+MOST_EXAMPLE_BYTES = 128 * 2**20
 NEIGHBOURS = 15
 
 # Added to each cosine distance, so that an exact match does not outvote all the rest.
-_LEAST_DISTANCE = 0.02
+LEAST_DISTANCE = 0.02
 
-_VECTOR = pa.struct({"terms": pa.list_(pa.int64()), "weights": pa.list_(pa.float64())})
-_EVIDENCE = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic_share": pa.float64()})
-
-
-def _vectors_in(rows: pa.Table | pa.RecordBatch) -> list[Vector]:
-    pairs = zip(rows["terms"].to_pylist(), rows["weights"].to_pylist(), strict=True)
-    return [Vector(np.array(terms, np.int64), np.array(weights)) for terms, weights in pairs]
+_VECTOR = pa.struct({"commonest": pa.int32(), "terms": pa.binary(), "weights": pa.binary()})
+_EVIDENCE = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.int32()})
+_VERDICT = pa.struct(
+    {"score": pa.float64(), "predicted": pa.int32(), "evidence": pa.list_(_EVIDENCE)}
+)
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The indexed neighbours, and the curve from their vote to a score.
-
-    A neighbour stands for so many ``examples``, of which so many are ``toxic``, and goes by the
-    smallest of their ``doc_ids``.
-    """
+class Examples:
+    """The indexed examples with their ids and labels, of which so many ``neighbours`` vote."""
 
     weighting: TfIdf
     index: BlockMaxIndex
     doc_ids: np.ndarray
-    examples: np.ndarray
     toxic: np.ndarray
     neighbours: int
-    intercept: float = 0.0
-    slope: float = 0.0
 
-    def vote(self, vector: Vector, own_label: int | None = None) -> tuple[float, list[tuple]]:
-        """The weighted share of toxic votes, and the voters as (doc_id, cosine, toxic share).
+    def ballots(
+        self, texts: pa.Array, own_ids: Sequence[int] | None = None
+    ) -> Iterator[tuple[float, list[tuple]]]:
+        """Per text, the weighted share of toxic votes and the voters as (doc_id, cosine, toxic).
 
-        An example passes its ``own_label``, and is then left out of its own, nearest neighbour.
+        Examples pass their ``own_ids``, and then do not vote on themselves.
         """
-        found, cosines = self.index.nearest(vector, self.neighbours + (own_label is not None))
-        examples, toxic = self.examples[found], self.toxic[found]
-        if own_label is not None:
-            examples[0], toxic[0] = examples[0] - 1, toxic[0] - own_label
-        voting = np.flatnonzero(examples)[: self.neighbours]
-        found, cosines, shares = found[voting], cosines[voting], toxic[voting] / examples[voting]
-        weights = (1 - cosines + _LEAST_DISTANCE) ** -2
-        voters = zip(self.doc_ids[found].tolist(), cosines.tolist(), shares.tolist(), strict=True)
-        return weights @ shares / weights.sum() if len(found) else 0.0, list(voters)
+        count = self.neighbours + (own_ids is not None)
+        nearest = self.index.nearest(self.weighting.vectors(texts), count)
+        for place, (found, cosines) in enumerate(nearest):
+            if own_ids is not None:
+                others = np.flatnonzero(self.doc_ids[found] != own_ids[place])[: self.neighbours]
+                found, cosines = found[others], cosines[others]
+            weights, toxic = (1 - cosines + LEAST_DISTANCE) ** -2, self.toxic[found]
+            voters = (column.tolist() for column in (self.doc_ids[found], cosines, toxic))
+            yield weights @ toxic / weights.sum() if len(found) else 0.0, list(zip(*voters))
+
+
+class ToxicityModel(NamedTuple):
+    """The broadcast ``Examples``, and the curve from their vote to a score."""
+
+    examples: Broadcast
+    intercept: float
+    slope: float
 
     def judge(self, texts: pa.Array, evidence: int) -> pa.Array:
-        """Each text's ``score`` and its nearest voters. Equal vectors are searched for once."""
-        vectors = self.weighting.vectors(texts)
-        keys = [vector.terms.tobytes() + vector.weights.tobytes() for vector in vectors]
-        ballots = {key: self.vote(v) for key, v in dict(zip(keys, vectors, strict=True)).items()}
-        votes, voters = zip(*map(ballots.get, keys), strict=True)
+        """Each text's ``score``, its class and its nearest voters."""
+        votes, voters = zip(*self.examples.value.ballots(texts), strict=True)
         scores = logistic(self.intercept + self.slope * np.array(votes)) * list(map(bool, voters))
         nearest = pa.array([each[:evidence] for each in voters], pa.list_(_EVIDENCE))
         predicted = (scores >= 0.5).astype(np.int32)
-        return pa.StructArray.from_arrays(
-            [scores, predicted, nearest], ["score", "predicted", "evidence"]
-        )
-
-    def leave_one_out(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The vote that each example gets from all the others."""
-        for batch in batches:
-            pairs = zip(_vectors_in(batch), batch["toxic"].to_pylist(), strict=True)
-            votes = pa.array([self.vote(*pair)[0] for pair in pairs], pa.float64())
-            yield pa.record_batch({"vote": votes, "toxic": batch["toxic"]})
+        return pa.StructArray.from_arrays([scores, predicted, nearest], fields=list(_VERDICT))
 
 
 def platt_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -106,26 +99,50 @@ def platt_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return tuple(curve.tolist())
 
 
-def _sampled_examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` labelled documents, chosen by a hash of their id, with copies merged."""
+def _sampled_examples(docs: DataFrame, labels: DataFrame, most: int, most_bytes: int) -> DataFrame:
+    """Labelled documents in the order of a hash of their id, up to both bounds; copies merged."""
+    lot = F.xxhash64("doc_id")
     chosen = materialize(
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
         .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"))
+        .orderBy(lot)
         .limit(most)
     )
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    one_per_id = (
+    examples = materialize(
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
+        .groupBy("text")
+        .agg(F.min("doc_id").cast("bigint").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
-    return materialize(
-        one_per_id.groupBy("text").agg(
-            F.min("doc_id").cast("bigint").alias("doc_id"), F.max("toxic").alias("toxic")
-        )
+    sizes = examples.select("doc_id", F.octet_length("text").alias("bytes"))
+    so_far = sizes.select("doc_id", F.sum("bytes").over(Window.orderBy(lot)).alias("bytes"))
+    beyond = [row.doc_id for row in so_far.where(F.col("bytes") > most_bytes).collect()]
+    return examples.where(~F.col("doc_id").isin(beyond))
+
+
+def _indexed(examples: DataFrame, weighting: TfIdf, neighbours: int) -> Examples:
+    """Texts with the same commonest word and a like length share a block, for tight maxima."""
+
+    def described(vector: Vector) -> tuple:
+        usage = vector.weights / weighting.factors[vector.terms] ** 2
+        commonest = vector.terms[usage.argmax()] if len(usage) else None
+        return commonest, vector.terms.tobytes(), vector.weights.tobytes()
+
+    vector = per_slice(
+        lambda texts: pa.array(map(described, weighting.vectors(texts)), _VECTOR),
+        F.col("text"),
+        from_arrow_type(_VECTOR),
     )
+    weighted = materialize(with_fields(examples, vector).drop("text").dropna())
+    rows = weighted.toLocalIterator()
+    rows = sorted(rows, key=lambda row: (row.commonest, len(row.terms), row.doc_id))
+    vectors = [Vector(np.frombuffer(r.terms, np.int32), np.frombuffer(r.weights)) for r in rows]
+    doc_ids, toxic = np.array([(row.doc_id, row.toxic) for row in rows], np.int64).reshape(-1, 2).T
+    index = BlockMaxIndex(vectors, weighting.vocabulary.size, ranks=doc_ids)
+    return Examples(weighting, index, doc_ids, toxic, neighbours)
 
 
 def fit_toxicity(
@@ -133,34 +150,28 @@ def fit_toxicity(
     labels: DataFrame,
     most_examples: int = MOST_EXAMPLES,
     neighbours: int = NEIGHBOURS,
+    most_bytes: int = MOST_EXAMPLE_BYTES,
 ) -> ToxicityModel:
-    """Learn from at most ``most_examples`` of the documents (``doc_id``, ``text``) with a label.
+    """Learn from a random sample of the documents (``doc_id``, ``text``) that have a label.
 
-    Document frequencies are counted over all documents. Labels (``doc_id``, ``toxic``) that are
-    null or lack their document are ignored, as are wordless examples. Where labels of one id or one
-    text disagree, toxic wins.
+    The sample has at most ``most_examples`` whole texts, with ``most_bytes`` between them. Document
+    frequencies are counted over all documents. Labels (``doc_id``, ``toxic``) that are null or lack
+    their document are ignored, as are wordless examples and other columns. Repeated rows count
+    once, and where labels of one id or one text disagree, toxic wins. Empty tables give a model
+    that finds nothing toxic.
     """
-    examples = _sampled_examples(docs, labels, most_examples)
-    weighting = TfIdf.fit(Vocabulary(telling_terms(examples)), docs)
-    vector = per_slice(
-        lambda texts: pa.array(map(tuple, weighting.vectors(texts)), _VECTOR),
-        F.col("text"),
-        "terms array<bigint>, weights array<double>",
-    )
-    weighted = materialize(with_fields(examples, vector).drop("text").where(F.size("terms") > 0))
-    # Sorting by terms puts similar vectors into one block, which makes its maxima tight.
-    merged = (
-        weighted.groupBy("terms", "weights")
-        .agg(F.min("doc_id"), F.count("*"), F.sum("toxic"))
-        .orderBy("terms", "weights")
-        .toArrow()
-    )
-    index = BlockMaxIndex(_vectors_in(merged), weighting.vocabulary.size)
-    model = ToxicityModel(weighting, index, *(c.to_numpy() for c in merged.columns[2:]), neighbours)
-    votes = weighted.mapInArrow(model.leave_one_out, "vote double, toxic int").toArrow()
+    examples = _sampled_examples(docs, labels, most_examples, most_bytes)
+    weighting = TfIdf.fit(*learned_terms(examples), docs)
+    shipped = broadcast(docs.sparkSession, _indexed(examples, weighting, neighbours))
+
+    def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            ballots = shipped.value.ballots(rows["text"], rows["doc_id"].to_pylist())
+            yield pa.record_batch({"vote": [vote for vote, _ in ballots], "toxic": rows["toxic"]})
+
+    votes = examples.mapInArrow(leave_one_out, "vote double, toxic int").toArrow()
     votes = votes.sort_by([("vote", "ascending"), ("toxic", "ascending")])
-    intercept, slope = platt_curve(*(column.to_numpy() for column in votes.columns))
-    return replace(model, intercept=intercept, slope=slope)
+    return ToxicityModel(shipped, *platt_curve(*(column.to_numpy() for column in votes.columns)))
 
 
 def score_toxicity(
@@ -168,16 +179,12 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score``, ``predicted`` (1 from 0.5 on) and the nearest voters as ``evidence``.
 
-    Nothing but the text decides a score, and it is read whole at any length. A text without
-    neighbours scores 0: one that is null or wordless, or any text if there were no examples. Of
-    equally near neighbours the earlier in the index votes. Repeated rows each get the same score,
-    other columns pass through even if null, columns with the added names are replaced, and an empty
-    table gives an empty result.
+    Nothing but the text decides a score, and it is read whole at any length. A text that shares no
+    term with any example scores 0, as a null or empty one does. Of equally near examples the one
+    with the smaller id votes. Repeated rows each get the same score, other columns pass through
+    even if null, columns with the added names are replaced, and an empty table stays empty.
     """
     verdict = per_slice(
-        lambda texts: model.judge(texts, evidence),
-        text_or_empty(text),
-        "score double, predicted int,"
-        " evidence array<struct<doc_id: bigint, cosine: double, toxic_share: double>>",
+        lambda texts: model.judge(texts, evidence), text_or_empty(text), from_arrow_type(_VERDICT)
     )
     return with_fields(docs, verdict)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from rimcast.llm import block_max, queries
+from rimcast.llm import queries
 from rimcast.llm.block_max import BlockMaxIndex, Vector
 from rimcast.llm.tables import read_table
-from rimcast.llm.terms import TfIdf, Vocabulary
-from rimcast.llm.toxicity import fit_toxicity, platt_curve, score_toxicity
+from rimcast.llm.terms import EMPHASIS, TfIdf, Vocabulary, learned_terms
+from rimcast.llm.toxicity import LEAST_DISTANCE, fit_toxicity, platt_curve, score_toxicity
 from rimcast.sources.frames import small_table
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import data_folder, documents, prose, with_clashing_columns, with_odd_rows
@@ -50,27 +52,74 @@ def test_the_index_returns_exactly_the_nearest_vectors_with_ties_in_order(count)
     dense = chance.integers(1, 3, (1100, 60)) * (chance.random((1100, 60)) < 0.6 / np.arange(1, 61))
     dense = dense[dense.any(axis=1)]
     units = dense / np.linalg.norm(dense, axis=1, keepdims=True)
-    index = BlockMaxIndex([sparse(row) for row in dense[100:]], 60)
-    for query, cosines in zip(dense, (units[:100] @ units[100:].T).round(12), strict=False):
-        expected = np.argsort(-cosines, kind="stable")[: min(count, np.count_nonzero(cosines))]
-        found, scores = index.nearest(sparse(query), count)
+    vectors = [sparse(row) for row in dense]
+    nearest = BlockMaxIndex(vectors[100:], 60, np.arange(1000)).nearest(vectors[:100], count)
+    for (found, scores), cosines in zip(nearest, units[:100] @ units[100:].T, strict=True):
+        ranked = np.argsort(-cosines.round(10), kind="stable")
+        expected = ranked[: min(count, np.count_nonzero(cosines))]
         assert found.tolist() == expected.tolist() and np.allclose(scores, cosines[expected])
 
 
 def test_blocks_that_cannot_matter_are_not_read(monkeypatch):
-    rows = [np.array([1.0, n + 1.0]) ** 0.2 * [n < 50, 1] for n in range(6400)]
-    index, spread, read = BlockMaxIndex(list(map(sparse, rows)), 2), block_max._spread, []
-    monkeypatch.setattr(block_max, "_spread", lambda *a: read.append(spread(*a)) or read[-1])
-    assert index.nearest(sparse(np.array([9.0, 1.0])), 3)[0].tolist() == [0, 1, 2]
-    assert sum(len(positions) for positions, _ in read) < 6400 / 10
+    rows = [np.array([1.0, n + 1.0]) ** 0.2 * [n < 50, 1] for n in range(12_800)]
+    index, read = BlockMaxIndex(list(map(sparse, rows)), 2, np.arange(len(rows))), []
+    finish = index._finish
+    monkeypatch.setattr(index, "_finish", lambda own, *more: read.append(own) or finish(own, *more))
+    [(found, _)] = index.nearest([sparse(np.array([9.0, 1.0]))], 3)
+    assert found.tolist() == [0, 1, 2] and sum(own.mean() for own in read) < 1 / 10
 
 
-def test_weights_use_the_frequencies_of_the_whole_corpus(spark):
+def test_weights_use_the_whole_corpus_and_unknown_words_lengthen_a_text(spark):
     docs = documents(spark, enumerate(["Blarg, blargish x", "x y", "y", None]))
-    weighting = TfIdf.fit(Vocabulary(["blarg*", "unused"]), docs)
+    weighting = TfIdf.fit(Vocabulary(pa.array(["x", "blarg*", "unused"])), [1, 3, 1], docs)
     [vector] = weighting.vectors(pa.array(["Blarg, blargish x"]))
-    raw = np.array([1 + math.log(5 / 4), (1 + math.log(2)) * (1 + math.log(5 / 2))])
-    assert vector.terms.tolist() == [0, 1] and np.allclose(vector.weights, sparse(raw).weights)
+    known = [1 + math.log(5 / 3), 3 * (1 + math.log(2)) * (1 + math.log(5 / 2))]
+    expected = sparse(np.array([*known, 1 + math.log(5), 1 + math.log(5)])).weights[:2]
+    assert vector.terms.tolist() == [0, 1] and np.allclose(vector.weights, expected)
+
+
+def test_scores_and_evidence_equal_dense_cosines_over_every_word(spark):
+    def wordy(text, seed):
+        chance = random.Random(seed)
+        return " ".join([text, *(f"Ü{chance.randrange(900)}-q" for _ in range(seed % 9))])
+
+    training = [(n, wordy(text, n)) for n, text in TRAINING]
+    new = [(n, wordy(prose(n % 90, n) if n % 3 else insulting(n), n)) for n in range(1000, 1040)]
+    corpus, toxic = [*training, *new, (2000, "zzzzqq")], np.array(LABELS)[:, 1]
+    docs = documents(spark, corpus)
+    vocabulary, emphasis = learned_terms(docs.join(labels(spark, LABELS), "doc_id"))
+    telling = set(vocabulary.terms.filter(emphasis > 1).to_pylist())
+    assert {"blarg", "snork*"} <= telling and len(telling) < vocabulary.size / 20
+
+    def bag(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        stems = (f"{word[:n]}*" for word in words for n in range(3, min(len(word), 7) + 1))
+        return Counter([*words, *(stem for stem in stems if stem in telling)])
+
+    bags = [bag(text) for _, text in corpus]
+    terms = sorted(set().union(*bags))
+    counts = np.array([[own[term] for term in terms] for own in bags])
+    texts_with = (counts > 0).sum(axis=0) * counts[:300].any(axis=0)
+    dense = (counts > 0) + np.log(np.maximum(counts, 1))
+    dense *= 1 + np.log((1 + len(corpus)) / (1 + texts_with))
+    dense *= [EMPHASIS if term in telling else 1 for term in terms]
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    cosines = (dense @ dense[:300].T).round(10)
+
+    def vote(own):
+        voters = np.argsort(-own, kind="stable")[: min(15, np.count_nonzero(own))]
+        weights = (1 - own[voters] + LEAST_DISTANCE) ** -2
+        return weights @ toxic[voters] / (weights.sum() or 1), voters
+
+    alone = np.array([vote(own)[0] for own in cosines[:300] * (1 - np.eye(300))])
+    intercept, slope = platt_curve(alone, toxic)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels(spark, LABELS)), evidence=15)
+    for row, own in zip(scored.orderBy("doc_id").collect(), cosines, strict=True):
+        share, voters = vote(own)
+        assert [voter.doc_id for voter in row.evidence] == voters.tolist()
+        assert [voter.cosine for voter in row.evidence] == pytest.approx(own[voters].tolist())
+        assert row.score == pytest.approx(own.any() / (1 + math.exp(-intercept - slope * share)))
+        assert row.doc_id < 300 or own.max() < 1
 
 
 def test_the_curve_recovers_known_odds():
@@ -92,9 +141,11 @@ def test_new_insults_are_caught_with_toxic_evidence_and_odd_rows_are_clean(spark
             assert row.score == 0 and row.evidence == []
 
 
-def test_the_number_of_examples_is_bounded(spark):
+def test_the_examples_are_bounded_in_number_and_bytes(spark):
     fitted = fit_toxicity(documents(spark, TRAINING), labels(spark, LABELS), most_examples=100)
-    assert fitted.examples.sum() == 100
+    assert len(fitted.examples.value.doc_ids) == 100
+    fitted = fit_toxicity(documents(spark, TRAINING), labels(spark, LABELS), most_bytes=20_000)
+    assert 18_000 < sum(len(TRAINING[n][1].encode()) for n in fitted.examples.value.doc_ids) <= 20_000
 
 
 def test_without_examples_nothing_is_toxic_and_an_empty_table_stays_empty(spark):
