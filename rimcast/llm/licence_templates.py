@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 # After A-Z are lowered, a word is a run of a-z, digits and characters beyond ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -11,11 +12,18 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 @dataclass(frozen=True)
 class Template:
-    """A lower-case wording of two words or more. Its mandatory key phrases stand in [brackets]."""
+    """A lower-case wording of two words or more.
+
+    Its mandatory key phrases stand in [brackets], and it begins with one of them.
+    """
 
     label: str
     wording: str
 
+    def __post_init__(self) -> None:
+        if len(self.words) < 2 or not self.mandatory[0]:
+            raise ValueError(f"{self.wording!r} needs two words, and a key phrase at its start")
+
     @property
     def words(self) -> list[str]:
         """The words of the wording, in order."""
@@ -24,8 +32,16 @@ class Template:
     @property
     def mandatory(self) -> list[bool]:
         """For each word, whether it lies in a key phrase."""
+        return [stretch % 2 == 1 for stretch in self._stretches()]
+
+    @property
+    def gaps(self) -> list[bool]:
+        """For each word, whether others may be put in before it."""
+        return [False, *(a != b or b % 2 == 0 for a, b in pairwise(self._stretches()))]
+
+    def _stretches(self) -> list[int]:
         stretches = enumerate(re.split(r"[\[\]]", self.wording))
-        return [n % 2 == 1 for n, stretch in stretches for _ in re.findall(WORD, stretch)]
+        return [number for number, stretch in stretches for _ in re.findall(WORD, stretch)]
 
 
 # The names of the four most common families of licences.
@@ -57,7 +73,7 @@ NAME_TEMPLATES = (
 GRANT_TEMPLATES = (
     Template(
         "mit",
-        "permission is hereby [granted, free of charge], to any person obtaining a copy of this"
+        "[permission] is hereby granted, [free of charge], to any person obtaining a copy of this"
         " software and associated documentation files (the software), to deal in the software"
         " [without restriction]",
     ),
@@ -73,12 +89,46 @@ GRANT_TEMPLATES = (
     ),
     Template(
         "zlib",
-        "permission is [granted to anyone] to use this software for any purpose,"
+        "[permission] is [granted to anyone] to use this software for any purpose,"
         " [including commercial applications], and to alter it and redistribute it freely",
     ),
+    Template("unlicense", "[free and unencumbered] software released into the [public domain]"),
+    Template(
+        "bsd-3-clause",
+        "[used to endorse or promote] products derived from this software without specific prior"
+        " [written permission]",
+    ),
+)
+
+# The notices that licences ask to have put at the top of each file.
+_GNU_NOTICE = (
+    "[gnu {} public license] as published by the free software foundation, either [version {}]"
+    " of the license"
+)
+HEADER_TEMPLATES = (
+    Template("gpl-2.0", _GNU_NOTICE.format("general", "2")),
+    Template("gpl-3.0", _GNU_NOTICE.format("general", "3")),
+    Template("lgpl-2.0", _GNU_NOTICE.format("library general", "2")),
+    Template("lgpl-2.1", _GNU_NOTICE.format("lesser general", "2.1")),
+    Template("lgpl-3.0", _GNU_NOTICE.format("lesser general", "3")),
+    Template("agpl-3.0", _GNU_NOTICE.format("affero general", "3")),
+    Template("apache-2.0", "[apache.org/licenses/license-2.0]"),
+    Template("bsl-1.0", "[distributed] under the [boost software license], version [1.0]"),
+    Template("epl-2.0", "[made available] under the terms of the [eclipse public license] [2.0]"),
     Template(
-        "unlicense", "this is [free and unencumbered] software released into the [public domain]"
+        "mpl-2.0",
+        "[source code form] is subject to the terms of the [mozilla public license], v. [2.0]",
     ),
 )
 
-TEMPLATES = BASE_TEMPLATES + NAME_TEMPLATES + GRANT_TEMPLATES
+# Identifiers of the SPDX License List, lowered and without the endings -only and -or-later.
+SPDX_IDENTIFIERS = """
+    0bsd agpl-3.0 apache-2.0 artistic-2.0 bsd-2-clause bsd-3-clause bsl-1.0 cc-by-4.0 cc-by-nc-4.0
+    cc-by-sa-4.0 cc0-1.0 epl-1.0 epl-2.0 eupl-1.2 gpl-2.0 gpl-3.0 isc lgpl-2.0 lgpl-2.1 lgpl-3.0 mit
+    mpl-2.0 unlicense zlib
+""".split()
+TAG_TEMPLATES = tuple(
+    Template(name, f"[spdx-license-identifier: {name}]") for name in SPDX_IDENTIFIERS
+)
+
+TEMPLATES = BASE_TEMPLATES + NAME_TEMPLATES + GRANT_TEMPLATES + HEADER_TEMPLATES + TAG_TEMPLATES

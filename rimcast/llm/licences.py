@@ -2,9 +2,9 @@
 
 One pass counts in how many documents each licence word occurs, and the words with the highest IDF
 in each template become its postings. The second pass looks up only those words in a document. Two
-postings that agree on where a template starts make a candidate, whose key phrases and remaining
-words are then verified. The index is bounded by the templates and travels as a literal, so no text
-is shuffled. Everything here is built-in Spark SQL.
+postings that roughly agree on where a template starts make a candidate. An alignment then verifies
+its key phrases, and counts the words replaced, added or left out. The index is bounded by the
+templates and travels as a literal, so no text is shuffled. Everything here is built-in Spark SQL.
 """
 
 from __future__ import annotations
@@ -20,10 +20,18 @@ from pyspark.sql import functions as F
 from rimcast.llm.expressions import constant, let, text_or_empty, with_fields
 from rimcast.llm.licence_templates import TEMPLATES, WORD, Template
 
-# The share of a template's words that may differ in a match, outside its key phrases.
+# How many words may be replaced, added or left out in a match, as a share of its template's.
 TOLERANCE = 0.2
 
-_TEMPLATE = "struct<label: string, words: array<string>, mandatory: array<int>, needed: int>"
+# Added and missing words may move the rest of a match by at most so many places.
+MOST_DRIFT = 4
+
+_IMPOSSIBLE = 2**31
+
+_TEMPLATE = (
+    "struct<label: string, edits: int, drift: int,"
+    " steps: array<struct<offset: int, word: string, is_key: boolean, has_gap: boolean>>>"
+)
 
 
 def _words(text: str) -> Column:
@@ -31,7 +39,7 @@ def _words(text: str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _allowed_misses(template: Template, tolerance: float) -> int:
+def _allowed_edits(template: Template, tolerance: float) -> int:
     spare = min(template.mandatory.count(False), len(template.words) - 2)
     return min(math.floor(tolerance * len(template.words)), spare)
 
@@ -56,58 +64,91 @@ def rare_word_postings(
     """
     postings = defaultdict(list)
     for number, template in enumerate(templates):
-        if len(template.words) < 2:
-            raise ValueError(f"the template {template.wording!r} needs at least two words")
-        rarest_first = sorted(enumerate(template.words), key=lambda place: frequencies[place[1]])
-        for offset, word in rarest_first[: _allowed_misses(template, tolerance) + 2]:
+        rarest_first = sorted(enumerate(template.words), key=lambda at: frequencies.get(at[1], 0))
+        for offset, word in rarest_first[: _allowed_edits(template, tolerance) + 2]:
             postings[word].append({"template": number, "offset": offset})
     return dict(postings)
 
 
-def _candidates(words: Column, postings: Mapping[str, list]) -> Column:
-    """The (``start``, ``template``) that at least two postings agree on, in that order."""
-    index = constant(postings, "map<string, array<struct<template: int, offset: int>>>")
+def _described(template: Template, tolerance: float) -> dict:
+    edits = _allowed_edits(template, tolerance)
+    details = enumerate(zip(template.words, template.mandatory, template.gaps, strict=True))
+    steps = [
+        {"offset": offset, "word": word, "is_key": is_key, "has_gap": has_gap}
+        for offset, (word, is_key, has_gap) in details
+    ]
+    drift = min(edits, MOST_DRIFT)
+    return {"label": template.label, "edits": edits, "drift": drift, "steps": steps}
 
-    def alignments(word: Column, position: Column) -> Column:
-        implied = F.transform(
-            index[word],
-            lambda posting: F.struct(
-                (position - posting["offset"]).alias("start"), posting["template"].alias("template")
-            ),
-        )
-        return F.when(word.isin(list(postings)), implied)
+
+def _candidates(words: Column, indexed: list[str], index: Column, catalogue: Column) -> Column:
+    """Each (``start``, ``template``) that two postings point near to, once and in that order."""
+
+    def votes_of(word: Column, position: Column) -> Column:
+        def vote(posting: Column) -> Column:
+            start = position - posting["offset"]
+            return F.struct(posting["template"].alias("template"), start.alias("start"))
+
+        return F.when(word.isin(indexed), F.transform(index[word], vote))
+
+    def openings(vote: Column, following: Column) -> Column:
+        number, start, template = vote["template"], vote["start"], catalogue[vote["template"]]
+        near = F.sequence(start - template["drift"], start + template["drift"])
+        places = F.filter(near, lambda at: F.get(words, at) == template["steps"][0]["word"])
+        found = F.transform(places, lambda at: F.struct(at.alias("start"), number.alias("template")))
+        is_close = following["start"] - start <= 2 * template["drift"]
+        return F.when((following["template"] == number) & is_close, found)
+
+    def in_order(lists: Column) -> Column:
+        return F.sort_array(F.flatten(F.array_compact(lists)))
 
     def seconded(votes: Column) -> Column:
-        return F.filter(
-            votes,
-            lambda vote, n: (vote == F.get(votes, n + 1)) & ~vote.eqNullSafe(F.get(votes, n - 1)),
-        )
+        return in_order(F.transform(votes, lambda vote, n: openings(vote, F.get(votes, n + 1))))
+
+    def once(found: Column) -> Column:
+        return F.filter(found, lambda own, n: ~own.eqNullSafe(F.get(found, n - 1)))
 
-    return let(F.sort_array(F.flatten(F.array_compact(F.transform(words, alignments)))), seconded)
+    return let(let(in_order(F.transform(words, votes_of)), seconded), once)
+
+
+def _edits_by_drift(words: Column, start: Column, template: Column) -> Column:
+    """The fewest edits that fit a template to the words from ``start``, for each drift at its end."""
+    drift = template["drift"]
+
+    def advanced(edits: Column, step: Column) -> Column:
+        miss = F.when(step["is_key"], _IMPOSSIBLE).otherwise(1)
+
+        def fewest(own: Column, n: Column) -> Column:
+            skips = F.transform(F.slice(edits, 1, n + 1), lambda other, m: other + n - m)
+            before = F.when(step["has_gap"], F.array_min(skips)).otherwise(own)
+            word = F.get(words, start + step["offset"] + n - drift)
+            change = F.when(word == step["word"], 0).when(word.isNull(), _IMPOSSIBLE)
+            return F.least(before + change.otherwise(miss), F.get(edits, n + 1) + miss)
+
+        return F.transform(edits, fewest)
+
+    unmoved = F.transform(F.sequence(-drift, drift), lambda moved: F.abs(moved) * _IMPOSSIBLE)
+    return F.aggregate(template["steps"], unmoved, advanced)
 
 
 def _verified(words: Column, candidate: Column, catalogue: Column) -> Column:
     """The match that a candidate stands for, or null if it fails."""
     start, template = candidate["start"], catalogue[candidate["template"]]
-    length = F.size(template["words"])
-
-    def in_place(offset: Column) -> Column:
-        return F.get(words, start + offset) == template["words"][offset]
-
-    agreeing = F.size(F.filter(F.sequence(F.lit(0), length - 1), in_place))
-    holds = (
-        start.between(0, F.size(words) - length)
-        & F.forall(template["mandatory"], in_place)
-        & (agreeing >= template["needed"])
-    )
-    match = F.struct(
-        candidate["template"].alias("template"),
-        template["label"].alias("label"),
-        start.cast("bigint").alias("start"),
-        (start + length).cast("bigint").alias("end"),
-        (agreeing / length).alias("score"),
-    )
-    return F.when(holds, match)
+    length = F.size(template["steps"])
+
+    def match(edits: Column) -> Column:
+        fewest = F.array_min(edits)
+        drift = F.array_position(edits, fewest) - 1 - template["drift"]
+        found = F.struct(
+            candidate["template"].alias("template"),
+            template["label"].alias("label"),
+            start.cast("bigint").alias("start"),
+            (start + length + drift).alias("end"),
+            ((length - fewest) / length).alias("score"),
+        )
+        return F.when(fewest <= template["edits"], found)
+
+    return let(_edits_by_drift(words, start, template), match)
 
 
 def find_licences(
@@ -115,35 +156,35 @@ def find_licences(
     templates: Sequence[Template] = TEMPLATES,
     tolerance: float = TOLERANCE,
     text: str = "text",
+    frequencies: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Add ``n_words`` and ``licences``, the list of all places where a template matches.
 
-    A template matches where its key phrases stand in place and at most ``tolerance`` of its words
-    are replaced. A match has the ``template``'s number, its ``label``, ``start`` and ``end`` in
-    words from 0, and as ``score`` the share of words that agree; the list is ordered by start and
-    then by template. Texts are scanned whole at any length. A null or empty text has no words and
-    no matches. Repeated rows each get the same result, other columns pass through even if null,
-    columns with the added names are replaced, and an empty table gives an empty result.
+    A template matches where its key phrases stand unbroken and in order, and the words replaced,
+    added or left out around them are within ``tolerance``. A match has the ``template``'s number,
+    its ``label``, ``start`` and ``end`` in words from 0, and as ``score`` 1 less the share of edits;
+    of equally good ends it takes the first. The list is ordered by start and then by template.
+    Given the ``document_frequencies`` of an earlier run, the texts are read only once.
+
+    Texts are scanned whole at any length. A null or empty text has no words and no matches.
+    Repeated rows each get the same result, other columns pass through even if null, columns with
+    the added names are replaced, and an empty table gives an empty result.
     """
-    postings = rare_word_postings(templates, document_frequencies(docs, templates, text), tolerance)
-    described = [
-        {
-            "label": template.label,
-            "words": template.words,
-            "mandatory": [offset for offset, is_key in enumerate(template.mandatory) if is_key],
-            "needed": len(template.words) - _allowed_misses(template, tolerance),
-        }
-        for template in templates
-    ]
-    catalogue = constant(described, f"array<{_TEMPLATE}>")
+    if frequencies is None:
+        frequencies = document_frequencies(docs, templates, text)
+    postings = rare_word_postings(templates, frequencies, tolerance)
+    index = constant(postings, "map<string, array<struct<template: int, offset: int>>>")
+    described = constant([_described(own, tolerance) for own in templates], f"array<{_TEMPLATE}>")
 
-    def scan(words: Column) -> Column:
-        checked = F.transform(
-            _candidates(words, postings), lambda candidate: _verified(words, candidate, catalogue)
-        )
+    def scan(given: Column) -> Column:
+        words, catalogue = given["words"], given["catalogue"]
+        candidates = _candidates(words, list(postings), given["index"], catalogue)
+        checked = F.transform(candidates, lambda candidate: _verified(words, candidate, catalogue))
         return F.struct(
             F.size(words).cast("bigint").alias("n_words"),
             F.array_compact(checked).alias("licences"),
         )
 
-    return with_fields(docs, let(_words(text), scan))
+    # Spark runs a local table before it folds constants, and would parse them at every use.
+    given = _words(text).alias("words"), index.alias("index"), described.alias("catalogue")
+    return with_fields(docs, let(F.struct(*given), scan))

@@ -1,15 +1,17 @@
-"""The rare-word index against sliding every template over every text. The texts are made up."""
+"""The rare-word index against aligning every template at every word. The texts are made up."""
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from functools import cache
 
 import pytest
 
 from rimcast.llm import queries, sql
-from rimcast.llm.licence_templates import TEMPLATES, WORD, Template
-from rimcast.llm.licences import document_frequencies, find_licences, rare_word_postings
+from rimcast.llm.licence_templates import GRANT_TEMPLATES, TEMPLATES, WORD, Template
+from rimcast.llm.licences import MOST_DRIFT, document_frequencies, find_licences, rare_word_postings
 from tests.helpers import assert_rows
 from tests.llm.corpus import (
     assert_agrees_with_sql,
@@ -22,16 +24,33 @@ from tests.llm.corpus import (
 )
 
 
+def best_alignment(steps, words, start):
+    """The least (edits, end) of all ways to fit the steps (word, is key, has gap) from there on."""
+
+    @cache
+    def best(step, at, edits):
+        if abs(at - start - step) > MOST_DRIFT or at > len(words) or edits > len(steps) // 5:
+            return math.inf, None
+        if step == len(steps):
+            return edits, at
+        word, is_key, has_gap = steps[step]
+        ways = [best(step + 1, at + 1, edits)] if words[at : at + 1] == [word] else []
+        ways += [best(step + 1, at + used, edits + 1) for used in (0, 1) if not is_key]
+        ways += [best(step, at + 1, edits + 1)] if has_gap else []
+        return min(ways, key=lambda way: (way[0], way[1] or 0), default=(math.inf, None))
+
+    return best(0, start, 0)
+
+
 def slide_templates(text):
     words, matches = re.findall(WORD, (text or "").encode().lower().decode()), []
     for number, template in enumerate(TEMPLATES):
-        wording, mandatory = template.words, template.mandatory
-        for start in range(len(words) - len(wording) + 1):
-            end = start + len(wording)
-            agree = [a == b for a, b in zip(words[start:end], wording, strict=True)]
-            has_keys = all(same or not key for same, key in zip(agree, mandatory, strict=True))
-            if has_keys and 5 * agree.count(False) <= len(agree):
-                matches.append((number, template.label, start, end, sum(agree) / len(agree)))
+        steps = list(zip(template.words, template.mandatory, template.gaps, strict=True))
+        for start in (start for start, word in enumerate(words) if word == steps[0][0]):
+            edits, end = best_alignment(steps, words, start)
+            if end is not None:
+                score = (len(steps) - edits) / len(steps)
+                matches.append((number, template.label, start, end, score))
     return len(words), sorted(matches, key=lambda match: (match[2], match[0]))
 
 
@@ -40,8 +59,8 @@ def damaged_notices():
     chance = random.Random(3)
 
     def damaged(template):
-        odds = [20, 5, 2, 1]
-        kept = [chance.choices([w, w.upper(), f"{w}é", ""], odds)[0] for w in template.words]
+        forms = ([w, w.upper(), f"{w}é", "", f"{w} the"] for w in template.words)
+        kept = [chance.choices(own, [20, 5, 1, 1, 1])[0] for own in forms]
         return chance.choice([" ", "-", ",\n# "]).join(kept)
 
     texts = [" ".join(map(damaged, chance.choices(TEMPLATES, k=3))) for _ in range(300)]
@@ -56,6 +75,28 @@ def test_matches_are_those_of_sliding_every_template(spark, damaged_notices):
     for row in rows:
         assert (row.n_words, row.licences) == slide_templates(row.text)
     assert any(match.score < 1 for row in rows for match in row.licences)
+    found = [match for row in rows for match in row.licences]
+    assert {-1, 0, 1, 2} <= {m.end - m.start - len(TEMPLATES[m.template].words) for m in found}
+
+
+def test_tags_headers_and_edited_grants_get_their_labels_at_any_frequencies(spark):
+    grant = next(own.wording for own in GRANT_TEMPLATES if own.label == "mit")
+    header = (
+        "# under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation, either version 3 of the License, or"
+    )
+    expected = [
+        (grant.replace("any person", "any natural person"), ["mit"]),
+        (grant.replace("associated ", ""), ["mit"]),
+        (grant.replace("without restriction", "with one restriction"), []),
+        ("// SPDX-License-Identifier: MIT", ["mit"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */", ["gpl-2.0"]),
+        (header, ["gpl", "gpl-3.0"]),
+    ]
+    docs = documents(spark, enumerate(text for text, _ in expected))
+    for frequencies in (None, {}):
+        found = find_licences(docs, frequencies=frequencies)
+        assert_rows(found.select("text", "licences.label"), expected)
 
 
 def test_the_report_agrees_with_its_sql(spark, damaged_notices, medium_dir, tmp_path):
