@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by random-hyperplane hashing, exact cosines and connected components.
 
 Each of several tables hashes a vector to its signs against random hyperplanes (Charikar, STOC
-2002). Only the signs travel to the buckets, which are cut into bounded tiles. A vector itself
-follows only to a tile in which another agrees with most of its signs, and is compared exactly
-there. A tile returns no pairs: only how many links each vector gained, and a spanning forest.
+2002). Only a sketch of fixed length, the first signs, travels to the buckets, which are cut into
+bounded tiles. A vector and its other signs follow only to a tile in which another agrees with most
+of its sketch, and is compared exactly there. A tile returns no pairs: only how many links each
+vector gained, and a spanning forest.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ THRESHOLD = 0.93
 RECALL = 0.999
 
 PART_SIZE = 128
+SKETCH_BYTES = 32
 
 _FEWEST_BITS = 8
 _VECTORS_PER_BUCKET = 16
@@ -101,9 +103,10 @@ class SignHash:
         """Per tile that has any: its rows, and which pairs of them are to be compared there.
 
         A pair belongs to the first table in which it collides, and so is compared exactly once.
+        Given mere sketches, which know only the first tables, more pairs remain but none is lost.
         """
         packed = bytes_and_offsets(members["signs"].combine_chunks())[0].reshape(len(members), -1)
-        signs = np.unpackbits(packed, axis=1, count=self.tables * self.bits)
+        signs = np.unpackbits(packed, axis=1)[:, : self.tables * self.bits]
         codes, directions = self._codes(signs), 2 * signs.astype(np.float32) - 1
         expected = signs.shape[1] * math.acos(self.threshold) / math.pi
         least_agreement = signs.shape[1] - 2 * (expected + _DEVIATIONS * math.sqrt(expected) + 1)
@@ -127,7 +130,9 @@ class SignHash:
                 yield rows, pairs
 
     def _codes(self, signs: np.ndarray) -> np.ndarray:
-        return signs.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
+        tables = signs.shape[1] // self.bits
+        by_table = signs[:, : tables * self.bits].reshape(-1, tables, self.bits)
+        return by_table @ (1 << np.arange(self.bits))
 
 
 def _members(nodes: DataFrame, *columns: str) -> DataFrame:
@@ -174,9 +179,15 @@ def _in_cells(tiles: DataFrame, rows: int) -> GroupedData:
     return evenly_grouped(tiles.withColumn("cell", cell), "cell")
 
 
+def sketched_members(nodes: DataFrame) -> DataFrame:
+    """What each table receives of a vector. Its size does not depend on the number of tables."""
+    sketched = nodes.withColumn("signs", F.substring("signs", 1, SKETCH_BYTES))
+    return _members(sketched, "family", "signs")
+
+
 def _promising(nodes: DataFrame, hashing: SignHash, part_size: int) -> DataFrame:
     """The members of tiles that have a candidate there."""
-    members, outside, inside = _members(nodes, "family", "signs"), F.col("outside"), F.col("inside")
+    members, outside, inside = sketched_members(nodes), F.col("outside"), F.col("inside")
     crowded = materialize(bucket_census(members).where(outside + inside > part_size))
     copies = F.zeroifnull(F.sum(F.ceil(outside / part_size) * (outside + 2 * inside)))
     buckets, more_rows = crowded.agg(F.count("*"), copies).first()
@@ -190,10 +201,10 @@ def _promising(nodes: DataFrame, hashing: SignHash, part_size: int) -> DataFrame
         wanted = np.zeros(len(cell), bool)
         for rows, pairs in hashing.candidates(cell):
             wanted[rows] = pairs.any(axis=1)
-        return cell.drop_columns(["cell", "task"]).filter(wanted)
+        return cell.drop_columns(["cell", "task", "signs"]).filter(wanted)
 
     cells = _in_cells(tiles, nodes.count() * hashing.tables + more_rows)
-    return materialize(cells.applyInArrow(keep, tiles.schema))
+    return materialize(cells.applyInArrow(keep, tiles.drop("signs").schema))
 
 
 def _local_roots(linked: np.ndarray) -> np.ndarray:
@@ -218,7 +229,7 @@ def _verified(promising: DataFrame, nodes: DataFrame, hashing: SignHash) -> Data
         found = pa.table({"name": cell["name"], "root": cell["name"].take(roots), "links": links})
         return found.filter(links > 0)
 
-    complete = promising.join(nodes.select("node", "name", "copies", "vector"), "node")
+    complete = promising.join(nodes.select("node", "name", "copies", "vector", "signs"), "node")
     schema = nodes.selectExpr("name", "name AS root", "copies AS links").schema
     return materialize(_in_cells(complete, promising.count()).applyInArrow(verify, schema))
 
@@ -255,9 +266,9 @@ def near_duplicate_vectors(
     Returns per row ``vec_id``, ``n_links`` to other rows, ``component_id`` (the smallest id that it
     reaches) and ``kept`` (whether that is its own). Only rows of equal label and dimension are
     compared. A null label, or a vector that is null, empty, zero or has a null or non-finite
-    component, links with nothing. Equal vectors always link, also in repeated rows; a row with a
-    null id links like any other but is never kept. Other columns are ignored, and an empty table
-    gives an empty result.
+    component, links with nothing. A cosine right at the threshold links, and equal vectors always
+    do, also in repeated rows. A row with a null id links like any other but is never kept. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")

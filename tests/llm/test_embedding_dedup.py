@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from rimcast.llm import queries
-from rimcast.llm.embedding_dedup import SignHash, near_duplicate_vectors
+from rimcast.llm.embedding_dedup import SignHash, near_duplicate_vectors, sketched_members
+from rimcast.llm.expressions import with_fields
 from rimcast.sources.frames import small_table
 from tests.helpers import assert_rows, rows_of
 from tests.llm.corpus import data_folder, smallest_reachable, with_clashing_columns
@@ -67,6 +68,23 @@ def test_odd_vectors_link_with_nothing_and_equal_ones_always(spark):
     assert_rows(result, expected + [(row[0], 3, 30, row[0] == 30) for row in alike])
 
 
+def test_a_cosine_right_at_the_threshold_links(spark):
+    vectors = [[1.0, 0.0, 0.0, 0.0], [1.0, 1.0, 1.0, 1.0], [1.0, -1.0, -1.0, -1.000001]]
+    table = embeddings(spark, [(n, vector, 1) for n, vector in enumerate(vectors)])
+    result = near_duplicate_vectors(table, threshold=0.5)
+    assert_rows(result, [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)])
+
+
+def test_what_a_bucket_receives_of_a_vector_does_not_grow_with_the_tables(spark):
+    nodes = spark.range(1).selectExpr("id node", "id label", "2 dimension", "id family")
+    nodes, received = nodes.selectExpr("*", "array(1d, 2d) AS vector"), {}
+    for vectors in (10**4, 10**6, 10**9):
+        hashing = SignHash.sized_for(vectors, threshold=0.93, recall=0.999)
+        members = sketched_members(with_fields(nodes, hashing.hashed("vector"))).toArrow()
+        received[len(members)] = members.nbytes / len(members)
+    assert max(received) > 8 * min(received) and max(received.values()) < 80
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
 
