@@ -8,14 +8,15 @@ from __future__ import annotations
 
 import string
 import time
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rimcast.llm.batches import per_slice
 from rimcast.llm.expressions import text_or_empty, with_fields
@@ -26,6 +27,10 @@ _SYMBOLS = b"#*$%&|<>"
 # In UTF-8, the bytes that begin no character of a word.
 _SPACES_AND_CONTINUATIONS = string.whitespace.encode() + bytes(range(0x80, 0xC0))
 
+_TRIALS = pa.list_(
+    pa.struct({"rejects": pa.bool_(), "cost": pa.int64(), "spent": pa.map_(pa.utf8(), pa.int64())})
+)
+
 
 def _occurrences(characters: bytes, text: Measures) -> int:
     return len(text["utf8"]) - len(text["utf8"].translate(None, characters))
@@ -91,38 +96,54 @@ RULES = (
 class Profile:
     """What a sample showed, with rules given by their number.
 
-    ``costs`` are each rule's total nanoseconds. ``outcomes`` count the texts by the set of rules
-    that reject them.
+    ``costs`` are each rule's total nanoseconds, and ``shared`` says how many of them went into each
+    measure. ``outcomes`` count the texts by the set of rules that reject them.
     """
 
     costs: Sequence[float]
     outcomes: Mapping[frozenset[int], int]
+    shared: Mapping[int, Mapping[str, float]] = field(default_factory=dict)
+
+    def best_order(self, measured: Iterable[str] = ()) -> list[int]:
+        """Again and again, the rule that rejects most of the texts still left for the cost it adds.
 
-    def best_order(self) -> list[int]:
-        """Again and again, the rule that rejects most of the texts still left per unit of cost."""
-        order, left = [], dict(self.outcomes)
+        A measure is free if an earlier rule took it, or if it is ``measured`` in any case.
+        """
+        order, left, paid = [], dict(self.outcomes), set(measured)
 
         def merit(rule: int) -> tuple[float, float]:
             rejected = sum(texts for failed, texts in left.items() if rule in failed)
-            return rejected / max(self.costs[rule], 1), -self.costs[rule]
+            added = self.costs[rule] - sum(self.shared.get(rule, {}).get(name, 0) for name in paid)
+            return rejected / max(added, 1), -added
 
         while unused := [rule for rule in range(len(self.costs)) if rule not in order]:
             order.append(max(unused, key=merit))
             left = {failed: texts for failed, texts in left.items() if order[-1] not in failed}
+            paid.update(self.shared.get(order[-1], ()))
         return order
 
 
+class _TimedMeasures(Measures):
+    """Notes the nanoseconds ``spent`` on each measure, without those on the measures it uses."""
+
+    def __init__(self, utf8: bytes) -> None:
+        super().__init__(utf8=utf8)
+        self.spent: dict[str, int] = {}
+
+    def __missing__(self, name: str):
+        began = time.thread_time_ns() - sum(self.spent.values())
+        value = super().__missing__(name)
+        self.spent[name] = time.thread_time_ns() - sum(self.spent.values()) - began
+        return value
+
+
 def _try_every_rule(rules: Sequence[Rule], texts: pa.Array) -> pa.Array:
-    trials = []
-    for utf8 in texts.cast(pa.binary()).to_pylist():
-        failed, costs = [], []
-        for number, rule in enumerate(rules):
-            began = time.thread_time_ns()
-            if rule.rejects(Measures(utf8=utf8)):
-                failed.append(number)
-            costs.append(time.thread_time_ns() - began)
-        trials.append((failed, costs))
-    return pa.array(trials, pa.struct(dict.fromkeys(["failed", "costs"], pa.list_(pa.int64()))))
+    def trial(rule: Rule, utf8: bytes) -> tuple:
+        measures, began = _TimedMeasures(utf8), time.thread_time_ns()
+        return bool(rule.rejects(measures)), time.thread_time_ns() - began, measures.spent
+
+    trials = [[trial(rule, utf8) for rule in rules] for utf8 in texts.cast(pa.binary()).to_pylist()]
+    return pa.array(trials, _TRIALS)
 
 
 def profile_rules(
@@ -132,24 +153,15 @@ def profile_rules(
     text: str = "text",
 ) -> Profile:
     """Run each rule by itself on about ``sample_rows`` texts, drawn evenly from all."""
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    trial = per_slice(
-        partial(_try_every_rule, rules),
-        text_or_empty(text),
-        "failed array<bigint>, costs array<bigint>",
-    )
-    totals = [F.sum(F.col("trial.costs")[number]) for number in range(len(rules))]
-    outcomes = (
-        docs.sample(fraction=share, seed=1)
-        .select(trial.alias("trial"))
-        .groupBy(F.col("trial.failed").alias("failed"))
-        .agg(F.count("*").alias("texts"), F.array(*totals).alias("costs"))
-        .collect()
-    )
-    return Profile(
-        costs=[sum(outcome.costs[number] for outcome in outcomes) for number in range(len(rules))],
-        outcomes={frozenset(outcome.failed): outcome.texts for outcome in outcomes},
-    )
+    sample = docs.sample(fraction=min(1.0, sample_rows / max(docs.count(), 1)), seed=1)
+    tried = per_slice(partial(_try_every_rule, rules), text_or_empty(text), from_arrow_type(_TRIALS))
+    costs, outcomes, shared = [0] * len(rules), Counter(), defaultdict(Counter)
+    for (trials,) in sample.select(tried).collect():
+        outcomes[frozenset(rule for rule, trial in enumerate(trials) if trial.rejects)] += 1
+        for rule, trial in enumerate(trials):
+            costs[rule] += trial.cost
+            shared[rule].update(trial.spent)
+    return Profile(costs, outcomes, shared)
 
 
 def _run_cascade(rules: Sequence[Rule], report: Sequence[str], texts: pa.Array) -> pa.Array:
@@ -177,7 +189,7 @@ def judge_quality(
     the same verdict, other columns pass through even if null, columns with the added names are
     replaced, and an empty table gives an empty result.
     """
-    order = profile_rules(docs, rules, sample_rows, text).best_order()
+    order = profile_rules(docs, rules, sample_rows, text).best_order(report)
     cascade = partial(_run_cascade, [rules[number] for number in order], report)
     fields = [*(f"{name} bigint" for name in report), "kept boolean", "rejected_by string"]
     return with_fields(docs, per_slice(cascade, text_or_empty(text), ", ".join(fields)))

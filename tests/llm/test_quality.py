@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from rimcast.llm import queries, sql
 from rimcast.llm.quality import RULES, Measures, Profile, Rule, judge_quality, profile_rules
@@ -55,6 +56,38 @@ def test_a_rule_that_only_repeats_an_earlier_one_goes_last():
     assert Profile([0, 0, 0], {}).best_order() == [0, 1, 2]
 
 
+def test_a_rule_moves_up_once_its_measure_has_been_paid_for(spark):
+    outcomes = {frozenset({0}): 50, frozenset({1}): 10, frozenset({2}): 5}
+    shared = {0: {"words": 9}, 2: {"words": 9}}
+    assert Profile([10, 4, 10], outcomes).best_order() == [0, 1, 2]
+    assert Profile([10, 4, 10], outcomes, shared).best_order() == [0, 2, 1]
+    profile = profile_rules(documents(spark, [(1, prose(500, seed=1))]))
+    assert set(profile.shared[0]) == {"words", "n_words"}
+    assert 0 < sum(profile.shared[0].values()) <= profile.costs[0]
+
+
+def test_the_counts_are_those_of_plain_counting(spark, tmp_path):
+    chance, pieces = random.Random(2), ["a", "b%", "é", "\xa0", " ", " ", "\n", "\n", "\r"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(300))) for _ in range(100)]
+
+    def counted(text):
+        found = re.findall(r"\S+", text, re.ASCII)
+        lines = [line for line in text.split("\n") if re.search(r"\S", line, re.ASCII)]
+        windows = [found[n : n + 3] for n in range(len(found) - 2)]
+        again = [n for n, window in enumerate(windows) if windows.count(window) > 1]
+        return (
+            len(found),
+            sum(map(len, found)),
+            text.count("%"),
+            sum(line in lines[:n] for n, line in enumerate(lines)),
+            sum(any(0 <= n - start < 3 for start in again) for n in range(len(found))),
+        )
+
+    report = queries.quality_verdicts(spark, data_folder(tmp_path, documents=enumerate(texts)))
+    expected = [(n, *counted(text)) for n, text in enumerate(texts)]
+    assert_rows(report.drop("base_failed", "kept"), expected)
+
+
 def test_a_costly_rule_sees_only_the_sample_and_the_survivors(spark):
     calls = spark.sparkContext.accumulator(0)
     costly = Rule("costly", lambda text: calls.add(1) or sum(range(200_000)) > 0)
