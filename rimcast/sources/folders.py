@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,16 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a UTF-8 file, which may be compressed; None if it has no bytes."""
+    (file_system, location), io = _locate(spark, file), spark._jvm.java.io
+    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf())
+    with closing(file_system.open(location)) as stream:
+        codec = codecs.getCodec(location)
+        content = codec.createInputStream(stream) if codec else stream
+        return io.BufferedReader(io.InputStreamReader(content, "UTF-8")).readLine()
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -11,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rimcast.parallel import side_by_side
 from rimcast.sources.csv_files import NULL_TEXT
+from rimcast.sources.folders import first_line
 from rimcast.sources.frames import stack
 
 SOURCE_FILE = "source_file"
@@ -30,16 +33,14 @@ def _source_file() -> Column:
 
 
 def _files_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[str]]:
-    """The files that begin with each first line, found by one job however many there are."""
-    lines = spark.read.text(_literal(paths), recursiveFileLookup=True)
-    headers = (
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header"))
-    )
-    groups = headers.groupBy("header").agg(F.collect_list("file_path")).collect()
-    return {header: sorted(map(unquote, files)) for header, files in sorted(groups)}
+    """The files that begin with each first line. Nothing beyond that line is read."""
+    listed = spark.read.text(_literal(paths), recursiveFileLookup=True).inputFiles()
+    files, groups = sorted(map(unquote, listed)), defaultdict(list)
+    headers = side_by_side(spark, lambda file: first_line(spark, file), files)
+    for file, header in zip(files, headers, strict=True):
+        if header is not None:
+            groups[header].append(file)
+    return groups
 
 
 def _typed(cell: Column, field: StructField) -> Column:
