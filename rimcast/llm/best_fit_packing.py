@@ -1,8 +1,8 @@
 """Packing tokenized documents into as few sequences as a genetic search can find.
 
 Documents are tokenized once and their pieces stored. Those shorter than a sequence are dealt at
-random into groups of bounded size. Each group is searched by several islands (``evolution``), each
-a task of its own, which see only the lengths. Between epochs a shuffle carries every island's
+random into groups of bounded size. Each group is searched by several islands (``evolution``), which
+are spread over the cores and see only the lengths. Between epochs a shuffle carries every island's
 best packing to the next island of its group. The winners are then joined back to the pieces.
 """
 
@@ -17,11 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rimcast.llm.batches import binaries, bytes_and_offsets, ranges, slices
+from rimcast.llm.batches import binaries, broadcast, bytes_and_offsets, ranges, slices
 from rimcast.llm.evolution import Island
 from rimcast.llm.expressions import text_or_empty
 from rimcast.llm.skew import evenly_grouped
@@ -53,7 +54,7 @@ class Search:
 
 
 def _cut(
-    encoder: TextEncoder, length: int, ending: int, batches: Iterator[pa.RecordBatch]
+    encoder: Broadcast, length: int, ending: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each document's remainder and then its full pieces. ``copy`` tells rows of one id apart."""
 
@@ -64,7 +65,7 @@ def _cut(
     for batch in batches:
         copies = Counter()
         for part in slices(batch["text"]):
-            data, offsets = bytes_and_offsets(encoder(batch["text"][part]))
+            data, offsets = bytes_and_offsets(encoder.value(batch["text"][part]))
             ids = np.insert(data.view(ID), offsets[1:] // ID.itemsize, ending)
             full, remainder = np.divmod(np.diff(offsets) // ID.itemsize, length)
             owner = np.repeat(np.arange(len(full)), full + 1)
@@ -127,7 +128,8 @@ def best_packings(groups: DataFrame, length: int, search: Search) -> DataFrame:
 
 
 def _after_epoch(arrivals: DataFrame, search: Search, length: int, epoch: int) -> DataFrame:
-    return evenly_grouped(arrivals, "island").applyInArrow(
+    cores = arrivals.sparkSession.sparkContext.defaultParallelism
+    return evenly_grouped(arrivals, "island", tasks=cores).applyInArrow(
         lambda key, rows: _epoch(search, length, epoch, key, rows), _ISLAND_COLUMNS
     )
 
@@ -169,8 +171,10 @@ def pack_best_fit(
     spec = read_tokenizer(tokenizer_path)
     model = Tokenizer.from_str(json.dumps(spec)).model
     encoder = TextEncoder(spec, lambda word: [token.id for token in model.tokenize(word)])
+    # A broadcast encoder outlives its task, and so do the words that it has already encoded.
+    shipped = broadcast(docs.sparkSession, encoder)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
-    cut = texts.mapInArrow(partial(_cut, encoder, length, ending), _PIECE_COLUMNS)
+    cut = texts.mapInArrow(partial(_cut, shipped, length, ending), _PIECE_COLUMNS)
     keyed = cut.withColumns({"ids_crc32": F.crc32("ids"), "key": F.monotonically_increasing_id()})
     pieces = store(keyed, new_work_folder(docs.sparkSession, "pieces"))
 

@@ -75,9 +75,15 @@ class Island:
         return (np.cumsum(np.bincount(complete) > 0, dtype=np.int32) - 1)[complete]
 
     def founders(self, count: int) -> list[np.ndarray]:
-        """Best-fit decreasing itself, so that no result is worse, and ever less orderly kin."""
+        """Best-fit decreasing itself, so that no result is worse, and ever less orderly kin.
+
+        It needs no kin if it is provably optimal.
+        """
         nothing = np.full(len(self.sizes), UNPLACED)
-        return [self.best_fit(nothing, share) for share in np.linspace(0, _MOST_DISORDER, count)]
+        orderly, disorders = self.best_fit(nothing), np.linspace(0, _MOST_DISORDER, count)[1:]
+        if orderly.max() < fewest_bins(self.sizes, self.capacity):
+            return [orderly]
+        return [orderly, *(self.best_fit(nothing, share) for share in disorders)]
 
     def crossed(self, host: np.ndarray, donor: np.ndarray) -> np.ndarray:
         """The host with some of the donor's fuller bins, and without those that they duplicate.

@@ -48,12 +48,12 @@ def attach(
     return dealt.join(copied, [key, salt], how).drop(salt)
 
 
-def evenly_grouped(rows: DataFrame, number: str) -> GroupedData:
+def evenly_grouped(rows: DataFrame, number: str, tasks: int | None = None) -> GroupedData:
     """Group by a column of consecutive numbers, giving every task equally many of the groups.
 
     Hashing would pile several of these large groups onto one task and leave others idle.
     """
-    tasks = _shuffle_tasks(rows)
+    tasks = tasks or _shuffle_tasks(rows)
     dealt = rows.withColumn("task", (F.col(number) % tasks).cast("int"))
     return dealt.repartitionById(tasks, "task").groupBy(number, "task")
 
