@@ -8,7 +8,8 @@ most promising blocks first, and then only those whose bound reaches the scores
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -64,10 +65,10 @@ def _greatest(values: np.ndarray, count: int) -> np.ndarray:
 class BlockMaxIndex:
     """Posting lists over vectors with terms numbered below ``n_terms``, and their ``ranks``."""
 
-    def __init__(self, vectors: Sequence[Vector], n_terms: int, ranks: np.ndarray) -> None:
-        self._ranks, self._blocks, short, vectors = ranks, [], [], vectors or [_EMPTY]
-        for run in chunks(len(vectors), BLOCK_SIZE):
-            examples, terms, weights = _postings(vectors[run])
+    def __init__(self, vectors: Iterable[Vector], n_terms: int, ranks: np.ndarray) -> None:
+        self._ranks, self._blocks, short, vectors = ranks, [], [], iter(vectors)
+        for run in chunks(max(len(ranks), 1), BLOCK_SIZE):
+            examples, terms, weights = _postings([*islice(vectors, BLOCK_SIZE), _EMPTY])
             distinct, segment, lengths = np.unique(terms, return_inverse=True, return_counts=True)
             long, is_long = distinct[lengths >= LONG_SEGMENT], lengths[segment] >= LONG_SEGMENT
             rows = np.zeros((len(long), BLOCK_SIZE))

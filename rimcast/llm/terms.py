@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from rimcast.llm.batches import broadcast, slices
 from rimcast.llm.block_max import Vector
 from rimcast.llm.expressions import text_or_empty
-from rimcast.sources.folders import materialize
 
 # A stem is a word's beginning of one of these lengths, and is spelt with the mark after it.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
@@ -103,6 +101,13 @@ class Vocabulary:
         numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         return bags.owners, numbers[bags.terms], bags.occurrences
 
+    def per_text(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ``counts`` of each text, as a row of terms and a row of their occurrences."""
+        owners, *counts = self.counts(texts)
+        order = np.argsort(owners, kind="stable")
+        borders = np.searchsorted(owners[order], np.arange(1, len(texts)))
+        return np.split(np.array(counts, np.int32)[:, order], borders, axis=1)
+
 
 def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice, in how many toxic and clean texts each term occurs."""
@@ -116,8 +121,11 @@ def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch(counts).filter(texts > 0)
 
 
-def _associated_terms(examples: DataFrame, tallies: DataFrame) -> pa.Table:
-    """The terms that are significantly more common in toxic examples, with their G statistic."""
+def _rated_terms(examples: DataFrame) -> pa.Table:
+    """Every word, and every stem that is significantly more common in the toxic examples.
+
+    A term's ``strength`` is its G statistic if it is more common there, and otherwise null.
+    """
     totals = dict(examples.groupBy("toxic").count().collect())
     n_toxic, n_clean = totals.get(1, 0), totals.get(0, 0)
     toxic, clean = F.col("toxic"), F.col("clean")
@@ -128,16 +136,22 @@ def _associated_terms(examples: DataFrame, tallies: DataFrame) -> pa.Table:
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     g_statistic = F.round(2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean)), 6)
     is_associated = (toxic * n_clean >= LEAST_LIFT * clean * n_toxic) & (g_statistic >= LEAST_G)
-    return tallies.where(is_associated).select("term", g_statistic.alias("strength")).toArrow()
+    return (
+        examples.mapInArrow(_label_counts, "term string, toxic bigint, clean bigint")
+        .groupBy("term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .where(~F.col("term").endswith(STEM_MARK) | is_associated)
+        .select("term", F.when(is_associated, g_statistic).alias("strength"))
+        .toArrow()
+    )
 
 
-def _telling_terms(examples: DataFrame, tallies: DataFrame) -> pa.Array:
+def _telling_terms(examples: DataFrame, associated: pa.Table) -> pa.Array:
     """The terms that mark the toxic examples.
 
     A term does not if far stronger ones explain its toxic examples. Such bystanders abound: every
     rare word of a toxic text that was copied with small edits is one.
     """
-    associated = _associated_terms(examples, tallies)
     vocabulary = Vocabulary(associated["term"].combine_chunks())
     strengths = np.append(associated["strength"], 0)
 
@@ -156,14 +170,10 @@ def _telling_terms(examples: DataFrame, tallies: DataFrame) -> pa.Array:
 
 def learned_terms(examples: DataFrame) -> tuple[Vocabulary, np.ndarray]:
     """All words and the telling stems of examples (``text``, ``toxic``), each with its emphasis."""
-    tallies = materialize(
-        examples.mapInArrow(_label_counts, "term string, toxic bigint, clean bigint")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-    telling = _telling_terms(examples, tallies)
-    words = tallies.select("term").where(~F.col("term").endswith(STEM_MARK)).toArrow()["term"]
-    terms = pa.concat_arrays([words.combine_chunks(), telling]).unique().sort()
+    rated = _rated_terms(examples)
+    telling = _telling_terms(examples, rated.drop_null())
+    words = rated.filter(~pc.ends_with(pc.field("term"), STEM_MARK))["term"].combine_chunks()
+    terms = pa.concat_arrays([words, telling]).unique().sort()
     return Vocabulary(terms), np.where(pc.is_in(terms, telling), EMPHASIS, 1)
 
 
@@ -202,13 +212,12 @@ class TfIdf:
         idf = 1 + np.log((1 + docs.count()) / (1 + _document_frequencies(vocabulary, docs)))
         return cls(vocabulary, idf * np.append(emphasis, 1))
 
-    def vectors(self, texts: pa.Array) -> list[Vector]:
-        """The known terms of each text's unit vector, with logarithmic term frequencies."""
-        owners, terms, occurrences = self.vocabulary.counts(texts)
+    def vector(self, terms: np.ndarray, occurrences: np.ndarray) -> Vector:
+        """The known terms of a text's unit vector, with logarithmic term frequencies."""
         weights = (1 + np.log(occurrences)) * self.factors[terms]
-        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-        known = np.flatnonzero(terms < self.vocabulary.size)
-        known = known[np.argsort(owners[known], kind="stable")]
-        terms, weights = terms[known], weights[known]
-        offsets = np.searchsorted(owners[known], np.arange(len(texts) + 1))
-        return [Vector(terms[low:high], weights[low:high]) for low, high in pairwise(offsets)]
+        is_known = terms < self.vocabulary.size
+        return Vector(terms[is_known], weights[is_known] / np.sqrt(weights @ weights))
+
+    def vectors(self, texts: pa.Array) -> list[Vector]:
+        """The ``vector`` of each text."""
+        return [self.vector(*counts) for counts in self.vocabulary.per_text(texts)]

@@ -2,12 +2,13 @@
 
 A text's nearest examples by exact TF-IDF cosine vote with weights that fall with their distance. A
 logistic curve, fitted to the examples' own leave-one-out votes, turns the vote into a probability
-(Platt, 1999). The examples are bounded in number and in bytes, so their index can go to every
-task, and the corpus is scored where it lies.
+(Platt, 1999). The examples are bounded in number and in bytes, so every worker can get their
+compressed term counts and index them once. The corpus is scored where it lies.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rimcast.functions.matrices import logistic
 from rimcast.llm.batches import broadcast, per_slice, slices
-from rimcast.llm.block_max import BlockMaxIndex, Vector
+from rimcast.llm.block_max import BlockMaxIndex
 from rimcast.llm.expressions import text_or_empty, with_fields
 from rimcast.llm.terms import TfIdf, learned_terms
 from rimcast.sources.folders import materialize
@@ -33,22 +34,40 @@ NEIGHBOURS = 15
 # Added to each cosine distance, so that an exact match does not outvote all the rest.
 LEAST_DISTANCE = 0.02
 
-_VECTOR = pa.struct({"commonest": pa.int32(), "terms": pa.binary(), "weights": pa.binary()})
+_EXAMPLE = pa.struct({"commonest": pa.int32(), "size": pa.int32(), "counts": pa.binary()})
 _EVIDENCE = pa.struct({"doc_id": pa.int64(), "cosine": pa.float64(), "toxic": pa.int32()})
 _VERDICT = pa.struct(
     {"score": pa.float64(), "predicted": pa.int32(), "evidence": pa.list_(_EVIDENCE)}
 )
 
 
-@dataclass(frozen=True)
+def _packed(counts: np.ndarray) -> bytes:
+    terms, occurrences = counts[:, np.argsort(counts[0])]
+    return zlib.compress(np.array([np.diff(terms, prepend=0), occurrences], np.int32).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    steps, occurrences = np.frombuffer(zlib.decompress(packed), np.int32).reshape(2, -1)
+    return steps.cumsum(dtype=np.int32), occurrences
+
+
+@dataclass
 class Examples:
-    """The indexed examples with their ids and labels, of which so many ``neighbours`` vote."""
+    """The examples' packed term counts, ids and labels. So many ``neighbours`` vote on a text."""
 
     weighting: TfIdf
-    index: BlockMaxIndex
+    counts: pa.ChunkedArray
     doc_ids: np.ndarray
     toxic: np.ndarray
     neighbours: int
+    _index: BlockMaxIndex | None = None
+
+    def index(self) -> BlockMaxIndex:
+        """The inverted index, which is built where it is first needed."""
+        if self._index is None:
+            vectors = (self.weighting.vector(*_unpacked(own.as_py())) for own in self.counts)
+            self._index = BlockMaxIndex(vectors, self.weighting.vocabulary.size, self.doc_ids)
+        return self._index
 
     def ballots(
         self, texts: pa.Array, own_ids: Sequence[int] | None = None
@@ -58,7 +77,7 @@ class Examples:
         Examples pass their ``own_ids``, and then do not vote on themselves.
         """
         count = self.neighbours + (own_ids is not None)
-        nearest = self.index.nearest(self.weighting.vectors(texts), count)
+        nearest = self.index().nearest(self.weighting.vectors(texts), count)
         for place, (found, cosines) in enumerate(nearest):
             if own_ids is not None:
                 others = np.flatnonzero(self.doc_ids[found] != own_ids[place])[: self.neighbours]
@@ -123,26 +142,24 @@ def _sampled_examples(docs: DataFrame, labels: DataFrame, most: int, most_bytes:
     return examples.where(~F.col("doc_id").isin(beyond))
 
 
-def _indexed(examples: DataFrame, weighting: TfIdf, neighbours: int) -> Examples:
-    """Texts with the same commonest word and a like length share a block, for tight maxima."""
+def _counted(examples: DataFrame, weighting: TfIdf, neighbours: int) -> Examples:
+    """Texts with the same commonest word and a like length come together, for tight maxima."""
+    shipped = broadcast(examples.sparkSession, weighting)
 
-    def described(vector: Vector) -> tuple:
-        usage = vector.weights / weighting.factors[vector.terms] ** 2
-        commonest = vector.terms[usage.argmax()] if len(usage) else None
-        return commonest, vector.terms.tobytes(), vector.weights.tobytes()
+    def described(counts: np.ndarray) -> tuple:
+        usage = (1 + np.log(counts[1])) / shipped.value.factors[counts[0]]
+        return counts[0, usage.argmax()] if len(usage) else None, len(usage), _packed(counts)
 
-    vector = per_slice(
-        lambda texts: pa.array(map(described, weighting.vectors(texts)), _VECTOR),
+    example = per_slice(
+        lambda texts: pa.array(map(described, shipped.value.vocabulary.per_text(texts)), _EXAMPLE),
         F.col("text"),
-        from_arrow_type(_VECTOR),
+        from_arrow_type(_EXAMPLE),
     )
-    weighted = materialize(with_fields(examples, vector).drop("text").dropna())
-    rows = weighted.toLocalIterator()
-    rows = sorted(rows, key=lambda row: (row.commonest, len(row.terms), row.doc_id))
-    vectors = [Vector(np.frombuffer(r.terms, np.int32), np.frombuffer(r.weights)) for r in rows]
-    doc_ids, toxic = np.array([(row.doc_id, row.toxic) for row in rows], np.int64).reshape(-1, 2).T
-    index = BlockMaxIndex(vectors, weighting.vocabulary.size, ranks=doc_ids)
-    return Examples(weighting, index, doc_ids, toxic, neighbours)
+    table = with_fields(examples, example).drop("text").toArrow().drop_null()
+    shipped.destroy()
+    table = table.sort_by([(name, "ascending") for name in ("commonest", "size", "doc_id")])
+    names = (table[name].to_numpy() for name in ("doc_id", "toxic"))
+    return Examples(weighting, table["counts"], *names, neighbours)
 
 
 def fit_toxicity(
@@ -162,7 +179,7 @@ def fit_toxicity(
     """
     examples = _sampled_examples(docs, labels, most_examples, most_bytes)
     weighting = TfIdf.fit(*learned_terms(examples), docs)
-    shipped = broadcast(docs.sparkSession, _indexed(examples, weighting, neighbours))
+    shipped = broadcast(docs.sparkSession, _counted(examples, weighting, neighbours))
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
