@@ -5,19 +5,23 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rimcast.jobs import audit, ingest, score
+from rimcast.jobs import audit, exploratory_tree, ingest, score, whole_frame
 from rimcast.jobs.cross_validate import out_of_fold_predictions
 from rimcast.jobs.history import History
 from rimcast.jobs.maintain import StoredGames, StoredSeasonStats
 from rimcast.jobs.rescore import StoredForecasts
 from rimcast.jobs.selection import select_and_tune
 from rimcast.jobs.train import LEARNERS, TREE_LEARNERS, train_and_save
+from rimcast.models.boosting import GradientBoosting
 from rimcast.models.logistic import LogisticRegression
+from rimcast.models.network import DECAYS, NeuralNetwork
+from rimcast.models.pruned_tree import TreeRules
 from rimcast.models.store import load_models
 from rimcast.operators.drift import FIRST_DIFFERENCE, LAST_DIFFERENCE
 from rimcast.plans.catalog import QUERIES
@@ -58,6 +62,32 @@ def _select(tables: Tables, options: Namespace) -> None:
     summary.where("best").show()
 
 
+def _tree(tables: Tables, options: Namespace) -> None:
+    """Grow one tree, cross-validate its pruned sizes, and list its rules and surrogate splits."""
+    frame, folder, rules = History(tables).frame, f"{options.output}/tree", TreeRules(options.cp)
+    exploratory_tree.prune_and_validate(frame, folder, rules).orderBy("splits").show()
+    exploratory_tree.find_surrogates(frame, folder, rules)
+
+
+def _forest(tables: Tables, options: Namespace) -> None:
+    """Grow a forest to full depth, and judge every game by the trees that never drew it."""
+    folder = f"{options.output}/forest"
+    whole_frame.out_of_bag_votes(History(tables).frame, folder, options.trees, options.mtry)
+
+
+def _boost(tables: Tables, options: Namespace) -> None:
+    """Fit boosted trees to all games, and write them as one table that suffices for scoring."""
+    learner = GradientBoosting([options.trees], [options.shrinkage], [options.depth])
+    folder = f"{options.output}/boosted_trees"
+    whole_frame.export_boosted_trees(History(tables).frame, folder, learner)
+
+
+def _network(tables: Tables, options: Namespace) -> None:
+    """Cross-validate networks of several sizes and weight decays, and write their weights."""
+    learner, folder = NeuralNetwork(options.sizes, options.decays), f"{options.output}/network"
+    whole_frame.tune_penalised_network(History(tables).frame, folder, learner).drop("weights").show()
+
+
 def _drift(tables: Tables, options: Namespace) -> None:
     """Report how far the coming matchups differ from the training games."""
     store(audit.candidate_drift(History(tables), *options.columns), f"{options.output}/drift")
@@ -190,6 +220,16 @@ def _parser() -> ArgumentParser:
     train.add_argument("--learners", nargs="+", choices=names, default=names)
     train.add_argument("--thorough", action="store_true", help="also tune the top-feature refits")
     command("select", _select)
+    command("tree", _tree).add_argument("--cp", type=Fraction, default=TreeRules.cp)
+    forest, boost = command("forest", _forest), command("boost", _boost)
+    forest.add_argument("--trees", type=int, default=500)
+    forest.add_argument("--mtry", type=int, default=2, help="features that a split tries")
+    boost.add_argument("--trees", type=int, default=300)
+    boost.add_argument("--shrinkage", type=float, default=0.0025)
+    boost.add_argument("--depth", type=int, default=8, help="twice the levels of a tree")
+    network = command("network", _network)
+    network.add_argument("--sizes", nargs="+", type=int, default=NeuralNetwork.sizes)
+    network.add_argument("--decays", nargs="+", type=float, default=DECAYS)
     command("drift", _drift).add_argument(
         "--columns", nargs=2, default=(FIRST_DIFFERENCE, LAST_DIFFERENCE), metavar=("FIRST", "LAST")
     )

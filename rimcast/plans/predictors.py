@@ -75,3 +75,11 @@ def bootstrap_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each of 25 bootstrap samples draws each tournament game."""
     resamples = sampling.bootstrap_resamples(_labels(spark, data_dir))
     return resamples.select("resample", "game_id", "draws", "held_out")
+
+
+def exact_bootstrap_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for 25 samples that each make exactly as many draws as there are games."""
+    drawn = sampling.exact_bootstrap(_labels(spark, data_dir))
+    return drawn.selectExpr("game_id", "posexplode(draws) AS (place, draws)").selectExpr(
+        "place + 1 AS resample", "game_id", "draws", "draws = 0 AS held_out"
+    )

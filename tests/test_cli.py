@@ -31,6 +31,21 @@ def test_upkeep_commands_can_be_run_twice(spark, run, small_dir, tmp_path):
     assert_matches_sql(stats.read(), "refresh_season_stats", small_dir)
 
 
+def test_the_single_model_commands_take_their_settings(spark, run, tmp_path):
+    def written(name):
+        return spark.read.parquet(str(tmp_path / name))
+
+    run("boost", "--trees", "3", "--depth", "2")
+    assert_rows(written("boosted_trees").selectExpr("max(tree)", "max(node)"), [(3, 3)])
+    run("forest", "--trees", "2", "--mtry", "5")
+    assert_rows(written("forest/votes").selectExpr("avg(draws)", "max(mtry)"), [(2, 5)])
+    run("network", "--sizes", "2", "--decays", "10")
+    assert_rows(written("network/networks").select("hidden_units", "decay"), [(2, 10)])
+    run("tree", "--cp", "0.25")
+    assert_rows(written("tree/pruning").selectExpr("min(cp)", "min(splits)"), [(0.25, 0)])
+    assert written("tree/surrogates").where("rank = 0").count() == written("tree/rules").count() // 2
+
+
 def test_a_stream_catches_up_with_its_inbox_on_every_run(spark, run, tmp_path):
     for game_id in (1, 2):
         deliver(tmp_path / "inbox", "regular_games", [game(game_id, 1, 2)])
