@@ -171,6 +171,6 @@ class Learner(ABC):
         return self.settings(train)[0]
 
     def fit(self, train: TrainingSet, setting: Setting | None = None) -> WinModel:
-        """Fit a setting, or else the default one, to all training games."""
-        setting = self.default_setting(train) if setting is None else setting
+        """Fit a setting to all training games. What it leaves open is as in the default one."""
+        setting = {**self.default_setting(train), **(setting or {})}
         return WinModel(train.encoding, self.fit_classifier(train.whole(), setting), setting)
