@@ -107,7 +107,7 @@ def parents_across(messages: DataFrame, opening: int) -> DataFrame:
     holders = materialize(_holders(messages, quotes, opening))
     holders = materialize(attach(holders, holders.groupBy("passage").count(), "passage"))
     is_stock = F.col("count") > MOST_HOLDERS
-    pairs = attach(quotes, holders.where(~is_stock), "passage", "inner")
+    pairs = attach(quotes, holders.where(~is_stock), "passage", "inner").where("source < id")
     credits = pairs.groupBy("id", "source").agg(F.sum("length").alias("credit"))
     if not holders.where(is_stock).isEmpty():
         credits = _with_stock_phrases(credits, quotes, holders.where(is_stock))
