@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rimcast.llm.batches import binaries, broadcast, bytes_and_offsets, ranges, slices
-from rimcast.llm.evolution import Island
+from rimcast.llm.evolution import Island, fewest_bins
 from rimcast.llm.expressions import text_or_empty
 from rimcast.llm.skew import evenly_grouped
 from rimcast.llm.tokens import ID, TextEncoder, read_tokenizer
@@ -91,9 +91,8 @@ def _epoch(search: Search, length: int, epoch: int, key: tuple, arrivals: pa.Tab
     island = Island(sizes[0].values.to_numpy().astype(np.int64), length, chance)
     known = sorted(packing for own in arrivals["packings"].to_pylist() for packing in own)
     packings = [np.frombuffer(packing, np.int32) for packing in known]
-    packings = island.evolved(
-        packings or island.founders(search.population), search.population, search.births
-    )
+    packings = packings or island.founders(search.population, fewest_bins(island.sizes, length))
+    packings = island.evolved(packings, search.population, search.births)
     columns = {
         "island": [number],
         "sizes": sizes,

@@ -74,14 +74,14 @@ class Island:
         complete[waiting] = chosen
         return (np.cumsum(np.bincount(complete) > 0, dtype=np.int32) - 1)[complete]
 
-    def founders(self, count: int) -> list[np.ndarray]:
+    def founders(self, count: int, enough: int = 0) -> list[np.ndarray]:
         """Best-fit decreasing itself, so that no result is worse, and ever less orderly kin.
 
-        It needs no kin if it is provably optimal.
+        It needs no kin if it gets by with few ``enough`` bins.
         """
         nothing = np.full(len(self.sizes), UNPLACED)
         orderly, disorders = self.best_fit(nothing), np.linspace(0, _MOST_DISORDER, count)[1:]
-        if orderly.max() < fewest_bins(self.sizes, self.capacity):
+        if orderly.max() < enough:
             return [orderly]
         return [orderly, *(self.best_fit(nothing, share) for share in disorders)]
 
