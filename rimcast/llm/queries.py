@@ -32,12 +32,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds credentials, scanned into a new ledger.
-
-    Spans read ``kind:start:end`` and cover the secret itself, not the name it is assigned to.
-    """
-    ledger = BlobLedger(spark, new_work_folder(spark, "secret-ledger"))
+def _secret_report(docs: DataFrame, ledger: BlobLedger) -> DataFrame:
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -47,7 +42,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(spans, ",")
 
-    return find_secrets(_texts(spark, data_dir), ledger).select(
+    return find_secrets(docs, ledger).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds],
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
@@ -55,6 +50,22 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, scanned into a new ledger.
+
+    Spans read ``kind:start:end`` and cover the secret itself, not the name it is assigned to.
+    """
+    ledger = BlobLedger(spark, new_work_folder(spark, "secret-ledger"))
+    return _secret_report(_texts(spark, data_dir), ledger)
+
+
+def secrets_after_new_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same report from two runs on one ledger; the second applies only the rules added since."""
+    ledger = BlobLedger(spark, new_work_folder(spark, "secret-ledger"))
+    ledger.update(_texts(spark, data_dir), BASE_RULES)
+    return _secret_report(_texts(spark, data_dir), ledger)
+
+
 def conversation_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation as a chat: its messages in reply order, without what they quote."""
     return format_chats(read_table(spark, data_dir, "conversations"))

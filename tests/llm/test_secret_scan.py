@@ -120,3 +120,15 @@ def test_every_kind_is_masked_and_clashing_columns_survive(spark, tmp_path):
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert queries.secret_spans(spark, data_folder(tmp_path, documents=[])).collect() == []
+
+
+def test_two_runs_on_one_ledger_report_what_a_single_one_does(spark, medium_dir):
+    at_once = queries.secret_spans(spark, medium_dir).collect()
+    assert sorted(queries.secrets_after_new_rules(spark, medium_dir).collect()) == sorted(at_once)
+
+
+def test_a_password_in_an_address_is_found_at_any_length(spark, tmp_path):
+    # A made-up address with a very long user name and password.
+    docs = documents(spark, [(1, f"ftp://{'u' * 300}:{'P' * 5000}@example.invalid")])
+    [row] = find_secrets(docs, BlobLedger(spark, str(tmp_path))).collect()
+    assert row.secrets == [("url_password", 307, 5307)]
