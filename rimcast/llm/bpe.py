@@ -145,7 +145,8 @@ def decode(rows: DataFrame, tokenizer_path: str | None = None, ids: str = "ids")
     """Add ``decoded``, the text of packed ids, in place of any column of that name.
 
     Null or no ids give the empty text. Special tokens are spelled out and unknown ids skipped.
-    Bytes that are not UTF-8, as at the cut edge of a document, become U+FFFD.
+    Bytes that are not UTF-8, as at the cut edge of a document, become U+FFFD. Ids are decoded whole
+    at any length, repeated rows alike, and an empty table stays empty.
     """
     packed = F.coalesce(F.col(quoted(ids)), F.lit(b""))
     decoded = per_slice(OffsetDecoder(read_tokenizer(tokenizer_path)), packed, "string")

@@ -89,8 +89,9 @@ def assign_shards(
     Without ``slack`` the shards' row counts are at most one apart. With it, a shard may exceed the
     mean by that share, and fewer keys leave their own shard. Every row counts: rows with an equal
     or null key share a position and overflow like any others, in no promised order among
-    themselves. Other columns pass through whatever they hold, columns with the added names are
-    replaced, and an empty table gives an empty result.
+    themselves. Only the key places a row, so equal texts are not kept in one shard. Other columns
+    pass through whatever they hold, columns with the added names are replaced, and an empty table
+    gives an empty result.
     """
     if shards < 1 or virtual_nodes < 1 or slack < 0:
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")

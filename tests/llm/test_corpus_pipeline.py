@@ -9,7 +9,7 @@ from rimcast.llm import bpe
 from rimcast.llm.tables import read_table
 from rimcast.sources.folders import materialize
 from tests.helpers import assert_rows, rows_of
-from tests.llm.corpus import data_folder, prose, runs_python, with_clashing_columns
+from tests.llm.corpus import data_folder, documents, prose, runs_python, with_clashing_columns
 
 CLEAN = [(n, prose(100, seed=n)) for n in range(100)]
 TOXIC = [(n, f"{prose(100, seed=n)} snorkwad blarg") for n in range(100, 130)]
@@ -54,5 +54,14 @@ def test_the_packed_pieces_decode_to_the_surviving_texts(spark, folder):
     assert_rows(pieces.where("length < doc_tokens").select("doc_id").distinct(), [(501,)])
 
 
+def test_the_later_stages_take_null_and_empty_texts_with_clashing_columns(spark, folder):
+    rows = [(1, None), (2, ""), (3, None), (None, " "), CLEAN[5]]
+    docs = with_clashing_columns(documents(spark, rows))
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.mask_secrets):
+        assert_rows(stage(spark, docs, folder).select("doc_id", "text"), rows)
+    pieces = corpus_pipeline.pack(spark, docs, folder).where("doc_id < 4")
+    assert_rows(pieces.select("doc_id", "length"), [(1, 1), (2, 1), (3, 1)])
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, documents=[], labels=[])).isEmpty()
