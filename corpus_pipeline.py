@@ -26,25 +26,43 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Empty texts stay."""
+    """Drop what a model of the folder's labelled documents finds toxic.
+
+    Texts are scored whole, and a score of exactly one half is toxic. Null and empty texts stay,
+    and repeated rows stay or go together.
+    """
     scored = score_toxicity(_wrapped(docs), toxicity_model(spark, sf_dir), evidence=0)
     return scored.where(F.col("predicted") == 0).select("row.*")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails a quality rule, null and empty texts included."""
+    """Drop what fails a quality rule, null and empty texts included.
+
+    Texts are measured whole, and one right at a rule's limit passes. Repeated rows stay or go
+    together.
+    """
     return judge_quality(_wrapped(docs)).where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of similar texts: five-word shingles, similarity 0.8 or more."""
+    """Keep one row of each group of similar texts: five-word shingles, similarity 0.8 or more.
+
+    Texts are compared whole. A group keeps its smallest id, and a null one only if it has no other;
+    a repeated row is kept once. Null and empty texts resemble nothing, and stay.
+    """
     return one_of_each_group(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder and recount ``n_chars``. Other rows stay as they are."""
+    """Replace credentials by a placeholder and recount ``n_chars``.
+
+    Texts are scanned whole, and secrets that overlap share one placeholder. Every row stays, also
+    a repeated one, and null, empty and clean texts are left as they are.
+    """
     ledger = BlobLedger(spark, new_work_folder(spark, "secret-ledger"))
-    scanned = find_secrets(_wrapped(docs), ledger).withColumn("text", redacted())
+    # The row gives up its own copy of the text, which would otherwise pass through the join too.
+    bare = _wrapped(docs).withColumn("row", F.col("row").withField("text", F.lit("")))
+    scanned = find_secrets(bare, ledger).withColumn("text", redacted())
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -53,7 +71,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and return its pieces, with their ids and places in the sequences."""
+    """Tokenize every row and return its pieces, with their ids and places in the sequences.
+
+    A long text is cut and loses no token; a null or empty one is just the end token. Repeated rows
+    and null ids are packed like any other, equally long pieces in any order. Other columns are
+    ignored.
+    """
     return piece_report(pack_documents(docs), "ids")
 
 
