@@ -92,6 +92,7 @@ class BlockMaxIndex:
         self._block_max = np.zeros((len(common) + 1, len(self._blocks)))
         for number, block in enumerate(self._blocks):
             self._block_max[self._slots[block.terms], number] = block.weights.max(axis=1)
+        self._scratch = np.empty((_QUERIES_AT_ONCE, len(self._blocks) * BLOCK_SIZE))
 
     def nearest(self, queries: Sequence[Vector], count: int) -> Iterator[tuple[np.ndarray, ...]]:
         """For each query, up to ``count`` examples that share a term with it, and their cosines.
@@ -109,13 +110,14 @@ class BlockMaxIndex:
 
     def _scores(self, queries: Sequence[Vector], count: int) -> tuple[np.ndarray, np.ndarray]:
         """Per query all examples' scores, and a bar: the best pass it, and those are complete."""
-        scores = np.zeros((len(queries), len(self._blocks) * BLOCK_SIZE))
+        scores = self._scratch[: len(queries)]
         for own, query in zip(scores, queries, strict=True):
             terms = pa.array(query.terms)
             examples = bytes_and_offsets(self._examples.take(terms))[0].view(np.int32)
             weights, ends = bytes_and_offsets(self._weights.take(terms))
             products = np.repeat(query.weights, np.diff(ends) // own.itemsize)
             products *= weights.view(own.dtype)
+            own.fill(0)
             np.add.at(own, examples, products)
 
         places, terms, weights = _postings(queries)

@@ -8,6 +8,7 @@ are added as further terms, and catch other inflections.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rimcast.functions.matrices import chunks
 from rimcast.llm.batches import broadcast, slices
 from rimcast.llm.block_max import Vector
 from rimcast.llm.expressions import text_or_empty
@@ -36,6 +38,8 @@ MOST_OUTSHONE = 4
 # With this factor, one telling term weighs about as much as 256 other words together.
 EMPHASIS = 16
 
+_TERMS_PER_ROW = 2**14
+
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 
 
@@ -186,14 +190,21 @@ def _document_frequencies(vocabulary: Vocabulary, docs: DataFrame) -> np.ndarray
         for batch in batches:
             for part in slices(batch["text"]):
                 np.add.at(totals, shipped.value.counts(batch["text"][part])[1], 1)
-        terms = np.flatnonzero(totals[:-1])
-        yield pa.record_batch({"term": terms, "texts": totals[terms]})
+        for run in chunks(len(totals) - 1, _TERMS_PER_ROW):
+            yield pa.record_batch({"first": [run.start], "texts": [totals[run].tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(int)
+        for batch in batches:
+            for first, row in zip(batch["first"].to_pylist(), batch["texts"], strict=True):
+                totals[first] += np.frombuffer(row.as_buffer(), np.int64)
+        for first, total in totals.items():
+            yield pa.record_batch({"first": [first], "texts": [total.tobytes()]})
 
-    texts = docs.select(text_or_empty("text").alias("text"))
-    counted = texts.mapInArrow(count, "term bigint, texts bigint").groupBy("term").sum("texts")
-    terms, totals = (column.to_numpy() for column in counted.toArrow().columns)
+    texts, layout = docs.select(text_or_empty("text").alias("text")), "first bigint, texts binary"
+    summed = texts.mapInArrow(count, layout).repartition("first").mapInArrow(add, layout).collect()
     shipped.destroy()
-    return np.bincount(terms, totals, vocabulary.size + 1)
+    return np.append(np.frombuffer(b"".join(row.texts for row in sorted(summed)), np.int64), 0)
 
 
 @dataclass(frozen=True)
