@@ -67,7 +67,7 @@ def per_slice(
 
 
 class _WithItsClasses:
-    """Pickles as the object that it holds, with that object's classes and without copying arrays."""
+    """Pickles as the object that it holds, with its classes and without copying arrays."""
 
     def __init__(self, value: object) -> None:
         self._value = value

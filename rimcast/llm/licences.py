@@ -95,7 +95,8 @@ def _candidates(words: Column, indexed: list[str], index: Column, catalogue: Col
         number, start, template = vote["template"], vote["start"], catalogue[vote["template"]]
         near = F.sequence(start - template["drift"], start + template["drift"])
         places = F.filter(near, lambda at: F.get(words, at) == template["steps"][0]["word"])
-        found = F.transform(places, lambda at: F.struct(at.alias("start"), number.alias("template")))
+        which = number.alias("template")
+        found = F.transform(places, lambda at: F.struct(at.alias("start"), which))
         is_close = following["start"] - start <= 2 * template["drift"]
         return F.when((following["template"] == number) & is_close, found)
 
@@ -112,7 +113,7 @@ def _candidates(words: Column, indexed: list[str], index: Column, catalogue: Col
 
 
 def _edits_by_drift(words: Column, start: Column, template: Column) -> Column:
-    """The fewest edits that fit a template to the words from ``start``, for each drift at its end."""
+    """The fewest edits that fit a template to the words from ``start``, by final drift."""
     drift = template["drift"]
 
     def advanced(edits: Column, step: Column) -> Column:
@@ -162,7 +163,7 @@ def find_licences(
 
     A template matches where its key phrases stand unbroken and in order, and the words replaced,
     added or left out around them are within ``tolerance``. A match has the ``template``'s number,
-    its ``label``, ``start`` and ``end`` in words from 0, and as ``score`` 1 less the share of edits;
+    its ``label``, ``start`` and ``end`` in words from 0, and a ``score`` of 1 less its edit rate;
     of equally good ends it takes the first. The list is ordered by start and then by template.
     Given the ``document_frequencies`` of an earlier run, the texts are read only once.
 

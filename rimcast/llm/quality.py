@@ -154,7 +154,8 @@ def profile_rules(
 ) -> Profile:
     """Run each rule by itself on about ``sample_rows`` texts, drawn evenly from all."""
     sample = docs.sample(fraction=min(1.0, sample_rows / max(docs.count(), 1)), seed=1)
-    tried = per_slice(partial(_try_every_rule, rules), text_or_empty(text), from_arrow_type(_TRIALS))
+    try_all = partial(_try_every_rule, rules)
+    tried = per_slice(try_all, text_or_empty(text), from_arrow_type(_TRIALS))
     costs, outcomes, shared = [0] * len(rules), Counter(), defaultdict(Counter)
     for (trials,) in sample.select(tried).collect():
         outcomes[frozenset(rule for rule, trial in enumerate(trials) if trial.rejects)] += 1

@@ -60,7 +60,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secrets_after_new_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same report from two runs on one ledger; the second applies only the rules added since."""
+    """The same report from two runs on one ledger; the second applies only the newer rules."""
     ledger = BlobLedger(spark, new_work_folder(spark, "secret-ledger"))
     ledger.update(_texts(spark, data_dir), BASE_RULES)
     return _secret_report(_texts(spark, data_dir), ledger)

@@ -133,7 +133,7 @@ def test_random_threads_are_rebuilt_in_depth_first_order(spark, batch_rows, conv
         parents = [chance.choice([None, *range(max(turn - 4, 0), turn)]) for turn in range(size)]
         sent = []
         for turn, parent in enumerate(parents):
-            heading = "" if parent is None else f"No. {parent} wrote:\n{quote(sent[parent])}\n\n"
+            heading = "" if parent is None else f"Turn {parent} wrote:\n{quote(sent[parent])}\n\n"
             sent.append(heading + own[turn])
             rows.append((conv_id, turn, "user", sent[turn]))
 

@@ -145,7 +145,8 @@ def test_the_examples_are_bounded_in_number_and_bytes(spark):
     fitted = fit_toxicity(documents(spark, TRAINING), labels(spark, LABELS), most_examples=100)
     assert len(fitted.examples.value.doc_ids) == 100
     fitted = fit_toxicity(documents(spark, TRAINING), labels(spark, LABELS), most_bytes=20_000)
-    assert 18_000 < sum(len(TRAINING[n][1].encode()) for n in fitted.examples.value.doc_ids) <= 20_000
+    sizes = [len(TRAINING[n][1].encode()) for n in fitted.examples.value.doc_ids]
+    assert 18_000 < sum(sizes) <= 20_000
 
 
 def test_without_examples_nothing_is_toxic_and_an_empty_table_stays_empty(spark):
