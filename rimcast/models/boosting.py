@@ -33,9 +33,6 @@ from rimcast.parallel import side_by_side
 # Finished trees travel with every pass until so many passes' worth are added to the cached odds.
 _MOST_UNSETTLED = 10
 
-# Log losses of up to so much per game add up to the same total in any order.
-_LOSS_UNIT = 32
-
 
 def is_drawn(lots: np.ndarray, tree: int, share: float) -> np.ndarray:
     """Which games a tree, counted from 1, learns from."""
@@ -57,7 +54,7 @@ def _places_at(level: int, bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
 
 
 def _settled(priors: np.ndarray, unsettled: Sequence[tuple], games: Block) -> Block:
-    """Each fit's ``log_odds`` of each game, after the trees (fits, splits, values) not added yet."""
+    """Each fit's ``log_odds`` of each game, after the pending trees (fits, splits, values)."""
     log_odds = games.get("log_odds", priors[:, None]) + np.zeros(len(games["label"]))
     for fits, splits, values in unsettled:
         leaves = _places_at(values.shape[1].bit_length() - 1, games["bins"], splits)
@@ -85,8 +82,9 @@ def _measure(settled: partial, request: _Request, games: Block) -> list[np.ndarr
     chance = logistic(log_odds)
     amounts = np.stack([np.ones_like(chance), label - chance, chance * (1 - chance)], axis=1)
     amounts = summable(amounts, request.most_draws) * draws[:, None]
-    losses = np.logaddexp(0, (1 - 2 * label) * log_odds) / _LOSS_UNIT
-    results = [(summable(losses, request.most_draws) * draws).sum(axis=1) * _LOSS_UNIT]
+    # The losses' fractions and whole parts are summed apart, which is exact in any order.
+    losses = np.array(np.modf(np.logaddexp(0, (1 - 2 * label) * log_odds)))
+    results = [(summable(losses, request.most_draws) * draws).sum(axis=2).T]
 
     width, levels = bins.shape[1], request.drafts.shape[1]
     cells = bins + np.arange(width, dtype=np.int32) * BINS
@@ -122,7 +120,8 @@ def _revised(min_leaf: int, totals: Sequence[np.ndarray]) -> tuple[np.ndarray, .
     """Each fit's loss, its corrected drafts, and the sums in the leaves of the first of them."""
     loss, *by_draft = totals
     size = 2 ** len(by_draft)
-    drafts, leaves = np.full((len(loss), len(by_draft), size), NO_CUT), np.empty((len(loss), 3, size))
+    drafts = np.full((len(loss), len(by_draft), size), NO_CUT)
+    leaves = np.empty((len(loss), 3, size))
     for fit, (ahead, sums) in product(range(len(loss)), enumerate(by_draft)):
         low = lowest = sums[fit].cumsum(axis=-1).reshape(*sums.shape[1:3], -1)
         while nodes := low.shape[1]:
@@ -131,7 +130,7 @@ def _revised(min_leaf: int, totals: Sequence[np.ndarray]) -> tuple[np.ndarray, .
         if not ahead:
             leaves[fit, :, ::2] = lowest[:, np.arange(size // 2), drafts[fit, 0, size // 2 :]]
             leaves[fit, :, 1::2] = lowest[..., NO_CUT] - leaves[fit, :, ::2]
-    return loss, drafts, leaves
+    return loss.sum(axis=1), drafts, leaves
 
 
 class _Progress:
