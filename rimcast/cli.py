@@ -85,7 +85,8 @@ def _boost(tables: Tables, options: Namespace) -> None:
 def _network(tables: Tables, options: Namespace) -> None:
     """Cross-validate networks of several sizes and weight decays, and write their weights."""
     learner, folder = NeuralNetwork(options.sizes, options.decays), f"{options.output}/network"
-    whole_frame.tune_penalised_network(History(tables).frame, folder, learner).drop("weights").show()
+    networks = whole_frame.tune_penalised_network(History(tables).frame, folder, learner)
+    networks.drop("weights").show()
 
 
 def _drift(tables: Tables, options: Namespace) -> None:

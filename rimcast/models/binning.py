@@ -46,7 +46,8 @@ def quantile_thresholds(rows: DataFrame, width: int) -> np.ndarray:
         .toArrow()
         .sort_by("least")
     )
-    position, least, greatest = (bins[name].to_numpy() for name in ("position", "least", "greatest"))
+    position = bins["position"].to_numpy()
+    least, greatest = bins["least"].to_numpy(), bins["greatest"].to_numpy()
     thresholds = np.full((width, BINS), np.inf)
     for feature, ends in enumerate(thresholds):
         between = midway(greatest[position == feature][:-1], least[position == feature][1:])

@@ -65,7 +65,8 @@ def surrogate_splits(search: SplitSearch, tree: Tree, most: int = MOST_SURROGATE
         return ((found[n], tree.splits[n].goes_high(games["inputs"][found[n]])) for n in inner)
 
     def ranked(node: int, found: Findings) -> Iterator[tuple]:
-        sides, split = (sum(tree.counts[2 * node]), sum(tree.counts[2 * node + 1])), tree.splits[node]
+        split = tree.splits[node]
+        sides = sum(tree.counts[2 * node]), sum(tree.counts[2 * node + 1])
         games, larger = sum(sides), max(sides)
         fall = exact_gini_fall(tree.counts[2 * node], tree.counts[node])
         how = (None, None, split.low_levels) if split.threshold is None else (split.threshold, True)

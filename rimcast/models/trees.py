@@ -70,7 +70,8 @@ class Routes(NamedTuple):
 
     def leaves(self, inputs: np.ndarray, roots: np.ndarray) -> np.ndarray:
         """The leaf of every game under every root, with a row per game."""
-        inputs, reached = np.ascontiguousarray(inputs), np.empty((len(inputs), len(roots)), np.int32)
+        inputs = np.ascontiguousarray(inputs)
+        reached = np.empty((len(inputs), len(roots)), np.int32)
         for games in chunks(len(inputs), PAIRS_AT_ONCE // len(roots)):
             reached[games] = self.descend(inputs, np.r_[games][:, None], roots)
         return reached

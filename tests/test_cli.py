@@ -43,7 +43,8 @@ def test_the_single_model_commands_take_their_settings(spark, run, tmp_path):
     assert_rows(written("network/networks").select("hidden_units", "decay"), [(2, 10)])
     run("tree", "--cp", "0.25")
     assert_rows(written("tree/pruning").selectExpr("min(cp)", "min(splits)"), [(0.25, 0)])
-    assert written("tree/surrogates").where("rank = 0").count() == written("tree/rules").count() // 2
+    inner_nodes = written("tree/rules").count() // 2
+    assert written("tree/surrogates").where("rank = 0").count() == inner_nodes
 
 
 def test_a_stream_catches_up_with_its_inbox_on_every_run(spark, run, tmp_path):
