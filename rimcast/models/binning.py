@@ -74,6 +74,10 @@ class BinnedGames:
     thresholds: np.ndarray
     partitions: int
 
+    def is_flag(self) -> np.ndarray:
+        """Which features have at most two bins, as the indicator of a conference has."""
+        return np.isinf(self.thresholds[:, 1])
+
     @classmethod
     def of(cls, train: TrainingSet, seed: int) -> BinnedGames:
         """Bin and store the games. They shrink, so several partitions are joined into one."""
