@@ -12,9 +12,10 @@ from rimcast.models import explain
 from rimcast.models.boosting import GradientBoosting
 from rimcast.models.forest import RandomForest
 from rimcast.models.logistic import LogisticRegression
-from rimcast.models.mllib import DecisionTree, LinearSvm
+from rimcast.models.mllib import DecisionTree
 from rimcast.models.network import NeuralNetwork
 from rimcast.models.store import save_models
+from rimcast.models.svm import LinearSvm
 from rimcast.models.training import Learner, TrainingSet, WinModel
 from rimcast.models.tuning import Tuning, tune
 from rimcast.operators import comparison, metrics

@@ -1,4 +1,4 @@
-"""The learners that are MLlib pipelines: one tree and a linear SVM."""
+"""Learners that are MLlib pipelines, such as one small tree."""
 
 from __future__ import annotations
 
@@ -47,14 +47,10 @@ class PipelineClassifier:
         return self.pipeline.stages[-1]
 
     def classify(self, encoded: DataFrame) -> DataFrame:
-        """Add ``prediction``, and ``pred`` or else ``margin``; a single tree also adds ``leaf``."""
+        """Add ``prediction`` and ``pred``; a single tree also adds ``leaf``."""
         scored = self.pipeline.transform(encoded.select("*", _feature_vector()))
-        if "probability" in scored.columns:
-            pred = vector_to_array(F.col("probability"))[1]
-            outputs = {"prediction": predicted_class(pred), "pred": pred}
-        else:
-            margin = vector_to_array(F.col("rawPrediction"))[1]
-            outputs = {"prediction": (margin > 0).cast("int"), "margin": margin}
+        pred = vector_to_array(F.col("probability"))[1]
+        outputs = {"prediction": predicted_class(pred), "pred": pred}
         if "leaf" in scored.columns:
             outputs["leaf"] = F.col("leaf").cast("bigint")
         return scored.withColumns(outputs).select(*encoded.columns, *outputs)
@@ -119,27 +115,3 @@ class DecisionTree(PipelineLearner):
                 seed=0,
             )
         ]
-
-
-@dataclass(frozen=True)
-class LinearSvm(PipelineLearner):
-    """A linear support vector classifier on standardised features. It has no probability.
-
-    The solver runs until its objective improves by less than ``tolerance``.
-    """
-
-    name = "linear_svm"
-    costs: Sequence[float] = (1,)
-    tolerance: float = 1e-4
-
-    def settings(self, train: TrainingSet) -> list[Setting]:
-        return [{"cost": cost} for cost in self.costs]
-
-    def stages(self, train: TrainingSet, setting: Setting, resample: int) -> list[Estimator]:
-        # MLlib averages the hinge loss over the rows, whereas the cost weighs its sum.
-        penalty = 1 / (setting["cost"] * train.drawn_by(resample).count())
-        return [
-            classification.LinearSVC(
-                regParam=penalty, standardization=True, tol=self.tolerance, maxIter=UNLIMITED
-            )
-        ]

@@ -20,9 +20,10 @@ from rimcast.jobs.train import LEARNERS, train_and_save
 from rimcast.models.boosting import GradientBoosting
 from rimcast.models.forest import RandomForest
 from rimcast.models.logistic import LogisticClassifier, LogisticRegression
-from rimcast.models.mllib import DecisionTree, LinearSvm
+from rimcast.models.mllib import DecisionTree
 from rimcast.models.network import NeuralNetwork
 from rimcast.models.store import load_models
+from rimcast.models.svm import LinearSvm
 from rimcast.models.training import Learner, WinModel
 from rimcast.operators.matchups import labelled_games, parse_matchups
 from rimcast.operators.profiles import team_season_stats

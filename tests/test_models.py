@@ -13,9 +13,10 @@ from rimcast.models import explain
 from rimcast.models.boosting import GradientBoosting
 from rimcast.models.forest import RandomForest
 from rimcast.models.logistic import LogisticRegression
-from rimcast.models.mllib import DecisionTree, LinearSvm
+from rimcast.models.mllib import DecisionTree
 from rimcast.models.network import NeuralNetwork
 from rimcast.models.store import load_models, save_models
+from rimcast.models.svm import LinearSvm
 from rimcast.models.training import TrainingSet
 from rimcast.models.tuning import tune
 from rimcast.operators.matchups import parse_matchups
@@ -120,19 +121,17 @@ def test_a_forest_in_several_partitions_is_the_same_in_any_layout_of_its_input(h
     assert scored[0] == scored[1]
 
 
-def test_the_svm_stops_because_its_objective_has_settled(models):
-    svm = models[LinearSvm.name].classifier.model
-    objectives = svm.summary().objectiveHistory
-    assert 100 < len(objectives) < svm.getMaxIter()
-    assert objectives[-10] - objectives[-1] < svm.getTol() * objectives[0]
+def test_the_svm_stops_because_its_objective_has_settled(history, models):
+    inputs, labels = matrices(history.train)
 
+    def objective(model):
+        scored = model.predict(history.split.where("split = 'train'")).toArrow().sort_by("game_id")
+        hinge = np.maximum(1 - (2 * labels - 1) * scored["margin"].to_numpy(), 0)
+        weights = np.array(list(model.classifier.weights.values()))
+        return hinge.sum() + inputs.var(axis=0, ddof=1) @ weights**2 / 2
 
-def test_the_svm_has_cost_one_in_every_fold(history):
-    folds = history.train.in_folds(3)
-    for fold in range(3):
-        [svm] = LinearSvm().stages(folds, {"cost": 1}, fold)
-        rows = folds.size - folds.held_out_by(fold).count()
-        assert svm.getRegParam() * rows == pytest.approx(1)
+    patient = objective(LinearSvm(tolerance=1e-6).fit(history.train))
+    assert objective(models[LinearSvm.name]) == pytest.approx(patient, rel=LinearSvm.tolerance)
 
 
 def test_the_network_gets_further_on_labels_that_it_can_learn(history):
