@@ -1,4 +1,4 @@
-"""Exact nearest neighbours among sparse unit vectors, by a block-max inverted index.
+"""Exact nearest neighbours by cosine among sparse vectors, from a block-max inverted index.
 
 Examples are cut into blocks, and the part of a term's posting list in one block is a segment. Short
 segments are cheap, and a search reads them all. Long ones keep their largest weight, which bounds
@@ -9,22 +9,22 @@ most promising blocks first, and then only those whose bound reaches the scores
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from rimcast.functions.matrices import chunks
-from rimcast.llm.batches import binaries, bytes_and_offsets
+from rimcast.llm.batches import binaries, ranges, run_offsets
 
 BLOCK_SIZE = 256
 
 # A segment with so many postings is long. It is kept as a full row, so that the queries which read
 # a block can share one matrix product.
-LONG_SEGMENT = 36
+LONG_SEGMENT = 56
 
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 256
 _FIRST_BLOCKS = 3
 
 # Cosines are compared at this precision, so that the order of additions decides no ties.
@@ -62,28 +62,60 @@ def _greatest(values: np.ndarray, count: int) -> np.ndarray:
     return np.partition(values, place)[..., place, None]
 
 
+class _ShortSegments:
+    """Each term's short postings, in runs of equal weight (Anh and Moffat, SIGIR 2006).
+
+    Before vectors are scaled to length 1, a term's weight depends only on its count, so runs are
+    long. A posting is then just its example's number, and the lists mostly fit the CPU's cache.
+    """
+
+    def __init__(
+        self, n_terms: int, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray
+    ) -> None:
+        keys = terms.astype(np.int64) << 32
+        keys |= pa.array(weights).dictionary_encode().indices.to_numpy()
+        order = np.argsort(keys)
+        keys.sort()
+        offsets = run_offsets(keys)
+        firsts = order[offsets[:-1]]
+        self._weights, self._lengths = weights[firsts], np.diff(offsets)
+        self._first_runs = np.searchsorted(terms[firsts], np.arange(n_terms + 1, dtype=terms.dtype))
+        self._examples = binaries(examples[order], offsets[self._first_runs])
+        self._number_type = examples.dtype
+
+    def products(self, query: Vector, size: int) -> np.ndarray:
+        """What these postings add to the query's inner product with each of ``size`` examples."""
+        firsts = self._first_runs[query.terms]
+        counts = self._first_runs[query.terms + 1] - firsts
+        runs = ranges(firsts, counts)
+        gains = (query.weights.repeat(counts) * self._weights[runs]).repeat(self._lengths[runs])
+        numbers = self._examples.take(query.terms).buffers()[2]
+        return np.bincount(np.frombuffer(numbers, self._number_type, len(gains)), gains, size)
+
+
 class BlockMaxIndex:
-    """Posting lists over vectors with terms numbered below ``n_terms``, and their ``ranks``."""
+    """Posting lists over vectors with terms numbered below ``n_terms``, and their ``ranks``.
+
+    The vectors may have any length; the index scales them.
+    """
 
     def __init__(self, vectors: Iterable[Vector], n_terms: int, ranks: np.ndarray) -> None:
-        self._ranks, self._blocks, short, vectors = ranks, [], [], iter(vectors)
-        for run in chunks(max(len(ranks), 1), BLOCK_SIZE):
+        runs, vectors = list(chunks(max(len(ranks), 1), BLOCK_SIZE)), iter(vectors)
+        self._ranks, self._blocks, self._scales = ranks, [], np.empty((len(runs), BLOCK_SIZE))
+        short, number_type = [], np.min_scalar_type(len(ranks))
+        for run, scales in zip(runs, self._scales, strict=True):
             examples, terms, weights = _postings([*islice(vectors, BLOCK_SIZE), _EMPTY])
+            squares = np.bincount(examples, weights**2, BLOCK_SIZE)
+            scales[:] = np.where(squares, squares, 1.0) ** -0.5
             distinct, segment, lengths = np.unique(terms, return_inverse=True, return_counts=True)
             long, is_long = distinct[lengths >= LONG_SEGMENT], lengths[segment] >= LONG_SEGMENT
             rows = np.zeros((len(long), BLOCK_SIZE))
             rows[np.searchsorted(long, terms[is_long]), examples[is_long]] = weights[is_long]
-            self._blocks.append(_Block(long, rows))
-            short.append([column[~is_long] for column in (run.start + examples, terms, weights)])
-
-        terms = np.concatenate([own[1] for own in short])
-        order = np.argsort(terms, kind="stable")
-        starts = np.searchsorted(terms[order], np.arange(n_terms + 1, dtype=terms.dtype))
-
-        def by_term(column: int) -> pa.Array:
-            return binaries(np.concatenate([own[column] for own in short])[order], starts)
-
-        self._examples, self._weights = by_term(0), by_term(2)
+            self._blocks.append(_Block(long, rows * scales))
+            numbers = (run.start + examples).astype(number_type)
+            short.append([column[~is_long] for column in (numbers, terms, weights)])
+        short = [np.concatenate(column) for column in zip(*short, strict=True)]
+        self._short = _ShortSegments(n_terms, *short)
 
         # Terms without any long segment share a last slot, whose maxima are 0.
         common = np.unique(np.concatenate([block.terms for block in self._blocks]))
@@ -92,50 +124,58 @@ class BlockMaxIndex:
         self._block_max = np.zeros((len(common) + 1, len(self._blocks)))
         for number, block in enumerate(self._blocks):
             self._block_max[self._slots[block.terms], number] = block.weights.max(axis=1)
-        self._scratch = np.empty((_QUERIES_AT_ONCE, len(self._blocks) * BLOCK_SIZE))
+        self._so_far = np.empty((len(self._blocks), _QUERIES_AT_ONCE, BLOCK_SIZE))
 
     def nearest(self, queries: Sequence[Vector], count: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each query, up to ``count`` examples that share a term with it, and their cosines.
+        """For each unit vector, up to ``count`` examples that share a term, and their cosines.
 
         The nearest comes first, and of equally near ones that of lower rank.
         """
-        for run in chunks(len(queries), _QUERIES_AT_ONCE):
-            for scores, bar in zip(*self._scores(queries[run], count), strict=True):
-                found = np.flatnonzero(scores > max(bar, 0))
-                if len(found) > count:
-                    found = found[scores[found] > _greatest(scores[found], count) - _ROUNDING]
-                cosines = scores[found].round(_DECIMALS)
+        for some in (queries[run] for run in chunks(len(queries), _QUERIES_AT_ONCE)):
+            owners, examples, scores = self._contenders(some, count)
+            order = np.argsort(owners, kind="stable")
+            for start, stop in pairwise(np.searchsorted(owners[order], range(len(some) + 1))):
+                if len(own := order[start:stop]) > count:
+                    own = own[scores[own] > _greatest(scores[own], count) - _ROUNDING]
+                found, cosines = examples[own], scores[own].round(_DECIMALS)
                 top = np.lexsort([self._ranks[found], -cosines])[:count]
                 yield found[top], cosines[top]
 
-    def _scores(self, queries: Sequence[Vector], count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Per query all examples' scores, and a bar: the best pass it, and those are complete."""
-        scores = self._scratch[: len(queries)]
-        for own, query in zip(scores, queries, strict=True):
-            terms = pa.array(query.terms)
-            examples = bytes_and_offsets(self._examples.take(terms))[0].view(np.int32)
-            weights, ends = bytes_and_offsets(self._weights.take(terms))
-            products = np.repeat(query.weights, np.diff(ends) // own.itemsize)
-            products *= weights.view(own.dtype)
-            own.fill(0)
-            np.add.at(own, examples, products)
+    def _contenders(self, queries: Sequence[Vector], count: int) -> Iterator[np.ndarray]:
+        """Columns (query, example, cosine) that hold at least the nearest of every query."""
+        best = np.empty((len(queries), len(self._blocks)))
+        for place, query in enumerate(queries):
+            products = self._short.products(query, self._scales.size)
+            self._so_far[:, place] = scores = products.reshape(-1, BLOCK_SIZE) * self._scales
+            best[place] = scores.max(axis=1)
 
         places, terms, weights = _postings(queries)
-        factors = np.zeros((len(queries), len(self._block_max)))
-        factors[places, self._slots[terms]] = weights
-        by_block = scores.reshape(len(queries), -1, BLOCK_SIZE)
-        so_far = by_block.max(axis=2)
-        firsts = np.arange(len(queries))[:, None], np.argsort(-so_far)[:, :_FIRST_BLOCKS]
-        is_first = np.zeros(so_far.shape, bool)
-        is_first[firsts] = True
-        self._finish(is_first, factors, by_block)
-        bars = _greatest(by_block[firsts].reshape(len(queries), -1), count) - _ROUNDING
-        self._finish(~is_first & (so_far + factors @ self._block_max > bars), factors, by_block)
-        return scores, bars[:, 0]
-
-    def _finish(self, is_read: np.ndarray, factors: np.ndarray, by_block: np.ndarray) -> None:
-        """Add the long segments of the blocks that each query reads to its scores."""
+        factors = np.zeros((len(self._block_max), len(queries)))
+        factors[self._slots[terms], places] = weights
+        turns = np.argsort(np.argsort(-best))
+        is_first = turns < _FIRST_BLOCKS
+        leading = list(self._finish(is_first, factors))
+        seen = np.zeros((len(queries), _FIRST_BLOCKS, BLOCK_SIZE))
+        for number, readers, cosines in leading:
+            seen[readers, turns[readers, number]] = cosines
+        # The added 0 is the bar where the first blocks have too few examples to set one.
+        seen = np.pad(seen.reshape(len(queries), -1), [(0, 0), (0, 1)])
+        bars = np.maximum(_greatest(seen, count) - _ROUNDING, 0)
+
+        is_open = ~is_first & (best + factors.T @ self._block_max > bars)
+        found = []
+        for blocks in (leading, self._finish(is_open, factors)):
+            for number, readers, cosines in blocks:
+                passing = np.flatnonzero(cosines > bars[readers])
+                reader, example = np.divmod(passing, BLOCK_SIZE)
+                example += number * BLOCK_SIZE
+                found.append((readers[reader], example, cosines.take(passing)))
+        return map(np.concatenate, zip(*found, strict=True))
+
+    def _finish(self, is_read: np.ndarray, factors: np.ndarray) -> Iterator[tuple]:
+        """Per block that is read: its number, the queries that read it, and their whole cosines."""
         for number in np.flatnonzero(is_read.any(axis=0)):
             block, readers = self._blocks[number], np.flatnonzero(is_read[:, number])
-            own = factors.take(readers[:, None] * factors.shape[1] + self._slots[block.terms])
-            by_block[readers, number] += own @ block.weights
+            cosines = factors[self._slots[block.terms]].take(readers, axis=1).T @ block.weights
+            cosines += self._so_far[number, readers]
+            yield number, readers, cosines

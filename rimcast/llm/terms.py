@@ -223,9 +223,13 @@ class TfIdf:
         idf = 1 + np.log((1 + docs.count()) / (1 + _document_frequencies(vocabulary, docs)))
         return cls(vocabulary, idf * np.append(emphasis, 1))
 
+    def weighted(self, terms: np.ndarray, occurrences: np.ndarray) -> Vector:
+        """A text's vector before it is scaled, with logarithmic term frequencies."""
+        return Vector(terms, (1 + np.log(occurrences)) * self.factors[terms])
+
     def vector(self, terms: np.ndarray, occurrences: np.ndarray) -> Vector:
-        """The known terms of a text's unit vector, with logarithmic term frequencies."""
-        weights = (1 + np.log(occurrences)) * self.factors[terms]
+        """The known terms of a text's unit vector."""
+        weights = self.weighted(terms, occurrences).weights
         is_known = terms < self.vocabulary.size
         return Vector(terms[is_known], weights[is_known] / np.sqrt(weights @ weights))
 

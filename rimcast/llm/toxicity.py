@@ -65,7 +65,7 @@ class Examples:
     def index(self) -> BlockMaxIndex:
         """The inverted index, which is built where it is first needed."""
         if self._index is None:
-            vectors = (self.weighting.vector(*_unpacked(own.as_py())) for own in self.counts)
+            vectors = (self.weighting.weighted(*_unpacked(own.as_py())) for own in self.counts)
             self._index = BlockMaxIndex(vectors, self.weighting.vocabulary.size, self.doc_ids)
         return self._index
 
