@@ -25,7 +25,7 @@ import pyarrow as pa
 from rimcast.functions.matrices import chunks, logistic
 from rimcast.functions.randomness import scrambled
 from rimcast.models.binning import BINS, NO_CUT, BinnedGames
-from rimcast.models.passes import Block, Blocks, judged, summable
+from rimcast.models.passes import Block, Blocks, PickledOnce, judged, summable
 from rimcast.models.training import Learner, Setting, TrainingSet, Trials
 from rimcast.models.trees import PAIRS_AT_ONCE, BoostedTrees, Routes, roots_of
 from rimcast.parallel import side_by_side
@@ -53,6 +53,7 @@ def _places_at(level: int, bins: np.ndarray, splits: np.ndarray) -> np.ndarray:
     return nodes - 2**level
 
 
+@PickledOnce
 def _settled(priors: np.ndarray, unsettled: Sequence[tuple], games: Block) -> Block:
     """Each fit's ``log_odds`` of each game, after the pending trees (fits, splits, values)."""
     log_odds = games.get("log_odds", priors[:, None]) + np.zeros(len(games["label"]))
@@ -62,37 +63,29 @@ def _settled(priors: np.ndarray, unsettled: Sequence[tuple], games: Block) -> Bl
     return {"log_odds": log_odds}
 
 
-class _Request(NamedTuple):
-    """The ``fits`` still growing, by resample, with their next tree numbers and next few drafts."""
-
-    fits: np.ndarray
-    trees: np.ndarray
-    drafts: np.ndarray
-    share: float
-    most_draws: int
-
-
-def _measure(settled: partial, request: _Request, games: Block) -> list[np.ndarray]:
+@PickledOnce
+def _measure(settled: partial, share: float, most_draws: int, due: tuple, games: Block) -> list:
     """Each fit's log loss, then for each draft the sums by fit, amount, node, feature and bin.
 
-    The amounts are draws and residuals, and for the first draft also the weights p(1 - p).
+    The fits that are ``due`` come with their next tree numbers and their next few drafts. The
+    amounts are draws and residuals, and for the first draft also the weights p(1 - p).
     """
-    bins, label = games["bins"], games["label"]
-    log_odds, draws = settled(games)["log_odds"][request.fits], games["draws"].T[request.fits]
+    (fits, trees, drafts), bins, label = due, games["bins"], games["label"]
+    log_odds, draws = settled(games)["log_odds"][fits], games["draws"].T[fits]
     chance = logistic(log_odds)
     amounts = np.stack([np.ones_like(chance), label - chance, chance * (1 - chance)], axis=1)
-    amounts = summable(amounts, request.most_draws) * draws[:, None]
+    amounts = summable(amounts, most_draws) * draws[:, None]
     # The losses' fractions and whole parts are summed apart, which is exact in any order.
     losses = np.array(np.modf(np.logaddexp(0, (1 - 2 * label) * log_odds)))
-    results = [(summable(losses, request.most_draws) * draws).sum(axis=2).T]
+    results = [(summable(losses, most_draws) * draws).sum(axis=2).T]
 
-    width, levels = bins.shape[1], request.drafts.shape[1]
+    width, levels = bins.shape[1], drafts.shape[1]
     cells = bins + np.arange(width, dtype=np.int32) * BINS
-    sample = cache(lambda tree: is_drawn(games["lot"], tree, request.share))
+    sample = cache(lambda tree: is_drawn(games["lot"], tree, share))
     for ahead, level in enumerate(reversed(range(levels))):
-        firsts = _places_at(level, bins, request.drafts[:, ahead]) * (width * BINS)
+        firsts = _places_at(level, bins, drafts[:, ahead]) * (width * BINS)
         sums = np.zeros((len(draws), 2 if ahead else 3, 2**level * width * BINS))
-        for fit, tree in enumerate(request.trees + ahead):
+        for fit, tree in enumerate(trees + ahead):
             drawn = np.flatnonzero(sample(tree) & (draws[fit] > 0))
             for some in (drawn[run] for run in chunks(len(drawn), PAIRS_AT_ONCE // width)):
                 keys = (cells[some] + firsts[fit, some, None]).ravel()
@@ -116,6 +109,7 @@ def _best_splits(low: np.ndarray, min_leaf: int) -> np.ndarray:
     return np.where(gain[np.arange(len(best)), best] > 0, best, NO_CUT)
 
 
+@PickledOnce
 def _revised(min_leaf: int, totals: Sequence[np.ndarray]) -> tuple[np.ndarray, ...]:
     """Each fit's loss, its corrected drafts, and the sums in the leaves of the first of them."""
     loss, *by_draft = totals
@@ -210,8 +204,9 @@ def _boost(blocks: Blocks, run: _Run, trees: int, share: float) -> _Progress:
             blocks.update(partial(_settled, priors, unsettled))
             unsettled = []
         due = progress.next_tree[fits]
-        request = _Request(fits, due, progress.splits[progress.window(fits)], share, draws.max())
-        measure = partial(_measure, partial(_settled, priors, unsettled), request)
+        request = fits, due, progress.splits[progress.window(fits)]
+        settled = partial(_settled, priors, unsettled)
+        measure = partial(_measure, settled, share, draws.max(), request)
         loss, drafts, leaves = blocks.concluded(measure, partial(_revised, run.min_leaf))
         progress.losses[fits, due - 1] = loss / np.maximum(draws[fits], 1)
         unsettled = [*unsettled, progress.adopt(fits, drafts, leaves)]

@@ -10,11 +10,11 @@ import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +52,27 @@ def summable(values: np.ndarray, most_terms: int) -> np.ndarray:
     return np.rint(values / unit) * unit
 
 
+class PickledOnce:
+    """Marks a function that travels with hundreds of passes, so that its code is packed only once.
+
+    Packing it anew for every pass would keep the driver busier than a short pass keeps a worker.
+    """
+
+    def __init__(self, function: Callable) -> None:
+        self._function = function
+
+    def __call__(self, *arguments: object):
+        return self._function(*arguments)
+
+    @cached_property
+    def _packed(self) -> bytes:
+        return cloudpickle.dumps(self._function)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._packed,)
+
+
+@PickledOnce
 def _measured(measure: Callable, block: Block) -> Sequence[np.ndarray]:
     # Workers collect garbage after every task. Unless the imported modules are set aside, once,
     # that takes longer than a short pass.
