@@ -36,7 +36,7 @@ PLAIN_RULES = {
 
 def plain_report(doc_id, text):
     spans = [
-        (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, (pattern, group, shortest)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -61,6 +61,19 @@ def test_the_report_equals_a_plain_scan_and_runs_no_python(spark, tmp_path):
     assert not runs_python(report)
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    rows = [(1, f"\U0001f600 Token = '{HEX}' password=short")]
+    [row] = queries.secret_spans(spark, data_folder(tmp_path, documents=rows)).collect()
+    assert row.spans == "assign:2:43,hex:11:43"
+    assert row.base_sha256 == hashlib.sha256(row.spans.encode()).hexdigest()
+
+
+def test_one_ledger_keeps_whole_matches_apart_from_values(spark, tmp_path):
+    ledger, docs = BlobLedger(spark, str(tmp_path)), documents(spark, [(1, "token=abcdef")])
+    for rule, start in ((BASE_RULES[0], 6), (replace(BASE_RULES[0], whole_match=True), 0)):
+        assert find_secrets(docs, ledger, [rule]).first().secrets == [("assign", start, 12)]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     ledger = BlobLedger(spark, str(tmp_path))
     first = [("a", 1, HEX), ("a", 2, "clean"), ("b", 1, HEX), ("c", 1, None)]
