@@ -32,11 +32,21 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def release_freed_memory() -> None:
+    """Hand back what Arrow's allocator, and the system's that NumPy uses, keep for reuse.
+
+    Workers outlive their tasks, and would otherwise stay as large as their largest made them.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slices(values: pa.Array) -> Iterator[slice]:
     """Consecutive runs of values with about ``SLICE_BYTES`` each. No value is ever cut."""
     if len(values):
         _, offsets = bytes_and_offsets(values)
         yield from (slice(*ends) for ends in pairwise(run_offsets(offsets[:-1] // SLICE_BYTES)))
+        release_freed_memory()
 
 
 def run_offsets(*keys: np.ndarray) -> np.ndarray:

@@ -24,6 +24,7 @@ BLOCK_SIZE = 256
 # a block can share one matrix product.
 LONG_SEGMENT = 56
 
+_POSTINGS_AT_ONCE = 2**17
 _QUERIES_AT_ONCE = 256
 _FIRST_BLOCKS = 3
 
@@ -62,25 +63,40 @@ def _greatest(values: np.ndarray, count: int) -> np.ndarray:
     return np.partition(values, place)[..., place, None]
 
 
+def _in_runs(blocks: Sequence[list], low: int, high: int) -> tuple[np.ndarray, ...]:
+    """The examples of a range of terms, run after run, and each run's term, weight and length."""
+    parts = []
+    for block in blocks:
+        start, stop = np.searchsorted(block[1], np.array([low, high], block[1].dtype))
+        parts.append([column[start:stop] for column in block])
+    examples, terms, weights = map(np.concatenate, zip(*parts, strict=True))
+    keys = terms.astype(np.int64) << 32 | pa.array(weights).dictionary_encode().indices.to_numpy()
+    order = np.argsort(keys)
+    offsets = run_offsets(keys[order])
+    firsts = order[offsets[:-1]]
+    return examples[order], terms[firsts], weights[firsts], np.diff(offsets)
+
+
 class _ShortSegments:
     """Each term's short postings, in runs of equal weight (Anh and Moffat, SIGIR 2006).
 
     Before vectors are scaled to length 1, a term's weight depends only on its count, so runs are
     long. A posting is then just its example's number, and the lists mostly fit the CPU's cache.
+
+    Each of the ``blocks`` lists examples, terms and weights by term. They are merged a few terms at
+    a time, since sorting all postings at once takes several times the memory of the index.
     """
 
-    def __init__(
-        self, n_terms: int, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray
-    ) -> None:
-        keys = terms.astype(np.int64) << 32
-        keys |= pa.array(weights).dictionary_encode().indices.to_numpy()
-        order = np.argsort(keys)
-        keys.sort()
-        offsets = run_offsets(keys)
-        firsts = order[offsets[:-1]]
-        self._weights, self._lengths = weights[firsts], np.diff(offsets)
-        self._first_runs = np.searchsorted(terms[firsts], np.arange(n_terms + 1, dtype=terms.dtype))
-        self._examples = binaries(examples[order], offsets[self._first_runs])
+    def __init__(self, n_terms: int, blocks: Sequence[list]) -> None:
+        offsets = np.zeros(n_terms + 1, np.int64)
+        for _, terms, _ in blocks:
+            np.add.at(offsets[1:], terms, 1)
+        offsets = offsets.cumsum()
+        borders = pairwise(run_offsets(offsets // _POSTINGS_AT_ONCE))
+        merged = zip(*(_in_runs(blocks, *ends) for ends in borders), strict=True)
+        examples, terms, self._weights, self._lengths = map(np.concatenate, merged)
+        self._first_runs = np.searchsorted(terms, np.arange(n_terms + 1, dtype=terms.dtype))
+        self._examples = binaries(examples, offsets)
         self._number_type = examples.dtype
 
     def products(self, query: Vector, size: int) -> np.ndarray:
@@ -113,9 +129,9 @@ class BlockMaxIndex:
             rows[np.searchsorted(long, terms[is_long]), examples[is_long]] = weights[is_long]
             self._blocks.append(_Block(long, rows * scales))
             numbers = (run.start + examples).astype(number_type)
-            short.append([column[~is_long] for column in (numbers, terms, weights)])
-        short = [np.concatenate(column) for column in zip(*short, strict=True)]
-        self._short = _ShortSegments(n_terms, *short)
+            by_term = np.flatnonzero(~is_long)[np.argsort(terms[~is_long])]
+            short.append([column[by_term] for column in (numbers, terms, weights)])
+        self._short = _ShortSegments(n_terms, short)
 
         # Terms without any long segment share a last slot, whose maxima are 0.
         common = np.unique(np.concatenate([block.terms for block in self._blocks]))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from rimcast.functions.matrices import logistic
-from rimcast.llm.batches import broadcast, per_slice, slices
+from rimcast.llm.batches import broadcast, per_slice, release_freed_memory, slices
 from rimcast.llm.block_max import BlockMaxIndex
 from rimcast.llm.expressions import text_or_empty, with_fields
 from rimcast.llm.terms import TfIdf, learned_terms
@@ -67,6 +67,7 @@ class Examples:
         if self._index is None:
             vectors = (self.weighting.weighted(*_unpacked(own.as_py())) for own in self.counts)
             self._index = BlockMaxIndex(vectors, self.weighting.vocabulary.size, self.doc_ids)
+            release_freed_memory()
         return self._index
 
     def ballots(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -167,3 +168,21 @@ def test_held_out_texts_are_judged_well_and_their_labels_never_seen(spark, mediu
     docs = rows_of(read_table(spark, medium_dir, "documents"))
     folder = data_folder(tmp_path, documents=docs[::-1], labels=flipped)
     assert_rows(queries.toxicity_scores(spark, folder), rows_of(scores))
+
+
+def test_building_the_index_holds_no_second_copy_of_all_postings():
+    examples, terms = 5120, 400
+    vectors = (
+        Vector(np.arange(terms, dtype=np.int32) * 50 + n % 50, np.ones(terms))
+        for n in range(examples)
+    )
+    tracemalloc.start()
+    try:
+        index = BlockMaxIndex(vectors, terms * 50, np.arange(examples))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    posting_bytes = 2 + 4 + 8
+    assert peak < 2 * posting_bytes * examples * terms
+    [(found, cosines)] = index.nearest([Vector(np.array([terms * 50 - 1]), np.ones(1))], 2)
+    assert found.tolist() == [49, 99] and cosines.tolist() == [0.05, 0.05]
