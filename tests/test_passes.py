@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from rimcast.models import boosting
-from rimcast.models.binning import BINS
+from rimcast.models.binning import BINS, BinnedGames
+from rimcast.models.forest import RandomForest
+from rimcast.models.groves import grow_grove
+from tests.planted import training_set
 
 
 @pytest.mark.parametrize("width", [1, 4, 5])
@@ -21,3 +26,15 @@ def test_sums_by_bin_are_exact_whether_or_not_features_share_a_table(games, widt
         np.add.at(expected[amount, :, feature], (places, bins[feature, drawn]), amounts[amount])
     block = {"bins": bins, "pairs": boosting._paired(bins)}
     assert np.array_equal(boosting._sums_by_bin(block, drawn, places, 4, amounts), expected)
+
+
+def test_a_grove_leaves_none_of_its_counts_on_disk(spark):
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+
+    def shuffle_files():
+        return {file for disk in disks for file in Path(disk.getPath()).glob("*/shuffle_*.data")}
+
+    binned = BinnedGames.of(training_set(spark), seed=1)
+    before = shuffle_files()
+    grove = grow_grove(binned, RandomForest(trees=2).seedlings({"mtry": 5}, [0]), levels=2)
+    assert len(grove.trees) == 14 and shuffle_files() <= before
