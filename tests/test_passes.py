@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,8 @@ from rimcast.models import boosting
 from rimcast.models.binning import BINS, BinnedGames
 from rimcast.models.forest import RandomForest
 from rimcast.models.groves import grow_grove
-from tests.planted import training_set
+from rimcast.models.passes import Blocks
+from tests.planted import GAMES, training_set
 
 
 @pytest.mark.parametrize("width", [1, 4, 5])
@@ -38,3 +40,18 @@ def test_a_grove_leaves_none_of_its_counts_on_disk(spark):
     before = shuffle_files()
     grove = grow_grove(binned, RandomForest(trees=2).seedlings({"mtry": 5}, [0]), levels=2)
     assert len(grove.trees) == 14 and shuffle_files() <= before
+
+
+def test_one_boosting_fit_spreads_over_free_cores_and_stays_the_same(spark, monkeypatch):
+    train, partitions = replace(training_set(spark), partition_bytes=2**30), []
+
+    def noted(rows, cut):
+        partitions.append(rows.rdd.getNumPartitions())
+        return Blocks(rows, cut)
+
+    monkeypatch.setattr(boosting, "Blocks", noted)
+    learner = boosting.GradientBoosting(tree_counts=(2,))
+    alone = learner.fit(train).classifier.table
+    monkeypatch.setattr(boosting, "_GAMES_PER_TASK", GAMES // 2)
+    assert learner.fit(train).classifier.table == alone
+    assert partitions == [1, min(2, spark.sparkContext.defaultParallelism)]
