@@ -6,13 +6,15 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rimcast.models import boosting
 from rimcast.models.binning import BINS, BinnedGames
 from rimcast.models.forest import RandomForest
 from rimcast.models.groves import grow_grove
-from rimcast.models.passes import Blocks
+from rimcast.models.passes import BLOCK_GAMES, Blocks, small_blocks
+from rimcast.models.svm import LinearSvm
 from tests.planted import GAMES, training_set
 
 
@@ -55,3 +57,27 @@ def test_one_boosting_fit_spreads_over_free_cores_and_stays_the_same(spark, monk
     monkeypatch.setattr(boosting, "_GAMES_PER_TASK", GAMES // 2)
     assert learner.fit(train).classifier.table == alone
     assert partitions == [1, min(2, spark.sparkContext.defaultParallelism)]
+
+
+def largest_block(spark, monkeypatch, learner):
+    """The most games that a worker holds at once while the learner fits one partition."""
+    sizes = []
+
+    def enter(blocks):
+        sizes.extend(blocks.total(lambda games: [len(games["label"])], np.maximum))
+        return blocks
+
+    monkeypatch.setattr(Blocks, "__enter__", enter)
+    learner.fit(training_set(spark, partitions=1))
+    return max(sizes)
+
+
+def test_small_blocks_hold_every_row_in_order_however_it_was_batched():
+    parts = np.split(np.arange(2 * BLOCK_GAMES + 7), [0, 5, BLOCK_GAMES, BLOCK_GAMES + 1])
+    blocks = [own["id"] for own in small_blocks(pa.record_batch({"id": ids}) for ids in parts)]
+    assert list(map(len, blocks)) == [BLOCK_GAMES, BLOCK_GAMES, 7]
+    assert np.array_equal(np.concatenate(blocks), np.concatenate(parts))
+
+
+def test_the_svm_never_holds_a_whole_partition(spark, monkeypatch):
+    assert largest_block(spark, monkeypatch, LinearSvm(tolerance=0.5)) == BLOCK_GAMES < GAMES
