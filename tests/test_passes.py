@@ -13,6 +13,7 @@ from rimcast.models import boosting
 from rimcast.models.binning import BINS, BinnedGames
 from rimcast.models.forest import RandomForest
 from rimcast.models.groves import grow_grove
+from rimcast.models.network import NeuralNetwork
 from rimcast.models.passes import BLOCK_GAMES, Blocks, small_blocks
 from rimcast.models.svm import LinearSvm
 from tests.planted import GAMES, training_set
@@ -81,3 +82,7 @@ def test_small_blocks_hold_every_row_in_order_however_it_was_batched():
 
 def test_the_svm_never_holds_a_whole_partition(spark, monkeypatch):
     assert largest_block(spark, monkeypatch, LinearSvm(tolerance=0.5)) == BLOCK_GAMES < GAMES
+
+
+def test_the_network_never_holds_a_whole_partition(spark, monkeypatch):
+    assert largest_block(spark, monkeypatch, NeuralNetwork(tolerance=0.5)) == BLOCK_GAMES < GAMES
