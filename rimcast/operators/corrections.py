@@ -11,14 +11,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rimcast.operators.copies import count_copies
 from rimcast.sources.schemas import RESULT_COLUMNS
 
 
 def opening_ledger(games: DataFrame, columns: Iterable[str] = RESULT_COLUMNS) -> DataFrame:
     """Each game once, as first reported, with those result ``columns`` that are to be kept."""
     return (
-        games.select("game_id", *columns)
-        .distinct()
+        count_copies(games.select("game_id", *columns), "game_id")
+        .drop("copies")
         .withColumns(
             {
                 "correction_id": F.lit(None).cast("bigint"),

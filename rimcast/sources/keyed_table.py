@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rimcast.sources.folders import children, is_finished
-from rimcast.sources.frames import stack, write_table
+from rimcast.sources.frames import key_lookup, stack, write_table
 
 _CHANGES, _FULL = "changes", "full"
 _BUCKET = "key_bucket"
@@ -105,7 +105,8 @@ class KeyedTable:
             changes = wanted(self._scan(*live[1:]))
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
             latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-            rows = rows.join(changes, self.key, "anti").unionByName(latest.drop("_age"))
+            changed = key_lookup(changes.select(*self.key)) if keys is None else changes
+            rows = rows.join(changed, self.key, "anti").unionByName(latest.drop("_age"))
         return rows.drop("_version")
 
     def _copied(self, newest: str, buckets: set[int] | None) -> DataFrame:
