@@ -14,6 +14,7 @@ from rimcast.operators.profiles import (
     season_totals,
 )
 from rimcast.sources.folders import materialize
+from rimcast.sources.frames import key_lookup
 from rimcast.sources.keyed_table import KeyedTable
 from rimcast.sources.schemas import BASE_SNAPSHOT
 
@@ -43,7 +44,8 @@ class StoredGames:
         then, now = self.table.read(before=version + 1), self.table.read()
         stamp = ["game_id", "correction_id"]
         corrected = now.select(stamp).dropna().join(then, stamp, "anti").select("game_id")
-        return standing_games(then.unionByName(now)).join(corrected, "game_id", "semi")
+        wanted = key_lookup(materialize(corrected))
+        return standing_games(then.unionByName(now)).join(wanted, "game_id", "semi")
 
 
 class StoredSeasonStats:

@@ -38,3 +38,11 @@ def test_stored_games_are_neither_all_grouped_nor_sorted(spark, tmp_path):
         games = corrected_games(spark, tmp_path).read().select("game_id", "w_team_id")
         assert "SortMergeJoin" not in final_plan(games)
     assert_rows(games, [(1, 10), (2, 13), (3, 14)])
+
+
+def test_corrected_games_are_picked_out_without_shuffling_the_others(spark, tmp_path):
+    with configured(spark, NO_AUTOMATIC_BROADCASTS):
+        changed = corrected_games(spark, tmp_path).corrected_since(0).select("game_id", "w_team_id")
+        plan = final_plan(changed)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert_rows(changed, [(2, 12), (2, 13)])
