@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rimcast.functions.boxscore import SHOOTING_RATES, WINNER_VENUE_INDEX, total
 from rimcast.functions.columns import name_at, names_where, quoted
+from rimcast.operators.copies import count_copies
 from rimcast.operators.matchups import TOURNAMENT, attach_sides, entrants
 from rimcast.operators.profiles import TEAM_SEASON, side_rows
 from rimcast.sources.frames import stack
@@ -36,11 +37,7 @@ def check_box_scores(games: DataFrame) -> DataFrame:
         ),
         "score_mismatch": _on_either_side(["{0}score <> 2L * {0}fgm + {0}fgm3 + {0}ftm"]),
     }
-    return (
-        games.groupBy(*games.columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("broken_rules", names_where(rules))
-    )
+    return count_copies(games, "game_id").withColumn("broken_rules", names_where(rules))
 
 
 def key_integrity(

@@ -9,6 +9,7 @@ import pytest
 from rimcast.jobs.maintain import StoredGames
 from rimcast.operators.copies import count_copies
 from rimcast.operators.corrections import opening_ledger
+from rimcast.operators.quality import check_box_scores
 from rimcast.sources import frames
 from tests.helpers import assert_rows, configured, correction, final_plan, game, table
 
@@ -46,3 +47,11 @@ def test_corrected_games_are_picked_out_without_shuffling_the_others(spark, tmp_
         plan = final_plan(changed)
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert_rows(changed, [(2, 12), (2, 13)])
+
+
+def test_only_box_scores_that_share_an_id_are_grouped(spark):
+    checked = check_box_scores(table(spark, "regular_games", GAMES))
+    plan = final_plan(checked)
+    assert plan.rindex("Aggregate") < plan.index("LeftSemi")
+    expected = [(1, 2, ["repeated"]), (2, 1, []), (3, 1, ["self_game"])]
+    assert_rows(checked.select("game_id", "copies", "broken_rules"), expected)
