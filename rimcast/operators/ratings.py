@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from rimcast.sources.frames import cached, stack
 
 OPPONENTS_PER_SLICE = 200_000
 _STEPS_PER_CHECKPOINT = 5
-_LOOKUP_KEY = ["season", "opponent_id", "slice"]
+_LOOKUP_KEY = ["season", "opponent_id", "slice", "task"]
 
 
 def adjusted_margins(
@@ -23,7 +26,8 @@ def adjusted_margins(
     its margin plus the opponent's rating. Games without both scores or against itself are left out.
 
     The schedule is partitioned once and only ratings travel to it. A team with very many opponents
-    has its rows salted into slices, and its rating is sent to each slice.
+    has its rows salted into slices, and its rating is sent to each slice. Each season lies in
+    few tasks, so most of a team's opponents are summed into one number before a step's shuffle.
     """
     slices = F.ceil(F.count("meetings") / opponents_per_slice).alias("slices")
     pairings = materialize(
@@ -35,9 +39,10 @@ def adjusted_margins(
     ratings = materialize(
         pairings.groupBy(*TEAM_SEASON).agg(*_record(), F.lit(0.0).alias("rating"), slices)
     )
-    with cached(_schedule(pairings, ratings)) as schedule:
+    dealt = _by_season(ratings, pairings.rdd.getNumPartitions() or 1)
+    with cached(dealt(_schedule(pairings, ratings))) as schedule:
         for step in range(1, steps + 1):
-            ratings = _step(schedule, ratings, slices)
+            ratings = _step(schedule, dealt(_offered(ratings)))
             if step % _STEPS_PER_CHECKPOINT == 0 or step == steps:
                 ratings = materialize(ratings)
     return ratings.drop("slices")
@@ -48,26 +53,45 @@ def _record() -> list[Column]:
     return [games.alias("games"), (F.sum("margin") / games).alias("raw_margin")]
 
 
+def _by_season(teams: DataFrame, tasks: int) -> Callable[[DataFrame], DataFrame]:
+    """Deals rows by opponent and slice, each season to only as many tasks as the largest needs."""
+    seasons = teams.groupBy("season").agg(F.sum("games").alias("games"))
+    [largest_share] = seasons.agg(F.max("games") / F.sum("games")).first()
+    width = math.ceil(tasks * (largest_share or 1))
+    within = F.pmod(F.xxhash64("opponent_id", "slice"), F.lit(width))
+    task = F.pmod(F.col("season").cast("bigint") * width + within, F.lit(tasks)).cast("int")
+    return lambda rows: rows.withColumn("task", task).repartitionById(tasks, "task")
+
+
 def _schedule(pairings: DataFrame, teams: DataFrame) -> DataFrame:
-    """The salted pairings, plus a row per team that fetches its own rating in the same join."""
+    """The salted pairings, plus a row per team that has its record and fetches its own rating."""
     hot = teams.where("slices > 1").selectExpr("season", "team_id AS opponent_id", "slices")
     salted = (
         pairings.join(hot, ["season", "opponent_id"], "left")
         .withColumn("slice", F.pmod(F.xxhash64("team_id"), F.coalesce("slices", F.lit(1))))
-        .drop("slices")
+        .drop("slices", "margin")
     )
-    own = teams.selectExpr(*TEAM_SEASON, "team_id AS opponent_id", "0L AS slice")
-    return stack([salted, own]).repartition(pairings.rdd.getNumPartitions() or 1, *_LOOKUP_KEY)
+    own = teams.drop("rating").selectExpr("*", "team_id AS opponent_id", "0L AS slice")
+    return stack([salted, own])
 
 
-def _step(schedule: DataFrame, ratings: DataFrame, slices: Column) -> DataFrame:
-    offered = ratings.selectExpr(
+def _offered(ratings: DataFrame) -> DataFrame:
+    return ratings.selectExpr(
         "season", "team_id AS opponent_id", "explode(sequence(0L, slices - 1)) AS slice", "rating"
     )
+
+
+def _step(schedule: DataFrame, offered: DataFrame) -> DataFrame:
     own = F.max(F.when(F.col("meetings").isNull(), F.col("rating")))
-    target = F.sum(F.col("margin") + F.col("meetings") * F.col("rating")) / F.sum("meetings")
+    games, raw_margin = F.max("games"), F.max("raw_margin")
+    target = raw_margin + F.sum(F.col("meetings") * F.col("rating")) / games
     return (
         schedule.join(offered.hint("shuffle_hash"), _LOOKUP_KEY)
         .groupBy(*TEAM_SEASON)
-        .agg(*_record(), ((own + target) / 2).alias("rating"), slices)
+        .agg(
+            games.alias("games"),
+            raw_margin.alias("raw_margin"),
+            ((own + target) / 2).alias("rating"),
+            F.max("slices").alias("slices"),
+        )
     )

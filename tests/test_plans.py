@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from rimcast.models.logistic import LogisticClassifier
 from rimcast.models.training import WinModel
-from rimcast.operators import matchups, standings
+from rimcast.operators import matchups, ratings, standings
 from rimcast.plans.catalog import QUERIES
 from rimcast.sources.folders import materialize
-from tests.helpers import configured, final_plan
+from tests.helpers import assert_rows, configured, final_plan, game, table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -88,3 +88,27 @@ def test_games_are_summed_before_a_hot_loser_is_looked_up(spark, small_dir):
         plan = final_plan(QUERIES["conference_head_to_head"](spark, small_dir))
     by_loser = re.search(r"Exchange hashpartitioning\(season#\d+, l_team_id", plan).end()
     assert re.search(r"(\w+)(Aggregate|Join)", plan[by_loser:])[2] == "Aggregate"
+
+
+def test_a_rating_step_shuffles_one_sum_for_an_opponent(spark, monkeypatch):
+    plans = []
+
+    def noted(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(ratings, "materialize", noted)
+    rated = ratings.adjusted_margins(table(spark, "regular_games", [game(1, 1, 2)]), steps=1)
+    assert_rows(rated, [(2012, 1, 1, 10.0, 5.0), (2012, 2, 1, -10.0, -5.0)])
+    assert plans[-1].count("partial_sum") == 1 and "partial_count" not in plans[-1]
+    assert not re.search(r"hashpartitioning\([^)]*slice", plans[-1])
+
+
+@pytest.mark.parametrize(("seasons", "tasks_each"), [(1, 8), (4, 2)])
+def test_a_season_is_rated_in_only_its_share_of_the_tasks(spark, seasons, tasks_each):
+    rows = spark.range(400, numPartitions=1).selectExpr(
+        f"int(2010 + id % {seasons}) AS season", "id AS opponent_id", "0L AS slice", "1L AS games"
+    )
+    dealt = ratings._by_season(rows, 8)(rows).select("season", F.spark_partition_id())
+    places = set(dealt.collect())
+    assert len(places) == seasons * tasks_each == len({task for _, task in places})
