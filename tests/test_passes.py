@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rimcast.models import boosting
+from rimcast.models import boosting, groves
 from rimcast.models.binning import BINS, BinnedGames
 from rimcast.models.forest import RandomForest
 from rimcast.models.groves import grow_grove
@@ -33,6 +33,21 @@ def test_sums_by_bin_are_exact_whether_or_not_features_share_a_table(games, widt
     assert np.array_equal(boosting._sums_by_bin(block, drawn, places, 4, amounts), expected)
 
 
+@pytest.mark.parametrize("mtry", [1, 4, 5])
+@pytest.mark.parametrize("pairs", [1, 300, 30_000])
+def test_counting_node_by_node_is_exact_whether_or_not_features_share_a_table(pairs, mtry):
+    chance = np.random.default_rng(5)
+    codes = (2 * chance.integers(BINS, size=(900, 7)) + np.arange(900)[:, None] % 2).astype(np.int8)
+    tried = np.array([chance.permutation(7)[:mtry] for _ in range(6)])
+    node, game = chance.choice([1, 2, 4], pairs), chance.integers(900, size=pairs)
+    draws = chance.integers(1, 9, pairs, dtype=np.uint32)
+    cells, expected = np.ones((2, 6, mtry, 2 * BINS), np.uint32)
+    for turn in range(mtry):
+        np.add.at(expected, (node, turn, codes[game, tried[node, turn]]), draws)
+    groves._count_by_node(cells, tried, codes, node, game, draws)
+    assert np.array_equal(cells, expected)
+
+
 def test_a_grove_leaves_none_of_its_counts_on_disk(spark):
     disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
 
