@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rimcast.models import boosting, groves
+from rimcast.models import boosting, groves, passes
 from rimcast.models.binning import BINS, BinnedGames
 from rimcast.models.forest import RandomForest
 from rimcast.models.groves import grow_grove
@@ -75,6 +75,15 @@ def test_one_boosting_fit_spreads_over_free_cores_and_stays_the_same(spark, monk
     assert partitions == [1, min(2, spark.sparkContext.defaultParallelism)]
 
 
+def test_a_pass_with_few_sums_needs_no_shuffle_and_gives_the_same_trees(spark, monkeypatch):
+    train, learner = training_set(spark), boosting.GradientBoosting(tree_counts=(2,))
+    with monkeypatch.context() as patched:
+        patched.setattr(passes, "FETCHED_SUMS", 0)
+        shuffled = learner.fit(train).classifier.table
+    monkeypatch.delattr(passes, "_added_up")
+    assert learner.fit(train).classifier.table == shuffled
+
+
 def largest_block(spark, monkeypatch, learner):
     """The most games that a worker holds at once while the learner fits one partition."""
     sizes = []
