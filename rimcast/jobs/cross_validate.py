@@ -29,13 +29,16 @@ def out_of_fold_predictions(
     fingerprint = folded.agg(F.hex(F.bit_xor(F.xxhash64(F.lit(repr(learner)), "*")))).first()[0]
     folders = {fold: f"{output}/{fingerprint}/fold-{fold}" for fold in range(1, folds + 1)}
 
-    def predict_fold(encoded: TrainingSet, fold: int) -> None:
-        seen = Encoding.fit(frame.where(own_fold != fold))
-        model = learner.fit(encoded.where(own_fold != fold).restricted_to(seen.features))
+    def predict_fold(encoded: TrainingSet, outside: list[tuple[Encoding, int]], fold: int) -> None:
+        seen, size = outside[fold - 1]
+        model = learner.fit(encoded.where(own_fold != fold, size).restricted_to(seen.features))
         scored = model.predict(folded.where(own_fold == fold))
         scores = scored.drop(*folded.columns, "prediction").columns
         write_table(scored.select("game_id", "label", "fold", "prediction", *scores), folders[fold])
 
     if unfinished := [fold for fold, folder in folders.items() if not is_finished(spark, folder)]:
-        side_by_side(spark, partial(predict_fold, TrainingSet.of(frame)), unfinished)
+        encoded = TrainingSet.of(frame)
+        outside = Encoding.fit_to_parts(folded, [F.col("fold") != fold for fold in folders])
+        predict = partial(predict_fold, encoded, outside)
+        side_by_side(spark, predict, unfinished, encoded.fits_at_once())
     return spark.read.parquet(*folders.values())
