@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rimcast.llm.jaccard import one_of_each_group
+from rimcast.llm.memory import release_driver_memory
 from rimcast.llm.packing import pack_documents
 from rimcast.llm.quality import judge_quality
 from rimcast.llm.queries import piece_report, toxicity_model
@@ -77,7 +78,10 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     and null ids are packed like any other, equally long pieces in any order. Other columns are
     ignored.
     """
-    return piece_report(pack_documents(docs), "ids")
+    pieces = pack_documents(docs)
+    # The parsed tokenizer is part of the plan by now, and no longer needed here.
+    release_driver_memory(spark)
+    return piece_report(pieces, "ids")
 
 
 STAGES = [

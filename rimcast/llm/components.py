@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rimcast.llm.memory import stored_step
 from rimcast.llm.skew import attach
-from rimcast.sources.folders import materialize
 
 
 def _smallest_neighbours(edges: DataFrame, key: str) -> DataFrame:
@@ -45,8 +45,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     pairs = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = pairs.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    while not _are_stars(edges := materialize(edges.distinct())):
-        edges = _small_star(materialize(_large_star(edges)))
+    while not _are_stars(edges := stored_step(edges.distinct())):
+        edges = _small_star(stored_step(_large_star(edges)))
     return edges.toDF("node", "root")
 
 
@@ -55,7 +55,7 @@ def with_component_id(members: DataFrame, roots: DataFrame, id_column: str) -> D
 
     A row whose node is null stands alone.
     """
-    rooted = materialize(
+    rooted = stored_step(
         attach(members.where(F.col("node").isNotNull()), roots, "node").withColumn(
             "root", F.coalesce("root", "node")
         )

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from rimcast.llm.components import connected_components, with_component_id
 from rimcast.llm.expressions import spare_name, text_or_empty
+from rimcast.llm.memory import stored_step
 from rimcast.llm.shingles import CLASSES_PER_DOUBLING, HASH_BITS, shared_shingles
 from rimcast.llm.skew import attach, bucket_census, tiled
-from rimcast.sources.folders import materialize
 
 WIDTH = 5
 THRESHOLD = 0.8
@@ -120,12 +120,12 @@ def _open_members(members: DataFrame) -> DataFrame:
     )
     joined = attach(members, summary, "bucket", "inner")
     in_range = joined.where("reach >= smallest AND size <= farthest")
-    return materialize(in_range.select(*members.columns, "leader"))
+    return stored_step(in_range.select(*members.columns, "leader"))
 
 
 def _remaining_pairs(members: DataFrame, census: DataFrame, part_size: int) -> DataFrame:
     """The pairs from different families that share a subset, or meet in two lists."""
-    tiles = materialize(tiled(attach(members, census, "bucket", "inner"), part_size))
+    tiles = stored_step(tiled(attach(members, census, "bucket", "inner"), part_size))
     meetings = (
         tiles.alias("a")
         .join(tiles.alias("b"), ["bucket", "tile"])
@@ -140,7 +140,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     """Those of the pairs (``node``, ``other``) that are similar, by their whole sets."""
     own = sets.select("node", "size", "tokens")
     partners = own.toDF("other", "other_size", "other_tokens")
-    pairs = materialize(pairs)
+    pairs = stored_step(pairs)
     both = attach(attach(pairs, own, "node"), partners, "other", keys_of=pairs)
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
     similar = both.where(similarity.holds(overlap, F.col("size"), F.col("other_size")))
@@ -156,12 +156,12 @@ def _connect(sets: DataFrame, similarity: Similarity, boundary: int, part_size:
         followers = _open_members(members).where(F.col("node") != F.col("leader"))
         led = followers.select("node", F.col("leader").alias("other")).distinct()
         roots = connected_components(_verified(led, sets, similarity).union(roots))
-        members = materialize(
+        members = stored_step(
             attach(followers, roots, "node")
             .withColumn("family", F.coalesce("root", "node"))
             .drop("root", "leader")
         )
-        census = materialize(bucket_census(members).where("outside > 0"))
+        census = stored_step(bucket_census(members).where("outside > 0"))
         total = F.col("inside") + F.col("outside")
         open_pairs, open_members = census.select(
             F.sum(F.col("outside").cast("double") * total), F.sum(total)

@@ -24,8 +24,8 @@ from rimcast.functions.matrices import logistic
 from rimcast.llm.batches import broadcast, per_slice, release_freed_memory, slices
 from rimcast.llm.block_max import BlockMaxIndex
 from rimcast.llm.expressions import text_or_empty, with_fields
+from rimcast.llm.memory import release_driver_memory, stored_step
 from rimcast.llm.terms import TfIdf, learned_terms
-from rimcast.sources.folders import materialize
 
 MOST_EXAMPLES = 20_000
 MOST_EXAMPLE_BYTES = 128 * 2**20
@@ -122,7 +122,7 @@ def platt_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def _sampled_examples(docs: DataFrame, labels: DataFrame, most: int, most_bytes: int) -> DataFrame:
     """Labelled documents in the order of a hash of their id, up to both bounds; copies merged."""
     lot = F.xxhash64("doc_id")
-    chosen = materialize(
+    chosen = stored_step(
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
         .groupBy(F.col("doc_id").cast("bigint").alias("doc_id"))
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -130,7 +130,7 @@ def _sampled_examples(docs: DataFrame, labels: DataFrame, most: int, most_bytes:
         .limit(most)
     )
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
-    examples = materialize(
+    examples = stored_step(
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.max("text").alias("text"))
@@ -180,7 +180,9 @@ def fit_toxicity(
     """
     examples = _sampled_examples(docs, labels, most_examples, most_bytes)
     weighting = TfIdf.fit(*learned_terms(examples), docs)
+    release_driver_memory(docs.sparkSession)
     shipped = broadcast(docs.sparkSession, _counted(examples, weighting, neighbours))
+    release_driver_memory(docs.sparkSession)
 
     def leave_one_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
