@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from rimcast.functions.matrices import to_lists
 from rimcast.models.encoding import Encoding
+from rimcast.models.groves import Grove
 from rimcast.models.training import TrainingSet
 from rimcast.sources.folders import materialize
 
@@ -26,6 +27,19 @@ def training_set(spark, labels=LABELS, inputs=INPUTS, partitions=3):
     return TrainingSet(rows, Encoding(FEATURES, {}), len(labels), partition_bytes=1000).whole()
 
 
+def random_routes(trees, levels):
+    """Ragged trees that cut the games' features at random values."""
+    chance = np.random.default_rng(8)
+    grove = Grove.of_roots(np.arange(trees, dtype=np.uint64), np.zeros((trees, 2)), np.inf)
+    nodes = np.arange(trees)
+    for _ in range(levels):
+        nodes, known = nodes[chance.random(len(nodes)) < 0.8], len(grove.trees)
+        position, threshold = chance.integers(3, size=(2, len(nodes)))
+        grove = grove.split(nodes, position, threshold, np.zeros((len(nodes), 2)))
+        nodes = np.arange(known, len(grove.trees))
+    return grove.routes
+
+
 def probabilities(classifier, train):
     return classifier.classify(train.rows).toArrow().sort_by("game_id")["pred"].to_numpy()
 
