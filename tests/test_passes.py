@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rimcast.models import boosting, groves, passes
+from rimcast.models import boosting, forest, groves, passes
 from rimcast.models.binning import BINS, BinnedGames
 from rimcast.models.forest import RandomForest
 from rimcast.models.groves import grow_grove
@@ -60,6 +60,20 @@ def test_a_grove_leaves_none_of_its_counts_on_disk(spark):
     assert len(grove.trees) == 14 and shuffle_files() <= before
 
 
+def test_a_forest_whose_games_fill_the_cores_reads_them_for_two_groves_only(spark, monkeypatch):
+    learner, grown = RandomForest(trees=16, levels=2), []
+    expected = learner.fit(training_set(spark, partitions=1)).classifier.table
+
+    def noted(binned, seedlings, *limits):
+        grown.append(len(seedlings.number))
+        return grow_grove(binned, seedlings, *limits)
+
+    monkeypatch.setattr(forest, "grow_grove", noted)
+    spread = training_set(spark, partitions=spark.sparkContext.defaultParallelism)
+    assert learner.fit(replace(spread, partition_bytes=1)).classifier.table == expected
+    assert grown == [8, 8]
+
+
 def test_one_boosting_fit_spreads_over_free_cores_and_stays_the_same(spark, monkeypatch):
     train, partitions = replace(training_set(spark), partition_bytes=2**30), []
 
