@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from rimcast.models.groves import grow_grove
 from rimcast.models.network import NeuralNetwork
 from rimcast.models.passes import BLOCK_GAMES, Blocks, small_blocks
 from rimcast.models.svm import LinearSvm
+from rimcast.models.trees import gini_fall
 from tests.planted import GAMES, training_set
 
 
@@ -48,6 +50,28 @@ def test_counting_node_by_node_is_exact_whether_or_not_features_share_a_table(pa
     assert np.array_equal(cells, expected)
 
 
+def test_small_and_large_nodes_take_the_cut_with_the_greatest_fall_among_those_tried():
+    chance, sizes = np.random.default_rng(9), [300, 8000, 9000, 500_000]
+    labels = np.outer(sizes, [0.4, 0.6]).astype(int)[:, None]
+    counts = chance.multinomial(labels, np.ones(BINS) / BINS, (4, 6, 2)).swapaxes(2, 3)
+    low = np.moveaxis(counts.cumsum(axis=2), 3, 0)[:, :, :3]
+    expected = gini_fall(low, low[..., -1:] - low).reshape(4, -1).argmax(axis=1)
+    features = np.tile(np.arange(6), (4, 1))
+    found = groves.best_splits(counts, groves.Tries(features, features, 6, mtry=3), min_leaf=1)
+    assert np.array_equal(found[:, 0], expected) and found[:, 1:].sum(axis=1).tolist() == sizes
+
+
+def test_modules_are_set_aside_once_and_never_counted_again(monkeypatch):
+    tracked, frozen = [None] * 100_000, []
+
+    def freeze():
+        frozen.append(len(tracked))
+        del tracked[100:]
+
+    monkeypatch.setattr(passes, "gc", SimpleNamespace(get_objects=lambda: tracked, freeze=freeze))
+    assert [passes._measured(len, {}) for _ in range(3)] == [0, 0, 0] and frozen == [100_000]
+
+
 def test_a_grove_leaves_none_of_its_counts_on_disk(spark):
     disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
 
