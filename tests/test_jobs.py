@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
+from threading import Event
 
 import pandas as pd
 import pytest
@@ -25,6 +26,7 @@ from rimcast.models.network import NeuralNetwork
 from rimcast.models.store import load_models
 from rimcast.models.svm import LinearSvm
 from rimcast.models.training import Learner, WinModel
+from rimcast.models.tuning import tune
 from rimcast.operators.matchups import labelled_games, parse_matchups
 from rimcast.operators.profiles import team_season_stats
 from rimcast.sources.csv_files import write_csv
@@ -92,6 +94,20 @@ def test_training_reports_every_setting_fold_and_test(spark, small_dir, trained)
     assert set(load_models(spark, f"{trained}/models")) == set(summary.index[summary.saved])
 
 
+def test_the_single_tree_does_not_wait_for_the_searches(spark, small_dir, tmp_path, monkeypatch):
+    tree_has_begun, fit = Event(), DecisionTree.fit
+
+    def tune_beside_the_tree(learner, train):
+        assert tree_has_begun.wait(30)
+        return tune(learner, train)
+
+    monkeypatch.setattr(DecisionTree, "fit", lambda *own: tree_has_begun.set() or fit(*own))
+    monkeypatch.setattr("rimcast.jobs.train.tune", tune_beside_the_tree)
+    summary = train_and_save(Tables(spark, small_dir), str(tmp_path), [LinearSvm()])
+    assert rows_of(summary.select("model")) == [(LinearSvm.name,)]
+    assert len(pd.read_parquet(tmp_path / "reports" / "tree_nodes")) > 0
+
+
 def test_scoring_loads_models_fits_nothing_and_writes_three_files(
     spark, small_dir, published, trained, tmp_path, monkeypatch
 ):
