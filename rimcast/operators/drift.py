Shuffle only the values that can decide a predictor's drift

Symptom: scoring_drift wrote 634 MB of shuffle and read 851 MB for 0.09 GB of input.
Evidence: Every distinct value of all 67 predictors went through three shuffles with its sums (169, 80 and 80 MB), and range partitioning read the first one twice.
Fix: Store both sides' values once, count them in a bounded number of bands, and sort only the bands that could hold the widest gap or an end of the training range; the result stays exact.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1170 -> 930 s, shuffle 4.81 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 593 -> 593 MB; at 6 GB of input CPU 4321 -> 3327 s, shuffle 28.17 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 470 -> 405 MB; with hot keys, at 1 GB of input CPU 1115 -> 944 s, shuffle 4.54 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 593 -> 593 MB.

@@ -1,18 +1,119 @@
-"""Whether the matchups that a model is to score resemble the games that it learned from."""
+"""Whether the matchups that a model is to score resemble the games that it learned from.
+
+Both sides are first counted in bands of neighbouring values. Those counts give the exact gap
+between the sides at the end of each band, and a limit to it inside. Only the values of the few
+bands that could change the result are then shuffled and put in order.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rimcast.functions.columns import column_range, flat_expressions, name_at
 from rimcast.operators.ordering import RANKING_DECIMALS, running_totals
 from rimcast.operators.predictors import CATEGORICAL_PREDICTORS, PREDICTOR_ARRAYS
+from rimcast.sources.folders import materialize
 from rimcast.sources.frames import stack
 
 # The ends of the run of predictors that are differences between the two teams' profiles.
 FIRST_DIFFERENCE, LAST_DIFFERENCE = "diff_score_mean", "diff_net_takeaways"
 
+# However many matchups there are, a predictor has no more bands than this.
+MOST_BANDS = 2**14
+
+
+def _rounded(value: Column) -> Column:
+    """Exactly ``round``, whose slow decimal arithmetic is spared where the result is clear."""
+    scaled = value * 10.0**RANKING_DECIMALS
+    is_clear = (F.abs(scaled) < 2.0**44) & (F.abs(scaled - F.rint(scaled)) < 0.49)
+    nearest = F.rint(scaled) / 10.0**RANKING_DECIMALS
+    return F.when(is_clear, nearest).otherwise(F.round(value, RANKING_DECIMALS))
+
+
+def _summary(cells: DataFrame) -> DataFrame:
+    """Per predictor: both sides' counts and means, and the ``usual_size`` of a training value."""
+    return cells.groupBy("place").agg(
+        F.count("train").alias("train_count"),
+        F.count("score").alias("score_count"),
+        F.count_if(F.expr("NOT trains AND score IS NULL")).alias("score_missing"),
+        F.avg("train").alias("train_mean"),
+        F.avg("score").alias("score_mean"),
+        F.exp(F.avg(F.log(F.abs("train")))).alias("usual_size"),
+    )
+
+
+def _in_bands(cells: DataFrame, summary: DataFrame) -> DataFrame:
+    """The known cells with their rounded ``value``, and a ``band`` that never falls as it rises.
+
+    Bands only share out the work. Differences lie around zero, where the arc tangent cuts finely
+    whatever the outliers. Alike sides differ by about one over the root of their number of values,
+    so bands narrow at that rate.
+    """
+    scales = summary.select(
+        "place",
+        F.least(F.greatest("usual_size", F.lit(1e-9)), F.lit(1e18)).alias("unit"),
+        F.least(F.expr("sqrt(train_count + score_count)"), F.lit(MOST_BANDS / 4)).alias("steps"),
+    )
+    # NaN sorts after all numbers, and so gets an angle beyond theirs.
+    angle = F.least(F.atan(F.col("value") / F.col("unit")), F.lit(2.0))
+    # The broadcast has one row per predictor.
+    return (
+        cells.where("cell IS NOT NULL")
+        .join(F.broadcast(scales), "place")
+        .withColumn("value", _rounded(F.col("cell")))
+        .withColumn("band", F.floor(angle * F.col("steps")).cast("int"))
+    )
+
+
+def _counted(cells: DataFrame, *keys: str) -> DataFrame:
+    counts = F.count("train").alias("trained"), F.count("score").alias("scored")
+    return cells.groupBy("place", *keys).agg(*counts)
+
+
+def _with_is_open(bands: DataFrame) -> DataFrame:
+    """Mark the bands that may hide a wider gap than any band's end, or hold an end of the range."""
+    whole = Window.partitionBy("place")
+    so_far = whole.orderBy("band").rowsBetween(Window.unboundedPreceding, 0)
+
+    def shares(count: str) -> list[Column]:
+        seen, total = F.sum(count).over(so_far), F.sum(count).over(whole)
+        return [F.try_divide(own, total) for own in (seen - F.col(count), seen)]
+
+    names = "train_before", "train_after", "score_before", "score_after"
+    ends = bands.withColumns(dict(zip(names, shares("trained") + shares("scored"), strict=True)))
+    reached = F.max(F.expr("abs(train_after - score_after)")).over(whole)
+    limit = F.expr("greatest(train_after - score_before, score_after - train_before)")
+    matters = (limit > reached) | F.expr("train_before = 0 OR train_after = 1")
+    is_open = F.expr("trained > 0 AND scored > 0") & matters
+    return ends.select(*bands.columns, is_open.alias("is_open"))
+
+
+def _steps(cells: DataFrame) -> DataFrame:
+    """Both sides' counts per ``value`` in the open bands, and per whole ``band`` elsewhere."""
+    bands = materialize(_with_is_open(_counted(cells, "band")))
+    # The broadcast has at most MOST_BANDS keys per predictor.
+    wanted = F.broadcast(bands.where("is_open").select("place", "band"))
+    tied = _counted(cells.join(wanted, ["place", "band"], "semi"), "band", "value")
+    return stack([tied, bands.where("NOT is_open").drop("is_open")])
+
+
+def _gaps(steps: DataFrame) -> DataFrame:
+    """Per predictor, ``out_of_range`` and ``distance``."""
+    amounts = {"train_seen": F.col("trained"), "score_seen": F.col("scored")}
+    train_share, score_share = (F.try_divide(name, f"{name}_total") for name in amounts)
+    distance = F.max(F.abs(train_share - score_share))
+    is_outside = F.expr("trained = 0 AND train_seen IN (0, train_seen_total)")
+    outside = F.sum(F.when(is_outside, F.col("scored")).otherwise(0))
+    return (
+        running_totals(steps, ["place"], ["band", "value"], amounts)
+        .groupBy("place")
+        .agg(
+            F.when(distance.isNotNull(), outside).alias("out_of_range"),
+            distance.alias("distance"),
+        )
+    )
+
 
 def predictor_drift(
     training: DataFrame,
@@ -33,42 +134,26 @@ def predictor_drift(
     if categorical := [name for name in names if name in CATEGORICAL_PREDICTORS]:
         raise ValueError(f"the range must hold only numbers, unlike {', '.join(categorical)}")
     values = F.array(*[F.expr(expressions[name]).cast("double") for name in names])
-
-    def cells(matchups: DataFrame, side: str) -> DataFrame:
-        by_place = matchups.select(F.posexplode(values).alias("place", side))
-        return by_place.withColumn("side", F.lit(side))
+    sides = stack(
+        matchups.select(values.alias("values"), F.lit(trains).alias("trains"))
+        for matchups, trains in ((training, True), (scoring, False))
+    )
+    cells = (
+        materialize(sides)
+        .select("trains", F.posexplode("values").alias("place", "cell"))
+        .selectExpr("*", "if(trains, cell, NULL) AS train", "if(trains, NULL, cell) AS score")
+    )
 
     # A blank cell gives each predictor its row, even if there are no matchups at all.
     blanks = training.sparkSession.range(len(names)).selectExpr("int(id) AS place")
-    tied = (
-        stack([cells(training, "train"), cells(scoring, "score"), blanks])
-        .groupBy("place", F.round(F.coalesce("train", "score"), RANKING_DECIMALS).alias("value"))
-        .agg(
-            F.count("train").alias("trained"),
-            F.count("score").alias("scored"),
-            F.sum("train").alias("train_sum"),
-            F.sum("score").alias("score_sum"),
-            F.count_if(F.expr("side = 'score' AND score IS NULL")).alias("missing"),
-        )
-    )
-    amounts = {"train_seen": F.col("trained"), "score_seen": F.col("scored")}
-    train_share, score_share = (F.try_divide(name, f"{name}_total") for name in amounts)
-    distance = F.max(F.abs(train_share - score_share))
-    is_outside = F.expr("trained = 0 AND train_seen IN (0, train_seen_total)")
-    outside = F.sum(F.when(is_outside, F.col("scored")).otherwise(0))
+    summary = materialize(_summary(stack([cells, blanks])))
+    gaps = _gaps(_steps(_in_bands(cells, summary)))
     return (
-        running_totals(tied, ["place"], ["value"], amounts)
-        .groupBy(
+        summary.join(F.broadcast(gaps), "place", "left")
+        .select(
             name_at(names, F.col("place")).alias("predictor"),
             (F.col("place") + 1).alias("position"),
+            "*",
         )
-        .agg(
-            F.sum("trained").alias("train_count"),
-            F.sum("scored").alias("score_count"),
-            F.sum("missing").alias("score_missing"),
-            F.try_divide(F.sum("train_sum"), F.sum("trained")).alias("train_mean"),
-            F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("score_mean"),
-            F.when(distance.isNotNull(), outside).alias("out_of_range"),
-            distance.alias("distance"),
-        )
+        .drop("place", "usual_size")
     )

@@ -1,12 +1,16 @@
-"""Drift between training games and candidates, on hand-worked rows."""
+"""Drift between training games and candidates, on hand-worked rows and against brute force."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from rimcast.operators import drift
 from rimcast.operators.drift import predictor_drift
+from rimcast.operators.ordering import running_totals
 from rimcast.sources.frames import small_table
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, rows_of
 
 COLUMNS = "first_conf_abbrev string, a int, b double, c double, beyond int"
 
@@ -30,3 +34,62 @@ def test_every_column_has_its_row_even_without_matchups(spark):
     assert_rows(predictor_drift(nothing, nothing, "b", "b"), [("b", 1, 0, 0, 0, *[None] * 4)])
     with pytest.raises(ValueError, match="first_conf_abbrev"):
         predictor_drift(nothing, nothing, "first_conf_abbrev", "b")
+
+
+def plain_gaps(training, scoring):
+    """Each column with its values out of range and its distance, from sorting all of them."""
+    sides = [
+        rows.select([F.round(name, 9).alias(name) for name in rows.columns]).toArrow()
+        for rows in (training, scoring)
+    ]
+    for name in training.columns:
+        train, score = (np.sort(side[name].drop_null()) for side in sides)
+        every = np.r_[train, score]
+        shares = [np.searchsorted(own, every, "right") / len(own) for own in (train, score)]
+        inside = np.searchsorted(score, train[-1], "right") - np.searchsorted(score, train[0])
+        yield name, len(score) - inside, np.abs(shares[0] - shares[1]).max()
+
+
+def assert_gaps_are_exact(training, scoring):
+    found = predictor_drift(training, scoring, training.columns[0], training.columns[-1])
+    gaps = found.select("predictor", "out_of_range", "distance")
+    assert sorted(rows_of(gaps)) == sorted(plain_gaps(training, scoring))
+
+
+def test_odd_values_and_repeated_rows_give_the_gaps_of_brute_force(spark):
+    def side(size, seed):
+        rows = spark.range(size, numPartitions=3).selectExpr(
+            f"randn({seed}) + {seed} / 10 AS shifted",
+            f"1e9 + rand({seed}) AS far_from_zero",
+            f"randn({seed}) * 1e-8 AS tiny",
+            f"if(id % 5 = 0, 0.25, randn({seed})) AS one_common_value",
+            f"if(id % 3 = 0, NULL, rint(randn({seed}) * {seed})) AS few_or_null",
+            f"if(id < {seed}, 1e300, randn({seed})) AS outliers",
+            f"if(id < {seed}, double('-inf'), randn({seed})) AS infinite",
+            f"if(id < 99 * {seed}, double('nan'), randn({seed})) AS not_a_number",
+            "0D AS zero",
+        )
+        return rows.union(rows.where("shifted > 1"))
+
+    assert_gaps_are_exact(side(900, 1), side(1500, 2))
+
+
+def test_few_values_are_put_in_order_even_without_any_drift(spark, monkeypatch):
+    size, ordered = 40_000, []
+
+    def noted(rows, *arguments):
+        ordered.append(rows.count())
+        return running_totals(rows, *arguments)
+
+    monkeypatch.setattr(drift, "running_totals", noted)
+    ids = spark.range(size, numPartitions=2)
+    assert_gaps_are_exact(*(ids.select(F.randn(seed).alias("a")) for seed in (10, 20)))
+    assert 0 < sum(ordered) < size / 2
+
+
+def test_values_are_rounded_as_decimals_next_to_a_half_and_at_any_size(spark):
+    halves = "(floor(randn(1) * pow(10, id % 20)) + 0.5D) / 1e9"
+    values = spark.range(20_000).selectExpr(
+        f"explode(array({halves}, randn(2) * pow(10, id % 40 - 20))) AS value"
+    )
+    assert values.where(drift._rounded(F.col("value")) != F.round("value", 9)).isEmpty()
