Join drift candidates only to their own seasons' sheets

Symptom: scoring_drift still wrote 342 MB of shuffle and read 401 MB for 0.09 GB of input.
Evidence: The two team lookups of the candidates shuffled the wide sheets of all seasons (46 and 65 MB), whichever seasons the candidates name.
Fix: Store the parsed candidates, and keep only the sheets of their seasons before the lookups; the list of seasons is broadcast only while it is short.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1170 -> 930 s, shuffle 4.81 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 593 -> 593 MB; at 6 GB of input CPU 4321 -> 3327 s, shuffle 28.17 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 470 -> 405 MB; with hot keys, at 1 GB of input CPU 1115 -> 944 s, shuffle 4.54 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 593 -> 593 MB.

@@ -13,6 +13,7 @@ from rimcast.models.training import WinModel
 from rimcast.operators import drift, metrics, probabilities
 from rimcast.operators.matchups import labelled_games, matchup_seeds, parse_matchups, swap_sides
 from rimcast.parallel import side_by_side
+from rimcast.sources.folders import materialize
 from rimcast.sources.frames import stack
 from rimcast.sources.schemas import COMING_STAGE
 
@@ -69,7 +70,11 @@ def candidate_drift(
     last: str = drift.LAST_DIFFERENCE,
     stage: int = COMING_STAGE,
 ) -> DataFrame:
-    """Compare a stage's candidates with the training games in the predictors of a named range."""
+    """Compare a stage's candidates with the training games in the predictors of a named range.
+
+    Only the sheets of the seasons that are asked about are joined to the candidates.
+    """
     candidates = parse_matchups(history.tables["candidate_matchups"].where(F.col("stage") == stage))
-    features = history.features(candidates, entered_only=True)
+    candidates = materialize(candidates)
+    features = history.for_seasons_of(candidates).features(candidates, entered_only=True)
     return drift.predictor_drift(history.frame, features, first, last)

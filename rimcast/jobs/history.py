@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from rimcast.operators.predictors import model_frame
 from rimcast.operators.profiles import team_profiles
 from rimcast.operators.sampling import stratified_split
 from rimcast.sources.folders import materialize
+from rimcast.sources.frames import key_lookup
 from rimcast.sources.tables import Tables
 
 
@@ -38,6 +40,13 @@ class History:
         """Profiles and seeds, stored for looking up either side of a matchup."""
         return team_sheets(self.profiles(), self.tables["tourney_entries"])
 
+    def for_seasons_of(self, matchups: DataFrame) -> History:
+        """A history for looking up these matchups, with the stored sheets of only their seasons."""
+        seasons = key_lookup(materialize(matchups.select("season").distinct()))
+        narrowed = copy.copy(self)
+        narrowed.sheets = self.sheets.join(seasons, "season", "semi")
+        return narrowed
+
     def features(self, matchups: DataFrame, entered_only: bool = False) -> DataFrame:
         """The features of any matchups, played or not."""
         return matchup_features(matchups, self.sheets, entered_only)

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rimcast.operators import drift
+from rimcast.jobs.audit import candidate_drift
+from rimcast.jobs.history import History
+from rimcast.operators import drift, matchups
 from rimcast.operators.drift import predictor_drift
 from rimcast.operators.ordering import running_totals
 from rimcast.sources.frames import small_table
-from tests.helpers import assert_rows, rows_of
+from rimcast.sources.tables import Tables
+from tests.helpers import arrow_table, assert_rows, rows_of
 
 COLUMNS = "first_conf_abbrev string, a int, b double, c double, beyond int"
 
@@ -93,3 +97,27 @@ def test_values_are_rounded_as_decimals_next_to_a_half_and_at_any_size(spark):
         f"explode(array({halves}, randn(2) * pow(10, id % 40 - 20))) AS value"
     )
     assert values.where(drift._rounded(F.col("value")) != F.round("value", 9)).isEmpty()
+
+
+@pytest.mark.parametrize("seasons", [[], [2014, 2017]])
+def test_candidates_meet_only_their_own_seasons_sheets(
+    spark, small_dir, tmp_path, monkeypatch, seasons
+):
+    entries = Tables(spark, small_dir)["tourney_entries"].where(F.col("season").isin(seasons))
+    sound = [row.id for row in matchups.all_matchups(entries).collect()]
+    # The malformed ids are made up for the test.
+    ids = [*sound, *sound[:3], None, "", "x_1_2", *(f"{season}_1" for season in seasons)]
+    asked = [*((own, 2) for own in ids), ("2012_1_2", 1)]
+    pq.write_table(arrow_table("candidate_matchups", asked), path := tmp_path / "asked")
+    history = History(Tables(spark, small_dir, paths={"candidate_matchups": path}))
+    candidates = matchups.parse_matchups(history.tables["candidate_matchups"].where("stage = 2"))
+    expected = predictor_drift(history.frame, history.features(candidates, entered_only=True))
+    met, attach_sides = set(), matchups.attach_sides
+
+    def noted(pairs, sheets):
+        met.update(row.season for row in sheets.select("season").collect())
+        return attach_sides(pairs, sheets)
+
+    monkeypatch.setattr(matchups, "attach_sides", noted)
+    assert_rows(candidate_drift(history), rows_of(expected))
+    assert sorted(met) == seasons
