@@ -43,9 +43,9 @@ def _agreement_score(low_left, low_right, high_left, high_right):
     return lead * lead
 
 
-def _offers(found: Findings, sides: Counts) -> Iterator[_Offer]:
-    for predictor, (threshold, low) in found.cuts.items():
-        alike = low[0] + sides[1] - low[1]
+def _offers(found: Findings, thresholds: np.ndarray, sides: Counts) -> Iterator[_Offer]:
+    for predictor, (_, low) in found.cuts.items():
+        alike, threshold = low[0] + sides[1] - low[1], float(thresholds[predictor])
         yield _Offer(max(alike, sum(sides) - alike), predictor, threshold, 2 * alike >= sum(sides))
     for predictor, levels in found.levels.items():
         left = tuple(level for level, own in levels.items() if own[0] >= own[1])
@@ -64,13 +64,14 @@ def surrogate_splits(search: SplitSearch, tree: Tree, most: int = MOST_SURROGATE
         found = tree.reaching(games["inputs"], np.arange(len(games["inputs"])))
         return ((found[n], tree.splits[n].goes_high(games["inputs"][found[n]])) for n in inner)
 
-    def ranked(node: int, found: Findings) -> Iterator[tuple]:
+    def ranked(node: int, found: Findings, thresholds: np.ndarray) -> Iterator[tuple]:
         split = tree.splits[node]
         sides = sum(tree.counts[2 * node]), sum(tree.counts[2 * node + 1])
         games, larger = sum(sides), max(sides)
         fall = exact_gini_fall(tree.counts[2 * node], tree.counts[node])
         how = (None, None, split.low_levels) if split.threshold is None else (split.threshold, True)
-        others = [own for own in _offers(found, sides) if own.predictor != split.predictor]
+        offers = _offers(found, thresholds, sides)
+        others = [own for own in offers if own.predictor != split.predictor]
         others.sort(key=lambda own: (-own.agreement, own.predictor))
         useful = [own for own in others[:most] if own.agreement > larger]
         for rank, own in enumerate([_Offer(games, split.predictor, *how), *useful]):
@@ -82,7 +83,9 @@ def surrogate_splits(search: SplitSearch, tree: Tree, most: int = MOST_SURROGATE
 
     criterion = Criterion(_agreement_score, LEAST_SIDE, each_predictor=True)
     findings = search.findings(groups, criterion) if inner else []
-    rows = [row for pair in zip(inner, findings, strict=True) for row in ranked(*pair)]
+    cuts = [{predictor: cut.value for predictor, cut in own.cuts.items()} for own in findings]
+    nodes = zip(inner, findings, search.centred(groups, cuts), strict=True)
+    rows = [row for node in nodes for row in ranked(*node)]
     return small_table(search.rows.sparkSession, rows, _COLUMNS)
 
 
