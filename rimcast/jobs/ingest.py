@@ -65,8 +65,12 @@ def import_files(
         rows = read_published(spark, files[name], SCHEMAS[name], headings, has_breaks)
         return f"{name}.parquet", rows
 
-    write_tables(dict(side_by_side(spark, read, files)), output)
-    return {name: spark.read.parquet(f"{output}/{name}.parquet") for name in files}
+    typed = dict(side_by_side(spark, read, files))
+    write_tables(typed, output)
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{output}/{table}")
+        for name, (table, rows) in zip(files, typed.items(), strict=True)
+    }
 
 
 def publish_snapshots(tables: Tables, base_folder: str, newer_folder: str) -> None:

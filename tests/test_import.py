@@ -60,6 +60,26 @@ def test_a_rerun_replaces_the_table_unless_a_file_lacks_a_column(spark, tmp_path
     assert_rows(Tables(spark, tmp_path / "typed tables")["teams"], [(2, "b", 1, 2)])
 
 
+@pytest.mark.parametrize(
+    ("text", "teams"),
+    [("", []), (HEADER, []), (HEADER + "NA,NA,1,\n" * 2, [(None, None, 1, None)] * 2)],
+    ids=["no bytes", "no rows", "repeated nulls"],
+)
+def test_writing_a_table_is_the_only_job_of_its_import(spark, tmp_path, text, teams):
+    (tmp_path / "clubs.csv").write_text(text)
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        imported = import_teams(spark, tmp_path, tmp_path / "clubs.csv")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(str(tmp_path))) == 1
+    written = spark.read.parquet(str(tmp_path / "typed tables" / "teams.parquet"))
+    assert imported.schema == written.schema
+    assert_rows(imported.drop("source_file"), teams)
+
+
 def test_a_value_of_the_wrong_type_stops_the_import(spark, tmp_path):
     (tmp_path / "clubs.csv").write_text(f"{HEADER}1,a,soon,2\n")
     with pytest.raises(Exception, match="clubs.csv: first_season cannot be 'soon'"):
