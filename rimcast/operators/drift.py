Add drift's blank row before matchups are split into cells

Symptom: In scoring_drift, the counts and means of 67 predictors took a stage of 10 CPU seconds on 0.09 GB.
Evidence: A union with blank cells stood between the explode and the aggregate, so every cell passed between two generated stages.
Fix: Store one blank matchup with the others, so that cells are counted where they are made.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1170 -> 930 s, shuffle 4.81 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 593 -> 593 MB; at 6 GB of input CPU 4321 -> 3327 s, shuffle 28.17 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 470 -> 405 MB; with hot keys, at 1 GB of input CPU 1115 -> 944 s, shuffle 4.54 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 593 -> 593 MB.

@@ -134,19 +134,20 @@ def predictor_drift(
     if categorical := [name for name in names if name in CATEGORICAL_PREDICTORS]:
         raise ValueError(f"the range must hold only numbers, unlike {', '.join(categorical)}")
     values = F.array(*[F.expr(expressions[name]).cast("double") for name in names])
-    sides = stack(
+    sides = [
         matchups.select(values.alias("values"), F.lit(trains).alias("trains"))
         for matchups, trains in ((training, True), (scoring, False))
-    )
+    ]
+
+    # A blank matchup of neither side gives each predictor its row, even if there are no others.
+    nulls = F.array_repeat(F.lit(None).cast("double"), len(names))
+    blank = training.sparkSession.range(1, numPartitions=1).select(nulls.alias("values"))
     cells = (
-        materialize(sides)
+        materialize(stack([*sides, blank]))
         .select("trains", F.posexplode("values").alias("place", "cell"))
         .selectExpr("*", "if(trains, cell, NULL) AS train", "if(trains, NULL, cell) AS score")
     )
-
-    # A blank cell gives each predictor its row, even if there are no matchups at all.
-    blanks = training.sparkSession.range(len(names)).selectExpr("int(id) AS place")
-    summary = materialize(_summary(stack([cells, blanks])))
+    summary = materialize(_summary(cells))
     gaps = _gaps(_steps(_in_bands(cells, summary)))
     return (
         summary.join(F.broadcast(gaps), "place", "left")

@@ -12,9 +12,10 @@ from rimcast.jobs.history import History
 from rimcast.operators import drift, matchups
 from rimcast.operators.drift import predictor_drift
 from rimcast.operators.ordering import running_totals
+from rimcast.sources.folders import materialize
 from rimcast.sources.frames import small_table
 from rimcast.sources.tables import Tables
-from tests.helpers import arrow_table, assert_rows, rows_of
+from tests.helpers import arrow_table, assert_rows, final_plan, rows_of
 
 COLUMNS = "first_conf_abbrev string, a int, b double, c double, beyond int"
 
@@ -91,6 +92,24 @@ def test_few_values_are_put_in_order_even_without_any_drift(spark, monkeypatch):
     assert 0 < sum(ordered) < size / 2
 
 
+@pytest.fixture
+def counting_plans(spark, monkeypatch):
+    """The plans that count per predictor and per band."""
+    plans = []
+
+    def noted(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(drift, "materialize", noted)
+    predictor_drift(spark.range(9), spark.range(5), "id", "id")
+    return [plan for plan in plans if "posexplode" in plan]
+
+
+def test_cells_are_counted_where_they_are_made_without_a_union_between(counting_plans):
+    assert ["Union" in plan for plan in counting_plans] == [False, False]
+
+
 def test_values_are_rounded_as_decimals_next_to_a_half_and_at_any_size(spark):
     halves = "(floor(randn(1) * pow(10, id % 20)) + 0.5D) / 1e9"
     values = spark.range(20_000).selectExpr(
