Group and join drift's bands by one key

Symptom: The two stages of scoring_drift that count by band took 6 and 8 CPU seconds on 0.09 GB.
Evidence: Each of about 16 million cells was grouped or looked up by predictor and band together, and both went into the shuffle (16 and 10 MB).
Fix: Number the bands across all predictors, so that the band alone is the key.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1170 -> 930 s, shuffle 4.81 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 593 -> 593 MB; at 6 GB of input CPU 4321 -> 3327 s, shuffle 28.17 -> 14.17 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.21 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 470 -> 405 MB; with hot keys, at 1 GB of input CPU 1115 -> 944 s, shuffle 4.54 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 593 -> 593 MB.

@@ -43,12 +43,13 @@ def _summary(cells: DataFrame) -> DataFrame:
     )
 
 
-def _in_bands(cells: DataFrame, summary: DataFrame) -> DataFrame:
+def _in_bands(cells: DataFrame, summary: DataFrame, predictors: int) -> DataFrame:
     """The known cells with their rounded ``value``, and a ``band`` that never falls as it rises.
 
     Bands only share out the work. Differences lie around zero, where the arc tangent cuts finely
     whatever the outliers. Alike sides differ by about one over the root of their number of values,
-    so bands narrow at that rate.
+    so bands narrow at that rate. The predictors take turns at band numbers, which lets the band
+    alone be the key of groups and joins.
     """
     scales = summary.select(
         "place",
@@ -62,15 +63,10 @@ def _in_bands(cells: DataFrame, summary: DataFrame) -> DataFrame:
         cells.where("cell IS NOT NULL")
         .join(F.broadcast(scales), "place")
         .withColumn("value", _rounded(F.col("cell")))
-        .withColumn("band", F.floor(angle * F.col("steps")).cast("int"))
+        .withColumn("band", F.floor(angle * F.col("steps")) * predictors + F.col("place"))
     )
 
 
-def _counted(cells: DataFrame, *keys: str) -> DataFrame:
-    counts = F.count("train").alias("trained"), F.count("score").alias("scored")
-    return cells.groupBy("place", *keys).agg(*counts)
-
-
 def _with_is_open(bands: DataFrame) -> DataFrame:
     """Mark the bands that may hide a wider gap than any band's end, or hold an end of the range."""
     whole = Window.partitionBy("place")
@@ -89,12 +85,17 @@ def _with_is_open(bands: DataFrame) -> DataFrame:
     return ends.select(*bands.columns, is_open.alias("is_open"))
 
 
-def _steps(cells: DataFrame) -> DataFrame:
+def _steps(cells: DataFrame, predictors: int) -> DataFrame:
     """Both sides' counts per ``value`` in the open bands, and per whole ``band`` elsewhere."""
-    bands = materialize(_with_is_open(_counted(cells, "band")))
+
+    def counted(rows: DataFrame, *keys: str) -> DataFrame:
+        counts = F.count("train").alias("trained"), F.count("score").alias("scored")
+        return rows.groupBy(*keys).agg(*counts).withColumn("place", F.pmod("band", predictors))
+
+    bands = materialize(_with_is_open(counted(cells, "band")))
     # The broadcast has at most MOST_BANDS keys per predictor.
-    wanted = F.broadcast(bands.where("is_open").select("place", "band"))
-    tied = _counted(cells.join(wanted, ["place", "band"], "semi"), "band", "value")
+    wanted = F.broadcast(bands.where("is_open").select("band"))
+    tied = counted(cells.join(wanted, "band", "semi"), "band", "value")
     return stack([tied, bands.where("NOT is_open").drop("is_open")])
 
 
@@ -148,7 +149,7 @@ def predictor_drift(
         .selectExpr("*", "if(trains, cell, NULL) AS train", "if(trains, NULL, cell) AS score")
     )
     summary = materialize(_summary(cells))
-    gaps = _gaps(_steps(_in_bands(cells, summary)))
+    gaps = _gaps(_steps(_in_bands(cells, summary, len(names)), len(names)))
     return (
         summary.join(F.broadcast(gaps), "place", "left")
         .select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -110,6 +112,10 @@ def test_cells_are_counted_where_they_are_made_without_a_union_between(counting_
     assert ["Union" in plan for plan in counting_plans] == [False, False]
 
 
+def test_bands_are_shuffled_by_their_number_alone(counting_plans):
+    assert re.search(r"hashpartitioning\(band#\d+L, \d+\)", counting_plans[-1])
+
+
 def test_values_are_rounded_as_decimals_next_to_a_half_and_at_any_size(spark):
     halves = "(floor(randn(1) * pow(10, id % 20)) + 0.5D) / 1e9"
     values = spark.range(20_000).selectExpr(
